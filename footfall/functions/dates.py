@@ -12,20 +12,29 @@ from footfall.settings import SHOP_ZONE
 
 ONE_DAY = dt.timedelta(days=1)
 
+_SECONDS_PER_DAY = 24 * 60 * 60
+_SECONDS_BEFORE_1970 = (dt.date(1970, 1, 1) - dt.date.min).days * _SECONDS_PER_DAY
+
 
 def wall_clock(moment: dt.date | dt.datetime) -> Column:
     """A timestamp literal without a zone; a date stands for its midnight."""
     return F.lit(moment.isoformat()).cast("timestamp_ntz")
 
 
-def local_time(utc_time: ColumnOrName, zone: str = SHOP_ZONE) -> Column:
-    """The wall-clock time in `zone` at a UTC instant, following summer time."""
-    return F.convert_timezone(F.lit("UTC"), F.lit(zone), utc_time)
+def _epoch_seconds(utc_time: ColumnOrName) -> Column:
+    """Whole seconds since 1970, rounded down, without a cast through the session's zone."""
+    since_year_one = (as_column(utc_time) - wall_clock(dt.date.min)).cast("bigint")
+    return since_year_one - _SECONDS_BEFORE_1970
 
 
 def local_day(utc_time: ColumnOrName, zone: str = SHOP_ZONE) -> Column:
-    """The calendar day in `zone` at a UTC instant."""
-    return local_time(utc_time, zone).cast("date")
+    """The calendar day in `zone` at a UTC instant, following summer time.
+
+    `convert_timezone` would be shorter, but it parses the zone's name again for every row, which
+    costs several times as much as scanning the row.
+    """
+    local = F.from_utc_timestamp(F.timestamp_seconds(_epoch_seconds(utc_time)), zone)
+    return F.date_from_unix_date(F.floor(F.unix_seconds(local) / _SECONDS_PER_DAY))
 
 
 def month_start(day: ColumnOrName) -> Column:
@@ -46,8 +55,7 @@ def is_one_of(column: str, days: Iterable[dt.date]) -> Column:
 
 def time_slot(time: ColumnOrName, length: dt.timedelta) -> Column:
     """The number of the fixed-length slot of time in which a timestamp falls."""
-    seconds = (as_column(time) - wall_clock(dt.date.min)).cast("bigint")
-    return F.floor(seconds / length.total_seconds())
+    return F.floor(_epoch_seconds(time) / length.total_seconds())
 
 
 @dataclass(frozen=True)

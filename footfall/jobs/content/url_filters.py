@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions.dates import DateRange
-from footfall.functions.text import contains_any
 from footfall.jobs.content.pages import VIEW_COUNTS, path_views
 from footfall.operators.page_rules import LISTING_RULES, Rules
-from footfall.operators.pages import matching_rules
+from footfall.operators.pages import matches_any, with_matching_rule
 from footfall.operators.shaping import cut_text, explode_query_params
 from footfall.plans.restate import restate
 from footfall.plans.run import AD_HOC, Run
@@ -25,11 +24,9 @@ def count_filter_usage(hits: DataFrame, rules: Rules = LISTING_RULES) -> DataFra
     The search text `q` and parameters with an empty value are not filters. Nor is a page a search
     just because its query string mentions one.
     """
-    is_listing = contains_any("page_path", (rule.pattern for rule in rules))
-    paths = path_views(hits, [F.col("page_path").contains("?"), is_listing])
-    typed = paths.withColumn("rule", F.explode(matching_rules("page_path", rules)))
+    paths = path_views(hits, [F.col("page_path").contains("?"), matches_any("page_path", rules)])
     filters = (
-        explode_query_params(typed, "page_path")
+        explode_query_params(with_matching_rule(paths, "page_path", rules), "page_path")
         .selectExpr(
             "date",
             "view_name",

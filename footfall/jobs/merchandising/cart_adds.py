@@ -8,7 +8,7 @@ from footfall.functions.text import contains_any, piece
 from footfall.functions.urls import percent_decode, without_origin
 from footfall.operators.hits import distinct_hits
 from footfall.operators.page_rules import CART_RULES, DELIMITED_CART_RULES, Rules
-from footfall.operators.pages import matching_rules, with_page_types, with_referrer_type
+from footfall.operators.pages import with_matching_rule, with_page_types, with_referrer_type
 from footfall.operators.payloads import expand_delimited_payload, expand_json_payload
 from footfall.operators.report import report
 from footfall.operators.shaping import cut_text
@@ -96,10 +96,10 @@ def cart_add_attribution_delimited(
     names_category = contains_any("referrer_url", _CATEGORY_REFERRERS)
     section = piece(without_origin("referrer_url"), "/", F.when(names_category, 1).otherwise(0))
     is_section = (section != "") & ~section.startswith("?")
-    return adds.select(
+    return with_matching_rule(adds, "page_url", rules).select(
         "date",
         "view_name",
-        F.explode(matching_rules("page_url", rules)["page_type"]).alias("page_type"),
+        "rule.page_type",
         F.coalesce(*whole_pages, piece(page, "/", 1)).alias("page_key"),
         F.when(is_section, section).otherwise("homepage").alias("referrer"),
         "account_id",

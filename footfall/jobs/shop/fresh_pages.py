@@ -10,8 +10,8 @@ from footfall.functions.parsing import parse_digits
 from footfall.functions.text import NOT_SET
 from footfall.jobs.audience.profiles import known_first_pageviews
 from footfall.jobs.content.pages import KEY_WIDTH, VIEW_COUNTS, path_views, sum_by_page_type
-from footfall.operators.filters import DimensionFilter
-from footfall.operators.page_rules import CATEGORY_PREFIX, GROCERY_RULES
+from footfall.operators.page_rules import CATEGORY_PREFIX, FRESH_PREFIX, GROCERY_RULES
+from footfall.operators.pages import matches_any
 from footfall.operators.sessions import entry_hits, summarize_sessions
 from footfall.operators.shaping import cut_text, stack
 from footfall.plans.catch_up import catch_up
@@ -48,16 +48,14 @@ def _only_groceries(typed: DataFrame, catalog: Catalog, kept: Sequence[str]) ->
     coded = typed.select("date", "view_name", "page_type", code.alias("code"), *kept).distinct()
     return (
         coded.join(grocery_pages(catalog), ["page_type", "code"], "left")
-        .where("cat_id IS NOT NULL OR startswith(page_type, 'fresh-')")
+        .where(f"cat_id IS NOT NULL OR startswith(page_type, '{FRESH_PREFIX}')")
         .select(*coded.columns, *_PLACE)
     )
 
 
 def fresh_page_users(spark: SparkSession, data_dir: DataDir, run: Run = AD_HOC) -> DataFrame:
     """Catch up the daily views of grocery pages and the new users whose first page they were."""
-    may_be_grocery = DimensionFilter(
-        "page_path", "partial", tuple(rule.pattern for rule in GROCERY_RULES)
-    )
+    may_be_grocery = matches_any("page_path", GROCERY_RULES)
 
     def build(days: DateRange) -> DataFrame:
         first_views = known_first_pageviews(spark, data_dir, run, days)

@@ -41,7 +41,7 @@ def channel_revenue_attribution(
     touched = sessions.selectExpr(
         "*",
         f"double(revenue) / count(*) {behind} AS share",
-        f"first(struct(source, medium)) {behind} AS first_touch",
+        f"if(purchase_hits > 0, first(struct(source, medium)) {behind}, NULL) AS first_touch",
     ).selectExpr(
         "*", f"count_if(purchase_hits > 0) {ahead} AS touches", f"sum(share) {ahead} AS owed"
     )
@@ -54,6 +54,7 @@ def channel_revenue_attribution(
         ) AS (channel, touches, as_first, as_last, owed)
         """,
     )
+    credits = credits.where("channel IS NOT NULL")
     return credits.groupBy("view_name", "channel.source", "channel.medium").agg(
         F.sum("touches").alias("touches"),
         money(F.sum("as_first")).alias("first_touch_revenue"),

@@ -14,9 +14,9 @@ from footfall.sources.tables import DataDir, read_table
 def hit_table(spark: SparkSession, run: Run) -> Table:
     """Where a warehouse keeps its hits.
 
-    Files are sorted by visitor and time, so that per-visitor aggregations collapse as they scan.
+    A day is laid out by visitor and time, so that per-visitor aggregations collapse as they scan.
     """
-    return Table(spark, run.path(spark, "hits"), by_day(), sort_by=(*VISITOR, "ts"))
+    return Table(spark, run.path(spark, "hits"), by_day(), (*VISITOR, "ts"), clustered=True)
 
 
 def store_new_hits(table: Table, deliveries: DataFrame) -> DataFrame:

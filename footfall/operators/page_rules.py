@@ -47,6 +47,8 @@ class PageRule:
 
 Rules = tuple[PageRule, ...]
 
+FRESH_PREFIX = "fresh-"
+
 # Markers within the shop's URLs.
 SIGN_IN_PATHS = ("/users/login/", "/users/register/")
 FRESH_MARKER = "fresh=1"

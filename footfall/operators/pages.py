@@ -1,10 +1,12 @@
 """Giving URLs a page type and a key.
 
-The rules travel in the plan as one constant array, so all of them are tested in a single pass and
-the plan does not grow with their number. Nothing here shuffles.
+All rules are tested in one pass, without a shuffle and within generated code. What a match means is
+then read from the rule itself, which travels in the plan as data.
 """
 
 from dataclasses import asdict
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,9 +19,11 @@ from footfall.operators.page_rules import (
     CATEGORY_PREFIX,
     COMPARISON_PREFIX,
     FRESH_MARKER,
+    FRESH_PREFIX,
     SIGN_IN_PATHS,
     KeyFrom,
     Match,
+    PageRule,
     Rules,
 )
 from footfall.session import literal_records
@@ -32,20 +36,31 @@ _RULE_SCHEMA = """
 """
 
 
-def matching_rules(url: ColumnOrName, rules: Rules) -> Column:
-    """The rules that a raw URL matches, in order, as structs with the fields of `PageRule`."""
-    url = as_column(url)
+def _matches(url: Column, rule: PageRule) -> Column:
+    if rule.match == Match.EQUALS:
+        return url == rule.pattern
+    if rule.match == Match.STARTS_WITH:
+        return url.startswith(rule.pattern)
+    return url.contains(rule.pattern)
 
-    def matches(rule: Column) -> Column:
-        how, pattern = rule["match"], rule["pattern"]
-        return (
-            F.when(how == Match.CONTAINS.value, url.contains(pattern))
-            .when(how == Match.EQUALS.value, url == pattern)
-            .otherwise(url.startswith(pattern))
-        )
 
+def _rule_at(rules: Rules, position: ColumnOrName) -> Column:
     records = ({**asdict(rule), "name": rule.name or rule.pattern} for rule in rules)
-    return F.filter(literal_records(records, _RULE_SCHEMA), matches)
+    return F.get(literal_records(records, _RULE_SCHEMA), position)
+
+
+def matches_any(url: ColumnOrName, rules: Rules) -> Column:
+    """Whether a raw URL matches a rule at all; a cheap filter to apply before counting."""
+    url = as_column(url)
+    return reduce(or_, (_matches(url, rule) for rule in rules), F.lit(False))
+
+
+def with_matching_rule(rows: DataFrame, url: ColumnOrName, rules: Rules) -> DataFrame:
+    """One row per input row and `rule` that its raw URL matches, a struct like `PageRule`."""
+    url = as_column(url)
+    positions = F.array(*(F.when(_matches(url, rule), at) for at, rule in enumerate(rules)))
+    matched = rows.withColumn("rule", F.explode(positions)).where("rule IS NOT NULL")
+    return matched.withColumn("rule", _rule_at(rules, "rule"))
 
 
 def _is_sign_in(url: ColumnOrName) -> Column:
@@ -55,7 +70,7 @@ def _is_sign_in(url: ColumnOrName) -> Column:
 
 def _page_type(url: ColumnOrName, rule: Column) -> Column:
     is_fresh = rule["has_fresh_variant"] & as_column(url).contains(FRESH_MARKER)
-    return F.concat(F.when(is_fresh, "fresh-").otherwise(""), rule["page_type"])
+    return F.concat(F.when(is_fresh, FRESH_PREFIX).otherwise(""), rule["page_type"])
 
 
 def _page_key(url: ColumnOrName, rule: Column) -> Column:
@@ -90,7 +105,7 @@ def with_page_types(
     else:
         rows = rows.where(is_page)
     return (
-        rows.withColumn("rule", F.explode(matching_rules(url, own_rules)))
+        with_matching_rule(rows, url, own_rules)
         .withColumns({"page_rule": rule["name"], **typed})
         .drop("rule")
     )
@@ -98,8 +113,14 @@ def with_page_types(
 
 def main_page_type(url: ColumnOrName, rules: Rules) -> Column:
     """One type per URL: the alphabetically first of its page types, or ``other``."""
-    types = F.transform(matching_rules(url, rules), lambda rule: _page_type(url, rule))
-    return F.coalesce(F.when(~_is_sign_in(url), F.array_min(types)), F.lit(OTHER))
+    url = as_column(url)
+    is_fresh, types = url.contains(FRESH_MARKER), []
+    for rule in rules:
+        page_type = F.lit(rule.page_type)
+        if rule.has_fresh_variant:
+            page_type = F.when(is_fresh, FRESH_PREFIX + rule.page_type).otherwise(page_type)
+        types.append(F.when(_matches(url, rule), page_type))
+    return F.coalesce(F.when(~_is_sign_in(url), F.array_min(F.array(*types))), F.lit(OTHER))
 
 
 def with_referrer_type(rows: DataFrame, url: str, rules: Rules) -> DataFrame:
@@ -108,9 +129,13 @@ def with_referrer_type(rows: DataFrame, url: str, rules: Rules) -> DataFrame:
     Where that rule finds no key, the URL itself is the key. Desktop and mobile home pages are one
     referrer. Without a match the type is ``other`` and the key is null.
     """
-    is_page, rule = ~_is_sign_in(url), F.col("rule")
-    usable = F.filter(matching_rules(url, rules), lambda match: match["external"] | is_page)
-    typed = rows.withColumn("rule", F.get(usable, 0)).withColumns(
+    any_url, rule = F.col(url), F.col("rule")
+    page_url = F.when(~_is_sign_in(url), any_url)
+    positions = (
+        F.when(_matches(any_url if candidate.external else page_url, candidate), at)
+        for at, candidate in enumerate(rules)
+    )
+    typed = rows.withColumn("rule", _rule_at(rules, F.array_min(F.array(*positions)))).withColumns(
         {
             "referrer_type": F.coalesce(_page_type(url, rule), F.lit(OTHER)),
             "referrer_key": F.when(rule.isNotNull(), F.coalesce(_page_key(url, rule), url)),

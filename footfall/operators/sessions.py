@@ -26,6 +26,8 @@ VISITOR_DAY = (*VISITOR, "date")
 SLOT = (*VISITOR_DAY, "slot")
 SESSION = (*VISITOR_DAY, "session")
 
+_HAS_SLOT = " AND ".join(f"{name} IS NOT NULL" for name in SLOT)
+
 TRAFFIC_SOURCE = ("source", "medium", "campaign", "keyword", "ad_content")
 
 
@@ -164,7 +166,9 @@ def sessionize(hits: DataFrame, gap: dt.timedelta = SESSION_GAP) -> DataFrame:
 
     A hit's position is its rank within its slot plus the hits of the session's earlier slots.
     """
-    slotted = with_slot(distinct_hits(hits, *VISITOR_DAY, "ts"), min(gap, ORDERING_SLOT))
+    # With null keys ruled out beforehand, the two sides of the join below share their shuffles.
+    placed = with_slot(hits, min(gap, ORDERING_SLOT)).where(_HAS_SLOT)
+    slotted = distinct_hits(placed, *SLOT, "ts").repartition(*SLOT)
     (opening,) = entry_hits("session_id")
     in_session = Window.partitionBy(*SESSION).orderBy("slot")
     slots = session_slots(slotted, opening.earliest(), F.count("*").alias("hits"), gap=gap).select(

@@ -29,12 +29,17 @@ _SMALLEST_TASK = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
 
 @dataclass(frozen=True)
 class Table:
-    """A table at `path` with one writer at a time. Its files are sorted by `sort_by`."""
+    """A table at `path` with one writer at a time.
+
+    Each file is sorted by `sort_by`. In a `clustered` table the files of a write also hold separate
+    ranges of those columns, at the price of a sampling pass.
+    """
 
     spark: SparkSession
     path: str
     layout: Layout
     sort_by: tuple[str, ...] = ()
+    clustered: bool = False
 
     def exists(self) -> bool:
         """Whether any row has ever been stored."""
@@ -153,9 +158,12 @@ class Table:
         self._write(filed, "overwrite", {"partitionOverwriteMode": "dynamic"})
 
     def _write(self, filed: DataFrame, mode: str, options: dict) -> None:
-        # Rebalancing splits a large folder over many tasks and keeps a small one in a single file.
-        arranged = filed.hint("rebalance", *self.layout)
-        arranged = arranged.sortWithinPartitions(*self.layout, *self.sort_by)
+        # Either way, a large folder is split over many tasks and a small one makes a single file.
+        order = dict.fromkeys([*self.layout, *self.sort_by])
+        if self.clustered:
+            arranged = filed.orderBy(*order)
+        else:
+            arranged = filed.hint("rebalance", *self.layout).sortWithinPartitions(*order)
         # Creating a file costs more than filling a small one, so spread even tiny folders out.
         with session_option(filed.sparkSession, _SMALLEST_TASK, "1b"):
             writer = arranged.write.mode(mode).options(**options)
