@@ -1,4 +1,4 @@
-"""The command line: run loads, export reports, ask for a custom report or follow a stream."""
+"""The command line: run loads, export reports, follow streams and publish tables."""
 
 import argparse
 import datetime as dt
@@ -18,6 +18,8 @@ from footfall.plans.nightly import run_loads
 from footfall.plans.run import Run
 from footfall.registry import LOADS, REPORTS, STREAMS
 from footfall.session import build_session
+from footfall.sinks.table import Table
+from footfall.sources.jdbc import Database
 from footfall.sources.tables import Inputs, read_stream
 
 
@@ -72,6 +74,14 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> int:
     return 0
 
 
+def _publish(spark: SparkSession, args: argparse.Namespace) -> int:
+    stored = Table(spark, Run(warehouse=args.warehouse).path(spark, args.table)).read()
+    database = Database(args.url, {"user": args.user} if args.user else {}, args.password_variable)
+    days = DateRange(args.first_day, args.last_day)
+    database.replace_days(stored, args.table, days, args.date_column)
+    return 0
+
+
 def _inputs(args: argparse.Namespace) -> Inputs:
     return Inputs(args.data, dict(entry.split("=", 1) for entry in args.table))
 
@@ -139,6 +149,15 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--data", help="folder of the catalogue tables, for jobs that join them")
     stream.add_argument("--every", help="such as '5 minutes'; default: catch up, then stop")
     stream.add_argument("--files-per-batch", type=int)
+
+    publish = command("publish", _publish, "copy days of a warehouse table to a database")
+    publish.add_argument("table")
+    publish.add_argument("--warehouse", required=True)
+    publish.add_argument("--url", required=True, help="JDBC URL")
+    publish.add_argument("--user")
+    publish.add_argument("--password-variable", help="environment variable with the password")
+    publish.add_argument("--date-column", default="date")
+    _add_day_options(publish)
     return parser
 
 
@@ -148,6 +167,10 @@ def _add_input_options(parser: argparse.ArgumentParser) -> None:
         "--table", action="append", default=[], metavar="NAME=PATH", help="an input kept elsewhere"
     )
     parser.add_argument("--views", nargs="+", help="only these views, for jobs that take views")
+    _add_day_options(parser)
+
+
+def _add_day_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--first-day", type=dt.date.fromisoformat, help="for jobs that take days")
     parser.add_argument("--last-day", type=dt.date.fromisoformat, help="for jobs that take days")
 

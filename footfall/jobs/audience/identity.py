@@ -10,7 +10,9 @@ from footfall.functions.dates import time_slot
 from footfall.functions.text import NOT_SET, strip
 from footfall.operators.graphs import connected_components
 from footfall.operators.hits import distinct_hits
+from footfall.operators.joins import join_hot_keys
 from footfall.operators.payloads import expand_json_payload
+from footfall.operators.report import report
 from footfall.session import staged
 from footfall.sources.hits import read_hits
 from footfall.sources.tables import DataDir
@@ -36,7 +38,7 @@ def stitch_visitors(
     links = private = staged(account_links(hits), "links")
     for side in ("user_id", "account_id"):
         shared = links.groupBy(side).count().where(F.col("count") > shared_above)
-        private = private.join(shared, side, "left_anti")
+        private = join_hot_keys(private, shared, [side], "left_anti")
 
     # Tying an account's visitors to the least of them connects them without listing their pairs.
     hub = F.min("user_id").over(Window.partitionBy("account_id"))
@@ -48,7 +50,7 @@ def stitch_visitors(
     return (
         hits.select("user_id")
         .distinct()
-        .join(members.join(persons, "component"), "user_id", "left")
+        .join(join_hot_keys(members, persons, ["component"]), "user_id", "left")
         .selectExpr(
             "user_id",
             "coalesce(person_id, user_id) AS person_id",
@@ -68,7 +70,10 @@ class HumanLimits:
     accounts: int = SHARED_ABOVE
 
 
-def flag_automated(hits: DataFrame, limits: HumanLimits = HumanLimits()) -> DataFrame:
+USUAL_LIMITS = HumanLimits()
+
+
+def flag_automated(hits: DataFrame, limits: HumanLimits = USUAL_LIMITS) -> DataFrame:
     """Per `user_id`: its peaks of activity, the `reasons` to doubt it and `is_automated`.
 
     Hits are reduced by minute, then day, then id, so the very ids that are sought never make a
@@ -107,11 +112,21 @@ def flag_automated(hits: DataFrame, limits: HumanLimits = HumanLimits()) -> Data
 
 def without_automated(hits: DataFrame, flags: DataFrame) -> DataFrame:
     """The hits of the ids that `flag_automated` takes for people, ready for any report."""
-    return hits.join(flags.where("is_automated"), "user_id", "left_anti")
+    automated = staged(flags.where("is_automated").select("user_id"), "automated-visitors")
+    return join_hot_keys(hits, automated, ["user_id"], "left_anti")
 
 
 def detect_automated_visitors(
-    spark: SparkSession, data_dir: DataDir, limits: HumanLimits = HumanLimits()
+    spark: SparkSession, data_dir: DataDir, limits: HumanLimits = USUAL_LIMITS
 ) -> DataFrame:
     """Flag crawlers, which are too fast or never rest, and ids that many people share."""
     return flag_automated(read_hits(spark, data_dir), limits)
+
+
+def human_audience_daily(
+    spark: SparkSession, data_dir: DataDir, limits: HumanLimits = USUAL_LIMITS
+) -> DataFrame:
+    """Daily users, sessions and page views per view, without crawlers and shared ids."""
+    hits = read_hits(spark, data_dir)
+    people = without_automated(hits, flag_automated(hits, limits))
+    return report(people, ["date", "view_name"], ["users", "sessions", "page_views"])

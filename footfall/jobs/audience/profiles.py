@@ -8,15 +8,12 @@ from footfall.functions.dates import DateRange, wall_clock
 from footfall.operators.hits import IS_PAGEVIEW, VISITOR, distinct_hits
 from footfall.operators.sessions import FirstHit, first_pageviews
 from footfall.plans.run import AD_HOC, Run
-from footfall.sinks.layouts import by_bucket
+from footfall.sinks.layouts import bucket_of, by_bucket
 from footfall.sinks.table import Table
 from footfall.sources.hits import read_hits
 from footfall.sources.tables import DataDir
 
-PROFILE_TABLE = "visitor_profiles"
-
 _BUCKETS = 16
-_MERGED_THROUGH = "merged_through"
 _FIRST_VIEW = FirstHit("first_view", IS_PAGEVIEW, {"date": "date", "page_path": "page_path"})
 _SCHEMA = """
     user_id bigint, view_name string, first_ts timestamp_ntz, last_ts timestamp_ntz, hits bigint,
@@ -27,22 +24,17 @@ _SCHEMA = """
 
 def profile_table(spark: SparkSession, run: Run) -> Table:
     """Where a warehouse keeps its profiles."""
-    return Table(spark, run.path(spark, PROFILE_TABLE), by_bucket(VISITOR, _BUCKETS), VISITOR)
+    return Table(spark, run.path(spark, "visitor_profiles"), by_bucket(VISITOR, _BUCKETS), VISITOR)
 
 
 def merge_arrivals(table: Table, hits: DataFrame) -> None:
-    """Fold a batch of hits into the profiles. Batches must be offered in order of arrival.
+    """Fold a batch of hits into the profiles. Batches must be offered in order of `received_at`.
 
-    Each profile remembers the last arrival that it has counted and skips hits up to it. A batch
-    that is offered twice, overlaps the one before or was merged only in part thus counts once.
+    A batch that is offered twice, overlaps the one before or was merged only in part counts once.
     """
-    counted = _stored(table).select(*VISITOR, "last_received_at")
-    unseen = hits.join(counted, list(VISITOR), "left").where(
-        "last_received_at IS NULL OR received_at > last_received_at"
-    )
     columns = (*VISITOR, "ts", "received_at", "date", "hit_type", "page_path")
     batch = (
-        distinct_hits(unseen, *columns)
+        distinct_hits(_not_yet_merged(table, hits), *columns)
         .groupBy(*VISITOR)
         .agg(
             F.min("ts").alias("first_ts"),
@@ -55,6 +47,22 @@ def merge_arrivals(table: Table, hits: DataFrame) -> None:
     table.merge(batch, _combine)
 
 
+def _not_yet_merged(table: Table, hits: DataFrame) -> DataFrame:
+    """The hits that arrived after the last one that their visitor's folder has absorbed.
+
+    A folder is replaced as a whole, so its latest arrival is an exact mark of progress, and the few
+    marks become a plain filter instead of a join of hits to visitors.
+    """
+    if not table.exists():
+        return hits
+    bucket = F.expr(bucket_of(VISITOR, _BUCKETS))
+    latest = F.expr("string(max(last_received_at))")
+    found = dict(_stored(table).groupBy(bucket).agg(latest).collect())
+    marks = F.lit([found.get(number, "0001-01-01") for number in range(_BUCKETS)])
+    marks, arrival = marks.cast("array<timestamp_ntz>"), F.col("received_at")
+    return hits.where((arrival > F.array_min(marks)) & (arrival > F.get(marks, bucket)))
+
+
 def _combine(profiles: DataFrame) -> DataFrame:
     rules = {
         "first_ts": F.min,
@@ -84,19 +92,11 @@ def read_profiles(table: Table) -> DataFrame:
     )
 
 
-def _arrived_since_merge(table: Table, hits: DataFrame) -> DataFrame:
-    merged_through = table.read_note(_MERGED_THROUGH)
-    if not merged_through:
-        return hits
-    return hits.where(F.col("received_at") >= F.lit(merged_through).cast("timestamp_ntz"))
-
-
 def visitor_profiles(spark: SparkSession, data_dir: DataDir, run: Run = AD_HOC) -> DataFrame:
-    """Merge into the profiles the hits that arrived between the last run date and this one."""
+    """Merge into the visitor profiles the hits that arrived since the last run."""
     table = profile_table(spark, run)
-    arrivals = _arrived_since_merge(table, read_hits(spark, data_dir))
-    merge_arrivals(table, arrivals.where(F.col("received_at") < wall_clock(run.date)))
-    table.write_note(_MERGED_THROUGH, max(table.read_note(_MERGED_THROUGH), str(run.date)))
+    arrived = F.col("received_at") < wall_clock(run.date)
+    merge_arrivals(table, read_hits(spark, data_dir).where(arrived))
     return read_profiles(table)
 
 
@@ -108,12 +108,10 @@ def known_first_pageviews(
     If the warehouse keeps profiles, they stand in for all hits that they have absorbed.
     """
     table = profile_table(spark, run)
-    history = read_hits(spark, data_dir, days.with_history())
-    if not table.read_note(_MERGED_THROUGH):
-        return first_pageviews(history)
-    absorbed = _stored(table).where("first_view IS NOT NULL")
-    absorbed = absorbed.selectExpr(
-        *VISITOR, "first_view.ts", "first_view.hit_id", "'pageview' AS hit_type"
+    absorbed = (
+        _stored(table)
+        .where("first_view IS NOT NULL")
+        .selectExpr(*VISITOR, "first_view.ts", "first_view.hit_id", "'pageview' AS hit_type")
     )
-    recent = _arrived_since_merge(table, history).select(absorbed.columns)
-    return first_pageviews(absorbed.unionByName(recent))
+    others = _not_yet_merged(table, read_hits(spark, data_dir, days.with_history()))
+    return first_pageviews(others.select(absorbed.columns).union(absorbed))

@@ -1,4 +1,4 @@
-"""The traffic-source, page-type and site-search tables, loaded from landed reports.
+"""The traffic-source, page-type, site-search and trend-list tables, loaded from landed reports.
 
 Only the latest complete download of each report is read, and it replaces only its own view and
 days. So an incomplete or empty download never costs a stored row. `days` narrows a run to the
@@ -12,12 +12,20 @@ from pyspark.sql import functions as F
 
 from footfall.functions.dates import ALL_DAYS, DateRange
 from footfall.jobs.content.pages import VIEW_COUNTS, sum_by_page_type
+from footfall.jobs.merchandising.carousels import tidy_list_names
 from footfall.jobs.traffic.acquisition import tidy_traffic_sources
 from footfall.operators.page_rules import PAGE_RULES, Rules
 from footfall.plans.run import AD_HOC, Run
 from footfall.session import cached
 from footfall.sinks.layouts import by_day, by_month
-from footfall.sources.report_pages import REPORT_DAY, Field, count_field, current_pages, report_rows
+from footfall.sources.report_pages import (
+    REPORT_DAY,
+    Field,
+    count_field,
+    current_pages,
+    number_field,
+    report_rows,
+)
 from footfall.sources.tables import DataDir, read_table
 
 _TRAFFIC_SOURCES = {
@@ -43,6 +51,11 @@ _SITE_SEARCH = {
     "search_refinements": count_field("ga:searchRefinements"),
     "search_result_views": count_field("ga:searchResultViews"),
 }
+_TREND_LISTS = {
+    "list_name": Field("ga:productListName"),
+    "revenue_per_purchase": number_field("ga:productRevenuePerPurchase"),
+    "unique_purchases": count_field("ga:uniquePurchases"),
+}
 
 
 def read_report(
@@ -92,3 +105,12 @@ def site_search_from_reports(
     return target.replace_slices(
         rows.withColumnRenamed("date", "search_date"), ["search_date", "view_name"]
     )
+
+
+def trend_list_sales_from_reports(
+    spark: SparkSession, data_dir: DataDir, run: Run = AD_HOC, days: DateRange = ALL_DAYS
+) -> DataFrame:
+    """Load the purchases credited to trend lists from landed reports."""
+    rows = read_report(spark, data_dir, "trend_lists", _TREND_LISTS, days)
+    target = run.target(spark, "trend_list_sales_from_reports", by_month())
+    return target.replace_slices(tidy_list_names(rows), ["date", "view_name"])

@@ -35,6 +35,11 @@ _WIDTHS = {"list_name": 190}
 _SETTLING_DAYS = 3
 
 
+def tidy_list_names(rows: DataFrame) -> DataFrame:
+    """Fit `list_name` to the tables."""
+    return clean_text(rows, _WIDTHS)
+
+
 def _named(prefixes: Sequence[str]) -> DimensionFilter:
     return DimensionFilter("list_name", "begins_with", tuple(prefixes))
 
@@ -56,7 +61,7 @@ def carousel_performance(
         ["list_clicks", "adds_to_cart", "unique_purchases", "revenue_per_purchase"],
         [_named(prefixes), only("hit_type", "list_click", "add_to_cart", "purchase")],
     )
-    return clean_text(placements.drop("page_path"), _WIDTHS).withColumnsRenamed(
+    return tidy_list_names(placements.drop("page_path")).withColumnsRenamed(
         {"list_name": "carousel_name", "list_clicks": "clicks"}
     )
 
@@ -107,7 +112,7 @@ def trend_list_sales(
             ["revenue_per_purchase", "unique_purchases"],
             [only("hit_type", "purchase"), _named([TREND_PREFIX])],
         )
-        return clean_text(sales, _WIDTHS)
+        return tidy_list_names(sales)
 
     target = run.target(spark, "trend_list_sales", by_month())
     return restate(target, build, run.recent(4), slices=["date", "view_name"], part=of_views(views))

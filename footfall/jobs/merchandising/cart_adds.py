@@ -9,7 +9,7 @@ from footfall.functions.urls import percent_decode, without_origin
 from footfall.operators.hits import distinct_hits
 from footfall.operators.page_rules import CART_RULES, DELIMITED_CART_RULES, Rules
 from footfall.operators.pages import with_matching_rule, with_page_types, with_referrer_type
-from footfall.operators.payloads import expand_delimited_payload, expand_json_payload
+from footfall.operators.payloads import CART_FIELDS, expand_delimited_payload, expand_json_payload
 from footfall.operators.report import report
 from footfall.operators.shaping import cut_text
 from footfall.plans.catch_up import catch_up
@@ -25,11 +25,6 @@ _WHOLE_PAGE_KEYS = {"search/?": "search", "cart/": "cart", "landing-page/": "lan
 _CATEGORY_REFERRERS = ("search/category", "/main/")
 
 
-def cart_adds(hits: DataFrame) -> DataFrame:
-    """One row per hit with a readable JSON payload: its `hit_id` and the payload's fields."""
-    return expand_json_payload(distinct_hits(hits.where("payload IS NOT NULL"), "payload"))
-
-
 def _hits_per_payload(hits: DataFrame) -> DataFrame:
     has_payload = F.expr("payload IS NOT NULL")
     return report(hits, ["date", "view_name", "payload"], ["hits"], [has_payload])
@@ -57,7 +52,7 @@ def expand_cart_payloads(
     spark: SparkSession, data_dir: DataDir, days: DateRange = ALL_DAYS
 ) -> DataFrame:
     """The JSON cart payload of each hit as typed columns; malformed payloads are left out."""
-    return cart_adds(read_hits(spark, data_dir, days))
+    return distinct_hits(expand_json_payload(read_hits(spark, data_dir, days)), *CART_FIELDS)
 
 
 def classify_referrers(

@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions.dates import ALL_DAYS, DateRange
-from footfall.jobs.merchandising.cart_adds import cart_adds
 from footfall.operators.baskets import recurring_pairs
+from footfall.operators.hits import distinct_hits
+from footfall.operators.joins import join_hot_keys
+from footfall.operators.payloads import expand_json_payload
 from footfall.operators.ranking import top_per_group
 from footfall.session import staged
 from footfall.sources.catalog import Catalog
@@ -18,9 +20,10 @@ def top_carted_products(
 ) -> DataFrame:
     """The products most often added to carts under each top category of the main tree."""
     catalog = Catalog(spark, data_dir)
+    adds = expand_json_payload(read_hits(spark, data_dir, days))
+    adds = distinct_hits(adds, "variant_id", "cart_id")
     products = (
-        cart_adds(read_hits(spark, data_dir, days))
-        .join(catalog.variants(), "variant_id")
+        join_hot_keys(adds, catalog.variants(), ["variant_id"])
         .groupBy("product_id", "cat_id")
         .agg(F.count("*").alias("adds"), F.count_distinct("cart_id").alias("carts"))
     )
@@ -32,24 +35,21 @@ def top_carted_products(
 
 
 def products_carted_together(spark: SparkSession, data_dir: DataDir) -> DataFrame:
-    """Pairs of products that share at least two carts, with how much likelier than chance that is."""
+    """Pairs of products that share at least two carts, with their lift over mere chance."""
     variants = read_table(spark, data_dir, "carts").selectExpr(
         "id AS basket", "explode(variant_ids) AS variant_id"
     )
-    known = variants.join(Catalog(spark, data_dir).variants(), "variant_id")
+    known = join_hot_keys(variants, Catalog(spark, data_dir).variants(), ["variant_id"])
     items = staged(known.selectExpr("basket", "product_id AS item").distinct(), "cart-products")
     carts = items.select("basket").distinct().count()
-    holding = items.groupBy("item").count()
-    return (
-        recurring_pairs(items)
-        .join(holding.toDF("item_a", "carts_a"), "item_a")
-        .join(holding.toDF("item_b", "carts_b"), "item_b")
-        .selectExpr(
-            "item_a AS product_a",
-            "item_b AS product_b",
-            "baskets AS carts_both",
-            "carts_a",
-            "carts_b",
-            f"double(baskets) * {carts} / (double(carts_a) * carts_b) AS lift",
-        )
+    pairs, holding = recurring_pairs(items), items.groupBy("item").count()
+    for side in ("a", "b"):
+        pairs = join_hot_keys(pairs, holding.toDF(f"item_{side}", f"carts_{side}"), [f"item_{side}"])
+    return pairs.selectExpr(
+        "item_a AS product_a",
+        "item_b AS product_b",
+        "baskets AS carts_both",
+        "carts_a",
+        "carts_b",
+        f"double(baskets) * {carts} / (double(carts_a) * carts_b) AS lift",
     )

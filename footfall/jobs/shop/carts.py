@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.dates import ALL_DAYS, DateRange
 from footfall.jobs.shop.orders import daily_payments
+from footfall.operators.joins import join_hot_keys
 from footfall.operators.shaping import derive_rates
 from footfall.settings import FRESH_CITIES, FRESH_SUPPLY_ROOTS, FRESH_WAREHOUSES
 from footfall.sources.catalog import Catalog
@@ -57,11 +58,10 @@ def fresh_carts(
     cart = ["date", "cart_id", "user_id", "cart_stat", "platform"]
     addresses = read_table(spark, data_dir, "user_addresses").where(F.col("city_id").isin(*cities))
     groceries = Catalog(spark, data_dir, supply_roots).fresh_variants(main_tree_only=False)
+    deliverable = join_hot_keys(_read_carts(spark, data_dir, days), addresses.distinct(), ["user_id"])
+    items = deliverable.select(*cart, "city_id", F.explode("variant_ids").alias("variant_id"))
     return (
-        _read_carts(spark, data_dir, days)
-        .join(addresses.distinct(), "user_id")
-        .select(*cart, "city_id", F.explode("variant_ids").alias("variant_id"))
-        .join(groceries, "variant_id")
+        join_hot_keys(items, groceries, ["variant_id"])
         .selectExpr(*cart, "city_id", "supply_cat AS title_en")
         .distinct()
     )

@@ -10,6 +10,7 @@ from footfall.functions.dates import ALL_DAYS, DateRange, wall_clock
 from footfall.functions.jalali import from_jalali, jalali_text_parts
 from footfall.functions.numbers import money
 from footfall.operators.hits import IS_PURCHASE, distinct_hits
+from footfall.operators.joins import join_hot_keys
 from footfall.plans.run import AD_HOC, Run
 from footfall.settings import FRESH_WAREHOUSES
 from footfall.sources.hits import read_hits
@@ -87,10 +88,9 @@ def new_and_returning_buyers(
         .agg(F.expr("date(min(created_at)) AS customer_since"))
     )
     keys = ["date", "platform", "warehouse_id"]
+    payments = daily_payments(spark, data_dir, days).where("user_id IS NOT NULL")
     buyers = (
-        daily_payments(spark, data_dir, days)
-        .where("user_id IS NOT NULL")
-        .join(first_orders, "user_id", "left")
+        join_hot_keys(payments, first_orders, ["user_id"], "left")
         .groupBy(*keys)
         .agg(
             F.expr("count(DISTINCT order_id) AS orders"),

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.dates import ONE_DAY, DateRange
 from footfall.models.purchase import HELD_OUT_DAYS
+from footfall.operators.joins import join_hot_keys
 from footfall.operators.ranking import number_rows, top_per_group
 from footfall.operators.sessions import with_slot
 from footfall.operators.shaping import stack, sum_by
@@ -47,7 +48,7 @@ def association_rules(touches: DataFrame) -> DataFrame:
     )
     totals = companions.groupBy("seen").agg(F.sum("visitors").alias("total"))
     return (
-        companions.join(totals, "seen")
+        join_hot_keys(companions, totals, ["seen"])
         .selectExpr("seen", "product_id", f"visitors / (total + {_PRIOR_COMPANIONS}) AS confidence")
         .where(F.col("confidence") >= _MIN_CONFIDENCE)
     )
@@ -79,11 +80,9 @@ def recommend(hits: DataFrame, count: int) -> DataFrame:
     )
     # Decimals add up alike in any order, so that ties fall the same way on every run.
     pull = f"{_PULL_WEIGHT} * confidence / (products_seen + {_PRIOR_SEEN})"
-    pulled = (
-        seen.withColumnRenamed("product_id", "seen")
-        .join(visitors, "user_id")
-        .join(association_rules(touches), "seen")
-        .selectExpr("user_id", "product_id", f"CAST({pull} AS decimal(8,7)) AS pull")
+    histories = join_hot_keys(seen.withColumnRenamed("product_id", "seen"), visitors, ["user_id"])
+    pulled = join_hot_keys(histories, association_rules(touches), ["seen"]).selectExpr(
+        "user_id", "product_id", f"CAST({pull} AS decimal(8,7)) AS pull"
     )
     keys = ["user_id", "product_id"]
     scored = (

@@ -11,10 +11,10 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from footfall.operators.joins import join_hot_keys, join_salted
 from footfall.session import staged
 
 ORDINARY_BASKET = 256
-_SPREAD = 16
 
 
 def recurring_pairs(items: DataFrame, ordinary_size: int = ORDINARY_BASKET) -> DataFrame:
@@ -23,7 +23,7 @@ def recurring_pairs(items: DataFrame, ordinary_size: int = ORDINARY_BASKET) -> D
     `items` holds distinct rows of `basket` and `item`.
     """
     repeated = items.groupBy("item").count().where("count > 1")
-    items = items.join(repeated, "item", "left_semi")
+    items = staged(join_hot_keys(items, repeated, ["item"], "left_semi"), "repeated-items")
     sizes = items.groupBy("basket").agg(F.count("*").alias("size"))
     limit = _size_limit(sizes, ordinary_size)
     if limit is None:
@@ -31,24 +31,22 @@ def recurring_pairs(items: DataFrame, ordinary_size: int = ORDINARY_BASKET) -> D
 
     outsize = sizes.where(F.col("size") > limit)
     holders = staged(
-        items.join(outsize, "basket", "left_semi")
+        join_hot_keys(items, outsize, ["basket"], "left_semi")
         .groupBy("item")
         .agg(F.sort_array(F.collect_list("basket")).alias("holders")),
         "holders",
     )
     candidates = (
-        _pairs_in(items.join(outsize, "basket", "left_anti"))
+        _pairs_in(join_hot_keys(items, outsize, ["basket"], "left_anti"))
         .unionByName(_pairs_in_overlaps(holders).withColumn("baskets", F.lit(0)))
         .groupBy("item_a", "item_b")
         .agg(F.sum("baskets").alias("ordinary"))
     )
-    shared = "coalesce(array_size(array_intersect(holders_a, holders_b)), 0)"
-    return (
-        candidates.join(holders.toDF("item_a", "holders_a"), "item_a", "left")
-        .join(holders.toDF("item_b", "holders_b"), "item_b", "left")
-        .selectExpr("item_a", "item_b", f"ordinary + {shared} AS baskets")
-        .where("baskets > 1")
-    )
+    for side in ("a", "b"):
+        of_side = holders.toDF(f"item_{side}", f"holders_{side}")
+        candidates = join_hot_keys(candidates, of_side, [f"item_{side}"], "left")
+    baskets = "ordinary + coalesce(array_size(array_intersect(holders_a, holders_b)), 0)"
+    return candidates.selectExpr("item_a", "item_b", f"{baskets} AS baskets").where("baskets > 1")
 
 
 def _size_limit(sizes: DataFrame, ordinary_size: int) -> int | None:
@@ -89,18 +87,11 @@ def _pairs_in_overlaps(holders: DataFrame) -> DataFrame:
     members = items.join(kinds, "holders").select("kind", "item")
     places = kinds.selectExpr("explode(holders) AS basket", "kind")
     matches = (
-        _spread_join(places.toDF("basket", "kind_a"), places.toDF("basket", "kind_b"), "basket")
+        join_salted(places.toDF("basket", "kind_a"), places.toDF("basket", "kind_b"), "basket")
         .groupBy("kind_a", "kind_b")
         .count()
         .where("count > 1")
     )
     halves = matches.join(members.toDF("kind_a", "item_a"), "kind_a").select("item_a", "kind_b")
-    pairs = _spread_join(halves, members.toDF("kind_b", "item_b"), "kind_b")
+    pairs = join_salted(halves, members.toDF("kind_b", "item_b"), "kind_b")
     return pairs.where("item_a < item_b").select("item_a", "item_b")
-
-
-def _spread_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
-    """A salted join for keys whose output, unlike their input, is too large for one task."""
-    salted = left.withColumn("salt", F.pmod(F.hash(*left.columns), F.lit(_SPREAD)))
-    copies = right.withColumn("salt", F.expr(f"explode(sequence(0, {_SPREAD - 1}))"))
-    return salted.join(copies, [key, "salt"]).drop("salt")

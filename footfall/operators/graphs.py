@@ -8,6 +8,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from footfall.operators.joins import join_hot_keys
 from footfall.session import staged
 
 
@@ -21,8 +22,8 @@ def reachable(links: DataFrame) -> DataFrame:
     paths, reach = staged(direct.distinct(), "paths"), 1
     while not (longest := paths.where(F.col("distance") == reach)).isEmpty():
         onward = paths.selectExpr("node AS via", "target", f"distance + {reach} AS distance")
-        extended = longest.selectExpr("node", "target AS via").join(onward, "via").drop("via")
-        known = paths.unionByName(extended.where("node != target"))
+        extended = join_hot_keys(longest.selectExpr("node", "target AS via"), onward, ["via"])
+        known = paths.unionByName(extended.drop("via").where("node != target"))
         shortest = known.groupBy("node", "target").agg(F.min("distance").alias("distance"))
         paths, reach = staged(shortest, "paths"), reach * 2
     return paths
@@ -44,7 +45,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         joins = staged(ends.groupBy(F.col("a").alias("node")).agg(choice), "contraction")
         contractions.append(joins)
         for end in ("a", "b"):
-            renamed = edges.join(joins.withColumnRenamed("node", end), end)
+            renamed = join_hot_keys(edges, joins.withColumnRenamed("node", end), [end])
             edges = renamed.drop(end).withColumnRenamed("component", end)
         between = edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
         edges = staged(between.distinct(), "edges")
@@ -54,7 +55,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     labels = contractions.pop()
     for joins in reversed(contractions):
         final = labels.selectExpr("node AS component", "component AS final")
-        labels = joins.join(final, "component", "left").selectExpr(
+        labels = join_hot_keys(joins, final, ["component"], "left").selectExpr(
             "node", "coalesce(final, component) AS component"
         )
     return labels

@@ -18,8 +18,9 @@ from footfall.settings import NEW_CUSTOMER_GOAL, ORDER_GOAL
 class Term:
     """A dimension (a scalar expression) or a metric (an aggregate), and the values it reads.
 
-    Those may be columns of a hit, `FACTS`, entry columns of the hit's session, the `session` label
-    or `NEW_USER_AT`. A metric that counts or sums rows must read `hit_id` or one of `COUNTED`.
+    Those may be columns of a hit, `FACTS`, `STEP_FACTS`, entry columns of the hit's session, the
+    `session` label or `NEW_USER_AT`. A metric that counts or sums rows must read `hit_id` or one of
+    `COUNTED`.
     """
 
     sql: str
@@ -35,6 +36,9 @@ class Term:
 # The id of the visitor's first page view ever.
 NEW_USER_AT = "new_user_at"
 
+# What is known of a page view from its place in the session. They go with `pageview_id`.
+STEP_FACTS = ("is_entrance", "is_exit", "next_term")
+
 _IS_SEARCH = f"{IS_PAGEVIEW} AND search_term IS NOT NULL"
 
 # A fact is null on the hits that it does not concern, so those collapse before any shuffle.
@@ -101,8 +105,8 @@ def _distinct(*facts: str) -> Term:
     return Term(f"count(DISTINCT {', '.join(facts)})", facts)
 
 
-def _sessions_that(flag: str) -> Term:
-    return Term(f"count(DISTINCT session) FILTER (WHERE {flag})", ("session", flag))
+def _where(counted: Term, condition: str, *facts: str) -> Term:
+    return Term(f"{counted.sql} FILTER (WHERE {condition})", counted.reads + facts)
 
 
 def _ratio(numerator: Term, denominator: Term, scale: int = 1) -> Term:
@@ -112,18 +116,22 @@ def _ratio(numerator: Term, denominator: Term, scale: int = 1) -> Term:
     )
 
 
+_SESSIONS, _PAGE_VIEWS = _distinct("session"), _count("pageview_id")
+
 METRICS = {
     "users": _distinct("user_id"),
     "active_days": _distinct("date"),
-    "sessions": _distinct("session"),
-    "new_users": Term(f"count_if(pageview_id = {NEW_USER_AT})", ("pageview_id", NEW_USER_AT)),
+    "sessions": _SESSIONS,
+    "new_users": _where(_PAGE_VIEWS, f"pageview_id = {NEW_USER_AT}", NEW_USER_AT),
     "hits": _count("hit_id"),
-    "page_views": _count("pageview_id"),
+    "page_views": _PAGE_VIEWS,
     "unique_page_views": _distinct("session", "page"),
+    "entrances": _where(_PAGE_VIEWS, "is_entrance", "is_entrance"),
+    "exits": _where(_PAGE_VIEWS, "is_exit", "is_exit"),
     "total_events": _count("event_id"),
     "unique_events": _distinct("session", "event"),
-    "goal12_completions": _sessions_that("ordered"),
-    "goal18_completions": _sessions_that("became_customer"),
+    "goal12_completions": _where(_SESSIONS, "ordered", "ordered"),
+    "goal18_completions": _where(_SESSIONS, "became_customer", "became_customer"),
     "transactions": _distinct("order_id"),
     "revenue": Term(f"CAST(coalesce(sum(paid), 0) AS {MONEY})", ("purchase_id", "paid")),
     "promo_views": _count("promo_view_id"),
@@ -133,9 +141,9 @@ METRICS = {
     "unique_purchases": _distinct("order_id", "bought_id"),
     "search_result_views": _count("search_id"),
     "search_uniques": _distinct("session", "term"),
-    "search_sessions": Term(
-        "count(DISTINCT session) FILTER (WHERE term IS NOT NULL)", ("session", "term")
-    ),
+    "search_sessions": _where(_SESSIONS, "term IS NOT NULL", "term"),
+    "search_refinements": _where(_PAGE_VIEWS, "next_term != term", "term", "next_term"),
+    "search_exits": _where(_PAGE_VIEWS, "is_exit AND term IS NOT NULL", "term", "is_exit"),
 }
 METRICS |= {
     "promo_ctr": _ratio(METRICS["promo_clicks"], METRICS["promo_views"], scale=100),

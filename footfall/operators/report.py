@@ -3,10 +3,20 @@
 from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from footfall.operators.filters import DimensionFilter
 from footfall.operators.hits import VISITOR, may_hold_copies
-from footfall.operators.metrics import COUNTED, DIMENSIONS, FACTS, METRICS, NEW_USER_AT, Term
+from footfall.operators.metrics import (
+    COUNTED,
+    DIMENSIONS,
+    FACTS,
+    METRICS,
+    NEW_USER_AT,
+    STEP_FACTS,
+    Term,
+)
+from footfall.operators.sequences import pageview_steps
 from footfall.operators.sessions import (
     ENTRY_COLUMNS,
     SLOT,
@@ -14,6 +24,7 @@ from footfall.operators.sessions import (
     slot_entries,
     with_slot,
 )
+from footfall.operators.shaping import stack
 
 Filter = DimensionFilter | Column
 
@@ -38,9 +49,15 @@ def report(
     keys = _look_up(dimensions, DIMENSIONS, "dimension")
     measures = _look_up(metrics, METRICS, "metric")
     reads = {name for term in (*keys.values(), *measures.values()) for name in term.reads}
+    rows = report_input(hits, reads.difference(STEP_FACTS), filters, first_views)
+    if reads.intersection(STEP_FACTS):
+        steps = pageview_steps(hits, F.col("search_term")).selectExpr(
+            "hit_id AS pageview_id", "is_entrance", "is_exit", "next_value AS next_term"
+        )
+        views = rows.join(steps, "pageview_id")
+        rows = stack([views, rows.where("pageview_id IS NULL")])
     return (
-        report_input(hits, reads, filters, first_views)
-        .groupBy(*_named(keys))
+        rows.groupBy(*_named(keys))
         .agg(*_named(measures))
         .where(" OR ".join(f"{name} != 0" for name in measures))
     )

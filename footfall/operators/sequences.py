@@ -23,7 +23,7 @@ from footfall.operators.sessions import (
 
 
 def pageview_steps(hits: DataFrame, value: Column) -> DataFrame:
-    """One row per page view: its `SESSION`, `value`, and `next_value` of the session's next one.
+    """One row per page view: `SESSION`, `hit_id`, `value` and the next one's `next_value`.
 
     `is_entrance` and `is_exit` mark a session's first and last page view. Other hits keep a session
     alive but are never a step.
@@ -46,12 +46,14 @@ def pageview_steps(hits: DataFrame, value: Column) -> DataFrame:
     in_slot = Window.partitionBy(*SLOT).orderBy("ts", "hit_id")
     views = distinct_hits(slotted.where(IS_PAGEVIEW), *SLOT, "ts", "value").select(
         *SLOT,
+        "hit_id",
         "value",
         F.row_number().over(in_slot).alias("view_no"),
         F.lead(F.struct("value")).over(in_slot).alias("in_this_slot"),
     )
     return views.join(slots, list(SLOT)).selectExpr(
         *SESSION,
+        "hit_id",
         "value",
         "coalesce(in_this_slot, in_next_slot).value AS next_value",
         "slot_no = 1 AND view_no = 1 AS is_entrance",

@@ -2,7 +2,6 @@
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -42,12 +41,6 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, rest: top.unionByName(rest, allowMissingColumns=True), frames)
 
 
-def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """A semi or anti join in which null keys match each other."""
-    wanted = right.selectExpr(*(f"{key} AS wanted_{key}" for key in keys))
-    return left.join(wanted, reduce(and_, (F.expr(f"{k} <=> wanted_{k}") for k in keys)), how)
-
-
 def with_parsed(rows: DataFrame, name: str, parsed: Column) -> DataFrame:
     """Add the column `name` and drop the rows in which it is null, evaluating `parsed` once.
 

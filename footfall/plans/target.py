@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.dates import DateRange
-from footfall.operators.shaping import join_null_safe
+from footfall.operators.joins import join_null_safe
 from footfall.session import cached
 from footfall.sinks.audit import AuditLog, AuditRecord, Mode, Status
 from footfall.sinks.table import Table
@@ -98,7 +98,7 @@ class Target:
             self.table.replace_slices(rows, keys, also_clear)
             stored = written = self.table.read(rows.schema)
             if has_other_rows:
-                written = join_null_safe(stored, rows.select(*keys).distinct(), keys, "left_semi")
+                written = join_null_safe(stored, rows, keys, "left_semi")
             self.confirm(computed, written.where(span_of(computed).holds(self.date_column)), mode)
             return stored
 

@@ -60,6 +60,7 @@ LOADS = _by_name(
     loads.traffic_sources_from_reports,
     loads.page_type_views_from_reports,
     loads.site_search_from_reports,
+    loads.trend_list_sales_from_reports,
 )
 
 # Jobs that are run for their result.
@@ -79,6 +80,7 @@ REPORTS = _by_name(
     jalali_months.jalali_month_report,
     identity.stitch_visitors,
     identity.detect_automated_visitors,
+    identity.human_audience_daily,
     estimates.approx_session_quantiles,
     estimates.approx_frequent_pages,
     estimates.sampled_audience_report,

@@ -2,6 +2,7 @@
 
 import json
 import tempfile
+import threading
 import uuid
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
@@ -20,6 +21,9 @@ _SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_overrides: dict[tuple[SparkSession, str], tuple[int, str | None]] = {}
+_overrides_lock = threading.Lock()
+
 
 def build_session(
     master: str | None = None, options: Mapping[str, str] | None = None
@@ -61,16 +65,26 @@ def staged(rows: DataFrame, label: str) -> DataFrame:
 
 @contextmanager
 def session_option(spark: SparkSession, name: str, value: object) -> Iterator[None]:
-    """Apply one SQL setting for the length of a block."""
-    previous = spark.conf.get(name, None)
-    spark.conf.set(name, str(value))
+    """Apply one SQL setting for the length of a block.
+
+    If blocks overlap, as those of streams on one session do, the last to end restores the setting.
+    """
+    key = (spark, name)
+    with _overrides_lock:
+        holders, original = _overrides.get(key) or (0, spark.conf.get(name, None))
+        _overrides[key] = (holders + 1, original)
+        spark.conf.set(name, str(value))
     try:
         yield
     finally:
-        if previous is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, previous)
+        with _overrides_lock:
+            holders, original = _overrides.pop(key)
+            if holders > 1:
+                _overrides[key] = (holders - 1, original)
+            elif original is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, original)
 
 
 @contextmanager

@@ -1,8 +1,13 @@
 """How a table's rows are divided into folders. Layouts combine with ``|``, outer folder first."""
 
+from collections.abc import Sequence
+
 # Each folder column, with the SQL that derives it from a row.
 Layout = dict[str, str]
 
+# Folder columns that are not also columns of the table have names that start with this.
+DERIVED = "by_"
+
 
 def by_day(column: str = "date") -> Layout:
     """A folder per day, for tables that grow with traffic."""
@@ -11,15 +16,25 @@ def by_day(column: str = "date") -> Layout:
 
 def by_month(column: str = "date") -> Layout:
     """A folder per month, for summaries whose days would each make a tiny file."""
-    return {f"{column}_month": f"trunc({column}, 'month')"}
+    return {f"{DERIVED}month": f"trunc({column}, 'month')"}
 
 
 def by_tag(column: str) -> Layout:
     """A folder per value. Values that would not make a safe folder name are hashed."""
     text = f"string({column})"
-    return {f"{column}_tag": rf"if({text} RLIKE r'\A[\w-]{{1,64}}\z', {text}, sha1({text}))"}
+    return {DERIVED + column: rf"if({text} RLIKE r'\A[\w-]{{1,64}}\z', {text}, sha1({text}))"}
+
 
+def by_range(column: str, size: int) -> Layout:
+    """A folder per `size` consecutive values of a counter."""
+    return {f"{DERIVED}range": f"{column} DIV {size}"}
 
-def by_bucket(keys: tuple[str, ...], buckets: int) -> Layout:
+
+def by_bucket(keys: Sequence[str], buckets: int) -> Layout:
     """A fixed number of folders by hash, for tables that are updated by key."""
-    return {"bucket": f"pmod(xxhash64({', '.join(keys)}), {buckets})"}
+    return {f"{DERIVED}bucket": bucket_of(keys, buckets)}
+
+
+def bucket_of(keys: Sequence[str], buckets: int) -> str:
+    """The SQL for a row's folder number under `by_bucket`."""
+    return f"int(pmod(xxhash64({', '.join(keys)}), {buckets}))"

@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from footfall.functions import ColumnOrName
 from footfall.operators.ranking import number_rows
+from footfall.sinks.layouts import by_range
 from footfall.sinks.table import Table
 
 
@@ -26,7 +27,7 @@ class PagedExport:
 
     @property
     def _table(self) -> Table:
-        layout = {"volume": f"row_no DIV {self.rows_per_folder}"}
+        layout = by_range("row_no", self.rows_per_folder)
         return Table(self.spark, self.path, layout, sort_by=("row_no",))
 
     def write(self, rows: DataFrame, order: Sequence[ColumnOrName]) -> None:
@@ -37,10 +38,10 @@ class PagedExport:
 
     def read(self, limit: int | None = None, offset: int = 0) -> DataFrame:
         """The rows from position `offset` on, at most `limit` of them."""
-        wanted = f"row_no >= {offset:d} AND volume >= {offset // self.rows_per_folder}"
+        wanted = f"row_no >= {offset:d} AND by_range >= {offset // self.rows_per_folder}"
         if limit is not None:
             last = offset + limit - 1
-            wanted += f" AND row_no <= {last:d} AND volume <= {last // self.rows_per_folder}"
+            wanted += f" AND row_no <= {last:d} AND by_range <= {last // self.rows_per_folder}"
         schema = StructType.fromDDL(self._table.read_note("schema"))
         return self._table.read(schema, F.expr(wanted))
 

@@ -10,16 +10,16 @@ all its rows is overwritten with one placeholder, flagged `_vacant`, which `read
 
 import secrets
 from collections.abc import Callable, Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from footfall.operators.shaping import join_null_safe
+from footfall.operators.joins import join_null_safe
 from footfall.session import cached, session_option
 from footfall.sinks import files
-from footfall.sinks.layouts import Layout
+from footfall.sinks.layouts import DERIVED, Layout
 
 VACANT = "_vacant"
 
@@ -29,7 +29,7 @@ _SMALLEST_TASK = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
 
 @dataclass(frozen=True)
 class Table:
-    """A table at `path` with one writer at a time.
+    """A table at `path` with one writer at a time. Readers need not know its `layout`.
 
     Each file is sorted by `sort_by`. In a `clustered` table the files of a write also hold separate
     ranges of those columns, at the price of a sampling pass.
@@ -37,7 +37,7 @@ class Table:
 
     spark: SparkSession
     path: str
-    layout: Layout
+    layout: Layout = field(default_factory=dict)
     sort_by: tuple[str, ...] = ()
     clustered: bool = False
 
@@ -52,8 +52,7 @@ class Table:
         """
         if schema is None:
             stored = self._open(None)
-            derived = [name for name, sql in self.layout.items() if name != sql]
-            names = [name for name in stored.columns if name not in (*derived, VACANT)]
+            names = [name for name in stored.columns if not name.startswith((DERIVED, VACANT))]
         else:
             stored, names = self._scan(schema), schema.names
         return (stored if where is None else stored.where(where)).selectExpr(*names)
@@ -85,7 +84,7 @@ class Table:
             if also_clear is not None:
                 slices = slices.unionByName(also_clear.select(*keys))
             stored = self._scan(rows.schema).where(self.in_folders_of(slices))
-            kept = join_null_safe(stored, slices.distinct(), keys, "left_anti")
+            kept = join_null_safe(stored, slices, keys, "left_anti")
             content = kept.unionByName(self._filed(rows))
             self._overwrite(content if also_clear is None else self._covering(content, stored))
 

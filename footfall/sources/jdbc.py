@@ -1,12 +1,14 @@
-"""Relational databases: bulk appends and reads that are split into ranges."""
+"""Relational databases: parallel reads, bulk appends and all-or-nothing replacement of days."""
 
 import os
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
+from footfall.functions.dates import DateRange
 from footfall.session import is_local
 
 
@@ -25,7 +27,7 @@ class Ranges:
 
 @dataclass(frozen=True)
 class Database:
-    """A JDBC connection. `options` are Spark's JDBC options, such as ``user``.
+    """A JDBC connection. `options` are connection properties, such as ``user``.
 
     The password is never an argument: `password_variable` names the environment variable that
     holds it. At most `connections` tasks write at once.
@@ -37,39 +39,83 @@ class Database:
     connections: int = 8
     batch_rows: int = 10_000
 
-    def append(self, rows: DataFrame, table: str, column_types: Mapping[str, str]) -> None:
-        """Insert `rows` in batches, first creating the table with `column_types` if need be.
-
-        Each task is one transaction, so a task that fails leaves nothing behind for its retry.
-        """
-        declared = ", ".join(f"{name} {kind}" for name, kind in column_types.items())
-        rows.write.format("jdbc").options(
-            **self._settings(),
-            dbtable=table,
-            createTableColumnTypes=declared,
-            batchsize=self.batch_rows,
-            numPartitions=self.connections,
-        ).save(mode="append")
-
-    def read_table(self, spark: SparkSession, table: str, ranges: Ranges | None = None) -> DataFrame:
-        """Read a table, in parallel if `ranges` is given. Filters are sent to the database."""
+    def read_table(self, spark: SparkSession, table: str, split: Ranges | None = None) -> DataFrame:
+        """Read a table, in parallel if a `split` is given. Filters are sent to the database."""
         options = {"dbtable": table, "fetchsize": self.batch_rows, "preferTimestampNTZ": True}
-        if ranges:
+        if split:
             options |= {
-                "partitionColumn": ranges.column,
-                "lowerBound": ranges.lower,
-                "upperBound": ranges.upper,
-                "numPartitions": ranges.count,
+                "partitionColumn": split.column,
+                "lowerBound": split.lower,
+                "upperBound": split.upper,
+                "numPartitions": split.count,
             }
-        return spark.read.format("jdbc").options(**self._settings(), **options).load()
+        return spark.read.load(format="jdbc", url=self.url, **self._properties(), **options)
 
-    def read_query(self, spark: SparkSession, query: str, ranges: Ranges | None = None) -> DataFrame:
+    def read_query(self, spark: SparkSession, query: str, split: Ranges | None = None) -> DataFrame:
         """Read the result of a query in the database's own SQL."""
-        return self.read_table(spark, f"({query}) selected", ranges)
+        return self.read_table(spark, f"({query}) selected", split)
 
-    def _settings(self) -> dict[str, str]:
+    def append(
+        self, rows: DataFrame, table: str, column_types: Mapping[str, str] | None = None
+    ) -> None:
+        """Insert `rows` in batches, first creating the table with `column_types` if need be.
+
+        Each task is one transaction. An executor that is lost just after its commit has its rows
+        inserted a second time; `replace_days` guards against that.
+        """
+        options = {"batchsize": self.batch_rows, "numPartitions": self.connections}
+        if column_types:
+            options["createTableColumnTypes"] = ", ".join(map(" ".join, column_types.items()))
+        writer = rows.write.format("jdbc").mode("append")
+        writer.save(url=self.url, dbtable=table, **self._properties(), **options)
+
+    def replace_days(
+        self, rows: DataFrame, table: str, days: DateRange, date_column: str = "date"
+    ) -> None:
+        """Make `days` of a table equal to those days of `rows`, or else change nothing.
+
+        The tasks fill a staging table, and one transaction then moves its rows into place.
+        """
+        spark, rows = rows.sparkSession, rows.where(days.holds(date_column))
+        quote = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url).quoteIdentifier
+        columns, staging = ", ".join(map(quote, rows.columns)), f"{table}_{uuid.uuid4().hex[:8]}"
+        bounds = ((">=", days.first), ("<=", days.last))
+        tests = [f"{quote(date_column)} {sign} {{d '{day}'}}" for sign, day in bounds if day]
+
+        expected = rows.count()
+        for name in (table, staging):
+            self.append(rows.limit(0), name)
+        try:
+            self.append(rows, staging)
+            with self._transaction(spark) as execute:
+                execute(f"DELETE FROM {table} WHERE {' AND '.join(tests) or '1 = 1'}")
+                moved = execute(f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {staging}")
+                if moved != expected:
+                    raise RuntimeError(f"{moved} rows were staged for {table}, not {expected}")
+        finally:
+            with self._transaction(spark) as execute:
+                execute(f"DROP TABLE {staging}")
+
+    def _properties(self) -> dict[str, str]:
         secret = {"password": os.environ[self.password_variable]} if self.password_variable else {}
-        return {"url": self.url, **self.options, **secret}
+        return {**self.options, **secret}
+
+    @contextmanager
+    def _transaction(self, spark: SparkSession) -> Iterator[Callable[[str], int]]:
+        """Yield a function that runs a statement. All of them take effect together, or none."""
+        jvm, settings = spark._jvm, {"url": self.url, "dbtable": "unused", **self._properties()}
+        options = jvm.org.apache.spark.sql.execution.datasources.jdbc.JDBCOptions(
+            jvm.PythonUtils.toScalaMap(settings)
+        )
+        dialect = jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
+        connection = dialect.createConnectionFactory(options).apply(-1)
+        connection.setAutoCommit(False)
+        try:
+            yield connection.createStatement().executeUpdate
+            connection.commit()
+        finally:
+            connection.rollback()
+            connection.close()
 
 
 def embedded_database(spark: SparkSession) -> Database:

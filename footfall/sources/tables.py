@@ -16,14 +16,18 @@ class SchemaError(ValueError):
 
 @dataclass(frozen=True)
 class Inputs:
-    """A folder of ``<table>.parquet`` inputs, with the paths of tables that are kept elsewhere."""
+    """A folder of ``<table>.parquet`` inputs, and the tables that are kept `elsewhere`.
+
+    Those are given by their path, or as a DataFrame, such as one that reads from a database.
+    """
 
     folder: str
-    elsewhere: Mapping[str, str] = field(default_factory=dict)
+    elsewhere: Mapping[str, str | DataFrame] = field(default_factory=dict)
 
-    def path(self, table: str) -> str:
-        """The file or folder that holds `table`."""
-        return self.elsewhere.get(table, f"{self.folder.rstrip('/')}/{table}.parquet")
+    def open(self, spark: SparkSession, table: str) -> DataFrame:
+        """A table as it is stored."""
+        source = self.elsewhere.get(table, f"{self.folder.rstrip('/')}/{table}.parquet")
+        return source if isinstance(source, DataFrame) else spark.read.parquet(source)
 
 
 DataDir = str | PathLike | Inputs
@@ -34,20 +38,19 @@ def read_table(
 ) -> DataFrame:
     """Read the declared columns of an input table, and those of `optional` that it has.
 
-    Parquet would silently fill an absent column with nulls, so such input is refused.
+    Input that lacks a declared column is refused; imposing the schema would fill it with nulls.
     """
     inputs = data_dir if isinstance(data_dir, Inputs) else Inputs(str(data_dir))
-    path = inputs.path(table)
-    found = spark.read.parquet(path)
-    declared = StructType.fromDDL(SCHEMAS[table])
-    missing = [name for name in declared.names if name not in found.columns]
-    if missing:
-        raise SchemaError(f"{table} at {path} lacks the columns {', '.join(missing)}")
-    extra = [found.schema[name] for name in optional if name in found.columns]
-    schema = StructType(declared.fields + extra)
-    if found.schema.simpleString() == schema.simpleString():
-        return found
-    return spark.read.schema(schema).parquet(path).select(*schema.names)
+    stored = inputs.open(spark, table)
+    found = dict(stored.dtypes)
+    declared = {f.name: f.dataType.simpleString() for f in StructType.fromDDL(SCHEMAS[table])}
+    if missing := [name for name in declared if name not in found]:
+        raise SchemaError(f"{table} lacks the columns {', '.join(missing)}")
+    typed = (
+        name if found[name] == kind else f"CAST({name} AS {kind}) AS {name}"
+        for name, kind in declared.items()
+    )
+    return stored.selectExpr(*typed, *(name for name in optional if name in found))
 
 
 def read_stream(

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.dates import is_one_of
 from footfall.operators.hits import IS_PURCHASE, VISITOR, assign_local_day, distinct_hits
+from footfall.operators.joins import join_hot_keys
 from footfall.operators.payloads import expand_json_payload
 from footfall.operators.sequences import match_latest_before
 from footfall.plans.run import AD_HOC, Run
@@ -44,7 +45,7 @@ class BannerPurchases(Follower):
         # A click just before midnight serves purchases of the next day.
         days = days_around(self.remember(batch), after=1)
         logged = self.recall(batch.schema, days_around(days, before=1))
-        hits = logged.join(batch.select(*VISITOR).distinct(), list(VISITOR), "left_semi")
+        hits = join_hot_keys(logged, batch.select(*VISITOR).distinct(), VISITOR, "left_semi")
         purchases = hits.where(IS_PURCHASE).where(is_one_of("date", days))
         matches = match_latest_before(
             distinct_hits(purchases, *VISITOR, "date", "ts", "transaction_id", "revenue"),
@@ -82,12 +83,11 @@ class FreshCartAdds(Follower):
     def apply(self, batch: DataFrame) -> None:
         # The catalogue is opened anew for each batch, so that new products count straight away.
         groceries = Catalog(self.spark, self._data_dir).fresh_variants(main_tree_only=True)
-        with cached(batch.join(groceries, "variant_id").drop("variant_id")) as adds:
-            hours = (
-                self.recall(adds.schema, self.remember(adds))
-                .join(adds.select("hour_start").distinct(), "hour_start", "left_semi")
-                .distinct()
-                .groupBy("hour_start", "supply_cat")
-                .agg(F.count("*").alias("adds"), F.count_distinct("cart_id").alias("carts"))
-            )
-            self.table.replace_slices(hours, ["hour_start"])
+        with cached(join_hot_keys(batch, groceries, ["variant_id"]).drop("variant_id")) as adds:
+            logged = self.recall(adds.schema, self.remember(adds))
+        hours = (
+            logged.distinct()
+            .groupBy("hour_start", "supply_cat")
+            .agg(F.count("*").alias("adds"), F.count_distinct("cart_id").alias("carts"))
+        )
+        self.table.replace_slices(hours, ["hour_start"])

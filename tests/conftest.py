@@ -15,6 +15,9 @@ def spark():
     options = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
+        # The tests run thousands of tiny plans, on which the JVM's optimizing compiler is wasted.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.sql.codegen.cache.maxEntries": "5000",
         "spark.ui.showConsoleProgress": "false",
         # Neither UTC nor the shop's zone, so that any dependence on the session's zone shows.
         "spark.sql.session.timeZone": "America/Los_Angeles",

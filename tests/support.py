@@ -2,12 +2,14 @@
 
 import datetime as dt
 import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -100,6 +102,20 @@ def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> int:
     return len(expected)
 
 
+def in_background(work: Callable, cases: Iterable) -> Iterator[dict[object, Future]]:
+    """For a fixture: start `work` on all `cases`, since one small Spark job leaves cores idle."""
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {case: pool.submit(work, case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
+def selected(request: pytest.FixtureRequest, parameter: str) -> list:
+    """The values of a parameter among those tests of the requesting module that are to run."""
+    items = (item for item in request.session.items if item.module is request.module)
+    calls = (item.callspec.params for item in items if hasattr(item, "callspec"))
+    return [params[parameter] for params in calls if parameter in params]
+
+
 def failing(result: DataFrame, column: str) -> DataFrame:
     """`result` with a column whose evaluation fails inside the tasks."""
     broken = F.when(F.rand() < 2, F.raise_error(F.lit("made-up failure"))).otherwise(F.col(column))
