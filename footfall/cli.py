@@ -122,7 +122,7 @@ def _parser() -> argparse.ArgumentParser:
     load = command("load", _load, "bring warehouse tables up to date")
     load.add_argument("jobs", nargs="*", metavar="JOB", help="loads to run in order; default: all")
     load.add_argument("--warehouse", required=True, help="folder of the tables and the audit log")
-    load.add_argument("--append-only", action="store_true", help="catch up page types; no restating")
+    load.add_argument("--append-only", action="store_true", help="only catch up page types")
     _add_input_options(load)
     _add_job_options(load)
 

@@ -17,4 +17,5 @@ JOIN (VALUES
     ('/brand/', 'brand'), ('/landing-page/', 'landing-page'),
     ('/incredible-offers', 'incredible offer'), ('/seller/', 'seller')
 ) AS rules(pattern, page_type) ON contains(page_path, pattern)
-WHERE name != 'q' AND value IS DISTINCT FROM '' AND (page_type != 'search' OR contains(url, 'search'))
+WHERE name != 'q' AND value IS DISTINCT FROM ''
+    AND (page_type != 'search' OR contains(url, 'search'))

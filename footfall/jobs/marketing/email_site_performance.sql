@@ -7,7 +7,8 @@ WITH mailings AS (
     GROUP BY name
 )
 SELECT name, campaigns, sent, clicks, count(session_id) AS sessions,
-    count(DISTINCT user_id) AS users, CAST(coalesce(sum(s.revenue), 0) AS DECIMAL(18, 2)) AS revenue,
+    count(DISTINCT user_id) AS users,
+    CAST(coalesce(sum(s.revenue), 0) AS DECIMAL(18, 2)) AS revenue,
     CAST(coalesce(sum(s.revenue), 0) AS DOUBLE) / nullif(sent, 0) AS revenue_per_send
 FROM mailings LEFT JOIN session_entry s ON campaign = name AND lower(medium) = 'email'
 GROUP BY 1, 2, 3, 4

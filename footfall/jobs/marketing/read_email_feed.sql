@@ -12,7 +12,8 @@ WITH lists AS (
         try_strptime(regexp_extract(entry ->> 'created', '^\S{10} \S{8}$'), '%Y-%m-%d %H:%M:%S')
             AS created
     FROM listed
-    QUALIFY row_number() OVER (PARTITION BY id ORDER BY fetched_at DESC, response_id DESC, n DESC) = 1
+    WINDOW newest_first AS (PARTITION BY id ORDER BY fetched_at DESC, response_id DESC, n DESC)
+    QUALIFY row_number() OVER newest_first = 1
 )
 SELECT id, name, subject, created, campaign_id IS NOT NULL AS has_summary,
     sent, opened, unique_clicks, unsubscribe

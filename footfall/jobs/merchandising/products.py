@@ -44,7 +44,8 @@ def products_carted_together(spark: SparkSession, data_dir: DataDir) -> DataFram
     carts = items.select("basket").distinct().count()
     pairs, holding = recurring_pairs(items), items.groupBy("item").count()
     for side in ("a", "b"):
-        pairs = join_hot_keys(pairs, holding.toDF(f"item_{side}", f"carts_{side}"), [f"item_{side}"])
+        of_side = holding.toDF(f"item_{side}", f"carts_{side}")
+        pairs = join_hot_keys(pairs, of_side, [f"item_{side}"])
     return pairs.selectExpr(
         "item_a AS product_a",
         "item_b AS product_b",

@@ -58,7 +58,8 @@ def fresh_carts(
     cart = ["date", "cart_id", "user_id", "cart_stat", "platform"]
     addresses = read_table(spark, data_dir, "user_addresses").where(F.col("city_id").isin(*cities))
     groceries = Catalog(spark, data_dir, supply_roots).fresh_variants(main_tree_only=False)
-    deliverable = join_hot_keys(_read_carts(spark, data_dir, days), addresses.distinct(), ["user_id"])
+    carts = _read_carts(spark, data_dir, days)
+    deliverable = join_hot_keys(carts, addresses.distinct(), ["user_id"])
     items = deliverable.select(*cart, "city_id", F.explode("variant_ids").alias("variant_id"))
     return (
         join_hot_keys(items, groceries, ["variant_id"])

@@ -29,7 +29,7 @@ def fit_trends(daily: DataFrame) -> DataFrame:
     view = Window.partitionBy("view_name")
     fortnight = F.sort_array(F.collect_list("users").over(view.orderBy("day").rangeBetween(-7, 7)))
     weekday = Window.partitionBy("view_name", F.pmod("day", F.lit(7)))
-    factor = (F.sum("lift").over(weekday) + _PRIOR_DAYS) / (F.count("*").over(weekday) + _PRIOR_DAYS)
+    lifts, observed = F.sum("lift").over(weekday), F.count("*").over(weekday)
     days = (
         daily.withColumn("day", F.unix_date("date"))
         .withColumn("last_day", F.max("day").over(view))
@@ -37,7 +37,7 @@ def fit_trends(daily: DataFrame) -> DataFrame:
         .withColumn("around", fortnight)
         .withColumn("usual", F.expr("around[int(size(around) / 2)]"))
         .withColumn("lift", F.expr(f"greatest(least(users / usual, {_PEAK_LIMIT}), 1 / 3)"))
-        .withColumn("factor", factor)
+        .withColumn("factor", (lifts + _PRIOR_DAYS) / (observed + _PRIOR_DAYS))
         .withColumn("steady", F.expr("usual * lift / factor"))
     )
     slope = f"if(count(*) >= {_DAYS_FOR_TREND}, regr_slope(steady, day), 0)"
@@ -72,7 +72,8 @@ def daily_users_forecast(
     By default these are the last settled days, so that the forecast can be judged.
     """
     cutoff = cutoff or run.settled - (horizon - 1) * ONE_DAY
-    past, ahead = DateRange(last=cutoff - ONE_DAY), DateRange(cutoff, cutoff + (horizon - 1) * ONE_DAY)
+    past = DateRange(last=cutoff - ONE_DAY)
+    ahead = DateRange(cutoff, past.last + horizon * ONE_DAY)
     history, actual = (
         report(read_hits(spark, data_dir, days), ["view_name", "date"], ["users"])
         for days in (past, ahead)

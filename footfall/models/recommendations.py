@@ -35,7 +35,8 @@ _RANKS_PER_TASK = 4096
 
 def association_rules(touches: DataFrame) -> DataFrame:
     """The `confidence` with which having `seen` one product leads to another `product_id`."""
-    opened = with_slot(touches).groupBy("user_id", "slot", "product_id").agg(F.min("ts").alias("ts"))
+    in_slots = with_slot(touches).groupBy("user_id", "slot", "product_id")
+    opened = in_slots.agg(F.min("ts").alias("ts"))
     in_order = Window.partitionBy("user_id", "slot").orderBy("ts", "product_id")
     following = (F.lead("product_id", step + 1).over(in_order) for step in range(_COMPANION_REACH))
     companions = (

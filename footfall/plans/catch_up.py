@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.dates import ONE_DAY, DateRange
 from footfall.plans.progress import date_of_series, finished_rows, last_dates, loading
-from footfall.plans.reconcile import blocked_series
+from footfall.plans.reconcile import blocked_series, compare_counts
 from footfall.plans.target import WHOLE_TABLE, Build, LoadStopped, Target, span_of
 from footfall.session import cached, staged
 from footfall.sinks.audit import Mode
@@ -26,17 +26,15 @@ def catch_up(
         resume = last_dates(target, finished)
         days = _days_to_compute(resume, through, recheck=tolerance is not None)
         day = F.col(target.date_column)
-        with cached(build(days).where(days.holds(day))) as rows:
-            due, blocked = rows, set()
-            if resume:
-                last_day = date_of_series(target, resume)
-                if tolerance is not None:
-                    on_last_day = (day >= min(resume.values())) & (day == last_day)
-                    sides = rows.where(on_last_day), finished.where(on_last_day)
-                    blocked = blocked_series(target, *sides, tolerance)
-                is_due = (last_day.isNull() | (day > last_day)) & (day <= through)
-                due = rows.where(is_due & ~target.series_label().isin(list(blocked)))
-            stored = _append_days(target, due, through)
+        last_day = F.coalesce(date_of_series(target, resume), F.expr("DATE '0000-12-31'"))
+        with cached(build(days).where(days.holds(day) & (day >= last_day))) as rows:
+            blocked = set()
+            if resume and tolerance is not None:
+                on_last_day = (day >= min(resume.values())) & (day == last_day)
+                sides = [s.where(on_last_day).withColumn("date", day) for s in (rows, finished)]
+                blocked = blocked_series(target, compare_counts(*sides, target.series, tolerance))
+            is_due = (day > last_day) & (day <= through) & ~target.series_label().isin(*blocked)
+            stored = _append_days(target, rows.where(is_due), through)
     if blocked:
         names = ", ".join(series or "the table" for series in sorted(blocked))
         raise LoadStopped(f"{target.job}: the last stored day of {names} has too few rows")

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.dates import ONE_DAY, DateRange
-from footfall.plans.target import DayCounts, Target
+from footfall.plans.target import WHOLE_TABLE, DayCounts, Target
 from footfall.session import literal_records
 
 _NOTE = "unfinished_load"
@@ -23,6 +23,8 @@ _NOTE = "unfinished_load"
 
 def date_of_series(target: Target, dates: Mapping[str, dt.date]) -> Column:
     """Look up each row's series in `dates`; null for a series that is not there."""
+    if not target.series or not dates:
+        return F.lit(dates.get(WHOLE_TABLE)).cast("date")
     entries = ({"series": series, "day": day} for series, day in dates.items())
     lookup = F.map_from_entries(literal_records(entries, "series string, day date"))
     return F.try_element_at(lookup, target.series_label())

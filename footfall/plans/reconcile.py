@@ -39,15 +39,9 @@ def compare_counts(
     )
 
 
-def blocked_series(
-    target: Target, source: DataFrame, stored: DataFrame, tolerance: float
-) -> set[str]:
-    """The series whose last stored day is short. Each leaves a failure record with both counts."""
-    source, stored = (
-        rows.select(target.series_label().alias("series"), F.col(target.date_column).alias("date"))
-        for rows in (source, stored)
-    )
-    blocking = compare_counts(source, stored, ["series"], tolerance).where("blocks_load").collect()
+def blocked_series(target: Target, compared: DataFrame) -> set[str]:
+    """The series that `compare_counts` blocks. Each leaves a failure record with both counts."""
+    blocking = compared.where("blocks_load").withColumn("series", target.series_label()).collect()
     target.audit.append(
         AuditRecord(
             target.job,

@@ -1,5 +1,6 @@
 """Recomputing the most recent days on every run, which is how late hits get counted."""
 
+import zlib
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -8,8 +9,6 @@ from footfall.functions.dates import ALL_DAYS, DateRange
 from footfall.plans.target import Build, Target
 from footfall.sinks.audit import Mode
 
-_NOTE = "unfinished_backfill"
-
 
 def restate(
     target: Target,
@@ -26,9 +25,9 @@ def restate(
     slices that have new rows are replaced. `part` confines the load, and the question of whether
     it is the first, to some rows such as one view's. Returns the whole table.
     """
-    table = target.table
+    table, note = target.table, f"unfinished_backfill_{zlib.crc32(str(part).encode()):x}"
     with target.failures_logged(Mode.REPLACE):
-        backfill = bool(table.read_note(_NOTE)) or _is_empty(target, part)
+        backfill = bool(table.read_note(note)) or _is_empty(target, part)
         days = history if backfill else recent
         scope = days.holds(target.date_column)
         if part is not None:
@@ -36,13 +35,13 @@ def restate(
         rows = build(days)
         # A first load that dies halfway must not pass for a finished one.
         if backfill:
-            table.write_note(_NOTE, "started")
+            table.write_note(note, "started")
         if slices is None:
             stored = target.replace_where(rows, scope)
         else:
             stored = target.replace_slices(rows.where(scope), slices)
         if backfill:
-            table.write_note(_NOTE, "")
+            table.write_note(note, "")
         return stored
 
 

@@ -16,6 +16,8 @@ FEEDS = {
 MEASURES = tuple(name for measures in FEEDS.values() for name in measures)
 
 _CSV_OPTIONS = {"escape": '"', "columnNameOfCorruptRecord": "misshapen"}
+# The CSV reader fails the whole job on a line with more than its 20,480 columns.
+_HAS_ENDLESS_FIELDS = "octet_length(csv_line) >= 20480 AND regexp_count(csv_line, ',') >= 20480"
 
 
 def of_app(app: str | None, sandbox: bool | None) -> Column:
@@ -30,7 +32,7 @@ def of_app(app: str | None, sandbox: bool | None) -> Column:
 def _fields_of(feed: str) -> Column:
     """A line of `feed` split by its declared schema; null for a line of any other feed."""
     schema = ", ".join(f"{name} string" for name in ("date", *TRACKER, *FEEDS[feed], "misshapen"))
-    line = F.when(F.col("feed") == feed, F.col("csv_line"))
+    line = F.when((F.col("feed") == feed) & ~F.expr(_HAS_ENDLESS_FIELDS), F.col("csv_line"))
     return F.from_csv(line, schema, _CSV_OPTIONS).alias(f"{feed}_fields")
 
 
@@ -49,7 +51,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     defect = (
         F.when(~F.col("feed").isin(*FEEDS), "unknown feed")
         .when(F.expr("coalesce(csv_line, '') = ''"), "empty line")
-        .when(shared("misshapen").isNotNull(), "wrong number of fields")
+        .when(shared("misshapen").isNotNull() | F.expr(_HAS_ENDLESS_FIELDS), "wrong field count")
         .when(day.isNull(), "not a date")
     )
     return split.select(

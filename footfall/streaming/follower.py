@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from footfall.functions.dates import ONE_DAY, is_one_of
+from footfall.operators.hits import assign_local_day
 from footfall.plans.run import AD_HOC, Run
 from footfall.session import cached
 from footfall.sinks.layouts import Layout, by_day
@@ -24,10 +25,11 @@ from footfall.sinks.table import Table
 
 
 class Follower(ABC):
-    """Keeps the warehouse table `name` current from a stream of the input table `source`."""
+    """Keeps the warehouse table `name` current from the columns it `reads` of a `source` stream."""
 
     name: str
     source: str = "hits"
+    reads: tuple[str, ...]
     schema: str
     layout: Layout
 
@@ -38,19 +40,19 @@ class Follower(ABC):
         self._state = run.path(spark, f"stream_state/{self.name}")
         self._log = Table(spark, f"{self._state}/log", by_day())
 
-    @abstractmethod
-    def select(self, stream: DataFrame) -> DataFrame:
-        """Narrow the stream, row by row, to what the job needs."""
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        """The job's row-by-row work. By default, hits get their local day."""
+        return assign_local_day(stream)
 
     @abstractmethod
     def apply(self, batch: DataFrame) -> None:
-        """Bring the table up to date with a batch of selected rows. It must be safe to repeat."""
+        """Bring the table up to date with a batch of prepared rows. It must be safe to repeat."""
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Resume the stream, with a batch `every` so often, or only until it has caught up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
-            self.select(stream)
+            self.prepare(stream.select(*self.reads))
             .writeStream.foreachBatch(self._apply_batch)
             .option("checkpointLocation", f"{self._state}/checkpoint")
             .trigger(**trigger)
@@ -71,8 +73,8 @@ class Follower(ABC):
         return self._log.read(schema, is_one_of("date", days))
 
     def _apply_batch(self, batch: DataFrame, _batch_id: int) -> None:
-        with cached(batch):
-            self.apply(batch)
+        with cached(batch.distinct()) as rows:
+            self.apply(rows)
 
 
 def days_around(days: Iterable[dt.date], before: int = 0, after: int = 0) -> set[dt.date]:

@@ -12,13 +12,14 @@ class CampaignSummaries(Follower):
 
     name = "live_campaign_summaries"
     source = "email_responses"
+    reads = ("response_id", "kind", "campaign_id", "fetched_at", "body")
     schema = """
         campaign_id string, response_id bigint, fetched_at timestamp_ntz, sent bigint,
         opened bigint, unique_clicks bigint, unsubscribe bigint
     """
     layout = by_bucket(("campaign_id",), 16)
 
-    def select(self, stream: DataFrame) -> DataFrame:
+    def prepare(self, stream: DataFrame) -> DataFrame:
         return read_summaries(stream)
 
     def apply(self, batch: DataFrame) -> None:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions.dates import is_one_of
-from footfall.operators.hits import IS_PURCHASE, VISITOR, assign_local_day, distinct_hits
+from footfall.operators.hits import IS_PURCHASE, VISITOR, distinct_hits
 from footfall.operators.joins import join_hot_keys
 from footfall.operators.payloads import expand_json_payload
 from footfall.operators.sequences import match_latest_before
@@ -27,6 +27,7 @@ class BannerPurchases(Follower):
     """
 
     name = "live_banner_purchases"
+    reads = (*VISITOR, "hit_id", "ts", "hit_type", "transaction_id", "revenue", "promo_id")
     schema = """
         purchase_hit_id bigint, view_name string, user_id bigint, transaction_id bigint,
         revenue decimal(18,2), click_hit_id bigint, click_ts timestamp_ntz, promo_id string,
@@ -35,11 +36,8 @@ class BannerPurchases(Follower):
     layout = by_day()
     within = dt.timedelta(minutes=30)
 
-    def select(self, stream: DataFrame) -> DataFrame:
-        hits = assign_local_day(stream.where(f"{IS_PURCHASE} OR {_IS_BANNER_CLICK}"))
-        return hits.select(
-            *VISITOR, "date", "hit_id", "ts", "hit_type", "transaction_id", "revenue", "promo_id"
-        )
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return super().prepare(stream).where(f"{IS_PURCHASE} OR {_IS_BANNER_CLICK}")
 
     def apply(self, batch: DataFrame) -> None:
         # A click just before midnight serves purchases of the next day.
@@ -68,6 +66,7 @@ class FreshCartAdds(Follower):
     """Grocery cart adds, and the carts they went into, per UTC hour and supply root."""
 
     name = "live_fresh_cart_adds"
+    reads = ("hit_id", "ts", "payload")
     schema = "hour_start timestamp_ntz, supply_cat string, adds bigint, carts bigint"
     layout = by_month("hour_start")
 
@@ -75,7 +74,7 @@ class FreshCartAdds(Follower):
         super().__init__(spark, run)
         self._data_dir = data_dir
 
-    def select(self, stream: DataFrame) -> DataFrame:
+    def prepare(self, stream: DataFrame) -> DataFrame:
         hour = "make_timestamp_ntz(year(ts), month(ts), day(ts), hour(ts), 0, 0) AS hour_start"
         adds = expand_json_payload(stream)
         return adds.selectExpr("hit_id", "variant_id", "cart_id", hour, "date(ts) AS date")

@@ -14,6 +14,7 @@ from tests.support import day, hit, moment
 
 DAYS = [day(f"2021-{text}") for text in ("02-28", "03-20", "03-21", "03-30", "04-06", "04-08")]
 VIEWS = ["Web", "Web", "App", "OutletApp", "", "وب / x=1"]
+REPORT_NAMES = ["page_paths", "traffic_sources", "site_search", "trend_lists"]
 LONG = "é😀" * 300
 
 PATHS = [
@@ -62,7 +63,7 @@ URLS = [
     "https://www.google.com/search?q=x",
     "https://www.bing.com/users/login/",
 ]
-TEXTS = [None, None, "", "(not set)", "a", "a ", " A\t", LONG + "a", LONG + "b"]
+TEXTS = [None, None, "", "(not set)", "a", "a ", "\xa0A\t", LONG + "a", LONG + "b"]
 
 
 def messy_tables(seed: int = 7) -> dict[str, list[dict]]:
@@ -82,7 +83,8 @@ def messy_tables(seed: int = 7) -> dict[str, list[dict]]:
 def _time(rng: random.Random) -> dt.datetime:
     """A moment within two hours of local midnight, often exactly on a ten-minute mark."""
     evening = dt.datetime.combine(rng.choice(DAYS), dt.time(18, 30))
-    return evening + dt.timedelta(minutes=10 * rng.randrange(20), microseconds=rng.choice([0, 0, 1]))
+    mark = evening + dt.timedelta(minutes=10 * rng.randrange(20))
+    return mark + dt.timedelta(microseconds=rng.choice([0, 0, 1]))
 
 
 def _payload(rng: random.Random) -> str:
@@ -96,7 +98,8 @@ def _payload(rng: random.Random) -> str:
     }
     whole = json.dumps(cart)
     older = f"{cart['page-path']};{cart['referrer-path']};null;7"
-    broken = ["", "[]", "{}", "null", whole[:-1], whole + "x", whole.replace('"', "'"), f"[{whole}]"]
+    broken = ["", "[]", "{}", "null"]
+    broken += [whole[:-1], whole + "x", whole.replace('"', "'"), f"[{whole}]"]
     return rng.choice([whole, whole, whole, older, rng.choice(broken)])
 
 
@@ -139,9 +142,10 @@ def _report_body(rng: random.Random, date: dt.date, has_next: bool) -> str | Non
     dimensions = {
         "ga:date": [f"{date:%Y%m%d}"] * 6 + ["(other)", "20210230"],
         "ga:pagepath": PATHS,
-        **dict.fromkeys(("ga:source", "ga:campaign", "ga:deviceCategory"), TEXTS),
+        **dict.fromkeys(("ga:source", "ga:campaign", "ga:productListName"), TEXTS),
     }
     metrics = ["ga:pageviews", "ga:uniquePageviews", "ga:sessions", "ga:searchExits", "ga:users"]
+    metrics += ["ga:uniquePurchases", "ga:productRevenuePerPurchase"]
     names = rng.sample([*dimensions, "ga:source"], 6)
     entries = [{"name": name} for name in rng.choices(metrics, k=5)]
     numbers = ["1", "25", "-3", "2.0", "2.5", "1,204", "", " 4", "1e3"]
@@ -169,7 +173,7 @@ def _report_pages(rng: random.Random) -> list[dict]:
     pages = []
     for fetch in range(70):
         request = {
-            "report_name": rng.choice(["page_paths", "traffic_sources", "site_search", "trend_lists"]),
+            "report_name": rng.choice(REPORT_NAMES),
             "view_name": rng.choice(VIEWS[3:]),
             "report_date": rng.choice(DAYS[:3]),
             "fetched_at": moment("2021-04-01") + dt.timedelta(hours=fetch * 37 % 71),
@@ -196,7 +200,7 @@ def _attribution_lines(rng: random.Random) -> list[dict]:
             *([] if feed == "traffic" else [rng.choice(["9.9", "-2.75", "0.995", "7", "", "n/a"])]),
         ]
         whole = ",".join(fields)
-        broken = [None, "", whole + ",", ",".join(fields[:-1])]
+        broken = [None, "", whole + ",", whole + "," * 30_000, ",".join(fields[:-1])]
         lines.append(
             {
                 "line_id": line_id,
@@ -283,9 +287,10 @@ def _catalog(rng: random.Random) -> dict[str, list[dict]]:
         *[(22, 20, 20, None), (22, 21, 21, None)],
     ]
     category_columns = ("id", "kind", "code", "supply_category_id", "title_en")
+    tree_columns = ("category_id", "parent_id", "root_id", "main")
     return {
         "categories": [dict(zip(category_columns, row)) for row in categories],
-        "category_tree": [dict(zip(("category_id", "parent_id", "root_id", "main"), r)) for r in tree],
+        "category_tree": [dict(zip(tree_columns, row)) for row in tree],
         "products": [
             {
                 "id": product_id,
@@ -300,7 +305,8 @@ def _catalog(rng: random.Random) -> dict[str, list[dict]]:
 def _shop_records(rng: random.Random) -> dict[str, list[dict]]:
     users, platforms = [None, 1, 1, 1, 2, 3, 4, 5], [None, "app", "desktop"]
     warehouses = [None, 1, 29, 29, 36]
-    typed_days = [None, "", "1399/12/30", "1400/12/30", "۱۴۰۰-۱-٢", " 1400/1/1", "1399😀7x30", "1500/1/1"]
+    typed_days = ["1399/12/30", "۱۴۰۰-۱-٢", "1399😀7x30"]
+    typed_days += [None, "", "1400/12/30", " 1400/1/1", "1500/1/1"]
 
     def listed(options: list) -> list | None:
         return rng.choice([None, *(rng.choices(options, k=size) for size in (0, 1, 3, 6))])
@@ -309,7 +315,8 @@ def _shop_records(rng: random.Random) -> dict[str, list[dict]]:
         return {"user_id": rng.choice(users), "created_at": _time(rng), **values}
 
     def cart(cart_id: int) -> dict:
-        created = record(id=cart_id, status=rng.choice([None, "open"]), source=rng.choice(platforms))
+        status = rng.choice([None, "open"])
+        created = record(id=cart_id, status=status, source=rng.choice(platforms))
         shipments = [
             {"warehouse_id": warehouse, "active": rng.choice([None, 0, 1]), "created_at": time}
             for warehouse in warehouses

@@ -35,7 +35,8 @@ def frame(spark: SparkSession, schema: str, tuples: Iterable[tuple]) -> DataFram
 
 def input_frame(spark: SparkSession, table: str, records: Iterable[Mapping]) -> DataFrame:
     """An input table of `records`; columns that they leave out are null."""
-    return spark.createDataFrame(_arrow(records, SCHEMAS[table]), StructType.fromDDL(SCHEMAS[table]))
+    schema = SCHEMAS[table]
+    return spark.createDataFrame(_arrow(records, schema), StructType.fromDDL(schema))
 
 
 def hit(hit_id: int, ts: str | dt.datetime, **values) -> dict:

@@ -106,7 +106,7 @@ def test_a_daily_run_for_one_view_leaves_other_views_and_older_days_alone(spark,
     assert users[3:] == [("Web", 5, 1), ("Web", 6, 2), ("Web", 7, 1)]
 
 
-def test_period_cells_are_backfilled_once_and_then_only_refreshed_while_recent(spark, tmp_path, run):
+def test_period_cells_are_backfilled_once_and_then_refreshed_while_recent(spark, tmp_path, run):
     dates = ["2021-04-03", "2021-04-04", "2021-04-09"]
     periods = [{"id": n, "app_type": "Web", "report_date": day(d)} for n, d in enumerate(dates)]
     for users in (1, 2):

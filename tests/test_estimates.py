@@ -63,7 +63,7 @@ def test_session_quantiles_are_real_durations_of_nearly_the_right_rank(spark, da
 
 def test_frequent_pages_miss_none_and_invent_none(spark, data_dir):
     hits = local_hits(data_dir, "view_name, page_path, hit_type")
-    exact = Counter((view, path) for view, path, kind in hits if kind == "pageview" and path is not None)
+    exact = Counter(row[:2] for row in hits if row[2] == "pageview" and row[1] is not None)
     totals = Counter(view for view, _ in exact.elements())
 
     found = {row[:2]: row[2:] for row in rows(estimates.approx_frequent_pages(spark, data_dir))}

@@ -60,7 +60,8 @@ def responses(campaigns):
 
 def test_a_refresh_overwrites_recent_campaigns_and_inserts_none(spark, tmp_path, run):
     first = responses([(1, "2021-02-23", "100"), (2, "2021-02-24", "100"), (3, "2021-03-01", "0")])
-    stored = email_campaign_kpis(spark, write_tables(tmp_path / "first", email_responses=first), run)
+    data_dir = write_tables(tmp_path / "first", email_responses=first)
+    stored = email_campaign_kpis(spark, data_dir, run)
     rates = rows(stored, "id", "open_rate", "click_rate", "ctr")
     assert rates[1:] == [pytest.approx((2, 0.2, 0.05, 0.25)), (3, None, None, 0.25)]
 
@@ -68,6 +69,7 @@ def test_a_refresh_overwrites_recent_campaigns_and_inserts_none(spark, tmp_path,
     data_dir = write_tables(
         tmp_path / "later", email_responses=responses([*later, (4, "2021-04-01", "7")])
     )
-    expected = [(1, day("2021-02-23"), 100), (2, day("2021-02-24"), None), (3, day("2021-04-01"), 7)]
+    expected = [(1, 100, "2021-02-23"), (2, None, "2021-02-24"), (3, 7, "2021-04-01")]
     for _ in range(2):
-        assert rows(refresh_campaigns(spark, data_dir, run), "id", "date", "sent") == expected
+        stored = refresh_campaigns(spark, data_dir, run)
+        assert rows(stored.selectExpr("id", "sent", "string(date)")) == expected

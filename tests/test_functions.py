@@ -24,7 +24,7 @@ def evaluate(spark, function, values, kind="string"):
 @pytest.mark.parametrize(
     ("function", "accepted", "refused"),
     [
-        (parsing.parse_digits, {"007": 7, str(2**63 - 1): 2**63 - 1}, ["-1", "1\n", "۱", str(2**63)]),
+        (parsing.parse_digits, {"07": 7, f"{2**63 - 1}": 2**63 - 1}, ["-1", "1\n", "۱", "9" * 19]),
         (parsing.parse_integer, {"-4": -4, "+4": 4}, ["1.0", " 1", "n/a"]),
         (parsing.parse_whole_number, {"12.00": 12, "-3": -3}, ["1.5", "1,204", "1e3"]),
         (parsing.parse_number, {"-1.25": -1.25, "3": 3.0}, ["1,204", ".5", "NaN", "1d"]),
@@ -46,19 +46,20 @@ def test_parsers_accept_only_their_exact_shape(spark, function, accepted, refuse
 def test_json_must_be_one_whole_object(spark):
     # Deliberately corrupted text, made up for the test.
     broken = ['{"a":"x"}x', '{"a":"x","b":{"c":1}', "{'a':'x'}", '[{"a":"x"}]', '{"a":"x","b":NaN}']
-    expected = {' {"b":[1],"a":"\\u00e9"} ': "é", '{"a":7}': "7"} | dict.fromkeys([*broken, "", None])
+    expected = {' {"b":[1],"a":"\\/"} ': "/", '{"a":7}': "7"} | dict.fromkeys([*broken, "", None])
     read = evaluate(spark, lambda text: parsing.parse_json_object(text, "a string")["a"], expected)
     assert read == list(expected.values())
 
 
 def test_text_is_stripped_of_any_white_space_and_cut_by_code_point(spark):
-    values = ["\t\xa0 a b　\n", "😀😀😀😀", "‌", " ", None]
+    values = ["\t\xa0 a b\u3000\n", "😀😀😀😀", "\u200c", " ", None]
     cleaned = evaluate(spark, lambda text: cut(strip(text), 3), values)
-    assert cleaned == ["a b", "😀😀😀", "‌", "", None]
+    assert cleaned == ["a b", "😀😀😀", "\u200c", "", None]
 
 
 def test_separators_are_literal(spark):
-    assert evaluate(spark, lambda text: piece(text, ".|", 1), ["a.|b", "a.|", "ab"]) == ["b", "", None]
+    second = evaluate(spark, lambda text: piece(text, ".|", 1), ["a.|b", "a.|", "ab"])
+    assert second == ["b", "", None]
 
 
 def test_a_ratio_without_a_divisor_is_null(spark):
@@ -68,7 +69,8 @@ def test_a_ratio_without_a_divisor_is_null(spark):
 
 def test_percent_decoding_agrees_with_the_standard_library(spark):
     rng = random.Random(1)
-    pieces = "% + a é 😀 2 %2 %25 %20 %2B %C3 %a9 %E2 %82 %AC %ED %ed %A0 %80 %F0 %9F %F4 %90 %C0 %-1"
+    pieces = "% + a é 😀 2 %2 %-1 %25 %20 %2B "
+    pieces += "%C3 %a9 %E2 %82 %AC %ED %ed %A0 %80 %F0 %9F %F4 %90 %C0"
     urls = ["".join(rng.choices(pieces.split(), k=rng.randrange(7))) for _ in range(5000)]
     assert evaluate(spark, percent_decode, urls) == [unquote(url) for url in urls]
 

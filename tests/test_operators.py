@@ -101,7 +101,9 @@ def test_removal_effects_match_journeys_traced_by_hand(spark, request, tables):
         SELECT view_name, user_id, medium, min(ts) AS ts, bool_or(hit_type = 'purchase') AS buys
         FROM ({definition("sourced_hits")}) GROUP BY view_name, user_id, session_id, medium
     """
-    visitors = f"SELECT list((medium, buys) ORDER BY ts) FROM ({sessions}) GROUP BY view_name, user_id"
+    visitors = f"""
+        SELECT list((medium, buys) ORDER BY ts) FROM ({sessions}) GROUP BY view_name, user_id
+    """
     moves, visits = Counter(), Counter()
     for (history,) in run_sql(data_dir, visitors).fetchall():
         path = ["begin"]

@@ -93,7 +93,8 @@ def test_a_filter_does_not_change_which_page_view_is_the_exit(hits):
 
 
 def test_rows_whose_metrics_are_all_zero_are_left_out(hits):
-    assert rows(report(hits, ["date"], ["transactions", "promo_ctr"]), "date") == [(day("2021-01-05"),)]
+    sales = report(hits, ["date"], ["transactions", "promo_ctr"])
+    assert rows(sales, "date") == [(day("2021-01-05"),)]
 
 
 def test_a_request_narrows_and_orders_but_remembers_who_is_not_new(spark, tmp_path):

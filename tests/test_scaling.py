@@ -83,7 +83,8 @@ def test_one_endless_session_is_spread_over_all_tasks(spark):
 
 
 def test_a_hot_key_is_split_even_between_two_aggregations_on_it(spark):
-    facts = spark.range(300_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id % 999) AS k", "id")
+    numbers = spark.range(300_000, numPartitions=8)
+    facts = numbers.selectExpr("if(id % 3 = 0, 0, id % 999) AS k", "id")
     totals = facts.groupBy("k").count()
 
     def is_split(joined):

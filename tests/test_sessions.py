@@ -117,5 +117,6 @@ def test_the_as_of_join_picks_the_latest_candidate(spark, random_hits, minutes):
         if candidates:
             expected.append((later["hit_id"], max(candidates)[1]))
     hits = hit_frame(spark, random_hits).select("hit_id", "user_id", "view_name", "ts", "page_path")
-    matches = match_latest_before(hits.where("page_path = 'a'"), hits.where("page_path = 'b'"), within)
+    sides = (hits.where(F.col("page_path") == letter) for letter in "ab")
+    matches = match_latest_before(*sides, within)
     assert rows(matches.selectExpr("hit_id", "match.hit_id AS matched")) == sorted(expected)
