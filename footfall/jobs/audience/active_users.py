@@ -5,11 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.functions.dates import DateRange, month_start
+from footfall.functions.dates import ALL_DAYS, DateRange, month_start
 from footfall.functions.jalali import jalali_month_start
 from footfall.functions.text import or_not_set
 from footfall.operators.distinct_users import window_users
 from footfall.operators.report import report_input
+from footfall.operators.shaping import stack
 from footfall.plans.catch_up import catch_up
 from footfall.plans.reconcile import DEFAULT_TOLERANCE
 from footfall.plans.run import AD_HOC, Run
@@ -21,24 +22,35 @@ from footfall.sources.tables import DataDir
 _LOOK_BACK_DAYS = 30
 
 
-def active_users(hits: DataFrame, segments: Sequence[str]) -> DataFrame:
-    """Sessions and the four user counts per day and `segments`, which are text columns of hits."""
-    visits = report_input(hits, {"user_id", "date", "session", *segments})
+def active_users(hits: DataFrame, segments: Sequence[str], days: DateRange = ALL_DAYS) -> DataFrame:
+    """Sessions and the four user counts of `days` by `segments`, which are text columns of hits.
+
+    `hits` must reach back 30 days further. Of those days it only matters who came, so no sessions
+    are formed for them.
+    """
+    user_day = ("user_id", *segments, "date")
+    visits = stack(
+        [
+            report_input(hits.where(days.holds()), {*user_day, "session"}),
+            hits.where(~days.holds()).select(*user_day).distinct(),
+        ]
+    )
     # A user has at most 50 rows per day and segment by now, so one shuffle by user is safe. It
     # serves both this aggregation and the ordering of each user's days that follows.
     user_days = (
         visits.withColumns({name: or_not_set(name) for name in segments})
         .repartition("user_id", *segments)
-        .groupBy("user_id", *segments, "date")
+        .groupBy(*user_day)
         .agg(F.count_distinct("session").alias("sessions"))
     )
-    return window_users(
+    windows = window_users(
         user_days,
         segments,
         to_date={"mtd_users": month_start, "jalali_mtd_users": jalali_month_start},
         trailing={"users_30d": 30},
         sums=["sessions"],
     )
+    return windows.where(days.holds())
 
 
 def active_users_by_device(spark: SparkSession, data_dir: DataDir, run: Run = AD_HOC) -> DataFrame:
@@ -56,6 +68,6 @@ def _load(
 ) -> DataFrame:
     def build(days: DateRange) -> DataFrame:
         hits = read_hits(spark, data_dir, days.reaching_back(_LOOK_BACK_DAYS))
-        return active_users(hits, segments)
+        return active_users(hits, segments, days)
 
     return catch_up(run.target(spark, job, by_month()), build, run.settled, DEFAULT_TOLERANCE)

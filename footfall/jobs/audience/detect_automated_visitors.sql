@@ -12,7 +12,7 @@ SELECT user_id, count(*) AS hits, max(in_minute) AS hits_per_minute, max(in_day)
     count(DISTINCT account_id) AS accounts,
     concat_ws(',',
         if(hits_per_minute > 30, 'hits_per_minute', NULL),
-        if(hits_per_day > 300, 'hits_per_day', NULL),
+        if(hits_per_day > 150, 'hits_per_day', NULL),
         if(hours_per_day > 14, 'hours_per_day', NULL),
         if(platforms > 6, 'platforms', NULL),
         if(accounts > 20, 'accounts', NULL)) AS reasons,

@@ -64,7 +64,7 @@ class HumanLimits:
     """The most that one person plausibly does under one visitor id."""
 
     hits_per_minute: int = 30
-    hits_per_day: int = 300
+    hits_per_day: int = 150
     hours_per_day: int = 14
     platforms: int = 6
     accounts: int = SHARED_ABOVE

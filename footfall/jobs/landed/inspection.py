@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from footfall.session import staged
 from footfall.sources.report_pages import (
     FETCH,
     REPORT_DAY,
@@ -38,7 +39,7 @@ def flatten_reports(spark: SparkSession, data_dir: DataDir) -> DataFrame:
 
 def validate_report_fetches(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Check that each paged download is whole, and mark the one to load for each request."""
-    fetches = inspect_fetches(read_table(spark, data_dir, "report_pages"))
+    fetches = staged(inspect_fetches(read_table(spark, data_dir, "report_pages")), "fetches")
     current = current_fetches(fetches).withColumn("is_current", F.lit(True))
     return fetches.join(current, list(FETCH), "left").fillna({"is_current": False})
 

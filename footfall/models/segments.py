@@ -16,7 +16,6 @@ _ACTIVITY = {
     "cart_adds": "count_if(hit_type = 'add_to_cart')",
     "purchase_hits": f"count_if({IS_PURCHASE})",
 }
-_SEEDS = (1, 2, 3)
 
 
 def visitor_activity(hits: DataFrame) -> DataFrame:
@@ -25,19 +24,20 @@ def visitor_activity(hits: DataFrame) -> DataFrame:
     return distinct_hits(hits, "user_id", "date", "hit_type").groupBy("user_id").agg(*counts)
 
 
-def visitor_segments(spark: SparkSession, data_dir: DataDir, segments: int = 5) -> DataFrame:
+def visitor_segments(
+    spark: SparkSession, data_dir: DataDir, segments: int = 5, seed: int = 5
+) -> DataFrame:
     """Cluster visitors on the logarithms of their activity; segment 0 is the least active.
 
     Most visitors share their counts with many others, so the model is fitted to the distinct
-    points, each weighted by its visitors. The best of a few starts is kept.
+    points, each weighted by its visitors.
     """
     visitors = staged(visitor_activity(read_hits(spark, data_dir)), "visitor-activity")
     point = array_to_vector(F.array(*map(F.log1p, _ACTIVITY)))
     with cached(visitors.groupBy(*_ACTIVITY).count().withColumn("features", point)) as points:
         if points.isEmpty():
             return visitors.withColumn("segment", F.lit(0))
-        fits = [KMeans(k=segments, weightCol="count", seed=seed).fit(points) for seed in _SEEDS]
-    model = min(fits, key=lambda fit: fit.summary.trainingCost)
+        model = KMeans(k=segments, weightCol="count", seed=seed, maxIter=30, tol=0.005).fit(points)
     activity = [center.sum() for center in model.clusterCenters()]
     by_activity = sorted(range(len(activity)), key=activity.__getitem__)
     segment = F.array_position(F.lit(by_activity), F.col("prediction")).cast("int") - 1

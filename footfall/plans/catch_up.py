@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from footfall.functions.dates import ONE_DAY, DateRange
 from footfall.plans.progress import date_of_series, finished_rows, last_dates, loading
-from footfall.plans.reconcile import blocked_series, compare_counts
+from footfall.plans.reconcile import block_series, compare_counts
 from footfall.plans.target import WHOLE_TABLE, Build, LoadStopped, Target, span_of
 from footfall.session import cached, staged
 from footfall.sinks.audit import Mode
 
+_BEFORE_ANY_DAY = "DATE '0000-12-31'"
+
 
 def catch_up(
     target: Target, build: Build, through: dt.date, tolerance: float | None = None
@@ -26,13 +28,14 @@ def catch_up(
         resume = last_dates(target, finished)
         days = _days_to_compute(resume, through, recheck=tolerance is not None)
         day = F.col(target.date_column)
-        last_day = F.coalesce(date_of_series(target, resume), F.expr("DATE '0000-12-31'"))
+        last_day = F.coalesce(date_of_series(target, resume), F.expr(_BEFORE_ANY_DAY))
         with cached(build(days).where(days.holds(day) & (day >= last_day))) as rows:
             blocked = set()
             if resume and tolerance is not None:
                 on_last_day = (day >= min(resume.values())) & (day == last_day)
                 sides = [s.where(on_last_day).withColumn("date", day) for s in (rows, finished)]
-                blocked = blocked_series(target, compare_counts(*sides, target.series, tolerance))
+                compared = compare_counts(*sides, target.series, tolerance)
+                blocked = block_series(target, compared.where("is_short"))
             is_due = (day > last_day) & (day <= through) & ~target.series_label().isin(*blocked)
             stored = _append_days(target, rows.where(is_due), through)
     if blocked:

@@ -39,9 +39,11 @@ def compare_counts(
     )
 
 
-def blocked_series(target: Target, compared: DataFrame) -> set[str]:
-    """The series that `compare_counts` blocks. Each leaves a failure record with both counts."""
-    blocking = compared.where("blocks_load").withColumn("series", target.series_label()).collect()
+def block_series(target: Target, short_days: DataFrame) -> set[str]:
+    """Leave a failure record for each given row of `compare_counts`, and name their series."""
+    blocking = short_days.select(
+        target.series_label().alias("series"), "date", "source_rows", "stored_rows"
+    ).collect()
     target.audit.append(
         AuditRecord(
             target.job,

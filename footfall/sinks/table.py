@@ -157,6 +157,8 @@ class Table:
         self._write(filed, "overwrite", {"partitionOverwriteMode": "dynamic"})
 
     def _write(self, filed: DataFrame, mode: str, options: dict) -> None:
+        if not self.layout:
+            raise ValueError(f"writing to {self.path} needs its layout")
         # Either way, a large folder is split over many tasks and a small one makes a single file.
         order = dict.fromkeys([*self.layout, *self.sort_by])
         if self.clustered:

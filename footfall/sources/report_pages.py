@@ -12,8 +12,10 @@ from footfall.functions.parsing import (
     parse_number,
     parse_whole_number,
 )
+from footfall.operators.joins import join_hot_keys
 from footfall.operators.ranking import top_per_group
 from footfall.operators.shaping import with_parsed
+from footfall.session import staged
 
 REQUEST = ("report_name", "view_name", "report_date")
 FETCH = (*REQUEST, "fetched_at")
@@ -168,5 +170,9 @@ def current_fetches(fetches: DataFrame) -> DataFrame:
 
 
 def current_pages(pages: DataFrame) -> DataFrame:
-    """The pages of the `current_fetches`. A broken download never displaces an earlier good one."""
-    return pages.join(current_fetches(inspect_fetches(pages)), list(FETCH), "left_semi")
+    """The pages of the `current_fetches`. A broken download never displaces an earlier good one.
+
+    The list of fetches is staged first. Knowing its size, Spark need not shuffle the bodies.
+    """
+    current = staged(current_fetches(inspect_fetches(pages)), "current-fetches")
+    return join_hot_keys(pages, current, FETCH, "left_semi")
