@@ -7,9 +7,9 @@ import logging
 from collections.abc import Callable, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-from footfall.functions.dates import DateRange
+from footfall.functions.dates import ALL_DAYS, DateRange
 from footfall.jobs.traffic.requests import ReportRequest, custom_report
 from footfall.operators.filters import DimensionFilter
 from footfall.operators.metrics import DIMENSIONS, METRICS
@@ -22,18 +22,34 @@ from footfall.sinks.table import Table
 from footfall.sources.jdbc import Database
 from footfall.sources.tables import Inputs, read_stream
 
+# Job parameters that can be set from the command line, with the options that set them.
+_OPTIONS = {
+    "days": "--first-day or --last-day",
+    "views": "--views",
+    "rules": "--rules",
+    "app": "--app",
+    "sandbox": "--sandbox",
+    "append_only": "--append-only",
+}
+
+
+class UsageError(Exception):
+    """The options do not fit the jobs that were named."""
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command. The result is the exit status: 1 if a load failed, else 0."""
-    args = _parser().parse_args(argv)
-    if args.command is _list_jobs:
-        return _list_jobs()
+    parser = _parser()
+    args = parser.parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("footfall").setLevel(logging.INFO)
-    return args.command(build_session(), args)
+    try:
+        return args.command(args)
+    except UsageError as error:
+        parser.error(str(error))
 
 
-def _list_jobs() -> int:
+def _list_jobs(_: argparse.Namespace) -> int:
     for title, jobs in (("load", LOADS), ("export", REPORTS), ("stream", STREAMS)):
         print(f"{title}:")
         for name, job in jobs.items():
@@ -41,44 +57,52 @@ def _list_jobs() -> int:
     return 0
 
 
-def _load(spark: SparkSession, args: argparse.Namespace) -> int:
-    loads = {name: _configured(load, args) for name, load in LOADS.items()}
-    run = Run(args.run_date, args.warehouse)
-    return 1 if run_loads(spark, _inputs(args), run, args.jobs or LOADS, loads) else 0
-
-
-def _export(spark: SparkSession, args: argparse.Namespace) -> int:
-    job = _configured(REPORTS[args.job], args, run=Run(args.run_date, args.warehouse))
-    return _deliver(job(spark, _inputs(args)), args)
-
-
-def _report(spark: SparkSession, args: argparse.Namespace) -> int:
-    filters = (DimensionFilter(column, op, tuple(values)) for column, op, *values in args.filter)
-    request = ReportRequest(
-        tuple(args.dimensions),
-        tuple(args.metrics),
-        tuple(filters),
-        tuple(args.views or ()),
-        DateRange(args.first_day, args.last_day),
-        tuple(args.order.split(",")) if args.order else (),
-    )
-    rows = custom_report(spark, _inputs(args), Run(warehouse=args.warehouse), request)
+def _load(args: argparse.Namespace) -> int:
+    names = args.jobs or list(LOADS)
+    loads = _configured({name: LOADS[name] for name in names if name in LOADS}, args)
+    return 1 if run_loads(build_session(), _inputs(args), _run(args), names, loads) else 0
+
+
+def _export(args: argparse.Namespace) -> int:
+    (job,) = _configured({args.job: REPORTS[args.job]}, args).values()
+    run = {"run": _run(args)} if _takes(job, "run") else {}
+    return _deliver(job(build_session(), _inputs(args), **run), args)
+
+
+def _report(args: argparse.Namespace) -> int:
+    if any(len(words) < 3 for words in args.filter):
+        raise UsageError("--filter needs a column, an operator and at least one value")
+    try:
+        request = ReportRequest(
+            tuple(args.dimensions),
+            tuple(args.metrics),
+            tuple(DimensionFilter(name, how, tuple(values)) for name, how, *values in args.filter),
+            tuple(args.views or ()),
+            _days(args),
+            tuple(args.order.split(",")) if args.order else (),
+        )
+    except ValueError as error:
+        raise UsageError(error) from error
+    rows = custom_report(build_session(), _inputs(args), Run(warehouse=args.warehouse), request)
     return _deliver(rows, args)
 
 
-def _stream(spark: SparkSession, args: argparse.Namespace) -> int:
-    settings = {"run": Run(warehouse=args.warehouse), "data_dir": args.data}
-    follower = _with_accepted(STREAMS[args.job], settings)(spark)
+def _stream(args: argparse.Namespace) -> int:
+    kind = STREAMS[args.job]
+    if _takes(kind, "data_dir") != bool(args.data):
+        raise UsageError(f"{args.job} {'does not take' if args.data else 'needs'} --data")
+    spark, tables = build_session(), {"data_dir": args.data} if args.data else {}
+    follower = kind(spark, run=Run(warehouse=args.warehouse), **tables)
     stream = read_stream(spark, args.landing, follower.source, args.files_per_batch)
     follower.start(stream, args.every).awaitTermination()
     return 0
 
 
-def _publish(spark: SparkSession, args: argparse.Namespace) -> int:
+def _publish(args: argparse.Namespace) -> int:
+    spark = build_session()
     stored = Table(spark, Run(warehouse=args.warehouse).path(spark, args.table)).read()
     database = Database(args.url, {"user": args.user} if args.user else {}, args.password_variable)
-    days = DateRange(args.first_day, args.last_day)
-    database.replace_days(stored, args.table, days, args.date_column)
+    database.replace_days(stored, args.table, _days(args), args.date_column)
     return 0
 
 
@@ -86,18 +110,29 @@ def _inputs(args: argparse.Namespace) -> Inputs:
     return Inputs(args.data, dict(entry.split("=", 1) for entry in args.table))
 
 
-def _configured(job: Callable, args: argparse.Namespace, **settings: object) -> Callable:
-    names = ("views", "rules", "app", "sandbox", "append_only")
-    settings |= {name: getattr(args, name, None) for name in names}
-    if args.first_day or args.last_day:
-        settings["days"] = DateRange(args.first_day, args.last_day)
-    return _with_accepted(job, settings)
+def _run(args: argparse.Namespace) -> Run:
+    return Run(args.run_date.date(), args.warehouse, args.run_date.time())
 
 
-def _with_accepted(job: Callable, settings: dict[str, object]) -> Callable:
-    """`job` with those of the given settings for which it has a parameter."""
-    accepted = inspect.signature(job).parameters
-    return partial(job, **{k: v for k, v in settings.items() if k in accepted and v is not None})
+def _days(args: argparse.Namespace) -> DateRange:
+    return DateRange(args.first_day, args.last_day)
+
+
+def _takes(job: Callable, parameter: str) -> bool:
+    return parameter in inspect.signature(job).parameters
+
+
+def _configured(jobs: dict[str, Callable], args: argparse.Namespace) -> dict[str, Callable]:
+    """Give each job the options that it takes. An option that none of them takes is an error."""
+    given = {name: getattr(args, name, None) for name in _OPTIONS} | {"days": _days(args)}
+    given = {name: value for name, value in given.items() if value not in (None, ALL_DAYS)}
+    for name in given:
+        if not any(_takes(job, name) for job in jobs.values()):
+            raise UsageError(f"none of the named jobs takes {_OPTIONS[name]}")
+    return {
+        name: partial(job, **{option: given[option] for option in given if _takes(job, option)})
+        for name, job in jobs.items()
+    }
 
 
 def _deliver(rows: DataFrame, args: argparse.Namespace) -> int:
@@ -122,7 +157,9 @@ def _parser() -> argparse.ArgumentParser:
     load = command("load", _load, "bring warehouse tables up to date")
     load.add_argument("jobs", nargs="*", metavar="JOB", help="loads to run in order; default: all")
     load.add_argument("--warehouse", required=True, help="folder of the tables and the audit log")
-    load.add_argument("--append-only", action="store_true", help="only catch up page types")
+    load.add_argument(
+        "--append-only", action="store_true", default=None, help="catch up instead of restating"
+    )
     _add_input_options(load)
     _add_job_options(load)
 
@@ -166,17 +203,19 @@ def _add_input_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument(
         "--table", action="append", default=[], metavar="NAME=PATH", help="an input kept elsewhere"
     )
-    parser.add_argument("--views", nargs="+", help="only these views, for jobs that take views")
+    parser.add_argument("--views", nargs="+", help="only these views")
     _add_day_options(parser)
 
 
 def _add_day_options(parser: argparse.ArgumentParser) -> None:
-    parser.add_argument("--first-day", type=dt.date.fromisoformat, help="for jobs that take days")
-    parser.add_argument("--last-day", type=dt.date.fromisoformat, help="for jobs that take days")
+    parser.add_argument("--first-day", type=dt.date.fromisoformat)
+    parser.add_argument("--last-day", type=dt.date.fromisoformat)
 
 
 def _add_job_options(parser: argparse.ArgumentParser) -> None:
-    parser.add_argument("--run-date", type=dt.date.fromisoformat, required=True)
+    parser.add_argument(
+        "--run-date", type=dt.datetime.fromisoformat, required=True, help="with or without a time"
+    )
     parser.add_argument("--rules", type=load_rules, metavar="FILE", help="URL rules as JSON")
     parser.add_argument("--app", help="only this app of the attribution feeds")
     parser.add_argument("--sandbox", action=argparse.BooleanOptionalAction)

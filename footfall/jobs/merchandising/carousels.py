@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from footfall.functions.dates import ALL_DAYS, DateRange
 from footfall.operators.filters import PAGEVIEWS, DimensionFilter, only
-from footfall.operators.hits import of_views
 from footfall.operators.report import report
 from footfall.operators.shaping import clean_text
 from footfall.plans.restate import restate
@@ -115,4 +114,4 @@ def trend_list_sales(
         return tidy_list_names(sales)
 
     target = run.target(spark, "trend_list_sales", by_month())
-    return restate(target, build, run.recent(4), slices=["date", "view_name"], part=of_views(views))
+    return restate(target, build, run.recent(4), slices=["date", "view_name"], views=views)

@@ -115,7 +115,10 @@ def session_purchase_model(
     return score(model, sessions.where(F.col("date") >= cutoff))
 
 
-def score_sessions(spark: SparkSession, data_dir: DataDir, run: Run, days: DateRange) -> DataFrame:
-    """Score the sessions of `days` with the stored purchase model, without training again."""
+def score_sessions(
+    spark: SparkSession, data_dir: DataDir, run: Run, days: DateRange | None = None
+) -> DataFrame:
+    """Score the sessions of `days`, by default since yesterday, with the stored purchase model."""
+    days = days or run.recent(1)
     sessions = session_features(read_hits(spark, data_dir, days.with_history()))
     return score(load_model(spark, run), sessions.where(days.holds()))

@@ -35,9 +35,12 @@ def visitor_segments(
     visitors = staged(visitor_activity(read_hits(spark, data_dir)), "visitor-activity")
     point = array_to_vector(F.array(*map(F.log1p, _ACTIVITY)))
     with cached(visitors.groupBy(*_ACTIVITY).count().withColumn("features", point)) as points:
-        if points.isEmpty():
+        clusters = min(segments, points.count())
+        if clusters < 2:
             return visitors.withColumn("segment", F.lit(0))
-        model = KMeans(k=segments, weightCol="count", seed=seed, maxIter=30, tol=0.005).fit(points)
+        # The block solver fails when the random start finds fewer centres than were asked for.
+        k_means = KMeans(k=clusters, weightCol="count", seed=seed, tol=0.005, solver="row")
+        model = k_means.fit(points)
     activity = [center.sum() for center in model.clusterCenters()]
     by_activity = sorted(range(len(activity)), key=activity.__getitem__)
     segment = F.array_position(F.lit(by_activity), F.col("prediction")).cast("int") - 1

@@ -32,7 +32,8 @@ class PageRule:
 
     The key is `key` unless `key_from` finds one. With `has_fresh_variant`, grocery URLs get the
     type ``fresh-<page_type>``. An `external` rule names another site, where the shop's sign-in
-    paths mean nothing. `name` tells rules apart in results and defaults to the pattern.
+    paths mean nothing. `name` tells rules apart in results and defaults to the pattern. A page has
+    the same type as a referrer, unless `referrer_type` gives it another.
     """
 
     pattern: str
@@ -43,6 +44,7 @@ class PageRule:
     has_fresh_variant: bool = False
     external: bool = False
     name: str | None = None
+    referrer_type: str | None = None
 
 
 Rules = tuple[PageRule, ...]
@@ -114,9 +116,9 @@ def cart_rules(
 ) -> Rules:
     """Rules for the absolute URLs in cart payloads, in order of precedence."""
     site_roots = (
-        PageRule(f"https://{host}/{query}", page_type, key="/", match=Match.EQUALS)
+        PageRule(url, page_type, key="/", match=Match.EQUALS, referrer_type="homepage")
         for host, page_type in ((desktop_host, "homepage"), (mobile_host, "mobile-homepage"))
-        for query in ("", LOGO_QUERY)
+        for url in (f"https://{host}/", f"https://{host}/{LOGO_QUERY}")
     )
     search_engines = (
         PageRule(prefix, "outsource", key=engine, match=Match.STARTS_WITH, external=True)

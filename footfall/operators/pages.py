@@ -32,7 +32,7 @@ OTHER = "other"
 
 _RULE_SCHEMA = """
     pattern string, page_type string, key_from string, key string, match string,
-    has_fresh_variant boolean, external boolean, name string
+    has_fresh_variant boolean, external boolean, name string, referrer_type string
 """
 
 
@@ -126,8 +126,8 @@ def main_page_type(url: ColumnOrName, rules: Rules) -> Column:
 def with_referrer_type(rows: DataFrame, url: str, rules: Rules) -> DataFrame:
     """Add `referrer_type` and `referrer_key` from the first rule that the URL matches.
 
-    Where that rule finds no key, the URL itself is the key. Desktop and mobile home pages are one
-    referrer. Without a match the type is ``other`` and the key is null.
+    Where that rule finds no key, the URL itself is the key. Without a match the type is ``other``
+    and the key is null.
     """
     any_url, rule = F.col(url), F.col("rule")
     page_url = F.when(~_is_sign_in(url), any_url)
@@ -135,10 +135,9 @@ def with_referrer_type(rows: DataFrame, url: str, rules: Rules) -> DataFrame:
         F.when(_matches(any_url if candidate.external else page_url, candidate), at)
         for at, candidate in enumerate(rules)
     )
-    typed = rows.withColumn("rule", _rule_at(rules, F.array_min(F.array(*positions)))).withColumns(
-        {
-            "referrer_type": F.coalesce(_page_type(url, rule), F.lit(OTHER)),
-            "referrer_key": F.when(rule.isNotNull(), F.coalesce(_page_key(url, rule), url)),
-        }
-    )
-    return typed.drop("rule").replace({"mobile-homepage": "homepage"}, subset=["referrer_type"])
+    typed = {
+        "referrer_type": F.coalesce(rule["referrer_type"], _page_type(url, rule), F.lit(OTHER)),
+        "referrer_key": F.when(rule.isNotNull(), F.coalesce(_page_key(url, rule), url)),
+    }
+    first_match = _rule_at(rules, F.array_min(F.array(*positions)))
+    return rows.withColumn("rule", first_match).withColumns(typed).drop("rule")

@@ -1,13 +1,19 @@
 """Recomputing the most recent days on every run, which is how late hits get counted."""
 
-import zlib
+import json
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 
 from footfall.functions.dates import ALL_DAYS, DateRange
+from footfall.operators.hits import of_views
 from footfall.plans.target import Build, Target
 from footfall.sinks.audit import Mode
+from footfall.sinks.table import Table
+
+# The selections of views whose first load has begun but not ended. Such a load leaves rows behind,
+# yet must not pass for a finished one.
+_NOTE = "unfinished_backfills"
 
 
 def restate(
@@ -17,33 +23,31 @@ def restate(
     *,
     slices: Sequence[str] | None = None,
     history: DateRange = ALL_DAYS,
-    part: Column | None = None,
+    views: Sequence[str] = (),
 ) -> DataFrame:
     """Replace the `recent` days of a table, or on the first load, write all of `history`.
 
     By default every stored row of those days goes. With `slices`, the columns that name one, only
-    slices that have new rows are replaced. `part` confines the load, and the question of whether
-    it is the first, to some rows such as one view's. Returns the whole table.
+    slices that have new rows are replaced. Naming `views` confines the load to them, and with it
+    the question of whether it is the first. Returns the whole table.
     """
-    table, note = target.table, f"unfinished_backfill_{zlib.crc32(str(part).encode()):x}"
+    table, selection = target.table, sorted(views)
     with target.failures_logged(Mode.REPLACE):
-        backfill = bool(table.read_note(note)) or _is_empty(target, part)
+        unfinished = json.loads(table.read_note(_NOTE) or "[]")
+        others = [entry for entry in unfinished if entry != selection]
+        backfill = selection in unfinished or _has_no_rows(table, views)
         days = history if backfill else recent
-        scope = days.holds(target.date_column)
-        if part is not None:
-            scope &= part
-        rows = build(days)
-        # A first load that dies halfway must not pass for a finished one.
+        rows, scope = build(days), days.holds(target.date_column) & of_views(views)
         if backfill:
-            table.write_note(note, "started")
+            table.write_note(_NOTE, json.dumps([*others, selection]))
         if slices is None:
             stored = target.replace_where(rows, scope)
         else:
             stored = target.replace_slices(rows.where(scope), slices)
         if backfill:
-            table.write_note(note, "")
+            table.write_note(_NOTE, json.dumps(others))
         return stored
 
 
-def _is_empty(target: Target, part: Column | None) -> bool:
-    return not target.table.exists() or target.table.read(where=part).isEmpty()
+def _has_no_rows(table: Table, views: Sequence[str]) -> bool:
+    return not table.exists() or table.read(where=of_views(views)).isEmpty()

@@ -146,11 +146,12 @@ def test_restating_writes_history_once_and_then_only_recent_days(spark, target):
     assert versions(kept) == [(1, 1), (2, 1), (3, 1), (4, 2), (5, 3), (6, 1)]
 
 
-def test_a_part_has_its_own_first_load(spark, target):
-    def load(version, app):
-        build = source(spark, version, days=[1, 2], apps="ab")
-        options = {"slices": ["date", "app"], "part": F.col("app") == app}
-        return restate(target, build, DateRange(jan(2)), **options)
+def test_a_view_has_its_own_first_load(spark, target):
+    def load(version, view):
+        def build(days):
+            return source(spark, version, [1, 2], "ab")(days).withColumn("view_name", F.col("app"))
+
+        return restate(target, build, DateRange(jan(2)), slices=["date", "view_name"], views=[view])
 
     load(1, "a")
     load(2, "b")

@@ -14,7 +14,17 @@ from footfall.models.purchase import score_sessions, session_features, session_p
 from footfall.models.recommendations import carousel_recommendations
 from footfall.models.segments import visitor_segments
 from footfall.sql_definitions import definition
-from tests.support import assert_same_rows, day, frame, hit, hit_frame, moment, rows, run_sql
+from tests.support import (
+    assert_same_rows,
+    day,
+    frame,
+    hit,
+    hit_frame,
+    moment,
+    rows,
+    run_sql,
+    write_tables,
+)
 
 CUTOFF = day("2021-03-15")
 
@@ -120,7 +130,25 @@ def test_the_forecast_shrugs_off_peaks_gaps_and_short_histories(spark):
     assert predicted == pytest.approx([7] * 14 + [usual(n) for n in range(84, 98)], rel=0.08)
 
 
-@pytest.mark.parametrize("tables", ["sample_dir", "large_dir"])
+def test_the_forecast_covers_every_known_view_and_ignores_later_hits(spark, tmp_path):
+    known = [hit(1, "2021-03-24 10:00"), *[hit(2, "2020-04-01 10:00", view_name="")] * 2]
+    later = [hit(3, "2021-03-25 19:30"), hit(4, "2021-03-27 10:00", view_name="Launched")]
+    before, after = (
+        rows(daily_users_forecast(spark, write_tables(tmp_path / name, hits=hits)))
+        for name, hits in (("before", known), ("after", known + later))
+    )
+    assert [row[:3] for row in before] == [row[:3] for row in after]
+    assert Counter(view for view, *_ in after) == {"": 14, "Web": 14}
+    assert [row[:2] for row in after if row[3]] == [("Web", day("2021-03-26"))]
+
+
+def test_fewer_kinds_of_visitor_than_segments_keep_their_kinds_apart(spark, tmp_path):
+    hits = [hit(n, "2021-01-05 10:00", user_id=user) for n, user in enumerate([1, 2, 3, 3, 3])]
+    segments = visitor_segments(spark, write_tables(tmp_path, hits=hits + hits[:1]))
+    assert rows(segments, "user_id", "segment") == [(1, 0), (2, 0), (3, 1)]
+
+
+@pytest.mark.parametrize("tables", ["messy_dir", "sample_dir", "large_dir"])
 def test_segments_are_compact_and_ordered_by_activity(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
     result = rows(visitor_segments(spark, data_dir))
