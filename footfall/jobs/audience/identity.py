@@ -90,13 +90,13 @@ def flag_automated(hits: DataFrame, limits: HumanLimits = USUAL_LIMITS) -> DataF
     days = minutes.repartition("user_id").groupBy("user_id", "date").agg(
         F.expr("sum(count) AS hits"),
         F.expr("max(count) AS busiest_minute"),
-        F.expr("bit_count(bit_or(shiftleft(1L, int(minute DIV 60 % 32)))) AS hours"),
+        F.expr("count(DISTINCT minute DIV 60) AS hours"),
     )
     pace = days.groupBy("user_id").agg(
         F.expr("sum(hits) AS hits"),
         F.expr("max(busiest_minute) AS hits_per_minute"),
         F.expr("max(hits) AS hits_per_day"),
-        F.expr("bigint(max(hours)) AS hours_per_day"),
+        F.expr("max(hours) AS hours_per_day"),
     )
     platforms = hits.groupBy("user_id").agg(F.count_distinct(platform).alias("platforms"))
     accounts = account_links(hits).groupBy("user_id").agg(F.count("*").alias("accounts"))

@@ -25,12 +25,12 @@ def store_new_hits(table: Table, deliveries: DataFrame) -> DataFrame:
     Stored files are never rewritten, and only the ids of the days that the deliveries touch are
     read. After a failure at any point, loading the same deliveries again completes the table.
     """
-    hits = assign_local_day(deliveries.distinct())
-    hits = new = hits.withColumn("days_late", F.datediff(local_day("received_at"), "date"))
+    days_late = F.datediff(local_day("received_at"), "date")
+    hits = assign_local_day(deliveries.distinct()).withColumn("days_late", days_late)
     if table.exists():
         days = table.in_folders_of(assign_local_day(deliveries))
-        new = hits.join(table.read(hits.schema, days), "hit_id", "left_anti")
-    table.append(new)
+        hits = hits.join(table.read(hits.schema, days), "hit_id", "left_anti")
+    table.append(hits)
     return table.read(hits.schema)
 
 

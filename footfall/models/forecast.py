@@ -14,8 +14,8 @@ from footfall.sources.tables import DataDir
 # The trend is fitted to twelve weeks, and only if at least three weeks of them had visitors.
 _FITTED_DAYS = 84
 _DAYS_FOR_TREND = 21
-# A day counts as at most this many times, and at least this fraction of, its usual value.
-_PEAK_LIMIT = 1.5
+# A day counts as no more and no less than these multiples of its usual value.
+_PEAK, _SLUMP = 1.5, 1 / 3
 # Notional ordinary days that pull the factor of a rarely observed weekday towards one.
 _PRIOR_DAYS = 1
 
@@ -36,7 +36,7 @@ def fit_trends(daily: DataFrame) -> DataFrame:
         .where(f"day > last_day - {_FITTED_DAYS}")
         .withColumn("around", fortnight)
         .withColumn("usual", F.expr("around[int(size(around) / 2)]"))
-        .withColumn("lift", F.expr(f"greatest(least(users / usual, {_PEAK_LIMIT}), 1 / 3)"))
+        .withColumn("lift", F.expr(f"greatest(least(users / usual, {_PEAK}), {_SLUMP})"))
         .withColumn("factor", (lifts + _PRIOR_DAYS) / (observed + _PRIOR_DAYS))
         .withColumn("steady", F.expr("usual * lift / factor"))
     )

@@ -17,13 +17,11 @@ from footfall.operators.sessions import FirstHit, summarize_sessions
 from footfall.operators.shaping import stack
 from footfall.plans.run import AD_HOC, Run
 from footfall.session import cached, small_frame, staged
+from footfall.settings import HELD_OUT_DAYS
 from footfall.sinks import files
 from footfall.sources.hits import read_hits
 from footfall.sources.tables import DataDir
 
-# The most recent days are kept out of training, so that the model can be judged on them.
-HELD_OUT_DAYS = 26
-
 _FEATURES = ("view_name", "medium", "device", "familiarity", "buying_habit")
 _OPENING = FirstHit(
     "opening", "true", {"session_id": "hit_id", "medium": "medium", "device": "device"}

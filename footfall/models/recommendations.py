@@ -12,13 +12,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.dates import ONE_DAY, DateRange
-from footfall.models.purchase import HELD_OUT_DAYS
 from footfall.operators.joins import join_hot_keys
 from footfall.operators.ranking import number_rows, top_per_group
 from footfall.operators.sessions import with_slot
 from footfall.operators.shaping import stack, sum_by
 from footfall.plans.run import AD_HOC, Run
 from footfall.session import staged
+from footfall.settings import HELD_OUT_DAYS
 from footfall.sources.hits import read_hits
 from footfall.sources.tables import DataDir
 

@@ -17,6 +17,10 @@ _SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a hot join key even where that costs the next aggregation a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Join by hashing instead of sorting when every partition of one side turns out this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Report rows compress well, so even a fraction of a megabyte is worth a task of its own.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # Recording the Python call site of every Column makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -1,4 +1,4 @@
-"""Facts about the shop that several jobs share. Functions take them as overridable defaults."""
+"""Facts about the shop that several jobs share."""
 
 import datetime as dt
 
@@ -7,6 +7,9 @@ SHOP_ZONE = "Asia/Tehran"
 # The business date of a call that names none. Scheduled runs always pass their own.
 DEFAULT_RUN_DATE = dt.date(2021, 4, 10)
 
+# Models keep the days before the run date out of training, so that they can be judged on them.
+HELD_OUT_DAYS = 26
+
 DESKTOP_HOST = "www.shop.example"
 MOBILE_HOST = "mobile.shop.example"
 AD_NETWORK_HOST = "ads.example"
