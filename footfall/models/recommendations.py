@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from footfall.functions.dates import ONE_DAY, DateRange
 from footfall.operators.joins import join_hot_keys
 from footfall.operators.ranking import number_rows, top_per_group
-from footfall.operators.sessions import with_slot
+from footfall.operators.sessions import SESSION_GAP
 from footfall.operators.shaping import stack, sum_by
+from footfall.operators.slots import with_slot
 from footfall.plans.run import AD_HOC, Run
 from footfall.session import staged
 from footfall.settings import HELD_OUT_DAYS
@@ -35,7 +36,7 @@ _RANKS_PER_TASK = 4096
 
 def association_rules(touches: DataFrame) -> DataFrame:
     """The `confidence` with which having `seen` one product leads to another `product_id`."""
-    in_slots = with_slot(touches).groupBy("user_id", "slot", "product_id")
+    in_slots = with_slot(touches, SESSION_GAP).groupBy("user_id", "slot", "product_id")
     opened = in_slots.agg(F.min("ts").alias("ts"))
     in_order = Window.partitionBy("user_id", "slot").orderBy("ts", "product_id")
     following = (F.lead("product_id", step + 1).over(in_order) for step in range(_COMPANION_REACH))

@@ -19,12 +19,13 @@ from footfall.operators.metrics import (
 from footfall.operators.sequences import pageview_steps
 from footfall.operators.sessions import (
     ENTRY_COLUMNS,
+    SESSION_GAP,
     SLOT,
     first_pageviews,
     slot_entries,
-    with_slot,
 )
 from footfall.operators.shaping import stack
+from footfall.operators.slots import with_slot
 
 Filter = DimensionFilter | Column
 
@@ -75,7 +76,7 @@ def report_input(
     in many tasks. Reports that read nothing of the session form none.
     """
     of_session = _OF_SESSION.intersection(reads)
-    slotted = with_slot(hits)
+    slotted = with_slot(hits, SESSION_GAP)
     passed, session_tests = slotted, []
     for rule in filters:
         if isinstance(rule, Column):

@@ -1,6 +1,6 @@
 """Questions about the order of hits: what came next, what came last, how far a visit got.
 
-Hits are only ever sorted within one visitor's five-minute slot. What crosses a slot boundary is
+Hits are only ever sorted within one short slot of one visitor. What crosses a slot boundary is
 carried by one summary row per slot, so the busiest visitor is spread over hundreds of tasks a day.
 """
 
@@ -12,14 +12,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.operators.hits import IS_PAGEVIEW, VISITOR, distinct_hits
-from footfall.operators.sessions import (
-    ORDERING_SLOT,
-    SESSION,
-    SLOT,
-    FirstHit,
-    session_slots,
-    with_slot,
-)
+from footfall.operators.sessions import SESSION, SLOT, FirstHit, session_slots
+from footfall.operators.slots import ORDERING_SLOT, with_ordering_slot, with_slot
 
 
 def pageview_steps(hits: DataFrame, value: Column) -> DataFrame:
@@ -28,7 +22,7 @@ def pageview_steps(hits: DataFrame, value: Column) -> DataFrame:
     `is_entrance` and `is_exit` mark a session's first and last page view. Other hits keep a session
     alive but are never a step.
     """
-    slotted = with_slot(hits, ORDERING_SLOT).withColumn("value", value)
+    slotted = with_ordering_slot(hits).withColumn("value", value)
 
     head = FirstHit("head", IS_PAGEVIEW, {"value": "value"})
     in_session = Window.partitionBy(*SESSION).orderBy("slot")
@@ -67,7 +61,7 @@ def funnel_depth(hits: DataFrame, steps: Sequence[Column]) -> DataFrame:
     A slot does not know how deep the session already was. It therefore reports, for each step, the
     least starting depth from which its hits get there; the session then folds its slots in order.
     """
-    slotted = with_slot(hits, ORDERING_SLOT)
+    slotted = with_ordering_slot(hits)
     marked = slotted.withColumn("meets", F.array(*steps)).where(F.array_contains("meets", True))
     moves = distinct_hits(marked, *SLOT, "ts", "meets")
 
@@ -86,7 +80,7 @@ def funnel_depth(hits: DataFrame, steps: Sequence[Column]) -> DataFrame:
         reached = F.transform(slot["needs"], lambda need, index: F.when(need <= depth, index + 1))
         return F.greatest(depth, F.array_max(reached))
 
-    # The list holds one entry per slot of a single day, so 300 at most.
+    # The list holds one entry per slot of a single day, so a few hundred at most.
     ordered = F.sort_array(F.expr("collect_list(if(needs IS NULL, NULL, struct(slot, needs)))"))
     return (
         session_slots(slotted)

@@ -14,13 +14,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from footfall.functions.dates import time_slot
 from footfall.functions.numbers import money
 from footfall.operators.hits import IS_PAGEVIEW, IS_PURCHASE, VISITOR, distinct_hits
+from footfall.operators.slots import ORDERING_SLOT, with_ordering_slot, with_slot
 
 SESSION_GAP = dt.timedelta(minutes=30)
-# Steps that must order single hits do so within these shorter slots, to keep each sort small.
-ORDERING_SLOT = dt.timedelta(minutes=5)
 
 VISITOR_DAY = (*VISITOR, "date")
 SLOT = (*VISITOR_DAY, "slot")
@@ -70,17 +68,13 @@ def entry_hits(*columns: str) -> list[FirstHit]:
     return [hit for hit in narrowed if hit.fields]
 
 
-def with_slot(hits: DataFrame, length: dt.timedelta = SESSION_GAP) -> DataFrame:
-    """Add `slot`. Its length must not exceed the gap by which sessions are then formed."""
-    return hits.withColumn("slot", time_slot("ts", length))
-
-
 def session_slots(
     slotted: DataFrame, *aggregates: Column, gap: dt.timedelta = SESSION_GAP
 ) -> DataFrame:
-    """One row per `SLOT` of `with_slot` hits: `first_ts`, `last_ts`, `aggregates` and `session`.
+    """One row per `SLOT` of the hits, with `first_ts`, `last_ts`, `aggregates` and `session`.
 
-    `session` is a label that no other session has. Copies of a hit do not affect it.
+    Slots must not be longer than `gap`. `session` is a label that no other session has, and copies
+    of a hit do not affect it.
     """
     return _link_slots(_reduce_to_slots(slotted, *aggregates), gap)
 
@@ -167,7 +161,7 @@ def sessionize(hits: DataFrame, gap: dt.timedelta = SESSION_GAP) -> DataFrame:
     A hit's position is its rank within its slot plus the hits of the session's earlier slots.
     """
     # With null keys ruled out beforehand, the two sides of the join below share their shuffles.
-    placed = with_slot(hits, min(gap, ORDERING_SLOT)).where(_HAS_SLOT)
+    placed = with_ordering_slot(hits, min(gap, ORDERING_SLOT)).where(_HAS_SLOT)
     slotted = distinct_hits(placed, *SLOT, "ts").repartition(*SLOT)
     (opening,) = entry_hits("session_id")
     in_session = Window.partitionBy(*SESSION).orderBy("slot")

@@ -47,7 +47,7 @@ class BannerPurchases(Follower):
         purchases = hits.where(IS_PURCHASE).where(is_one_of("date", days))
         matches = match_latest_before(
             distinct_hits(purchases, *VISITOR, "date", "ts", "transaction_id", "revenue"),
-            distinct_hits(hits.where(_IS_BANNER_CLICK), *VISITOR, "ts", "promo_id"),
+            hits.where(_IS_BANNER_CLICK).select(*VISITOR, "ts", "hit_id", "promo_id"),
             self.within,
         ).selectExpr(
             "hit_id AS purchase_hit_id",

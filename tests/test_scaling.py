@@ -13,6 +13,7 @@ from footfall.jobs.traffic.ingest import hit_table, ingest_hits
 from footfall.operators.joins import join_hot_keys
 from footfall.operators.ranking import top_per_group
 from footfall.operators.report import report
+from footfall.operators.sequences import funnel_depth, pageview_steps
 from footfall.operators.sessions import sessionize
 from footfall.session import CHECKPOINT_SETTING, scratch_folder, session_option
 from footfall.sources.hits import read_hits
@@ -68,18 +69,38 @@ def test_a_report_forms_sessions_only_if_it_needs_them(spark, messy_dir):
     assert "Join" not in plan_of(report(hits, ["date", "medium"], ["users", "sessions"]))
 
 
-def test_one_endless_session_is_spread_over_all_tasks(spark):
-    hits = spark.range(200_000).selectExpr(
+@pytest.fixture(params=["id DIV 2", "0"], ids=["all-day", "stuck-clock"])
+def endless_session(request, spark):
+    return spark.range(100_000).selectExpr(
         "id AS hit_id",
         "7L AS user_id",
         "'Web' AS view_name",
+        "'pageview' AS hit_type",
         "DATE '2021-01-05' AS date",
-        "TIMESTAMP_NTZ '2021-01-05 00:00:00' + make_dt_interval(0, 0, 0, id DIV 3) AS ts",
+        f"TIMESTAMP_NTZ '2021-01-05 00:00:00' + make_dt_interval(0, 0, 0, {request.param}) AS ts",
     )
-    per_task = sessionize(hits).groupBy(F.spark_partition_id()).agg(
-        F.count("*").alias("hits"), F.expr("bool_and(session_id = 0 AND hit_no = hit_id + 1) AS ok")
+
+
+def assert_spread_and_right(result, condition):
+    per_task = result.groupBy(F.spark_partition_id().alias("task")).agg(
+        F.count("*").alias("hits"), F.count_if(F.expr(condition)).alias("right")
     )
-    assert all(ok and count < 20_000 for count, ok in rows(per_task, "hits", "ok"))
+    sizes, right = zip(*rows(per_task, "hits", "right"))
+    assert sum(sizes) == sum(right) == 100_000
+    assert max(sizes) < 10_000
+
+
+def test_an_endless_session_is_numbered_across_all_tasks(endless_session):
+    assert_spread_and_right(sessionize(endless_session), "session_id = 0 AND hit_no = hit_id + 1")
+
+
+def test_an_endless_session_is_followed_across_all_tasks(endless_session):
+    steps = pageview_steps(endless_session, F.col("hit_id"))
+    is_linked = "if(is_exit, 100000, next_value) = value + 1 AND is_entrance = (value = 0)"
+    assert_spread_and_right(steps, is_linked)
+
+    stages = [F.col("hit_id") == number for number in (5, 40_000, 90_000, 60_000)]
+    assert rows(funnel_depth(endless_session, stages), "depth") == [(3,)]
 
 
 def test_a_hot_key_is_split_even_between_two_aggregations_on_it(spark):
