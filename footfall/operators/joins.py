@@ -5,6 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Four million 8-byte ids make a hash table of about 200 MB at most.
+_BROADCAST_IDS = 4_000_000
+
 
 def join_hot_keys(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -26,6 +29,16 @@ def join_salted(left: DataFrame, right: DataFrame, key: str, salts: int = 16) ->
     return salted.join(copies, [key, "salt"]).drop("salt")
 
 
+def having_id(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """The wide `rows` whose id is among `ids`, a stored table of one integer column.
+
+    The ids are counted. If there are few enough to broadcast, the other rows never leave their
+    scan; otherwise both sides are shuffled. The result is the same.
+    """
+    lookup = F.broadcast(ids) if ids.count() <= _BROADCAST_IDS else ids
+    return rows.join(lookup, ids.columns, "left_semi")
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """A semi or anti join in which null keys match each other."""
     wanted = right.selectExpr(*(f"{key} AS wanted_{key}" for key in keys)).distinct()

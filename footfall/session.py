@@ -55,15 +55,15 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{root.rstrip('/')}/footfall/{label}-{uuid.uuid4().hex}"
 
 
-def staged(rows: DataFrame, label: str) -> DataFrame:
-    """Write `rows` to scratch space and read them back.
+def staged(rows: DataFrame, label: str, options: Mapping[str, str] | None = None) -> DataFrame:
+    """Write `rows` to scratch space, with the Parquet writer's `options`, and read them back.
 
     That cuts the lineage, pins values that a retry could change and gives the optimizer the true
     size of the result.
     """
     spark = rows.sparkSession
     path = scratch_folder(spark, label)
-    rows.write.parquet(path)
+    rows.write.options(**(options or {})).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -34,7 +34,11 @@ DataDir = str | PathLike | Inputs
 
 
 def read_table(
-    spark: SparkSession, data_dir: DataDir, table: str, optional: Sequence[str] = ()
+    spark: SparkSession,
+    data_dir: DataDir,
+    table: str,
+    optional: Sequence[str] = (),
+    schemas: Mapping[str, str] = SCHEMAS,
 ) -> DataFrame:
     """Read the declared columns of an input table, and those of `optional` that it has.
 
@@ -43,7 +47,7 @@ def read_table(
     inputs = data_dir if isinstance(data_dir, Inputs) else Inputs(str(data_dir))
     stored = inputs.open(spark, table)
     found = dict(stored.dtypes)
-    declared = {f.name: f.dataType.simpleString() for f in StructType.fromDDL(SCHEMAS[table])}
+    declared = {f.name: f.dataType.simpleString() for f in StructType.fromDDL(schemas[table])}
     if missing := [name for name in declared if name not in found]:
         raise SchemaError(f"{table} lacks the columns {', '.join(missing)}")
     typed = (
