@@ -64,8 +64,10 @@ def parse_json_object(text: ColumnOrName, fields: str) -> Column:
 
     On its own, `from_json` ignores text after the closing brace and answers broken input with a
     struct of nulls. Here the text is read inside an envelope whose last member is only reached if
-    everything before it was well formed.
+    everything before it was well formed. Text that continues or closes that envelope is refused,
+    as it cannot also be the only element of an array.
     """
-    envelope = F.concat(F.lit('{"body":'), text, F.lit(',"intact":true}'))
+    is_one_value = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    envelope = F.when(is_one_value, F.concat(F.lit('{"body":'), text, F.lit(',"intact":true}')))
     parsed = F.from_json(envelope, f"body struct<{fields}>, intact boolean", _STRICT_JSON)
     return F.get(F.filter(F.array(parsed), lambda value: value["intact"]), 0)["body"]

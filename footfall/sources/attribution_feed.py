@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from footfall.functions.numbers import MONEY
 from footfall.functions.parsing import parse_date, parse_integer, parse_money
 
 APP = ("app", "sandbox")
@@ -15,9 +16,21 @@ FEEDS = {
 }
 MEASURES = tuple(name for measures in FEEDS.values() for name in measures)
 
+# The schema of `valid_lines`.
+TYPED_LINE = f"""
+    line_id bigint, app string, sandbox boolean, feed string, date date,
+    {", ".join(f"{name} string" for name in TRACKER)},
+    clicks bigint, installs bigint, sessions bigint, revenue_events bigint, revenue {MONEY}
+"""
+
 _CSV_OPTIONS = {"escape": '"', "columnNameOfCorruptRecord": "misshapen"}
-# The CSV reader fails the whole job on a line with more than its 20,480 columns.
-_HAS_ENDLESS_FIELDS = "octet_length(csv_line) >= 20480 AND regexp_count(csv_line, ',') >= 20480"
+# The CSV reader fails the whole job on a line with more than its 20,480 columns, so such lines are
+# recognised beforehand. Commas within a quoted field separate nothing.
+_QUOTED_FIELD = r'(?<![^,])"[^"]*+(?:""[^"]*+)*+"(?![^,])'
+_HAS_ENDLESS_FIELDS = f"""
+    octet_length(csv_line) >= 20480
+    AND regexp_count(regexp_replace(csv_line, '{_QUOTED_FIELD}', ''), ',') >= 20480
+"""
 
 
 def of_app(app: str | None, sandbox: bool | None) -> Column:

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from footfall.functions.dates import is_one_of
 from footfall.functions.parsing import (
     parse_compact_date,
     parse_json_object,
@@ -21,19 +22,14 @@ REQUEST = ("report_name", "view_name", "report_date")
 FETCH = (*REQUEST, "fetched_at")
 
 _REPORT = """
-    reports array<struct<
-        columnHeader struct<
-            dimensions array<string>,
-            metricHeader struct<metricHeaderEntries array<struct<name string>>>>,
-        data struct<
-            rows array<struct<
-                dimensions array<string>,
-                metrics array<struct<`values` array<string>>>>>>>>
+    columnHeader struct<
+        dimensions array<string>,
+        metricHeader struct<metricHeaderEntries array<struct<name string>>>>,
+    data struct<
+        rows array<struct<dimensions array<string>, metrics array<struct<`values` array<string>>>>>>
 """
 # Enough of a report to count its rows and see whether a page follows, without building any value.
-_OUTLINE = """
-    reports array<struct<data struct<rows array<struct<unread string>>>, nextPageToken string>>
-"""
+_OUTLINE = "data struct<rows array<struct<unread string>>>, nextPageToken string"
 
 # Where each header's value lies in a row. Of headers with the same name, the last one counts.
 _HEADERS = """
@@ -75,9 +71,14 @@ def number_field(header: str) -> Field:
 REPORT_DAY = Field("ga:date", parse_compact_date)
 
 
+def _reports() -> Column:
+    """The reports of a page as text, so that a malformed later one cannot spoil the first."""
+    return parse_json_object("body", "reports array<string>")["reports"]
+
+
 def _with_headers(pages: DataFrame) -> DataFrame:
     """Readable pages with the `headers` and `rows` of their first report."""
-    first_report = F.get(parse_json_object("body", _REPORT)["reports"], 0)
+    first_report = F.from_json(F.get(_reports(), 0), _REPORT)
     return (
         with_parsed(pages, "report", first_report)
         .selectExpr("page_id", *FETCH, f"{_HEADERS} AS headers", "report.data.rows AS rows")
@@ -141,13 +142,14 @@ def inspect_fetches(pages: DataFrame) -> DataFrame:
     A fetch is complete if its pages are readable, numbered from 0 without gap or repeat, and the
     last one announces no further page.
     """
-    outline = F.explode(F.array(parse_json_object("body", _OUTLINE)["reports"]))
-    facts = pages.withColumn("reports", outline).selectExpr(
+    opened = pages.withColumn("reports", F.explode(F.array(_reports())))
+    outline = F.explode(F.array(F.from_json(F.get("reports", 0), _OUTLINE)))
+    facts = opened.withColumn("outline", outline).selectExpr(
         *FETCH,
         "page_no",
         "(array_size(reports) > 0) IS TRUE AS is_readable",
-        "coalesce(array_size(get(reports, 0).data.rows), 0) AS report_rows",
-        "get(reports, 0).nextPageToken IS NOT NULL AS has_next",
+        "coalesce(array_size(outline.data.rows), 0) AS report_rows",
+        "outline.nextPageToken IS NOT NULL AS has_next",
     )
     return facts.groupBy(*FETCH).agg(
         F.expr("count(*) AS pages"),
@@ -176,3 +178,10 @@ def current_pages(pages: DataFrame) -> DataFrame:
     """
     current = staged(current_fetches(inspect_fetches(pages)), "current-fetches")
     return join_hot_keys(pages, current, FETCH, "left_semi")
+
+
+def of_same_requests(pages: DataFrame, others: DataFrame) -> DataFrame:
+    """Those `pages` whose `REQUEST` has a page among the `others`. Their days reach the scan."""
+    requests = staged(others.select(*REQUEST).distinct(), "requests")
+    days = [day for (day,) in requests.select("report_date").distinct().collect()]
+    return pages.where(is_one_of("report_date", days)).join(requests, list(REQUEST), "left_semi")

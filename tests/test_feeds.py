@@ -4,9 +4,14 @@ import json
 
 import pytest
 
+from footfall.jobs.landed.inspection import flatten_reports, validate_report_fetches
 from footfall.jobs.landed.loads import page_type_views_from_reports
-from footfall.jobs.marketing.mailings import email_campaign_kpis, refresh_campaigns
-from tests.support import day, moment, rows, write_tables
+from footfall.jobs.marketing.apps import read_attribution_feed
+from footfall.jobs.marketing.mailings import email_campaign_kpis, read_email_feed, refresh_campaigns
+from footfall.jobs.merchandising.cart_adds import expand_cart_payloads
+from footfall.sources.tables import read_table
+from footfall.streaming.mailings import CampaignSummaries
+from tests.support import day, hit, moment, rows, write_tables
 
 
 def report_page(page_id, view, path, views, **extra):
@@ -73,3 +78,47 @@ def test_a_refresh_overwrites_recent_campaigns_and_inserts_none(spark, tmp_path,
     for _ in range(2):
         stored = refresh_campaigns(spark, data_dir, run)
         assert rows(stored.selectExpr("id", "sent", "string(date)")) == expected
+
+
+# Made-up endings, each of which turns a valid JSON object into invalid text.
+BREAKOUTS = [',"x":1', ',"intact":true}junk', "]junk", ",{}"]
+
+
+def test_text_after_a_json_object_makes_it_unreadable(spark, tmp_path):
+    endings = list(enumerate(["", *BREAKOUTS]))
+    pages = [report_page(n, str(n), "/cart/", 1) for n, _ in endings]
+    mail = [(each, end) for n, end in endings for each in responses([(n, "2021-03-01", "1")])]
+    data_dir = write_tables(
+        tmp_path,
+        hits=[hit(n, "2021-01-05 10:00", payload='{"user-id":5}' + end) for n, end in endings],
+        report_pages=[pages[n] | {"body": pages[n]["body"] + end} for n, end in endings],
+        email_responses=[each | {"body": each["body"] + end} for each, end in mail],
+    )
+    assert rows(expand_cart_payloads(spark, data_dir), "hit_id") == [(0,)]
+    assert set(rows(flatten_reports(spark, data_dir), "page_id")) == {(0,)}
+    readable = validate_report_fetches(spark, data_dir).where("unreadable_pages = 0")
+    assert rows(readable, "view_name") == [("0",)]
+    assert rows(read_email_feed(spark, data_dir), "id") == [(0,)]
+    streamed = CampaignSummaries(spark).prepare(read_table(spark, data_dir, "email_responses"))
+    assert rows(streamed, "campaign_id") == [("0",)]
+
+
+def test_a_malformed_second_report_leaves_the_first_readable(spark, tmp_path):
+    page = report_page(0, "a", "/cart/", 1)
+    page["body"] = page["body"].removesuffix("]}") + ',"oops",{"data":{"rows":7}}]}'
+    data_dir = write_tables(tmp_path, report_pages=[page])
+    assert flatten_reports(spark, data_dir).count() == 3
+    fetches = validate_report_fetches(spark, data_dir)
+    assert rows(fetches, "report_rows", "is_current") == [(1, True)]
+
+
+def test_only_commas_outside_quotes_make_too_many_fields(spark, tmp_path):
+    commas = ',""' * 30_000
+    texts = [f'2021-01-05,t,,"{commas}",,,,,1,2,3', f"2021-01-05,t,,{commas},,,,,1,2,3"]
+    texts.append(f'2021-01-05,t",{"," * 30_000}x",1,2,3')
+    lines = [
+        {"line_id": n, "app": "a", "sandbox": False, "feed": "traffic", "csv_line": text}
+        for n, text in enumerate(texts)
+    ]
+    valid = read_attribution_feed(spark, write_tables(tmp_path, attribution_lines=lines))
+    assert rows(valid, "line_id", "campaign", "sessions") == [(0, ',"' * 30_000, 3)]
