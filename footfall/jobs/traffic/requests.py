@@ -10,6 +10,7 @@ from footfall.functions.dates import ALL_DAYS, DateRange
 from footfall.jobs.audience.profiles import known_first_pageviews
 from footfall.operators.filters import DimensionFilter
 from footfall.operators.hits import IS_PAGEVIEW, VISITOR, distinct_hits
+from footfall.operators.metrics import DIMENSIONS
 from footfall.operators.page_rules import SIGN_IN_PATHS
 from footfall.operators.report import report
 from footfall.plans.run import AD_HOC, Run
@@ -33,6 +34,9 @@ class ReportRequest:
     def __post_init__(self) -> None:
         if len(self.dimensions) > MAX_DIMENSIONS:
             raise ValueError(f"a report takes at most {MAX_DIMENSIONS} dimensions")
+        unknown = {rule.column for rule in self.filters} - set(DIMENSIONS)
+        if unknown:
+            raise ValueError(f"cannot filter on {', '.join(sorted(unknown))}: not a dimension")
         absent = {name.lstrip("-") for name in self.order} - {*self.dimensions, *self.metrics}
         if absent:
             raise ValueError(f"cannot order by {', '.join(sorted(absent))}: not in the report")

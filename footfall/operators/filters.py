@@ -34,9 +34,10 @@ class DimensionFilter:
         if isinstance(self.values, str) or not self.values:
             raise ValueError("a filter needs a non-empty tuple of values")
 
-    def passes(self) -> Column:
-        """The test, for use in `where` or `when`."""
-        return _OPERATORS[self.operator](F.col(self.column), self.values)
+    def passes(self, value: Column | None = None) -> Column:
+        """The test of the named column, or of another `value`, for use in `where` or `when`."""
+        text = F.col(self.column) if value is None else value
+        return _OPERATORS[self.operator](text, self.values)
 
 
 def only(column: str, *values: str) -> DimensionFilter:

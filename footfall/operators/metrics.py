@@ -65,7 +65,7 @@ FACTS = {
 }
 
 PROMOTION = ("promo_id", "promo_creative", "promo_name", "promo_position")
-_TEXT_DIMENSIONS = (
+TEXT_DIMENSIONS = (
     *TRAFFIC_SOURCE,
     *PROMOTION,
     "landing_path",
@@ -93,7 +93,7 @@ DIMENSIONS = {
         f"concat(coalesce(source, '{NOT_SET}'), ' / ', coalesce(medium, '{NOT_SET}'))",
         ("source", "medium"),
     ),
-    **{name: Term(f"coalesce({name}, '{NOT_SET}')", (name,)) for name in _TEXT_DIMENSIONS},
+    **{name: Term(f"coalesce({name}, '{NOT_SET}')", (name,)) for name in TEXT_DIMENSIONS},
 }
 
 

@@ -5,6 +5,7 @@ from collections.abc import Collection, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from footfall.functions.text import NOT_SET
 from footfall.operators.filters import DimensionFilter
 from footfall.operators.hits import VISITOR, may_hold_copies
 from footfall.operators.metrics import (
@@ -14,6 +15,7 @@ from footfall.operators.metrics import (
     METRICS,
     NEW_USER_AT,
     STEP_FACTS,
+    TEXT_DIMENSIONS,
     Term,
 )
 from footfall.operators.sequences import pageview_steps
@@ -42,7 +44,8 @@ def report(
     """Exact `METRICS` by `DIMENSIONS`, leaving out rows whose metrics are all zero or null.
 
     Sessions are formed from all of `hits`; `filters` only choose the hits that are counted. A
-    filter given as a Column tests the hit's own values. `first_views` holds each visitor's
+    filter on a dimension tests its value as the report would show it, ``(not set)`` included. One
+    given as a Column tests the hit's own values. `first_views` holds each visitor's
     `first_pageview_id` and is needed for `new_users` when `hits` is not the whole history.
     """
     if not metrics:
@@ -81,11 +84,13 @@ def report_input(
     for rule in filters:
         if isinstance(rule, Column):
             passed = passed.where(rule)
-        elif rule.column in _OF_SESSION:
-            of_session.add(rule.column)
-            session_tests.append(rule.passes())
+            continue
+        test, tested = _as_reported(rule)
+        if _OF_SESSION.isdisjoint(tested):
+            passed = passed.where(test)
         else:
-            passed = passed.where(rule.passes())
+            of_session.update(tested)
+            session_tests.append(test)
 
     of_hit = set(reads) - of_session
     if not of_session:
@@ -103,6 +108,16 @@ def report_input(
     return rows
 
 
+def _as_reported(rule: DimensionFilter) -> tuple[Column, tuple[str, ...]]:
+    """A filter's test of the value that a report shows for its dimension, and what that reads."""
+    if rule.column in TEXT_DIMENSIONS:
+        # Unlike a test of the filled-in value, this one reaches the scan.
+        passes_unset = F.col(rule.column).isNull() & rule.passes(F.lit(NOT_SET))
+        return rule.passes() | passes_unset, (rule.column,)
+    term = DIMENSIONS.get(rule.column, Term(rule.column, (rule.column,)))
+    return rule.passes(term.column().cast("string")), term.reads
+
+
 def _hit_values(hits: DataFrame, names: set[str]) -> DataFrame:
     values = hits.selectExpr(*(f"{FACTS.get(name, name)} AS {name}" for name in sorted(names)))
     names_hits = not names.isdisjoint({"hit_id", *COUNTED})

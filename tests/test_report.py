@@ -78,6 +78,13 @@ def test_every_dimension_has_a_value_for_every_hit(hits):
     assert all(None not in row for row in result)
 
 
+@pytest.mark.parametrize("dimension", DIMENSIONS)
+def test_filtering_on_a_reported_value_gives_just_its_row(hits, dimension):
+    reported = rows(report(hits, [dimension], ["hits"]))
+    for row in {reported[0], reported[-1]}:
+        assert rows(report(hits, [dimension], ["hits"], [only(dimension, str(row[0]))])) == [row]
+
+
 def test_a_filter_does_not_split_the_sessions_it_thins_out(hits):
     far_apart = only("hit_id", "2", "15")
     assert rows(report(hits, ["medium"], ["hits", "sessions"], [far_apart])) == [("cpc", 2, 1)]
@@ -120,6 +127,8 @@ def test_bad_requests_are_refused(hits):
         ReportRequest(tuple(DIMENSIONS)[:9], ("hits",))
     with pytest.raises(ValueError, match="cannot order by users"):
         ReportRequest(("date",), ("hits",), order=("-users",))
+    with pytest.raises(ValueError, match="cannot filter on colour"):
+        ReportRequest(("date",), ("hits",), (only("colour", "red"),))
     with pytest.raises(ValueError, match="unknown operator"):
         DimensionFilter("page_path", "sounds_like", ("/",))
 
