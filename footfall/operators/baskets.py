@@ -1,17 +1,16 @@
 """Exact counts of the item pairs that recur in baskets, safe against enormous baskets.
 
-Pairing up a basket costs the square of its size, so it is done only for ordinary baskets, after
-dropping items that occur once and folding identical baskets together. An outsize basket is never
-paired up or gathered in a task. A pair that it helps to recur is either also in an ordinary basket,
-where it is found, or in a second outsize one, where it is found from the overlap of the two.
+Pairing up a basket costs the square of its size, so pairs are only ever listed between blocks of a
+fixed size, after dropping items that occur once. An ordinary basket is a single block. In the
+outsize ones, items that lie in just the same outsize baskets are interchangeable, and only such
+kinds are paired. A pair's count is that of its ordinary baskets plus that of its kinds.
 """
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.operators.joins import join_hot_keys, join_salted
+from footfall.operators.shaping import stack, sum_by
 from footfall.session import staged
 
 ORDINARY_BASKET = 256
@@ -20,78 +19,73 @@ ORDINARY_BASKET = 256
 def recurring_pairs(items: DataFrame, ordinary_size: int = ORDINARY_BASKET) -> DataFrame:
     """The pairs `item_a` < `item_b` that share two or more `baskets`, with that number.
 
-    `items` holds distinct rows of `basket` and `item`.
+    `items` holds distinct rows of `basket` and `item`. `ordinary_size` is the size of a block, and
+    has no effect on the result.
     """
     repeated = items.groupBy("item").count().where("count > 1")
-    items = staged(join_hot_keys(items, repeated, ["item"], "left_semi"), "repeated-items")
-    sizes = items.groupBy("basket").agg(F.count("*").alias("size"))
-    limit = _size_limit(sizes, ordinary_size)
-    if limit is None:
-        return _pairs_in(items).where("baskets > 1")
-
-    outsize = sizes.where(F.col("size") > limit)
-    holders = staged(
-        join_hot_keys(items, outsize, ["basket"], "left_semi")
-        .groupBy("item")
-        .agg(F.sort_array(F.collect_list("basket")).alias("holders")),
-        "holders",
-    )
-    candidates = (
-        _pairs_in(join_hot_keys(items, outsize, ["basket"], "left_anti"))
-        .unionByName(_pairs_in_overlaps(holders).withColumn("baskets", F.lit(0)))
-        .groupBy("item_a", "item_b")
-        .agg(F.sum("baskets").alias("ordinary"))
-    )
-    for side in ("a", "b"):
-        of_side = holders.toDF(f"item_{side}", f"holders_{side}")
-        candidates = join_hot_keys(candidates, of_side, [f"item_{side}"], "left")
-    baskets = "ordinary + coalesce(array_size(array_intersect(holders_a, holders_b)), 0)"
-    return candidates.selectExpr("item_a", "item_b", f"{baskets} AS baskets").where("baskets > 1")
+    items = staged(_with_sizes(join_hot_keys(items, repeated, ["item"], "left_semi")), "items")
+    is_ordinary = F.col("size") <= ordinary_size
 
+    outsize = items.where(~is_ordinary)
+    kinds = staged(_kinds(outsize), "kinds")
+    places = join_hot_keys(outsize, kinds, ["item"]).select("basket", "kind").distinct()
+    shared = staged(_kind_pairs(places, ordinary_size), "kind-pairs")
 
-def _size_limit(sizes: DataFrame, ordinary_size: int) -> int | None:
-    """The size above which a basket is outsize; None if none is.
+    found = stack([_pairs_in(items.where(is_ordinary)), _items_of(shared, kinds)])
+    pairs = sum_by(found, ["item_a", "item_b"], ["ordinary"])
+    for side in ("a", "b"):
+        of_side = kinds.toDF(f"item_{side}", f"kind_{side}")
+        pairs = join_hot_keys(pairs, of_side, [f"item_{side}"], "left")
+    return (
+        join_hot_keys(pairs, shared, ["kind_a", "kind_b"], "left")
+        .selectExpr("item_a", "item_b", "ordinary + coalesce(outsize, 0) AS baskets")
+        .where("baskets > 1")
+    )
 
-    It is doubled until it is at least the number of baskets above it. So it bounds both the items
-    of an ordinary basket and the outsize baskets of an item.
-    """
-    doublings = F.ceil(F.log2(F.col("size") / ordinary_size))
-    above = sizes.where(F.col("size") > ordinary_size).groupBy(doublings).count().collect()
-    for step in count():
-        outsize = sum(baskets for needed, baskets in above if needed > step)
-        if outsize <= ordinary_size << step:
-            return ordinary_size << step if outsize else None
+
+def _with_sizes(members: DataFrame) -> DataFrame:
+    sizes = members.groupBy("basket").agg(F.count("*").alias("size"))
+    return join_hot_keys(members, sizes, ["basket"])
 
 
 def _pairs_in(items: DataFrame) -> DataFrame:
+    """In how many of the `ordinary` baskets each pair lies. Identical baskets are paired once."""
     contents = items.groupBy("basket").agg(F.sort_array(F.collect_list("item")).alias("items"))
     return (
         contents.where("size(items) > 1")
         .groupBy("items")
-        .agg(F.count("*").alias("baskets"))
-        .selectExpr("baskets", "items", "posexplode(items) AS (at, item_a)")
-        .selectExpr("baskets", "item_a", "explode(slice(items, at + 2, size(items))) AS item_b")
-        .groupBy("item_a", "item_b")
-        .agg(F.sum("baskets").alias("baskets"))
+        .agg(F.count("*").alias("ordinary"))
+        .selectExpr("ordinary", "items", "posexplode(items) AS (at, item_a)")
+        .selectExpr("ordinary", "item_a", "explode(slice(items, at + 2, size(items))) AS item_b")
     )
 
 
-def _pairs_in_overlaps(holders: DataFrame) -> DataFrame:
-    """The pairs that share two outsize baskets.
+def _kinds(outsize: DataFrame) -> DataFrame:
+    """Each `item` with its `kind`: a 128-bit digest of the set of its baskets."""
+    halves = (F.bit_xor(F.xxhash64(F.lit(name), "basket")).alias(name) for name in ("low", "high"))
+    return outsize.groupBy("item").agg(F.struct(*halves).alias("kind"))
 
-    Items that lie in the same outsize baskets are interchangeable, so such kinds are matched first.
-    Every pair of items then drawn from two matching kinds belongs to the result.
-    """
-    items = holders.where("size(holders) > 1")
-    kinds = items.groupBy("holders").agg(F.min("item").alias("kind"))
-    members = items.join(kinds, "holders").select("kind", "item")
-    places = kinds.selectExpr("explode(holders) AS basket", "kind")
-    matches = (
-        join_salted(places.toDF("basket", "kind_a"), places.toDF("basket", "kind_b"), "basket")
+
+def _kind_pairs(places: DataFrame, block_size: int) -> DataFrame:
+    """How many `outsize` baskets hold both `kind_a` and `kind_b`, which may be the same."""
+    blocks = (
+        _with_sizes(places)
+        .withColumn("blocks", F.ceil(F.col("size") / block_size))
+        .groupBy("basket", "blocks", F.expr("pmod(xxhash64(kind), blocks) AS block"))
+        .agg(F.collect_list("kind").alias("kinds"))
+    )
+    visitors = blocks.selectExpr("basket", "kinds AS met", "explode(sequence(0, blocks - 1)) block")
+    return (
+        join_hot_keys(visitors, blocks, ["basket", "block"])
+        .selectExpr("explode(kinds) AS kind_a", "met")
+        .selectExpr("kind_a", "explode(met) AS kind_b")
         .groupBy("kind_a", "kind_b")
-        .count()
-        .where("count > 1")
+        .agg(F.count("*").alias("outsize"))
     )
-    halves = matches.join(members.toDF("kind_a", "item_a"), "kind_a").select("item_a", "kind_b")
-    pairs = join_salted(halves, members.toDF("kind_b", "item_b"), "kind_b")
+
+
+def _items_of(shared: DataFrame, kinds: DataFrame) -> DataFrame:
+    """The pairs of items whose kinds share two outsize baskets. All belong to the result."""
+    halves = shared.where("outsize > 1").join(kinds.toDF("item_a", "kind_a"), "kind_a")
+    pairs = join_salted(halves.select("item_a", "kind_b"), kinds.toDF("item_b", "kind_b"), "kind_b")
     return pairs.where("item_a < item_b").select("item_a", "item_b")

@@ -1,85 +1,145 @@
-"""Absorbing Markov chains: the chance of reaching a goal, with and without each state."""
+"""Absorbing Markov chains: the chance of reaching a goal, with and without each state.
+
+Removing a state loses exactly the walks that pass through it, so a few entries of the matrix of
+expected visits answer for all states at once. That matrix is dense, and is never formed. Instead:
+
+1. States with few neighbours, no two of them adjacent, are bypassed: every walk through one becomes
+   a direct step. This is repeated until only a core of the busiest states is left.
+2. The core, whose size is fixed, is solved as a dense matrix.
+3. The bypassed states are put back in reverse order. Each needs the visits only between its own
+   neighbours, against the direction of its bypasses (Takahashi, Fagan and Chin, 1973).
+
+A long tail of rare states around a few hubs takes a pass or two, each linear in the steps.
+"""
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.session import small_frame, staged
+from footfall.operators.joins import join_hot_keys
+from footfall.operators.shaping import sum_by
+from footfall.session import staged
 
-# Up to this many states, the transition matrix is a few megabytes and is inverted directly.
-DENSE_STATES = 1000
+CORE_STATES = 256
+
+_STEP = ["origin", "state"]
 _NEGLIGIBLE = 1e-15
 
 
 def removal_chances(
-    moves: DataFrame, start: str, goal: str, dense_states: int = DENSE_STATES
+    moves: DataFrame, start: str, goal: str, core_states: int = CORE_STATES
 ) -> DataFrame:
     """Per `state`: the `base` chance to get from `start` to `goal`, and the chance `without` it.
 
     `moves` counts the `moves` from each `origin` to each `state`; a state that is never left ends
-    the walk. Removing a state loses exactly the walks that pass through it, so one matrix of
-    expected visits answers for all states at once.
+    the walk. The result is exact, and does not depend on `core_states`.
     """
-    leaving = moves.groupBy("origin").agg(F.sum("moves").alias("leaving"))
-    steps = moves.join(leaving, "origin").selectExpr("origin", "state", "moves / leaving AS weight")
-    if leaving.count() <= dense_states:
-        visits = _visits_by_inversion(steps, start, goal)
-    else:
-        visits = _visits_by_doubling(steps, start, goal)
-    remaining = "base - from_start / from_itself * to_goal"
-    return visits.selectExpr(
-        "state", "base", f"if({remaining} < {_NEGLIGIBLE}, 0, {remaining}) AS without"
-    )
+    busiest = sum_by(moves, ["state"], ["moves"]).orderBy(F.desc("moves"), "state")
+    core = sorted({start, goal, *(row.state for row in busiest.take(core_states))})
 
+    steps, passes = staged(_steps(moves, start, goal), "chain"), []
+    while not steps.where(~F.col("state").isin(core)).isEmpty():
+        bypasses = staged(_bypasses(steps, _apart(steps, core, len(passes))), "bypasses")
+        steps = staged(_bypassed(steps, bypasses), "chain")
+        passes.append(bypasses)
 
-def _visits_by_inversion(steps: DataFrame, start: str, goal: str) -> DataFrame:
-    rows = steps.collect()
-    states = sorted({start, goal, *(row.origin for row in rows), *(row.state for row in rows)})
-    index = {state: position for position, state in enumerate(states)}
-    one_step = np.zeros((len(states), len(states)))
-    for origin, state, weight in rows:
-        one_step[index[origin], index[state]] = weight
-    visits = np.linalg.inv(np.eye(len(states)) - one_step)
-    records = (
-        {
-            "state": state,
-            "base": visits[index[start], index[goal]],
-            "from_start": visits[index[start], at],
-            "from_itself": visits[at, at],
-            "to_goal": visits[at, index[goal]],
-        }
-        for state, at in index.items()
-    )
-    schema = "state string, base double, from_start double, from_itself double, to_goal double"
-    return small_frame(steps.sparkSession, records, schema)
-
-
-def _visits_by_doubling(steps: DataFrame, start: str, goal: str) -> DataFrame:
-    """Sum the powers of the sparse matrix on Spark, doubling the number of terms each pass."""
-    power = total = staged(steps, "chain")
-    while not power.where(F.col("weight") > _NEGLIGIBLE).isEmpty():
-        total = staged(_summed(total.unionByName(_product_terms(power, total))), "visits")
-        power = staged(_summed(_product_terms(power, power)), "chain")
-
-    (base,) = total.where((F.col("origin") == start) & (F.col("state") == goal)).agg(
-        F.expr("coalesce(sum(weight), 0)")
-    ).first()
-    origin, state, weight = F.col("origin"), F.col("state"), F.col("weight")
-    arrivals = total.groupBy("state").agg(
-        F.sum(F.when(origin == start, weight).otherwise(0)).alias("from_start"),
-        (1 + F.sum(F.when(origin == state, weight).otherwise(0))).alias("from_itself"),
+    visits, base = _core_visits(steps, core, start, goal)
+    for bypasses in reversed(passes):
+        visits = staged(visits.unionByName(_restored_visits(bypasses, visits)), "visits")
+
+    origin, state = map(F.col, _STEP)
+    from_start = visits.where(origin == start).selectExpr("state", "visits AS from_start")
+    from_itself = visits.where(origin == state).selectExpr("state", "visits AS from_itself")
+    to_goal = visits.where(state == goal).selectExpr("origin AS state", "visits AS to_goal")
+    remaining = F.lit(base) - F.expr("from_start / from_itself * to_goal")
+    without = F.when(remaining < _NEGLIGIBLE, 0.0).otherwise(remaining)
+    return (
+        from_start.join(from_itself, "state")
+        .join(to_goal, "state")
+        .select("state", F.lit(base).alias("base"), without.alias("without"))
     )
-    successes = total.where(state == goal).selectExpr("origin AS state", "weight AS to_goal")
-    return arrivals.join(successes, "state", "left").fillna(0.0).withColumn("base", F.lit(base))
 
 
-def _product_terms(left: DataFrame, right: DataFrame) -> DataFrame:
-    return (
-        left.selectExpr("origin", "state AS via", "weight AS before")
-        .join(right.selectExpr("origin AS via", "state", "weight AS after"), "via")
-        .selectExpr("origin", "state", "before * after AS weight")
+def _steps(moves: DataFrame, start: str, goal: str) -> DataFrame:
+    """The chance of each step as its `weight`.
+
+    Visits are computed against the direction of every step. Weightless steps to `start` and from
+    `goal` thus bring out the visits from the one and to the other.
+    """
+    leaving = moves.groupBy("origin").agg(F.sum("moves").alias("leaving"))
+    taken = join_hot_keys(moves, leaving, ["origin"])
+    taken = taken.selectExpr(*_STEP, "moves / leaving AS weight")
+    states = moves.select(F.explode(F.array(*_STEP)).alias("state")).distinct()
+    to_start = states.select("state", F.lit(start), F.lit(0.0))
+    from_goal = states.select(F.lit(goal), "state", F.lit(0.0))
+    return sum_by(taken.union(to_start).union(from_goal), _STEP, ["weight"])
+
+
+def _apart(steps: DataFrame, core: list[str], seed: int) -> DataFrame:
+    """As `via`, the states outside the core that are cheaper to bypass than any such neighbour."""
+    ends = steps.where("origin != state").selectExpr(
+        "stack(2, origin, state, true, state, origin, false) AS (via, neighbour, leaves)"
     )
+    ends = ends.where(~F.col("via").isin(core))
+    cost = f"struct(count_if(leaves) * count_if(NOT leaves), xxhash64({seed}, via), via) AS cost"
+    costs = ends.groupBy("via").agg(F.expr(cost))
+    rivals = join_hot_keys(ends, costs.toDF("neighbour", "rival_cost"), ["neighbour"])
+    cheapest = rivals.groupBy("via").agg(F.min("rival_cost").alias("lowest"))
+    return costs.join(cheapest, "via", "left").where("(lowest < cost) IS NOT TRUE").select("via")
+
+
+def _bypasses(steps: DataFrame, chosen: DataFrame) -> DataFrame:
+    """Each way from an `origin` `via` a chosen state to a `state`, and the expected `stays`."""
+    loops = steps.where("origin = state").selectExpr("state AS via", "weight")
+    stays = chosen.join(loops, "via", "left").selectExpr("via", "1 / (1 - nvl(weight, 0)) AS stays")
+    onward = steps.where("origin != state")
+    entering = onward.selectExpr("origin", "state AS via", "weight AS entering")
+    leaving = onward.selectExpr("origin AS via", "state", "weight AS leaving")
+    return join_hot_keys(leaving, join_hot_keys(entering, stays, ["via"]), ["via"])
+
 
+def _bypassed(steps: DataFrame, bypasses: DataFrame) -> DataFrame:
+    """The chain as it looks to someone who does not see the bypassed states."""
+    gone = bypasses.select("via").distinct()
+    for end in _STEP:
+        steps = join_hot_keys(steps, gone.toDF(end), [end], "left_anti")
+    direct = bypasses.selectExpr(*_STEP, "entering * stays * leaving AS weight")
+    return sum_by(steps.unionByName(direct), _STEP, ["weight"])
 
-def _summed(terms: DataFrame) -> DataFrame:
-    return terms.groupBy("origin", "state").agg(F.sum("weight").alias("weight"))
+
+def _core_visits(
+    steps: DataFrame, core: list[str], start: str, goal: str
+) -> tuple[DataFrame, float]:
+    """The expected `visits` to `state` from `origin`, against each step and on the diagonal.
+
+    Also gives the chance of getting from `start` to `goal`.
+    """
+    index = {state: position for position, state in enumerate(core)}
+    walks, wanted = np.zeros((len(core), len(core))), np.eye(len(core), dtype=bool)
+    for origin, state, weight in steps.collect():
+        walks[index[origin], index[state]] = weight
+        wanted[index[state], index[origin]] = True
+    # Single steps become whole walks as they may pass through one more state at a time.
+    for via in range(len(core)):
+        walks += np.outer(walks[:, via], walks[via] / (1 - walks[via, via]))
+    visits = np.eye(len(core)) + walks
+    ends = (pa.array(core).take(positions) for positions in wanted.nonzero())
+    entries = pa.table([*ends, visits[wanted]], [*_STEP, "visits"])
+    return steps.sparkSession.createDataFrame(entries), float(visits[index[start], index[goal]])
+
+
+def _restored_visits(bypasses: DataFrame, visits: DataFrame) -> DataFrame:
+    """The visits between each bypassed state and its neighbours, and those to itself."""
+    returns = visits.selectExpr("state AS origin", "origin AS state", "visits AS back")
+    terms = join_hot_keys(bypasses, returns, _STEP).selectExpr(
+        """
+        stack(3,
+            via, origin, stays * leaving * back,
+            state, via, back * entering * stays,
+            via, via, stays * leaving * back * entering * stays
+        ) AS (origin, state, visits)
+        """
+    )
+    first_stays = bypasses.selectExpr("via AS origin", "via AS state", "stays").distinct()
+    return sum_by(terms.union(first_stays), _STEP, ["visits"])

@@ -83,15 +83,29 @@ def chance_by_iteration(moves, removed=None):
     return chance["begin"]
 
 
-@pytest.mark.parametrize("dense_states", [0, 1000], ids=["on-spark", "inverted"])
-def test_both_ways_of_solving_a_chain_agree_with_iteration(spark, dense_states):
+def move_table(spark, moves):
+    counted = [(*move, count) for move, count in moves.items()]
+    return frame(spark, "origin string, state string, moves bigint", counted)
+
+
+@pytest.mark.parametrize("core_states", [0, 3, 1000])
+def test_a_chain_agrees_with_iteration_however_much_of_it_is_bypassed(spark, core_states):
     moves = {("begin", "a"): 5, ("a", "a"): 2, ("a", "b"): 4, ("a", "c"): 1, ("a", "won"): 1}
     moves |= {("b", "a"): 1, ("b", "won"): 2, ("b", "lost"): 1, ("c", "lost"): 1}
-    counted = [(*move, count) for move, count in moves.items()]
-    table = frame(spark, "origin string, state string, moves bigint", counted)
-    chances = removal_chances(table, "begin", "won", dense_states).where("length(state) = 1")
+    moves |= {("b", "d"): 1, ("d", "d"): 1, ("d", "e"): 2, ("e", "d"): 1, ("e", "a"): 1}
+    chances = removal_chances(move_table(spark, moves), "begin", "won", core_states)
     base = chance_by_iteration(moves)
-    assert_same_rows(chances, [(state, base, chance_by_iteration(moves, state)) for state in "abc"])
+    expected = [(state, base, chance_by_iteration(moves, state)) for state in "abcde"]
+    assert_same_rows(chances.where("length(state) = 1"), expected)
+
+
+def test_a_hub_with_thousands_of_rare_states_is_solved_exactly(spark):
+    spokes = {f"m{n}": n % 3 + 1 for n in range(5000)}
+    moves = {("begin", "hub"): 40, ("hub", "won"): 10, ("hub", "lost"): 30}
+    for spoke, count in spokes.items():
+        moves |= {("hub", spoke): count, (spoke, "hub"): count}
+    chances = removal_chances(move_table(spark, moves), "begin", "won").where("state LIKE 'm%'")
+    assert_same_rows(chances, [(spoke, 0.25, 10 / (40 + n)) for spoke, n in spokes.items()])
 
 
 @pytest.mark.parametrize("tables", ["messy_dir", "sample_dir"])
