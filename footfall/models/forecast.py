@@ -1,4 +1,4 @@
-"""Forecasting each view's daily users as a straight trend times a weekly pattern."""
+"""Forecasting each view's daily users as a damped trend times a weekly pattern."""
 
 import datetime as dt
 
@@ -11,48 +11,64 @@ from footfall.plans.run import AD_HOC, Run
 from footfall.sources.hits import read_hits
 from footfall.sources.tables import DataDir
 
-# The trend is fitted to twelve weeks, and only if at least three weeks of them had visitors.
-_FITTED_DAYS = 84
-_DAYS_FOR_TREND = 21
 # A day counts as no more and no less than these multiples of its usual value.
 _PEAK, _SLUMP = 1.5, 1 / 3
 # Notional ordinary days that pull the factor of a rarely observed weekday towards one.
 _PRIOR_DAYS = 1
+# Notional flat history that pulls the slope towards zero; it weighs as much as two observed weeks.
+_PRIOR_SPREAD = 200
+# The weekly pattern changes far more slowly than the level.
+_PATTERN_HALF_LIFE_DAYS = 365
 
+HALF_LIFE_DAYS = 28
+DAMPING_DAYS = 84
 
-def fit_trends(daily: DataFrame) -> DataFrame:
+
+def fit_trends(daily: DataFrame, half_life: float = HALF_LIFE_DAYS) -> DataFrame:
     """Per view: its `level` on `last_day`, the daily `slope` and the `factors` of the weekdays.
 
-    Each day is compared with the median of the two weeks around it, and clipped if it is far off,
-    so a sale's one-day peak bends neither trend nor pattern. Days without hits are taken for gaps.
+    Every day counts, with a weight that halves every `half_life` days. Each is compared with the
+    median of the two weeks around it, and clipped if it is far off, so a sale's one-day peak bends
+    neither trend nor pattern. Days without hits are taken for gaps.
     """
     view = Window.partitionBy("view_name")
     fortnight = F.sort_array(F.collect_list("users").over(view.orderBy("day").rangeBetween(-7, 7)))
     weekday = Window.partitionBy("view_name", F.pmod("day", F.lit(7)))
-    lifts, observed = F.sum("lift").over(weekday), F.count("*").over(weekday)
+    lasting = F.pow(0.5, (F.col("age") - F.min("age").over(weekday)) / _PATTERN_HALF_LIFE_DAYS)
+    observed = F.count("*").over(weekday)
+    lifts = F.sum(F.expr("lasting * lift")).over(weekday) / F.avg("lasting").over(weekday)
     days = (
         daily.withColumn("day", F.unix_date("date"))
         .withColumn("last_day", F.max("day").over(view))
-        .where(f"day > last_day - {_FITTED_DAYS}")
+        .withColumn("age", F.expr("double(last_day - day)"))
+        .withColumn("weight", F.pow(0.5, F.col("age") / half_life))
         .withColumn("around", fortnight)
         .withColumn("usual", F.expr("around[int(size(around) / 2)]"))
         .withColumn("lift", F.expr(f"greatest(least(users / usual, {_PEAK}), {_SLUMP})"))
+        .withColumn("lasting", lasting)
         .withColumn("factor", (lifts + _PRIOR_DAYS) / (observed + _PRIOR_DAYS))
         .withColumn("steady", F.expr("usual * lift / factor"))
     )
-    slope = f"if(count(*) >= {_DAYS_FOR_TREND}, regr_slope(steady, day), 0)"
+
+    def mean(value: str) -> str:
+        return f"(sum(weight * {value}) / sum(weight))"
+
+    def spread_with_age(value: str) -> str:
+        return f"(sum(weight * age * {value}) - sum(weight * age) * {mean(value)})"
+
+    slope = f"-{spread_with_age('steady')} / ({spread_with_age('age')} + {_PRIOR_SPREAD})"
     factors = ", ".join(f"coalesce(max(if(pmod(day, 7) = {n}, factor, NULL)), 1)" for n in range(7))
     return days.groupBy("view_name", "last_day").agg(
-        F.expr(f"avg(steady) + {slope} * (last_day - avg(day)) AS level"),
+        F.expr(f"{mean('steady')} + {slope} * {mean('age')} AS level"),
         F.expr(f"{slope} AS slope"),
         F.expr(f"array({factors}) AS factors"),
     )
 
 
-def forecast(trends: DataFrame, days: DateRange) -> DataFrame:
-    """`forecast_users` per view and date. A trend is carried no further than it was fitted."""
+def forecast(trends: DataFrame, days: DateRange, damping: float = DAMPING_DAYS) -> DataFrame:
+    """`forecast_users` per view and date. A slope fades by a factor e every `damping` days."""
     dates = F.explode(F.sequence(F.lit(days.first), F.lit(days.last)))
-    trend = f"level + slope * least(unix_date(date) - last_day, {_FITTED_DAYS})"
+    trend = f"level - slope * {damping} * expm1((last_day - unix_date(date)) / double({damping}))"
     return trends.withColumn("date", dates).selectExpr(
         "view_name",
         "date",
@@ -66,6 +82,7 @@ def daily_users_forecast(
     run: Run = AD_HOC,
     cutoff: dt.date | None = None,
     horizon: int = 14,
+    half_life: float = HALF_LIFE_DAYS,
 ) -> DataFrame:
     """Forecast `horizon` days from `cutoff` on, using only earlier hits, beside the actual users.
 
@@ -79,7 +96,7 @@ def daily_users_forecast(
         for days in (past, ahead)
     )
     return (
-        forecast(fit_trends(history), ahead)
+        forecast(fit_trends(history, half_life), ahead)
         .join(actual.withColumnRenamed("users", "actual_users"), ["view_name", "date"], "left")
         .fillna({"actual_users": 0})
     )

@@ -1,73 +1,71 @@
-"""Personal product recommendations from what visitors look at in close succession.
+"""Personal product recommendations from what visitors look at one after the other.
 
-A product's score for a visitor is its popularity plus the pull of the products the visitor has
-seen. Most products feel no pull, and among those the order is that of popularity. So the exact best
-ones are found among the pulled products and the most popular unseen ones, without scoring every
-visitor against every product.
+Every product has a list of the others, scored by their popularity plus how often they come next to
+it in a visit. One more list, which all visitors get, is scored by popularity alone. A product's
+score for a visitor is its best in any list of what they have seen.
+
+A visitor who has seen n products finds ten unseen ones among the first n + 10 of any list, and no
+later entry of that list can beat those. So the exact best ones are found by reading only that far.
 """
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions.dates import ONE_DAY, DateRange
-from footfall.operators.joins import join_hot_keys
+from footfall.operators.hits import VISITOR, distinct_hits
+from footfall.operators.joins import join_hot_keys, join_popular
 from footfall.operators.ranking import number_rows, top_per_group
 from footfall.operators.sessions import SESSION_GAP
-from footfall.operators.shaping import stack, sum_by
-from footfall.operators.slots import with_slot
+from footfall.operators.shaping import stack
+from footfall.operators.slots import with_previous
 from footfall.plans.run import AD_HOC, Run
 from footfall.session import staged
 from footfall.settings import HELD_OUT_DAYS
 from footfall.sources.hits import read_hits
 from footfall.sources.tables import DataDir
 
-# Two products are companions when a visitor opens at most this many products from one to the other.
-_COMPANION_REACH = 3
-# A rule "seen a, wants b" must hold for this share of a's companions, so a has 50 rules at most.
-_MIN_CONFIDENCE = 0.02
-# Notional companions and seen products that keep thin evidence from counting for too much.
-_PRIOR_COMPANIONS = 2
-_PRIOR_SEEN = 1
-_PULL_WEIGHT = 2.0
-_RANKS_PER_TASK = 4096
+# Notional moves that keep thin evidence from counting for too much.
+_PRIOR_MOVES = 2
+
+# The list that every visitor gets. The others are named by the id of their product.
+_EVERYONE = "popular"
+
+
+def product_moves(touches: DataFrame) -> DataFrame:
+    """Every step of a visit from one product, `a`, to another, `b`, with its `user_id`."""
+    shown = F.struct("ts", "product_id").alias("shown")
+    timeline = distinct_hits(touches, *VISITOR, "ts", shown)
+    return (
+        with_previous(timeline, VISITOR, ["ts", "hit_id"], "shown")
+        .where(F.col("ts") <= F.col("previous.ts") + F.lit(SESSION_GAP))
+        .selectExpr("user_id", "previous.product_id AS a", "shown.product_id AS b")
+        .where("a != b")
+    )
 
 
 def association_rules(touches: DataFrame) -> DataFrame:
     """The `confidence` with which having `seen` one product leads to another `product_id`."""
-    in_slots = with_slot(touches, SESSION_GAP).groupBy("user_id", "slot", "product_id")
-    opened = in_slots.agg(F.min("ts").alias("ts"))
-    in_order = Window.partitionBy("user_id", "slot").orderBy("ts", "product_id")
-    following = (F.lead("product_id", step + 1).over(in_order) for step in range(_COMPANION_REACH))
     companions = (
-        opened.withColumn("following", F.array(*following))
-        .selectExpr("user_id", "product_id AS a", "explode(following) AS b")
-        .where("b IS NOT NULL")
+        product_moves(touches)
         .selectExpr("user_id", "stack(2, a, b, b, a) AS (seen, product_id)")
         .groupBy("seen", "product_id")
         .agg(F.count_distinct("user_id").alias("visitors"))
     )
     totals = companions.groupBy("seen").agg(F.sum("visitors").alias("total"))
-    return (
-        join_hot_keys(companions, totals, ["seen"])
-        .selectExpr("seen", "product_id", f"visitors / (total + {_PRIOR_COMPANIONS}) AS confidence")
-        .where(F.col("confidence") >= _MIN_CONFIDENCE)
+    return join_hot_keys(companions, totals, ["seen"]).selectExpr(
+        "seen", "product_id", f"visitors / (total + {_PRIOR_MOVES}) AS confidence"
     )
 
 
-def _popular_candidates(visitors: DataFrame, products: DataFrame, count: int) -> DataFrame:
-    """For each visitor, enough of the most popular products that `count` of them are unseen."""
-    last = f"products_seen + {count - 1}"
-    first_rank = f"part * {_RANKS_PER_TASK}"
-    ranks = f"sequence({first_rank}, least({first_rank} + {_RANKS_PER_TASK - 1}, {last}))"
-    return (
-        visitors.selectExpr("*", f"explode(sequence(0, ({last}) DIV {_RANKS_PER_TASK})) AS part")
-        .repartition("user_id", "part")
-        .selectExpr("user_id", f"explode({ranks}) AS row_no")
-        .join(products, "row_no")
-        .select("user_id", "product_id")
+def _ranked_lists(rules: DataFrame, products: DataFrame) -> DataFrame:
+    """The `product_id` and `score` of each entry of each `list`; `row_no` runs through them all."""
+    of_products = join_hot_keys(rules, products, ["product_id"]).selectExpr(
+        "string(seen) AS list", "product_id", "popularity + confidence AS score"
     )
+    for_all = products.selectExpr(f"'{_EVERYONE}' AS list", "product_id", "popularity AS score")
+    return number_rows(of_products.union(for_all), ["list", F.desc("score"), "product_id"])
 
 
 def recommend(hits: DataFrame, count: int) -> DataFrame:
@@ -76,22 +74,24 @@ def recommend(hits: DataFrame, count: int) -> DataFrame:
     seen = staged(touches.select("user_id", "product_id").distinct(), "seen")
     visitors = seen.groupBy("user_id").agg(F.count("*").alias("products_seen"))
     popularity = F.count("*") / max(visitors.count(), 1)
-    products = number_rows(
-        seen.groupBy("product_id").agg(popularity.alias("popularity")),
-        [F.desc("popularity"), "product_id"],
+    products = seen.groupBy("product_id").agg(popularity.alias("popularity"))
+    entries = _ranked_lists(association_rules(touches), products)
+
+    own_lists = join_hot_keys(seen, visitors, ["user_id"])
+    readers = stack([own_lists, visitors]).selectExpr(
+        "user_id", "products_seen", f"coalesce(string(product_id), '{_EVERYONE}') AS list"
     )
-    # Decimals add up alike in any order, so that ties fall the same way on every run.
-    pull = f"{_PULL_WEIGHT} * confidence / (products_seen + {_PRIOR_SEEN})"
-    histories = join_hot_keys(seen.withColumnRenamed("product_id", "seen"), visitors, ["user_id"])
-    pulled = join_hot_keys(histories, association_rules(touches), ["seen"]).selectExpr(
-        "user_id", "product_id", f"CAST({pull} AS decimal(8,7)) AS pull"
+    extents = entries.groupBy("list").agg(F.expr("min(row_no) head"), F.expr("max(row_no) tail"))
+    reach = f"sequence(head, least(tail, head + products_seen + {count - 1}))"
+    wanted = join_popular(readers, extents, "list", "user_id").selectExpr(
+        "user_id", f"explode({reach}) AS row_no"
     )
     keys = ["user_id", "product_id"]
     scored = (
-        sum_by(stack([pulled, _popular_candidates(visitors, products, count)]), keys, ["pull"])
+        join_popular(staged(wanted, "wanted"), entries, "row_no", "user_id")
+        .groupBy(*keys)
+        .agg(F.max("score").alias("score"))
         .join(seen, keys, "left_anti")
-        .join(products, "product_id")
-        .withColumn("score", F.expr("popularity + double(pull)"))
     )
     best = top_per_group(scored, ["user_id"], [F.desc("score"), "product_id"], count)
     return best.select("user_id", "rank", "product_id", "score")

@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 # Four million 8-byte ids make a hash table of about 200 MB at most.
 _BROADCAST_IDS = 4_000_000
+# Any key that is not among this many commonest holds less than one such share of the rows.
+_POPULAR_KEYS = 10_000
+_ROWS_PER_SALT = 2000
 
 
 def join_hot_keys(
@@ -22,6 +25,23 @@ def join_hot_keys(
     return left.join(right, ["key_hash", *keys], how).drop("key_hash")
 
 
+def join_popular(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str) -> DataFrame:
+    """An inner join in which each of the commonest keys of `rows` is spread over many tasks.
+
+    Such a key gets a salt for every few thousand of its rows, which `spread_by` deals out, and only
+    its own rows of `lookup` are copied. `rows` are read twice.
+    """
+    counts = rows.groupBy(key).count().where(F.col("count") > _ROWS_PER_SALT)
+    commonest = counts.orderBy(F.desc("count"), key).limit(_POPULAR_KEYS)
+    salts = F.broadcast(commonest.selectExpr(key, f"ceil(count / {_ROWS_PER_SALT}) AS salts"))
+    own_salt, all_salts = f"pmod(xxhash64({spread_by}), salts)", "explode(sequence(0, salts - 1))"
+    left, right = (
+        side.join(salts, key, "left").fillna({"salts": 1}).withColumn("salt", F.expr(salt))
+        for side, salt in ((rows, own_salt), (lookup, all_salts))
+    )
+    return left.join(right, [key, "salt"]).drop("salt", "salts")
+
+
 def join_salted(left: DataFrame, right: DataFrame, key: str, salts: int = 16) -> DataFrame:
     """An inner join for keys whose output, unlike their input, is too large for one task."""
     salted = left.withColumn("salt", F.pmod(F.hash(*left.columns), F.lit(salts)))

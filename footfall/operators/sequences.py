@@ -1,19 +1,20 @@
 """Questions about the order of hits: what came next, what came last, how far a visit got.
 
-Hits are only ever sorted within one short slot of one visitor. What crosses a slot boundary is
-carried by one summary row per slot, so the busiest visitor is spread over hundreds of tasks a day.
+Hits are only ever compared within one slot of one visitor, which holds a few hundred at most. What
+crosses a slot boundary is carried by one summary row per slot, so the busiest visitor is spread
+over all tasks.
 """
 
 import datetime as dt
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from footfall.operators.hits import IS_PAGEVIEW, VISITOR, distinct_hits
-from footfall.operators.sessions import SESSION, SLOT, FirstHit, session_slots
-from footfall.operators.slots import ORDERING_SLOT, with_ordering_slot, with_slot
+from footfall.operators.hits import IS_PAGEVIEW, VISITOR
+from footfall.operators.sessions import SESSION, SESSION_GAP, SLOT, FirstHit, session_slots
+from footfall.operators.shaping import stack
+from footfall.operators.slots import earlier_rows, in_ordering_slots, with_previous
 
 
 def pageview_steps(hits: DataFrame, value: Column) -> DataFrame:
@@ -22,7 +23,7 @@ def pageview_steps(hits: DataFrame, value: Column) -> DataFrame:
     `is_entrance` and `is_exit` mark a session's first and last page view. Other hits keep a session
     alive but are never a step.
     """
-    slotted = with_ordering_slot(hits).withColumn("value", value)
+    slotted = in_ordering_slots(hits, "hit_type", value.alias("value"), length=SESSION_GAP)
 
     head = FirstHit("head", IS_PAGEVIEW, {"value": "value"})
     in_session = Window.partitionBy(*SESSION).orderBy("slot")
@@ -38,7 +39,7 @@ def pageview_steps(hits: DataFrame, value: Column) -> DataFrame:
     )
 
     in_slot = Window.partitionBy(*SLOT).orderBy("ts", "hit_id")
-    views = distinct_hits(slotted.where(IS_PAGEVIEW), *SLOT, "ts", "value").select(
+    views = slotted.where(IS_PAGEVIEW).select(
         *SLOT,
         "hit_id",
         "value",
@@ -59,64 +60,42 @@ def funnel_depth(hits: DataFrame, steps: Sequence[Column]) -> DataFrame:
     """One row per `SESSION` with `depth`: how many of `steps` its hits meet, in that order.
 
     A slot does not know how deep the session already was. It therefore reports, for each step, the
-    least starting depth from which its hits get there; the session then folds its slots in order.
+    least starting depth from which its hits get there. A step is reached in the first slot whose
+    predecessors have come that far.
     """
-    slotted = with_ordering_slot(hits)
-    marked = slotted.withColumn("meets", F.array(*steps)).where(F.array_contains("meets", True))
-    moves = distinct_hits(marked, *SLOT, "ts", "meets")
-
-    earlier = (
-        Window.partitionBy(*SLOT).orderBy("ts", "hit_id").rowsBetween(Window.unboundedPreceding, -1)
-    )
+    slotted = in_ordering_slots(hits, F.array(*steps).alias("meets"), length=SESSION_GAP)
+    moves = slotted.where(F.array_contains("meets", True))
+    earlier_hits = earlier_rows(SLOT, ["ts", "hit_id"])
     needs = [f"needs_{index}" for index in range(len(steps))]
     for index, name in enumerate(needs):
         start = F.lit(index)
         if index:
-            start = F.least(start, F.min(needs[index - 1]).over(earlier))
+            start = F.least(start, F.min(needs[index - 1]).over(earlier_hits))
         moves = moves.withColumn(name, F.when(F.get("meets", index), start))
-    slot_moves = moves.groupBy(*SLOT).agg(F.array(*map(F.min, needs)).alias("needs"))
-
-    def advance(depth: Column, slot: Column) -> Column:
-        reached = F.transform(slot["needs"], lambda need, index: F.when(need <= depth, index + 1))
-        return F.greatest(depth, F.array_max(reached))
 
-    # The list holds one entry per slot of a single day, so a few hundred at most.
-    ordered = F.sort_array(F.expr("collect_list(if(needs IS NULL, NULL, struct(slot, needs)))"))
-    return (
-        session_slots(slotted)
-        .join(slot_moves, list(SLOT), "left")
-        .groupBy(*SESSION)
-        .agg(F.aggregate(ordered, F.lit(0), advance).alias("depth"))
-    )
+    every_hit = stack([slotted.select(*SLOT, "ts", "hit_id"), moves])
+    slots = session_slots(every_hit, *(F.min(name).alias(name) for name in needs))
+    slots = slots.withColumn("depth", F.lit(0))
+    entered_at = F.coalesce(F.max("depth").over(earlier_rows(SESSION, ["slot"])), F.lit(0))
+    for index, name in enumerate(needs):
+        reached = F.when(F.col(name) <= entered_at, index + 1)
+        slots = slots.withColumn("depth", F.coalesce(reached, "depth"))
+    return slots.groupBy(*SESSION).agg(F.max("depth").alias("depth"))
 
 
 def match_latest_before(hits: DataFrame, earlier: DataFrame, within: dt.timedelta) -> DataFrame:
     """As-of join: give each hit, as the struct `match`, its visitor's latest row of `earlier`.
 
     That row may be as old as `within` or as recent as the hit itself, and ties go to the higher
-    `hit_id`. Hits without one are left out. No hit is ever paired with more than one candidate.
+    `hit_id`. Hits without one are left out, and copies count once. No hit is ever paired with more
+    than one candidate.
     """
-    slot = (*VISITOR, "slot")
     rest = [name for name in earlier.columns if name not in (*VISITOR, "ts", "hit_id")]
-    offers = with_slot(earlier, ORDERING_SLOT).select(
-        *slot, F.struct("ts", "hit_id", *rest).alias("match")
-    )
-    reach = math.ceil(within / ORDERING_SLOT)
-    carried = (
-        offers.groupBy(*slot)
-        .agg(F.max("match").alias("match"))
-        .withColumn("slot", F.expr(f"explode(sequence(slot + 1, slot + {reach}))"))
-    )
-    timeline = with_slot(hits, ORDERING_SLOT).unionByName(
-        offers.unionByName(carried).withColumn("ts", F.col("match.ts")), allowMissingColumns=True
-    )
-    so_far = (
-        Window.partitionBy(*slot)
-        .orderBy("ts", F.asc_nulls_last("match.hit_id"))
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
+    offer = F.struct("ts", "hit_id", *rest).alias("offer")
+    timeline = stack([hits, earlier.select(*VISITOR, "ts", "hit_id", offer)])
+    timeline = timeline.distinct().withColumn("asks", F.col("offer").isNull())
     return (
-        timeline.withColumn("match", F.last("match", ignorenulls=True).over(so_far))
-        .where(F.col("hit_id").isNotNull() & (F.col("ts") <= F.col("match.ts") + F.lit(within)))
-        .drop("slot")
+        with_previous(timeline, VISITOR, ["ts", "asks", "hit_id"], "offer")
+        .where(F.col("asks") & (F.col("ts") <= F.col("previous.ts") + F.lit(within)))
+        .select(*hits.columns, F.col("previous").alias("match"))
     )

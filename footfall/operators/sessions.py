@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.numbers import money
 from footfall.operators.hits import IS_PAGEVIEW, IS_PURCHASE, VISITOR, distinct_hits
-from footfall.operators.slots import ORDERING_SLOT, with_ordering_slot, with_slot
+from footfall.operators.slots import in_ordering_slots, with_slot
 
 SESSION_GAP = dt.timedelta(minutes=30)
 
@@ -160,9 +160,9 @@ def sessionize(hits: DataFrame, gap: dt.timedelta = SESSION_GAP) -> DataFrame:
 
     A hit's position is its rank within its slot plus the hits of the session's earlier slots.
     """
-    # With null keys ruled out beforehand, the two sides of the join below share their shuffles.
-    placed = with_ordering_slot(hits, min(gap, ORDERING_SLOT)).where(_HAS_SLOT)
-    slotted = distinct_hits(placed, *SLOT, "ts").repartition(*SLOT)
+    # With null keys ruled out beforehand, the two sides of the join below share their shuffle.
+    placed = in_ordering_slots(hits, length=gap).where(_HAS_SLOT)
+    slotted = placed.repartition(*SLOT)
     (opening,) = entry_hits("session_id")
     in_session = Window.partitionBy(*SESSION).orderBy("slot")
     slots = session_slots(slotted, opening.earliest(), F.count("*").alias("hits"), gap=gap).select(

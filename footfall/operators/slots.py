@@ -1,24 +1,21 @@
-"""Slots: short stretches of time by which one visitor's hits are divided among tasks.
+"""Slots and pieces: the short stretches by which one visitor's hits are divided among tasks.
 
-Slots are numbered in the order of the hits, which is by `ts` and then by `hit_id`.
+Both are numbered in the order of the hits, which is by `ts` and then by `hit_id`.
 """
 
 import datetime as dt
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from footfall.functions import ColumnOrName
 from footfall.functions.dates import time_slot
-from footfall.session import literal_records
+from footfall.operators.hits import VISITOR, distinct_hits
+from footfall.session import staged
 
-# Steps that must order single hits do so within slots of this length, to keep each sort small.
-ORDERING_SLOT = dt.timedelta(minutes=5)
-
-# A slot is crowded if it holds more than this many hits and more than a fiftieth of all.
-_CROWD_HITS = 20_000
-_MOST_CROWDED = 50
-# A piece of a crowded slot holds about one in this many of all hits.
-_PIECES = 256
+# A power of two, so that no piece spans two partitions of `monotonically_increasing_id`.
+PIECE_ROWS = 512
 
 
 def with_slot(hits: DataFrame, length: dt.timedelta) -> DataFrame:
@@ -26,34 +23,50 @@ def with_slot(hits: DataFrame, length: dt.timedelta) -> DataFrame:
     return hits.withColumn("slot", time_slot("ts", length))
 
 
-def with_ordering_slot(hits: DataFrame, length: dt.timedelta = ORDERING_SLOT) -> DataFrame:
-    """Add a `slot` that is at most `length` long and holds only a small share of the hits.
+def in_pieces(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Add a `piece`, which rises along a total `order`.
+
+    The rows are sorted into even ranges, whatever their keys, and no piece has more than
+    `PIECE_ROWS`. They are staged, because a recomputed sort may draw other boundaries.
+    """
+    piece = F.expr(f"monotonically_increasing_id() DIV {PIECE_ROWS}")
+    return staged(rows.orderBy(*order).withColumn("piece", piece), "pieces")
+
+
+def in_ordering_slots(hits: DataFrame, *columns: ColumnOrName, length: dt.timedelta) -> DataFrame:
+    """Each hit once, with its visitor, `date`, `ts`, `columns` and a `slot` of few hits.
+
+    A slot is at most `length` long and lies within one piece, so not even a flood or a client
+    whose clock is stuck can crowd it. Where the cuts fall affects no result.
+    """
+    chosen = distinct_hits(hits, *VISITOR, "date", "ts", *columns)
+    pieces = in_pieces(chosen, [*VISITOR, "ts", "hit_id"])
+    # Both numbers rise along a visitor's hits, so their sum changes whenever either does.
+    return pieces.withColumn("slot", time_slot("ts", length) + F.col("piece")).drop("piece")
+
+
+def earlier_rows(group: Sequence[str], order: Sequence[str]) -> WindowSpec:
+    """The window of a group's rows before the current one."""
+    return Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+
+
+def with_previous(
+    rows: DataFrame, group: Sequence[str], order: Sequence[str], value: str
+) -> DataFrame:
+    """Add `previous`: the last non-null `value` of the row's group before it, in a total `order`.
 
-    A flood, or a client whose clock is stuck, can crowd even a short slot. A pass over `ts` looks
-    for such slots, and they are cut at a few sampled hits. Where the cuts fall affects no result.
+    A group may be of any size. Its pieces are handled apart, and hand on one value each.
     """
-    slotted = with_slot(hits, length)
-    counts = slotted.rollup("slot").count().where(F.col("count") > _CROWD_HITS)
-    sizes = dict(counts.orderBy(F.desc("count")).take(_MOST_CROWDED + 1))
-    total = sizes.pop(None, 0)
-    crowded = [slot for slot, size in sizes.items() if size > total / _MOST_CROWDED]
-    if not crowded:
-        return slotted
-
-    in_crowd = F.col("slot").isin(crowded)
-    sampled = slotted.where(in_crowd).select("ts", "hit_id").sample(_PIECES / total, seed=0)
-    cuts = [row.asDict() for row in sorted(sampled.distinct().collect())]
-    piece = F.when(in_crowd, _cuts_passed(cuts)).otherwise(0)
-    return slotted.withColumn("slot", F.col("slot") * (len(cuts) + 1) + piece)
-
-
-def _cuts_passed(cuts: list[dict]) -> Column:
-    """How many of the sorted `cuts` lie at or before each hit, by binary search."""
-    listed = literal_records(cuts, "ts timestamp_ntz, hit_id bigint")
-    strides = F.lit([1 << power for power in range(len(cuts).bit_length(), -1, -1)])
-
-    def advance(passed: Column, stride: Column) -> Column:
-        is_behind = F.get(listed, passed + stride - 1) <= F.struct("ts", "hit_id")
-        return F.when(is_behind, passed + stride).otherwise(passed)
-
-    return F.aggregate(strides, F.lit(0), advance)
+    pieces, piece = in_pieces(rows, [*group, *order]), [*group, "piece"]
+    last_known = F.last(value, ignorenulls=True)
+    place = F.when(F.col(value).isNotNull(), F.struct(*order))
+    handed_on = (
+        pieces.groupBy(*piece)
+        .agg(F.max_by(value, place).alias(value))
+        .select(*piece, last_known.over(earlier_rows(group, ["piece"])).alias("handed_on"))
+    )
+    return (
+        pieces.withColumn("previous", last_known.over(earlier_rows(piece, order)))
+        .join(handed_on, piece)
+        .select(*rows.columns, F.coalesce("previous", "handed_on").alias("previous"))
+    )

@@ -1,6 +1,7 @@
 """The models are judged on days that they have not seen, and must not peek at them."""
 
 import datetime as dt
+import random
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -11,7 +12,7 @@ from footfall.functions.dates import DateRange
 from footfall.jobs.audience.identity import flag_automated, without_automated
 from footfall.models.forecast import daily_users_forecast, fit_trends, forecast
 from footfall.models.purchase import score_sessions, session_features, session_purchase_model
-from footfall.models.recommendations import carousel_recommendations
+from footfall.models.recommendations import association_rules, carousel_recommendations, recommend
 from footfall.models.segments import visitor_segments
 from footfall.sql_definitions import definition
 from tests.support import (
@@ -130,6 +131,38 @@ def test_the_forecast_shrugs_off_peaks_gaps_and_short_histories(spark):
     assert predicted == pytest.approx([7] * 14 + [usual(n) for n in range(84, 98)], rel=0.08)
 
 
+def test_every_day_of_the_history_counts_and_older_ones_less(spark):
+    def level(changed_day):
+        users = ((n, 1400 if n == changed_day else 1000) for n in range(200))
+        daily = [("Web", day("2020-06-01") + dt.timedelta(n), count) for n, count in users]
+        history = frame(spark, "view_name string, date date, users bigint", daily)
+        return fit_trends(history).first().level
+
+    assert level(None) == pytest.approx(1000)
+    assert 1e-3 < abs(level(0) - 1000) < abs(level(199) - 1000)
+
+
+def test_reading_only_the_head_of_each_list_loses_no_recommendation(spark):
+    chance = random.Random(6)
+    touches = [(n // 12, int(chance.paretovariate(0.5)) % 150) for n in range(1500)]
+    hits = [hit(n, "2021-01-05 10:00", user_id=u, product_id=p) for n, (u, p) in enumerate(touches)]
+    hits, seen = hit_frame(spark, hits), set(touches)
+    rules = {(a, b): confidence for a, b, confidence in rows(association_rules(hits))}
+    assert max(Counter(a for a, _ in rules).values()) > 50
+    users, popularity = {user for user, _ in seen}, Counter(product for _, product in seen)
+    expected = []
+    for user in users:
+        own = [product for visitor, product in seen if visitor == user]
+        scores = {
+            product: count / len(users) + max(rules.get((known, product), 0) for known in own)
+            for product, count in popularity.items()
+            if product not in own
+        }
+        best = sorted(scores, key=lambda product: (-scores[product], product))[:5]
+        expected += [(user, rank, p, scores[p]) for rank, p in enumerate(best, 1)]
+    assert_same_rows(recommend(hits, 5), expected)
+
+
 def test_the_forecast_covers_every_known_view_and_ignores_later_hits(spark, tmp_path):
     known = [hit(1, "2021-03-24 10:00"), *[hit(2, "2020-04-01 10:00", view_name="")] * 2]
     later = [hit(3, "2021-03-25 19:30"), hit(4, "2021-03-27 10:00", view_name="Launched")]

@@ -1,5 +1,6 @@
 """Properties of the physical plans that small results cannot show."""
 
+import datetime as dt
 import re
 from contextlib import ExitStack
 from types import SimpleNamespace
@@ -10,10 +11,11 @@ from pyspark.sql import functions as F
 from footfall.functions.dates import DateRange
 from footfall.jobs.merchandising.carousels import carousel_page_views
 from footfall.jobs.traffic.ingest import hit_table, ingest_hits
-from footfall.operators.joins import join_hot_keys
+from footfall.models.recommendations import product_moves
+from footfall.operators.joins import join_hot_keys, join_popular
 from footfall.operators.ranking import top_per_group
 from footfall.operators.report import report
-from footfall.operators.sequences import funnel_depth, pageview_steps
+from footfall.operators.sequences import funnel_depth, match_latest_before, pageview_steps
 from footfall.operators.sessions import sessionize
 from footfall.session import CHECKPOINT_SETTING, scratch_folder, session_option
 from footfall.sources.hits import read_hits
@@ -103,6 +105,39 @@ def test_an_endless_session_is_followed_across_all_tasks(endless_session):
     assert rows(funnel_depth(endless_session, stages), "depth") == [(3,)]
 
 
+def test_an_endless_session_is_matched_across_all_tasks(endless_session):
+    clicks = endless_session.where("hit_id % 2 = 1").withColumn("hit_id", -F.col("hit_id"))
+    matches = match_latest_before(endless_session, clicks, dt.timedelta(minutes=30))
+    assert_spread_and_right(matches, "match.ts = ts AND -match.hit_id IN (1, hit_id | 1)")
+
+
+def test_the_products_of_an_endless_session_are_paired_across_all_tasks(endless_session):
+    opening = endless_session.where("hit_id = 0").withColumn("hit_id", F.lit(-1))
+    touches = endless_session.union(opening).withColumn("product_id", F.col("hit_id"))
+    assert_spread_and_right(product_moves(touches), "b = a + 1")
+
+
+def test_a_stuck_clock_with_a_hundredth_of_the_hits_is_spread_too(spark):
+    hits = spark.range(400_000).selectExpr(
+        "id AS hit_id",
+        "if(id % 100 = 0, -1, id DIV 5) AS user_id",
+        "'Web' AS view_name",
+        "DATE '2021-01-05' AS date",
+        "TIMESTAMP_NTZ '2021-01-05 00:00:00' + make_dt_interval(0, 0, id % 100 * 10) AS ts",
+    )
+    numbered = sessionize(hits).withColumn("task", F.spark_partition_id())
+    per_task = numbered.where("user_id = -1 AND hit_no = hit_id / 100 + 1").groupBy("task").count()
+    sizes = [size for (size,) in rows(per_task, "count")]
+    assert sum(sizes) == 4000 and max(sizes) < 2000
+
+
+def test_a_popular_key_is_spread_without_adaptive_execution(spark):
+    wanted = spark.range(100_000).selectExpr("id", "if(id % 3 = 0, 0, id) AS k")
+    lookup = spark.range(100_000).selectExpr("id AS k", "-id AS found")
+    with session_option(spark, "spark.sql.adaptive.skewJoin.enabled", "false"):
+        assert_spread_and_right(join_popular(wanted, lookup, "k", "id"), "found = -k")
+
+
 def test_a_hot_key_is_split_even_between_two_aggregations_on_it(spark):
     numbers = spark.range(300_000, numPartitions=8)
     facts = numbers.selectExpr("if(id % 3 = 0, 0, id % 999) AS k", "id")
