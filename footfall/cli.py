@@ -1,10 +1,11 @@
-"""The command line: run loads, export reports, follow streams and publish tables."""
+"""The command line: run and mend loads, export reports, follow streams and publish tables."""
 
 import argparse
 import datetime as dt
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -16,9 +17,10 @@ from footfall.operators.metrics import DIMENSIONS, METRICS
 from footfall.operators.page_rules import load_rules
 from footfall.plans.nightly import run_loads
 from footfall.plans.run import Run
-from footfall.registry import LOADS, REPORTS, STREAMS
+from footfall.plans.target import Mending
+from footfall.registry import DATABASE_LOADS, LOADS, REPORTS, STREAMS
 from footfall.session import build_session
-from footfall.sinks.table import Table
+from footfall.sinks.keyed import read_stored
 from footfall.sources.jdbc import Database
 from footfall.sources.tables import Inputs, read_stream
 
@@ -30,6 +32,8 @@ _OPTIONS = {
     "app": "--app",
     "sandbox": "--sandbox",
     "append_only": "--append-only",
+    "cutoff": "--cutoff",
+    "database": "--url",
 }
 
 
@@ -50,7 +54,8 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def _list_jobs(_: argparse.Namespace) -> int:
-    for title, jobs in (("load", LOADS), ("export", REPORTS), ("stream", STREAMS)):
+    kinds = {"load": LOADS, "load --url": DATABASE_LOADS, "export": REPORTS, "stream": STREAMS}
+    for title, jobs in kinds.items():
         print(f"{title}:")
         for name, job in jobs.items():
             print(f"  {name:32}{inspect.getdoc(job).splitlines()[0]}")
@@ -58,13 +63,31 @@ def _list_jobs(_: argparse.Namespace) -> int:
 
 
 def _load(args: argparse.Namespace) -> int:
-    names = args.jobs or list(LOADS)
-    loads = _configured({name: LOADS[name] for name in names if name in LOADS}, args)
-    return 1 if run_loads(build_session(), _inputs(args), _run(args), names, loads) else 0
+    return _run_loads(args, Mending(repair=args.repair), _days(args))
+
+
+def _reload(args: argparse.Namespace) -> int:
+    if not _days(args).days():
+        raise UsageError("a reload needs --first-day and a --last-day that is not before it")
+    return _run_loads(args, Mending(reload=_days(args)), ALL_DAYS)
+
+
+def _backfill(args: argparse.Namespace) -> int:
+    return _run_loads(args, Mending(backfill=True), _days(args))
+
+
+def _run_loads(args: argparse.Namespace, mending: Mending, days: DateRange) -> int:
+    names, known = args.jobs or list(LOADS), LOADS | DATABASE_LOADS
+    if not args.url and not DATABASE_LOADS.keys().isdisjoint(names):
+        raise UsageError("a load into a database needs --url")
+    args.database = _database(args) if args.url else None
+    loads = _configured({name: known[name] for name in names if name in known}, args, days)
+    run = replace(_run(args), mending=mending, traced=args.traced)
+    return 1 if run_loads(build_session(), _inputs(args), run, names, loads) else 0
 
 
 def _export(args: argparse.Namespace) -> int:
-    (job,) = _configured({args.job: REPORTS[args.job]}, args).values()
+    (job,) = _configured({args.job: REPORTS[args.job]}, args, _days(args)).values()
     run = {"run": _run(args)} if _takes(job, "run") else {}
     return _deliver(job(build_session(), _inputs(args), **run), args)
 
@@ -100,12 +123,15 @@ def _stream(args: argparse.Namespace) -> int:
 
 def _publish(args: argparse.Namespace) -> int:
     spark = build_session()
-    stored = Table(spark, Run(warehouse=args.warehouse).path(spark, args.table)).read()
-    database = Database(args.url, {"user": args.user} if args.user else {}, args.password_variable)
-    database.replace_days(stored, args.table, _days(args), args.date_column)
+    stored = read_stored(spark, Run(warehouse=args.warehouse).path(spark, args.table))
+    _database(args).replace_days(stored, args.table, _days(args), args.date_column)
     return 0
 
 
+def _database(args: argparse.Namespace) -> Database:
+    return Database(args.url, {"user": args.user} if args.user else {}, args.password_variable)
+
+
 def _inputs(args: argparse.Namespace) -> Inputs:
     return Inputs(args.data, dict(entry.split("=", 1) for entry in args.table))
 
@@ -122,9 +148,11 @@ def _takes(job: Callable, parameter: str) -> bool:
     return parameter in inspect.signature(job).parameters
 
 
-def _configured(jobs: dict[str, Callable], args: argparse.Namespace) -> dict[str, Callable]:
+def _configured(
+    jobs: dict[str, Callable], args: argparse.Namespace, days: DateRange
+) -> dict[str, Callable]:
     """Give each job the options that it takes. An option that none of them takes is an error."""
-    given = {name: getattr(args, name, None) for name in _OPTIONS} | {"days": _days(args)}
+    given = {name: getattr(args, name, None) for name in _OPTIONS} | {"days": days}
     given = {name: value for name, value in given.items() if value not in (None, ALL_DAYS)}
     for name in given:
         if not any(_takes(job, name) for job in jobs.values()):
@@ -156,15 +184,17 @@ def _parser() -> argparse.ArgumentParser:
 
     load = command("load", _load, "bring warehouse tables up to date")
     load.add_argument("jobs", nargs="*", metavar="JOB", help="loads to run in order; default: all")
-    load.add_argument("--warehouse", required=True, help="folder of the tables and the audit log")
-    load.add_argument(
-        "--append-only", action="store_true", default=None, help="catch up instead of restating"
-    )
-    _add_input_options(load)
-    _add_job_options(load)
+    load.add_argument("--repair", action="store_true", help="reload a day that blocks a load")
+    reload = command("reload", _reload, "replace the stored rows of a range of days")
+    backfill = command("backfill", _backfill, "load the days that restated tables have missed")
+    for mend in (reload, backfill):
+        mend.add_argument("jobs", nargs="+", metavar="JOB")
+    for each in (load, reload, backfill):
+        _add_load_options(each)
 
     export = command("export", _export, "compute a report or an extract")
     export.add_argument("job", choices=REPORTS, metavar="JOB")
+    export.add_argument("--cutoff", type=dt.date.fromisoformat, help="models learn until this day")
     _add_input_options(export)
     _add_job_options(export)
     _add_output_options(export)
@@ -190,14 +220,29 @@ def _parser() -> argparse.ArgumentParser:
     publish = command("publish", _publish, "copy days of a warehouse table to a database")
     publish.add_argument("table")
     publish.add_argument("--warehouse", required=True)
-    publish.add_argument("--url", required=True, help="JDBC URL")
-    publish.add_argument("--user")
-    publish.add_argument("--password-variable", help="environment variable with the password")
     publish.add_argument("--date-column", default="date")
+    _add_database_options(publish, required=True)
     _add_day_options(publish)
     return parser
 
 
+def _add_load_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--warehouse", required=True, help="folder of the tables and the audit log")
+    parser.add_argument(
+        "--append-only", action="store_true", default=None, help="catch up instead of restating"
+    )
+    parser.add_argument("--traced", action="store_true", help="mark rows with the run and its mode")
+    _add_database_options(parser, required=False)
+    _add_input_options(parser)
+    _add_job_options(parser)
+
+
+def _add_database_options(parser: argparse.ArgumentParser, required: bool) -> None:
+    parser.add_argument("--url", required=required, help="JDBC URL")
+    parser.add_argument("--user")
+    parser.add_argument("--password-variable", help="environment variable with the password")
+
+
 def _add_input_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--data", required=True, help="folder of the <table>.parquet inputs")
     parser.add_argument(

@@ -65,6 +65,19 @@ class DateRange:
     first: dt.date | None = None
     last: dt.date | None = None
 
+    def __str__(self) -> str:
+        return f"{self.first or ''}..{self.last or ''}"
+
+    @classmethod
+    def parse(cls, text: str) -> "DateRange":
+        """The range that prints as `text`."""
+        return cls(*(dt.date.fromisoformat(end) if end else None for end in text.split("..")))
+
+    def days(self) -> list[dt.date]:
+        """Every day of the range; none if an end is open."""
+        length = (self.last - self.first).days + 1 if self.first and self.last else 0
+        return [self.first + later * ONE_DAY for later in range(length)]
+
     def reaching_back(self, days: int) -> "DateRange":
         """The same range, starting `days` earlier."""
         return DateRange(self.first and self.first - days * ONE_DAY, self.last)
@@ -97,3 +110,14 @@ class DateRange:
 
 
 ALL_DAYS = DateRange()
+
+
+def merge_ranges(ranges: Iterable[DateRange]) -> list[DateRange]:
+    """The days of closed `ranges` as the fewest ranges, in order."""
+    merged = []
+    for days in sorted(ranges, key=lambda days: days.first):
+        if merged and days.first - merged[-1].last <= ONE_DAY:
+            merged[-1] = DateRange(merged[-1].first, max(merged[-1].last, days.last))
+        else:
+            merged.append(days)
+    return merged

@@ -4,19 +4,22 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from footfall.functions.dates import DateRange, month_start
 from footfall.operators.hits import IS_PAGEVIEW, distinct_hits
 from footfall.operators.report import report
 from footfall.operators.sessions import summarize_sessions
-from footfall.plans.restate import restate
 from footfall.plans.run import AD_HOC, Run
+from footfall.session import staged
+from footfall.sinks.audit import Mode
 from footfall.sinks.layouts import by_month
 from footfall.sources.hits import read_hits
 from footfall.sources.tables import DataDir
 
 # 2^14 registers: at most 16 KB per sketch and a standard error of 0.8%.
 _SKETCH_PRECISION = 14
+_SKETCHES = "date date, view_name string, sketch binary"
 _QUANTILES = {"p50_seconds": 0.5, "p90_seconds": 0.9, "p99_seconds": 0.99}
 _SAMPLE_GRID = 1_000_000
 
@@ -41,13 +44,27 @@ def estimate_active_users(sketches: DataFrame) -> DataFrame:
 
 
 def approx_active_users(spark: SparkSession, data_dir: DataDir, run: Run = AD_HOC) -> DataFrame:
-    """Estimate active users from stored daily sketches; a daily run reads only a week of hits."""
+    """Estimate active users from stored daily sketches, after adding newly arrived hits to them.
+
+    A sketch is not changed by seeing a user again, so it takes hits however late and however often.
+    """
+    run = run.located(spark)
+    target = run.target(spark, "approx_active_users", by_month(), table="user_sketches")
+    schema, keys = StructType.fromDDL(_SKETCHES), ["date", "view_name"]
 
     def build(days: DateRange) -> DataFrame:
         return daily_user_sketches(read_hits(spark, data_dir, days))
 
-    target = run.target(spark, "approx_active_users", by_month(), table="user_sketches")
-    return estimate_active_users(restate(target, build, DateRange(run.days_ago(7))))
+    if run.mending.reload:
+        return estimate_active_users(target.reload(build, F.lit(True)))
+    ledger = run.ledger(spark, target.job, "hits")
+    with target.failures_logged(Mode.UPDATE), ledger.absorbing(data_dir) as arrived:
+        if arrived:
+            new = staged(daily_user_sketches(read_hits(spark, arrived)), "sketches")
+            both = target.table.read(schema).join(new, keys, "left_semi").unionByName(new)
+            merged = both.groupBy(*keys).agg(F.hll_union_agg("sketch").alias("sketch"))
+            target.replace_slices(staged(merged, "sketches"), keys, Mode.UPDATE)
+    return estimate_active_users(target.table.read(schema))
 
 
 def approx_session_quantiles(

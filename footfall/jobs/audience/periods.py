@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.functions.dates import DateRange
+from footfall.functions.dates import DateRange, merge_ranges
 from footfall.operators.distinct_users import range_users
 from footfall.operators.shaping import stack
 from footfall.plans.run import AD_HOC, Run
-from footfall.plans.update import update_cells
+from footfall.plans.update import sync_rows, update_cells
 from footfall.sinks.audit import Mode
 from footfall.sinks.layouts import by_month
 from footfall.sources.hits import read_hits
@@ -41,35 +41,32 @@ def count_cell_users(hits: DataFrame, ranges: DataFrame) -> DataFrame:
 
 
 def period_users(spark: SparkSession, data_dir: DataDir, run: Run = AD_HOC) -> DataFrame:
-    """Fill the user counts of a stored copy of the period table, never adding or removing a row.
+    """Sync the stored copy of the period table with the live one, then fill its user counts."""
+    return load_periods(spark, data_dir, run).select("id", "app_type", "report_date", *CELL_RANGES)
 
-    The first run fills every settled report date, and later runs the last five. A cell whose range
-    is unusable or holds no hit keeps what was typed into it.
+
+def load_periods(spark: SparkSession, data_dir: DataDir, run: Run) -> DataFrame:
+    """Do the work of `period_users`, and return the stored table with its ranges and `sync_state`.
+
+    The sync brings in added, edited and removed rows and keeps filled cells. The fill never adds a
+    row. At first it covers every settled report date, later the last five or those of a reload. A
+    cell whose range is unusable or holds no hit keeps its value.
     """
     target = run.target(spark, "period_users", by_month("report_date"), date_column="report_date")
-    table = target.table
     with target.failures_logged(Mode.UPDATE):
-        periods = read_table(spark, data_dir, "report_periods")
-        due = DateRange(run.days_ago(6), run.settled)
-        if not table.read_note(_BACKFILLED):
-            table.replace_where(periods, F.lit(True))
-            due = due.with_history()
-        stored = table.read(periods.schema)
+        stored = sync_rows(target, read_table(spark, data_dir, "report_periods"), "id", CELL_RANGES)
+        due = run.mending.reload or DateRange(run.days_ago(6), run.settled)
+        if not target.table.read_note(_BACKFILLED):
+            due = DateRange(last=run.settled)
         ranges = cell_ranges(stored.where(due.holds("report_date")))
         if stretches := _days_in(ranges):
             hits = stack(read_hits(spark, data_dir, days) for days in stretches)
             stored = update_cells(target, stored, count_cell_users(hits, ranges), "id")
-        table.write_note(_BACKFILLED, "done")
-    return stored.select("id", "app_type", "report_date", *CELL_RANGES)
+        target.table.write_note(_BACKFILLED, "done")
+    return stored
 
 
 def _days_in(ranges: DataFrame) -> list[DateRange]:
     """The separate stretches of days to read, so that a daily run skips the months between them."""
     spans = ranges.groupBy("cell").agg(F.min("first_date"), F.max("last_date")).drop("cell")
-    stretches = []
-    for first, last in sorted(spans.collect()):
-        if stretches and first <= stretches[-1].last:
-            stretches[-1] = DateRange(stretches[-1].first, max(stretches[-1].last, last))
-        else:
-            stretches.append(DateRange(first, last))
-    return stretches
+    return merge_ranges(DateRange(*ends) for ends in spans.collect())

@@ -4,114 +4,136 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from footfall.functions.dates import DateRange, wall_clock
+from footfall.functions.dates import DateRange
 from footfall.operators.hits import IS_PAGEVIEW, VISITOR, distinct_hits
-from footfall.operators.sessions import FirstHit, first_pageviews
+from footfall.operators.joins import join_hot_keys
+from footfall.operators.sessions import VISITOR_DAY, FirstHit, first_pageviews
+from footfall.operators.shaping import stack
+from footfall.plans.arrivals import Ledger
 from footfall.plans.run import AD_HOC, Run
-from footfall.sinks.layouts import bucket_of, by_bucket
+from footfall.session import cached
+from footfall.sinks.audit import Mode
+from footfall.sinks.keyed import KeyedTable
+from footfall.sinks.layouts import by_month
 from footfall.sinks.table import Table
 from footfall.sources.hits import read_hits
 from footfall.sources.tables import DataDir
 
-_BUCKETS = 16
+_JOB = "visitor_profiles"
 _FIRST_VIEW = FirstHit("first_view", IS_PAGEVIEW, {"date": "date", "page_path": "page_path"})
 _SCHEMA = """
-    user_id bigint, view_name string, first_ts timestamp_ntz, last_ts timestamp_ntz, hits bigint,
-    last_received_at timestamp_ntz,
-    first_view struct<ts timestamp_ntz, hit_id bigint, date date, page_path string>
+    user_id bigint, view_name string, first_ts timestamp_ntz, last_ts timestamp_ntz,
+    first_view struct<ts timestamp_ntz, hit_id bigint, date date, page_path string>,
+    daily_hits map<date, bigint>
 """
 
 
-def profile_table(spark: SparkSession, run: Run) -> Table:
+def profile_table(spark: SparkSession, run: Run) -> KeyedTable:
     """Where a warehouse keeps its profiles."""
-    return Table(spark, run.path(spark, "visitor_profiles"), by_bucket(VISITOR, _BUCKETS), VISITOR)
+    return KeyedTable(spark, run.path(spark, _JOB), VISITOR)
 
 
-def merge_arrivals(table: Table, hits: DataFrame) -> None:
-    """Fold a batch of hits into the profiles. Batches must be offered in order of `received_at`.
+def merge_arrivals(table: KeyedTable, hits: DataFrame) -> int:
+    """Fold a batch of hits into the profiles, and tell how many of those it touched.
 
-    A batch that is offered twice, overlaps the one before or was merged only in part counts once.
+    Batches may come in any order, overlap and repeat. The ids of merged hits are logged, and the
+    days that a batch touches are counted again from that log. Every part of a profile is thus a
+    least or a greatest value, which merging twice cannot change.
     """
-    columns = (*VISITOR, "ts", "received_at", "date", "hit_type", "page_path")
-    batch = (
-        distinct_hits(_not_yet_merged(table, hits), *columns)
-        .groupBy(*VISITOR)
-        .agg(
-            F.min("ts").alias("first_ts"),
-            F.max("ts").alias("last_ts"),
-            F.count("*").alias("hits"),
-            F.max("received_at").alias("last_received_at"),
-            _FIRST_VIEW.earliest(),
+    log = Table(table.spark, f"{table.path}_hit_ids", by_month(), ("date", *VISITOR))
+    with cached(distinct_hits(hits, *VISITOR_DAY, "ts", "hit_type", "page_path")) as batch:
+        ids = batch.select(*VISITOR_DAY, "hit_id")
+        its_days = log.on_days_of(ids)
+        log.append(ids.join(log.read(ids.schema, its_days), "hit_id", "left_anti"))
+        counted = log.read(ids.schema, its_days).groupBy(*VISITOR_DAY).count()
+        days = batch.groupBy(*VISITOR_DAY).agg(
+            F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), _FIRST_VIEW.earliest()
         )
+        visitors = (
+            days.join(counted, list(VISITOR_DAY))
+            .groupBy(*VISITOR)
+            .agg(
+                F.min("first_ts").alias("first_ts"),
+                F.max("last_ts").alias("last_ts"),
+                F.min("first_view").alias("first_view"),
+                F.expr("map_from_entries(collect_list(struct(date, count))) AS daily_hits"),
+            )
+        )
+        return table.merge(visitors, _combine)
+
+
+def _combine(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    known = stored.selectExpr(*VISITOR, "struct(*) AS known")
+    return arrived.join(known, list(VISITOR), "left").selectExpr(
+        *VISITOR,
+        "least(first_ts, known.first_ts) AS first_ts",
+        "greatest(last_ts, known.last_ts) AS last_ts",
+        "least(first_view, known.first_view) AS first_view",
+        """
+        map_zip_with(daily_hits, nvl(known.daily_hits, daily_hits), (day, a, b) -> greatest(a, b))
+        AS daily_hits
+        """,
     )
-    table.merge(batch, _combine)
-
 
-def _not_yet_merged(table: Table, hits: DataFrame) -> DataFrame:
-    """The hits that arrived after the last one that their visitor's folder has absorbed.
 
-    A folder is replaced as a whole, so its latest arrival is an exact mark of progress, and the few
-    marks become a plain filter instead of a join of hits to visitors.
-    """
-    if not table.exists():
-        return hits
-    bucket = F.expr(bucket_of(VISITOR, _BUCKETS))
-    latest = F.expr("string(max(last_received_at))")
-    found = dict(_stored(table).groupBy(bucket).agg(latest).collect())
-    marks = F.lit([found.get(number, "0001-01-01") for number in range(_BUCKETS)])
-    marks, arrival = marks.cast("array<timestamp_ntz>"), F.col("received_at")
-    return hits.where((arrival > F.array_min(marks)) & (arrival > F.get(marks, bucket)))
-
-
-def _combine(profiles: DataFrame) -> DataFrame:
-    rules = {
-        "first_ts": F.min,
-        "last_ts": F.max,
-        "hits": F.sum,
-        "last_received_at": F.max,
-        "first_view": F.min,
-    }
-    return profiles.groupBy(*VISITOR).agg(*(rule(name).alias(name) for name, rule in rules.items()))
-
-
-def _stored(table: Table) -> DataFrame:
+def _stored(table: KeyedTable) -> DataFrame:
     return table.read(StructType.fromDDL(_SCHEMA))
 
 
-def read_profiles(table: Table) -> DataFrame:
+def read_profiles(table: KeyedTable) -> DataFrame:
     """One row per visitor: when they were first and last seen, their hits and first page view."""
     return _stored(table).selectExpr(
         "view_name",
         "user_id",
         "first_ts",
         "last_ts",
-        "hits",
+        "aggregate(map_values(daily_hits), 0L, (total, hits) -> total + hits) AS hits",
         "first_view.hit_id AS first_pageview_id",
         "first_view.date AS first_date",
         "first_view.page_path AS first_page_path",
     )
 
 
+def _ledger(spark: SparkSession, run: Run) -> Ledger:
+    return run.ledger(spark, _JOB, "hits")
+
+
 def visitor_profiles(spark: SparkSession, data_dir: DataDir, run: Run = AD_HOC) -> DataFrame:
-    """Merge into the visitor profiles the hits that arrived since the last run."""
+    """Merge into the visitor profiles all files of hits that arrived since the last run.
+
+    A reload merges the hits of its days once more instead.
+    """
+    run = run.located(spark)
     table = profile_table(spark, run)
-    arrived = F.col("received_at") < wall_clock(run.date)
-    merge_arrivals(table, read_hits(spark, data_dir).where(arrived))
+
+    def merge(hits: DataFrame) -> None:
+        run.audit(spark).succeeded(_JOB, Mode.UPDATE, merge_arrivals(table, hits))
+
+    if run.mending.reload:
+        merge(read_hits(spark, data_dir, run.mending.reload))
+    else:
+        with _ledger(spark, run).absorbing(data_dir) as arrived:
+            if arrived:
+                merge(read_hits(spark, arrived))
     return read_profiles(table)
 
 
 def known_first_pageviews(
     spark: SparkSession, data_dir: DataDir, run: Run, days: DateRange
 ) -> DataFrame:
-    """The `first_pageviews` of everyone seen up to the end of `days`.
+    """The `first_pageviews` of everyone whose first page view lies in `days`, and maybe of others.
 
-    If the warehouse keeps profiles, they stand in for all hits that they have absorbed.
+    If the warehouse keeps profiles, they stand in for all files that they have absorbed.
     """
     table = profile_table(spark, run)
-    absorbed = (
+    if not table.exists():
+        return first_pageviews(read_hits(spark, data_dir, days.with_history()))
+    views = [
         _stored(table)
         .where("first_view IS NOT NULL")
         .selectExpr(*VISITOR, "first_view.ts", "first_view.hit_id", "'pageview' AS hit_type")
-    )
-    others = _not_yet_merged(table, read_hits(spark, data_dir, days.with_history()))
-    return first_pageviews(others.select(absorbed.columns).union(absorbed))
+    ]
+    if unabsorbed := _ledger(spark, run).unabsorbed(data_dir):
+        views.append(read_hits(spark, unabsorbed, days.with_history()).select(views[0].columns))
+    visitors = read_hits(spark, data_dir, days).select(*VISITOR).distinct()
+    return first_pageviews(join_hot_keys(stack(views), visitors, VISITOR, "left_semi"))

@@ -4,5 +4,4 @@ SELECT view_name, user_id, min(ts) AS first_ts, max(ts) AS last_ts, count(*) AS
     first(date ORDER BY ts, hit_id) FILTER (hit_type = 'pageview') AS first_date,
     first(page_path ORDER BY ts, hit_id) FILTER (hit_type = 'pageview') AS first_page_path
 FROM local_hits
-WHERE received_at < TIMESTAMP '2021-04-10'
 GROUP BY ALL

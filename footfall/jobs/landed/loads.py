@@ -1,11 +1,13 @@
 """The traffic-source, page-type, site-search and trend-list tables, loaded from landed reports.
 
 Only the latest complete download of each report is read, and it replaces only its own view and
-days. So an incomplete or empty download never costs a stored row. `days` narrows a run to the
-reports that were requested for those days.
+days. So an incomplete or empty download never costs a stored row. A run parses only the requests
+that have a page in a new file, or else those for the `days` that it is given or asked to reload.
+Their typed rows are kept, as another request may have rows of the same view and day.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,14 +18,19 @@ from footfall.jobs.merchandising.carousels import tidy_list_names
 from footfall.jobs.traffic.acquisition import tidy_traffic_sources
 from footfall.operators.page_rules import PAGE_RULES, Rules
 from footfall.plans.run import AD_HOC, Run
-from footfall.session import cached
+from footfall.plans.target import Target
+from footfall.session import staged
+from footfall.sinks.audit import Mode
 from footfall.sinks.layouts import by_day, by_month
+from footfall.sinks.table import Table
 from footfall.sources.report_pages import (
     REPORT_DAY,
+    REQUEST,
     Field,
     count_field,
     current_pages,
     number_field,
+    of_same_requests,
     report_rows,
 )
 from footfall.sources.tables import DataDir, read_table
@@ -58,24 +65,57 @@ _TREND_LISTS = {
 }
 
 
-def read_report(
-    spark: SparkSession, data_dir: DataDir, name: str, fields: Mapping[str, Field], days: DateRange
+def _load_report(
+    data_dir: DataDir,
+    run: Run,
+    target: Target,
+    report: tuple[str, Mapping[str, Field]],
+    days: DateRange,
+    shape: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
-    """`date`, `view_name` and `fields` of the dated rows of one report's current downloads."""
-    pages = read_table(spark, data_dir, "report_pages").where(
-        (F.col("report_name") == name) & days.holds("report_date")
-    )
-    rows = report_rows(current_pages(pages), {"date": REPORT_DAY, **fields})
-    return rows.where("date IS NOT NULL").select("date", "view_name", *fields)
+    """Replace each day and view that a due request covers by `shape` of its rows."""
+    spark, (name, fields) = target.audit.spark, report
+    typed_path = run.path(spark, f"typed_feeds/{name}_report")
+    typed = Table(spark, typed_path, by_month("report_date"), sort_by=("date",))
+
+    def pages_in(inputs: DataDir) -> DataFrame:
+        return read_table(spark, inputs, "report_pages").where(F.col("report_name") == name)
+
+    def rows_of(pages: DataFrame) -> DataFrame:
+        return report_rows(pages, {"date": REPORT_DAY, **fields}).where("date IS NOT NULL")
+
+    def shaped(rows: DataFrame) -> DataFrame:
+        return shape(rows.selectExpr(f"date AS {target.date_column}", "view_name", *fields))
+
+    def load(pages: DataFrame) -> None:
+        current = current_pages(pages)
+        rows = staged(rows_of(current), "report-rows")
+        typed.replace_slices(rows, REQUEST, also_clear=current)
+        covered = rows.select("date", "view_name").distinct()
+        span = DateRange(*covered.agg(F.min("date"), F.max("date")).first())
+        affected = typed.read(rows.schema, span.holds()).join(covered, covered.columns, "left_semi")
+        keys = [target.date_column, "view_name"]
+        target.replace_slices(shaped(affected), keys, mode, also_clear=covered.toDF(*keys))
+
+    mode = Mode.RELOAD if run.mending.reload else Mode.REPLACE
+    with target.failures_logged(mode):
+        pages = pages_in(data_dir)
+        if days != ALL_DAYS or run.mending.reload:
+            load(pages.where((run.mending.reload or days).holds("report_date")))
+        else:
+            with run.ledger(spark, target.job, "report_pages").absorbing(data_dir) as arrived:
+                if arrived:
+                    load(of_same_requests(pages, pages_in(arrived)))
+        return target.table.read(shaped(rows_of(pages)).schema)
 
 
 def traffic_sources_from_reports(
     spark: SparkSession, data_dir: DataDir, run: Run = AD_HOC, days: DateRange = ALL_DAYS
 ) -> DataFrame:
     """Load traffic by source, device and operating system from landed reports."""
-    rows = read_report(spark, data_dir, "traffic_sources", _TRAFFIC_SOURCES, days)
     target = run.target(spark, "traffic_sources_from_reports", by_day())
-    return target.replace_slices(tidy_traffic_sources(rows), ["date", "view_name"])
+    report = "traffic_sources", _TRAFFIC_SOURCES
+    return _load_report(data_dir, run, target, report, days, tidy_traffic_sources)
 
 
 def page_type_views_from_reports(
@@ -90,27 +130,23 @@ def page_type_views_from_reports(
     A reported day is replaced even if none of its paths has a page type any more.
     """
     target = run.target(spark, "page_type_views_from_reports", by_day())
-    with cached(read_report(spark, data_dir, "page_paths", _PAGE_PATHS, days)) as paths:
-        rows = sum_by_page_type(paths, "page_path", rules, VIEW_COUNTS)
-        return target.replace_slices(rows, ["date", "view_name"], also_clear=paths)
+    by_type = partial(sum_by_page_type, path="page_path", rules=rules, measures=VIEW_COUNTS)
+    return _load_report(data_dir, run, target, ("page_paths", _PAGE_PATHS), days, by_type)
 
 
 def site_search_from_reports(
     spark: SparkSession, data_dir: DataDir, run: Run = AD_HOC, days: DateRange = ALL_DAYS
 ) -> DataFrame:
     """Load daily site-search figures from landed reports."""
-    rows = read_report(spark, data_dir, "site_search", _SITE_SEARCH, days)
     layout = by_month("search_date")
     target = run.target(spark, "site_search_from_reports", layout, date_column="search_date")
-    return target.replace_slices(
-        rows.withColumnRenamed("date", "search_date"), ["search_date", "view_name"]
-    )
+    report = "site_search", _SITE_SEARCH
+    return _load_report(data_dir, run, target, report, days, lambda rows: rows)
 
 
 def trend_list_sales_from_reports(
     spark: SparkSession, data_dir: DataDir, run: Run = AD_HOC, days: DateRange = ALL_DAYS
 ) -> DataFrame:
     """Load the purchases credited to trend lists from landed reports."""
-    rows = read_report(spark, data_dir, "trend_lists", _TREND_LISTS, days)
     target = run.target(spark, "trend_list_sales_from_reports", by_month())
-    return target.replace_slices(tidy_list_names(rows), ["date", "view_name"])
+    return _load_report(data_dir, run, target, ("trend_lists", _TREND_LISTS), days, tidy_list_names)

@@ -1,13 +1,18 @@
 """App installs and revenue per advertising tracker."""
 
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import replace
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from footfall.functions.dates import DateRange, month_start
 from footfall.functions.text import NOT_SET
 from footfall.operators.shaping import clean_text, derive_rates
 from footfall.plans.catch_up import catch_up
+from footfall.plans.progress import finished_rows
 from footfall.plans.run import AD_HOC, Run
+from footfall.plans.target import Target
 from footfall.sinks.audit import Mode
 from footfall.sinks.layouts import by_month, by_tag
 from footfall.sinks.table import Table
@@ -15,6 +20,7 @@ from footfall.sources.attribution_feed import (
     APP,
     FEEDS,
     TRACKER,
+    TYPED_LINE,
     invalid_lines,
     of_app,
     parse_lines,
@@ -83,18 +89,40 @@ def app_attribution(
     """Catch up daily clicks, installs, sessions and revenue per tracker, for one app or all.
 
     Each app and its sandbox have their own folders and resume after their own last day. An `app`
-    that the feeds do not know is refused.
+    that the feeds do not know is refused. Lines are parsed once, when their file is new, into a
+    typed table from which a run reads only the months that it needs.
     """
+    run, chosen = run.located(spark), of_app(app, sandbox)
     target = run.target(spark, "app_attribution", _BY_APP | by_month(), series=APP)
+    typed = replace(target.table, path=run.path(spark, "typed_feeds/attribution"))
+
+    def lines_in(inputs: DataDir) -> DataFrame:
+        return read_table(spark, inputs, "attribution_lines")
+
     with target.failures_logged(Mode.DISPATCH):
-        lines = read_table(spark, data_dir, "attribution_lines").where(of_app(app, sandbox))
-        if app is not None and lines.isEmpty():
+        if app is not None and lines_in(data_dir).where(chosen).isEmpty():
             raise ValueError(f"unknown app {app!r} (sandbox: {sandbox})")
+    ledger = run.ledger(spark, target.job, "attribution_lines")
+    with target.failures_logged(Mode.INSERT), ledger.absorbing(data_dir) as arrived:
+        if arrived:
+            typed.append(valid_lines(parse_lines(lines_in(arrived))))
 
     def build(days: DateRange) -> DataFrame:
-        return merge_feeds(valid_lines(parse_lines(lines)).where(days.holds()))
+        due = F.lit(True) if run.mending.reload else _from_last_stored_month(target)
+        return merge_feeds(typed.read(StructType.fromDDL(TYPED_LINE), chosen & due & days.holds()))
+
+    return catch_up(target, build, run.days_ago(_SETTLING_DAYS), _TOLERANCE, chosen)
+
 
-    return catch_up(target, build, run.days_ago(_SETTLING_DAYS), _TOLERANCE)
+def _from_last_stored_month(target: Target) -> Column:
+    """The filter on folders that leaves out each app's months before its last stored one."""
+    finished, is_due = finished_rows(target), F.lit(True)
+    if finished is not None:
+        apps = finished.groupBy(*map(F.expr, _BY_APP.values())).agg(month_start(F.max("date")))
+        for *tags, month in apps.collect():
+            is_this_app = F.concat_ws("/", *_BY_APP) == "/".join(tags)
+            is_due &= ~is_this_app | (F.col(*by_month()) >= month)
+    return is_due
 
 
 def app_network_rollup(spark: SparkSession, data_dir: DataDir, run: Run = AD_HOC) -> DataFrame:

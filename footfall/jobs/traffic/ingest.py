@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from footfall.functions.dates import ALL_DAYS, DateRange, local_day
 from footfall.operators.hits import VISITOR, assign_local_day
 from footfall.plans.run import AD_HOC, Run
+from footfall.sinks.audit import Mode
 from footfall.sinks.layouts import by_day
 from footfall.sinks.table import Table
 from footfall.sources.tables import DataDir, read_table
@@ -19,27 +20,46 @@ def hit_table(spark: SparkSession, run: Run) -> Table:
     return Table(spark, run.path(spark, "hits"), by_day(), (*VISITOR, "ts"), clustered=True)
 
 
-def store_new_hits(table: Table, deliveries: DataFrame) -> DataFrame:
-    """Append each delivered hit that is not stored yet, however late it is. Returns the table.
+def _dated(deliveries: DataFrame) -> DataFrame:
+    days_late = F.datediff(local_day("received_at"), "date")
+    return assign_local_day(deliveries).withColumn("days_late", days_late)
+
+
+def store_new_hits(table: Table, deliveries: DataFrame) -> int:
+    """Append each delivered hit that is not stored yet, however late it is; tell how many.
 
     Stored files are never rewritten, and only the ids of the days that the deliveries touch are
     read. After a failure at any point, loading the same deliveries again completes the table.
     """
-    days_late = F.datediff(local_day("received_at"), "date")
-    hits = assign_local_day(deliveries.distinct()).withColumn("days_late", days_late)
+    hits = _dated(deliveries)
     if table.exists():
-        days = table.in_folders_of(assign_local_day(deliveries))
-        hits = hits.join(table.read(hits.schema, days), "hit_id", "left_anti")
-    table.append(hits)
-    return table.read(hits.schema)
+        # Copies are then dropped within the shuffle that this join needs anyway.
+        hits = hits.join(table.read(hits.schema, table.in_folders_of(hits)), "hit_id", "left_anti")
+    return table.append(hits.distinct())
 
 
 def ingest_hits(
     spark: SparkSession, data_dir: DataDir, run: Run = AD_HOC, days: DateRange = ALL_DAYS
 ) -> DataFrame:
-    """Store the hits that were received on `days` once each, in folders by their own local day."""
-    deliveries = read_table(spark, data_dir, "hits").where(days.holds_instant("received_at"))
-    return store_new_hits(hit_table(spark, run), deliveries).select(
+    """Store the hits of all newly delivered files once each, in folders by their own local day.
+
+    Naming `days` takes the hits received on them instead, and a reload those that happened on its
+    days, from whichever file. Neither removes a stored hit.
+    """
+    run = run.located(spark)
+    table, deliveries = hit_table(spark, run), read_table(spark, data_dir, "hits")
+
+    def store(hits: DataFrame) -> None:
+        run.audit(spark).succeeded("ingest_hits", Mode.INSERT, store_new_hits(table, hits))
+
+    if days != ALL_DAYS or run.mending.reload:
+        happened = (run.mending.reload or ALL_DAYS).holds_instant("ts")
+        store(deliveries.where(days.holds_instant("received_at") & happened))
+    else:
+        with run.ledger(spark, "ingest_hits", "hits").absorbing(data_dir) as arrived:
+            if arrived:
+                store(read_table(spark, arrived, "hits"))
+    return table.read(_dated(deliveries).schema).select(
         "hit_id",
         "date",
         "ts",

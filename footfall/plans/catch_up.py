@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.dates import ONE_DAY, DateRange
@@ -16,19 +16,31 @@ _BEFORE_ANY_DAY = "DATE '0000-12-31'"
 
 
 def catch_up(
-    target: Target, build: Build, through: dt.date, tolerance: float | None = None
+    target: Target,
+    build: Build,
+    through: dt.date,
+    tolerance: float | None = None,
+    built_series: Column | None = None,
 ) -> DataFrame:
     """Load every day after the last stored one, up to `through`, in one plan. Returns the table.
 
     With a `tolerance`, the last stored day is computed again. A series that is short of rows on
-    that day is not loaded, and `LoadStopped` is raised once the other series are.
+    that day is not loaded, and `LoadStopped` is raised once the other series are. If the target's
+    run asks for repairs, that day is loaded again instead.
+
+    A reload that the run asks for replaces days of the `built_series`, by default of all. It ends
+    at their last stored day, since a later one would make the next load skip those in between.
     """
     with target.failures_logged(Mode.INSERT):
         finished = finished_rows(target)
         resume = last_dates(target, finished)
-        days = _days_to_compute(resume, through, recheck=tolerance is not None)
         day = F.col(target.date_column)
         last_day = F.coalesce(date_of_series(target, resume), F.expr(_BEFORE_ANY_DAY))
+        if target.mending.reload:
+            is_built = F.lit(True) if built_series is None else built_series
+            return target.reload(build, is_built & (day <= last_day))
+
+        days = _days_to_compute(resume, through, recheck=tolerance is not None)
         with cached(build(days).where(days.holds(day) & (day >= last_day))) as rows:
             blocked = set()
             if resume and tolerance is not None:
@@ -36,8 +48,12 @@ def catch_up(
                 sides = [s.where(on_last_day).withColumn("date", day) for s in (rows, finished)]
                 compared = compare_counts(*sides, target.series, tolerance)
                 blocked = block_series(target, compared.where("is_short"))
+                if blocked and target.mending.repair:
+                    short = on_last_day & target.series_label().isin(*blocked)
+                    target.replace_where(target.traced(rows, "repair"), short, Mode.REPAIR)
+                    blocked = set()
             is_due = (day > last_day) & (day <= through) & ~target.series_label().isin(*blocked)
-            stored = _append_days(target, rows.where(is_due), through)
+            stored = _append_days(target, target.traced(rows.where(is_due), "append"), through)
     if blocked:
         names = ", ".join(series or "the table" for series in sorted(blocked))
         raise LoadStopped(f"{target.job}: the last stored day of {names} has too few rows")
@@ -93,9 +109,14 @@ def catch_up_by_key(
         return rows.withColumn(mode_column, F.lit(mode)) if mode_column else rows
 
     def unseen(_: DateRange) -> DataFrame:
-        finished, new = finished_rows(target), tagged("new")
-        return new if finished is None else new.join(finished, key, "left_anti").select(new.columns)
+        staying, new = finished_rows(target), tagged("new")
+        if staying is None:
+            return new
+        if target.mending.reload:
+            staying = staying.where(~target.mending.reload.holds(target.date_column))
+        return new.join(staying, key, "left_anti").select(new.columns)
 
     with cached(rows):
-        insert_late_rows(target, tagged("late"), key)
+        if not target.mending.reload:
+            insert_late_rows(target, target.traced(tagged("late"), "late"), key)
         return catch_up(target, unseen, through)

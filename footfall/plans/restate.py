@@ -1,19 +1,28 @@
-"""Recomputing the most recent days on every run, which is how late hits get counted."""
+"""Recomputing the most recent days on every run, which is how late hits get counted.
 
+A day is settled once a run has loaded it as the oldest day of its window, or as history before
+that. After an outage, some days have left the window without being settled: they were never loaded,
+or last loaded too early. Every run reports them until a backfill has loaded them.
+"""
+
+import datetime as dt
 import json
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 
-from footfall.functions.dates import ALL_DAYS, DateRange
+from footfall.functions.dates import ALL_DAYS, ONE_DAY, DateRange, is_one_of, merge_ranges
 from footfall.operators.hits import of_views
 from footfall.plans.target import Build, Target
-from footfall.sinks.audit import Mode
-from footfall.sinks.table import Table
+from footfall.sinks.audit import AuditRecord, Mode, Status
 
 # The selections of views whose first load has begun but not ended. Such a load leaves rows behind,
 # yet must not pass for a finished one.
-_NOTE = "unfinished_backfills"
+_UNFINISHED = "unfinished_first_loads"
+# The settled ranges of each view that was loaded by name, and of all views together.
+_SETTLED = "settled_days"
+_ALL_VIEWS = "*"
 
 
 def restate(
@@ -29,25 +38,74 @@ def restate(
 
     By default every stored row of those days goes. With `slices`, the columns that name one, only
     slices that have new rows are replaced. Naming `views` confines the load to them, and with it
-    the question of whether it is the first. Returns the whole table.
+    the question of whether it is the first. A reload or backfill that the target's run asks for is
+    done instead. Returns the whole table.
     """
+    if target.mending.reload:
+        return target.reload(build, of_views(views))
+    if target.mending.backfill:
+        return _backfill(target, build, recent, views)
+
     table, selection = target.table, sorted(views)
     with target.failures_logged(Mode.REPLACE):
-        unfinished = json.loads(table.read_note(_NOTE) or "[]")
+        unfinished = json.loads(table.read_note(_UNFINISHED) or "[]")
         others = [entry for entry in unfinished if entry != selection]
-        backfill = selection in unfinished or _has_no_rows(table, views)
-        days = history if backfill else recent
-        rows, scope = build(days), days.holds(target.date_column) & of_views(views)
-        if backfill:
-            table.write_note(_NOTE, json.dumps([*others, selection]))
+        is_first = selection in unfinished or _was_never_loaded(target, views)
+        days = history if is_first else recent
+        rows = target.traced(build(days), "first" if is_first else "restate")
+        scope = days.holds(target.date_column) & of_views(views)
+        if is_first:
+            table.write_note(_UNFINISHED, json.dumps([*others, selection]))
+        elif missed := missed_days(target, recent, views):
+            message = f"{', '.join(map(str, missed))} left the window unsettled; run a backfill"
+            target.audit.append([AuditRecord(target.job, Status.NACK, Mode.MISSED_DAYS, message)])
         if slices is None:
             stored = target.replace_where(rows, scope)
         else:
             stored = target.replace_slices(rows.where(scope), slices)
-        if backfill:
-            table.write_note(_NOTE, json.dumps(others))
+        _settle(target, [DateRange(days.first or dt.date.min, recent.first)], views)
+        if is_first:
+            table.write_note(_UNFINISHED, json.dumps(others))
         return stored
 
 
-def _has_no_rows(table: Table, views: Sequence[str]) -> bool:
-    return not table.exists() or table.read(where=of_views(views)).isEmpty()
+def missed_days(target: Target, recent: DateRange, views: Sequence[str] = ()) -> list[DateRange]:
+    """The days before the `recent` ones that are not settled for some of the `views`."""
+    settled, gaps = _settled(target), []
+    for view in views or [_ALL_VIEWS]:
+        known = [*settled.get(_ALL_VIEWS, []), *settled.get(view, [])]
+        for before, after in pairwise(merge_ranges([*known, DateRange(recent.first, dt.date.max)])):
+            gaps.append(DateRange(before.last + ONE_DAY, after.first - ONE_DAY))
+    return merge_ranges(gaps)
+
+
+def _backfill(target: Target, build: Build, recent: DateRange, views: Sequence[str]) -> DataFrame:
+    with target.failures_logged(Mode.BACKFILL):
+        missed = missed_days(target, recent, views)
+        span = DateRange(missed[0].first, missed[-1].last) if missed else recent
+        rows = target.traced(build(span), "backfill")
+        if not missed:
+            return target.table.read(rows.schema)
+        days = [day for gap in missed for day in gap.days()]
+        scope = is_one_of(target.date_column, days) & of_views(views)
+        stored = target.replace_where(rows, scope, Mode.BACKFILL, days)
+        _settle(target, missed, views)
+        return stored
+
+
+def _was_never_loaded(target: Target, views: Sequence[str]) -> bool:
+    if not _settled(target).keys().isdisjoint([_ALL_VIEWS, *views]):
+        return False
+    return not target.table.exists() or target.table.read(where=of_views(views)).isEmpty()
+
+
+def _settled(target: Target) -> dict[str, list[DateRange]]:
+    noted = json.loads(target.table.read_note(_SETTLED) or "{}")
+    return {view: list(map(DateRange.parse, ranges)) for view, ranges in noted.items()}
+
+
+def _settle(target: Target, days: Iterable[DateRange], views: Sequence[str]) -> None:
+    settled = _settled(target)
+    for view in views or [_ALL_VIEWS]:
+        settled[view] = merge_ranges([*settled.get(view, []), *days])
+    target.table.write_note(_SETTLED, json.dumps(settled, default=str))

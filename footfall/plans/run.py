@@ -6,7 +6,8 @@ from dataclasses import dataclass, replace
 from pyspark.sql import SparkSession
 
 from footfall.functions.dates import ONE_DAY, DateRange
-from footfall.plans.target import Target
+from footfall.plans.arrivals import Ledger
+from footfall.plans.target import Mending, Target
 from footfall.session import scratch_folder
 from footfall.settings import DEFAULT_RUN_DATE
 from footfall.sinks.audit import AuditLog
@@ -21,12 +22,15 @@ class Run:
     """The business date and time of a run, and the folder that holds its tables.
 
     Jobs never read the clock, so any past run can be repeated. Without a `warehouse`, each job
-    starts from an empty one in scratch space.
+    starts from an empty one in scratch space. If it is `traced`, the rows that it catches up or
+    restates get its date as `run_date`, and a `load_mode`; a table is traced always or never.
     """
 
     date: dt.date = DEFAULT_RUN_DATE
     warehouse: str | None = None
     time: dt.time = dt.time(12)
+    mending: Mending = Mending()
+    traced: bool = False
 
     @property
     def moment(self) -> dt.datetime:
@@ -58,6 +62,10 @@ class Run:
         """The warehouse's audit log."""
         return AuditLog(spark, self.path(spark, AUDIT_TABLE))
 
+    def ledger(self, spark: SparkSession, load: str, table: str) -> Ledger:
+        """The files of an input `table` that a `load` has absorbed."""
+        return Ledger(spark, self.path(spark, f"absorbed_files/{load}"), table)
+
     def target(
         self,
         spark: SparkSession,
@@ -71,7 +79,8 @@ class Run:
         """What `job` loads: the warehouse table of its own name, unless `table` names another."""
         run = self.located(spark)
         stored = Table(spark, run.path(spark, table or job), layout, sort_by=(date_column,))
-        return Target(job, stored, run.audit(spark), date_column, series)
+        traced_to = self.date if self.traced else None
+        return Target(job, stored, run.audit(spark), date_column, series, self.mending, traced_to)
 
 
 AD_HOC = Run()

@@ -1,8 +1,8 @@
 """A job's table together with the audit trail of every change to it."""
 
 import datetime as dt
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import AbstractContextManager, contextmanager
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -12,6 +12,7 @@ from footfall.functions.dates import DateRange
 from footfall.operators.joins import join_null_safe
 from footfall.session import cached
 from footfall.sinks.audit import AuditLog, AuditRecord, Mode, Status
+from footfall.sinks.relational import RelationalTable
 from footfall.sinks.table import Table
 
 # Computes a job's rows for a range of days. It may return other days too; they are ignored.
@@ -23,7 +24,19 @@ DayCounts = dict[tuple[str, dt.date], int]
 # The series of a table that is loaded as a whole.
 WHOLE_TABLE = ""
 
-_MESSAGE_WIDTH = 2000
+
+@dataclass(frozen=True)
+class Mending:
+    """What a run is asked to put right.
+
+    With `repair`, a stored day that would block a checked load is loaded again, and the load goes
+    on. The others take the place of the usual load: `reload` replaces the stored rows of some days,
+    and `backfill` loads the days that a restated table has missed.
+    """
+
+    repair: bool = False
+    reload: DateRange | None = None
+    backfill: bool = False
 
 
 class LoadStopped(RuntimeError):
@@ -38,7 +51,7 @@ def failures_logged(audit: AuditLog, job: str, mode: Mode) -> Iterator[None]:
     except LoadStopped:
         raise
     except Exception as error:
-        message = f"{type(error).__name__}: {error}"[:_MESSAGE_WIDTH]
+        message = f"{type(error).__name__}: {error}"
         audit.append([AuditRecord(job, Status.NACK, mode, message)])
         raise LoadStopped(f"{job} failed: {message}") from error
 
@@ -46,14 +59,22 @@ def failures_logged(audit: AuditLog, job: str, mode: Mode) -> Iterator[None]:
 @dataclass(frozen=True)
 class Target:
     """A table with rows per `date_column`. The `series` columns split it into parts, such as apps,
-    that each have their own progress and audit records.
+    that each have their own progress and audit records. With `traced_to`, a run date, each row
+    tells which run wrote it and how.
     """
 
     job: str
-    table: Table
+    table: Table | RelationalTable
     audit: AuditLog
     date_column: str = "date"
     series: tuple[str, ...] = ()
+    mending: Mending = Mending()
+    traced_to: dt.date | None = None
+
+    def traced(self, rows: DataFrame, load_mode: str) -> DataFrame:
+        """`rows` with their `run_date` and `load_mode`, if the table keeps those."""
+        trace = {"run_date": F.lit(self.traced_to), "load_mode": F.lit(load_mode)}
+        return rows.withColumns(trace) if self.traced_to else rows
 
     def series_label(self) -> Column:
         """The name of a row's series, such as ``my_app/false``."""
@@ -64,9 +85,12 @@ class Target:
         counts = rows.groupBy(self.series_label(), self.date_column).count().collect()
         return {(series, day): count for series, day, count in counts}
 
-    def failures_logged(self, mode: Mode) -> AbstractContextManager[None]:
-        """`failures_logged` for this job."""
-        return failures_logged(self.audit, self.job, mode)
+    @contextmanager
+    def failures_logged(self, mode: Mode) -> Iterator[None]:
+        """`failures_logged` for this job, around a block that finds the table ready for use."""
+        with failures_logged(self.audit, self.job, mode):
+            self.table.prepare()
+            yield
 
     def confirm(self, computed: DayCounts, written: DataFrame, mode: Mode) -> None:
         """Record per date how many of the `computed` rows are found among the `written` ones."""
@@ -102,15 +126,30 @@ class Target:
             self.confirm(computed, written.where(span_of(computed).holds(self.date_column)), mode)
             return stored
 
-    def replace_where(self, rows: DataFrame, scope: Column) -> DataFrame:
-        """`Table.replace_where`, audited. Returns the whole table."""
-        with self.failures_logged(Mode.REPLACE), cached(rows.where(scope)) as incoming:
+    def replace_where(
+        self,
+        rows: DataFrame,
+        scope: Column,
+        mode: Mode = Mode.REPLACE,
+        days: Iterable[dt.date] = (),
+    ) -> DataFrame:
+        """`Table.replace_where`, audited, for `days` even if they are empty. Returns the table."""
+        with self.failures_logged(mode), cached(rows.where(scope)) as incoming:
             computed = self.count_days(incoming)
+            empty_days = set(days).difference(day for _, day in computed)
             self.table.replace_where(incoming, scope)
             stored = self.table.read(rows.schema)
-            self.confirm(computed, stored.where(scope), Mode.REPLACE)
+            expected = computed | {(WHOLE_TABLE, day): 0 for day in empty_days}
+            self.confirm(expected, stored.where(scope), mode)
             return stored
 
+    def reload(self, build: Build, within: Column) -> DataFrame:
+        """Replace the days that the run asks to reload, as far as they are `within` a scope."""
+        days = self.mending.reload
+        with self.failures_logged(Mode.RELOAD):
+            rows, scope = self.traced(build(days), "reload"), days.holds(self.date_column) & within
+            return self.replace_where(rows, scope, Mode.RELOAD, days.days())
+
 
 def span_of(counts: DayCounts) -> DateRange:
     """The range from the earliest to the latest counted date."""

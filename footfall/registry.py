@@ -63,6 +63,9 @@ LOADS = _by_name(
     loads.trend_list_sales_from_reports,
 )
 
+# Loads whose table lies in a relational database.
+DATABASE_LOADS = _by_name(acquisition.traffic_sources_in_database, mailings.campaigns_in_database)
+
 # Jobs that are run for their result.
 REPORTS = _by_name(
     visits.sessionize_hits,

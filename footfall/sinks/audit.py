@@ -32,6 +32,11 @@ class Mode(StrEnum):
     LATE_INSERT = "Late Insert"
     REPLACE = "Replace"
     UPDATE = "Update"
+    SYNC = "Sync"
+    REPAIR = "Repair"
+    RELOAD = "Reload"
+    BACKFILL = "Backfill"
+    MISSED_DAYS = "Missed Days"
     CONSISTENCY = "Consistency Check"
     DISPATCH = "Application Run Mode"
 
@@ -69,6 +74,11 @@ class AuditLog:
             folder = f"{self.path}/{now:%Y-%m-%d}/{uuid.uuid4().hex}"
             small_frame(self.spark, entries, _SCHEMA).write.parquet(folder)
 
+    def succeeded(self, job: str, mode: Mode, rows: int) -> None:
+        """Record a step that stored `rows` of no particular date."""
+        counts = {"source_rows": rows, "stored_rows": rows}
+        self.append([AuditRecord(job, Status.ACK, mode, "all rows stored", **counts)])
+
     def read(self) -> DataFrame:
         """Every record."""
         if not files.exists(self.spark, self.path):

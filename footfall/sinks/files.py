@@ -1,10 +1,11 @@
 """The few file operations that DataFrames do not offer, on any file system that Spark can read."""
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -29,13 +30,17 @@ def has_partitions(spark: SparkSession, path: str) -> bool:
 
 
 def read_text(spark: SparkSession, path: str) -> str:
-    """The content of a small text file; empty if there is no such file."""
+    """The content of a small text file; empty if there is no such file or its checksum is wrong."""
     file_system, location = _locate(spark, path)
     if not file_system.exists(location):
         return ""
     stream = file_system.open(location)
     try:
-        return bytes(stream.readAllBytes()).decode()
+        return bytes(stream.readAllBytes()).decode(errors="replace")
+    except Py4JJavaError as error:
+        if error.java_exception.getClass().getSimpleName() != "ChecksumException":
+            raise
+        return ""
     finally:
         stream.close()
 

@@ -1,7 +1,5 @@
 """How a table's rows are divided into folders. Layouts combine with ``|``, outer folder first."""
 
-from collections.abc import Sequence
-
 # Each folder column, with the SQL that derives it from a row.
 Layout = dict[str, str]
 
@@ -28,13 +26,3 @@ def by_tag(column: str) -> Layout:
 def by_range(column: str, size: int) -> Layout:
     """A folder per `size` consecutive values of a counter."""
     return {f"{DERIVED}range": f"{column} DIV {size}"}
-
-
-def by_bucket(keys: Sequence[str], buckets: int) -> Layout:
-    """A fixed number of folders by hash, for tables that are updated by key."""
-    return {f"{DERIVED}bucket": bucket_of(keys, buckets)}
-
-
-def bucket_of(keys: Sequence[str], buckets: int) -> str:
-    """The SQL for a row's folder number under `by_bucket`."""
-    return f"int(pmod(xxhash64({', '.join(keys)}), {buckets}))"

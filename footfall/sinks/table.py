@@ -4,25 +4,32 @@ Every change but `append` is a single dynamic partition overwrite. Spark builds
 aside and swaps them in once all tasks have succeeded, so a failed job leaves the table as it was,
 a rerun gives the same rows, and folders that the change does not touch are never rewritten.
 
+The swap itself is not atomic. So a change that carries stored rows over first writes the folders'
+new content to a journal, from which the next load finishes a swap that was killed halfway.
+
 Such an overwrite cannot empty a folder, and this module deletes nothing itself. A folder that loses
 all its rows is overwritten with one placeholder, flagged `_vacant`, which `read` leaves out.
 """
 
+import json
 import secrets
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from footfall.functions.dates import is_one_of
 from footfall.operators.joins import join_null_safe
 from footfall.session import cached, session_option
-from footfall.sinks import files
+from footfall.sinks import files, notes
 from footfall.sinks.layouts import DERIVED, Layout
 
 VACANT = "_vacant"
 
+_JOURNAL = "journal"
+_DYNAMIC = {"partitionOverwriteMode": "dynamic"}
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _SMALLEST_TASK = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
 
@@ -62,11 +69,30 @@ class Table:
         names = rows.selectExpr(_folder_name(self.layout.values())).distinct().collect()
         return F.expr(_folder_name(self.layout)).isin([name for (name,) in names])
 
-    def append(self, rows: DataFrame) -> None:
-        """Add rows as new files, without reading or rewriting what is stored."""
+    def on_days_of(self, rows: DataFrame) -> Column:
+        """The filter for `read` that takes only the dates of `rows`, from only their folders."""
+        places = rows.selectExpr("date", _folder_name(self.layout.values())).distinct().collect()
+        in_folders = F.expr(_folder_name(self.layout)).isin(list({name for _, name in places}))
+        return in_folders & is_one_of("date", {day for day, _ in places})
+
+    def prepare(self) -> None:
+        """Finish the change of a load that was killed while swapping folders in."""
+        if journalled := self.read_note(_JOURNAL):
+            schema = StructType.fromJson(json.loads(journalled))
+            self._overwrite(self.spark.read.schema(schema).parquet(self._journal(f"{_JOURNAL}=0")))
+            self.write_note(_JOURNAL, "")
+
+    def append(self, rows: DataFrame) -> int:
+        """Add rows as new files, without reading or rewriting what is stored; tell how many."""
         # Under a shared attempt number, a commit would adopt the files that a killed job left.
         attempt = {"mapreduce.job.application.attempt.id": secrets.randbelow(2**31)}
-        self._write(self._filed(rows), "append", attempt)
+        self.prepare()
+        return self._write(self._filed(rows), "append", attempt)
+
+    def replace_folders(self, rows: DataFrame) -> int:
+        """Make `rows` the whole content of the folders they belong to, and tell their number."""
+        self.prepare()
+        return self._overwrite(self._filed(rows))
 
     def replace_slices(
         self, rows: DataFrame, keys: Sequence[str], also_clear: DataFrame | None = None
@@ -75,6 +101,7 @@ class Table:
 
         Slices without new rows stay, unless their keys are listed in `also_clear`.
         """
+        self.prepare()
         fills_whole_folders = set(keys) == set(self.layout) and also_clear is None
         if fills_whole_folders or not self.exists():
             self._overwrite(self._filed(rows))
@@ -86,10 +113,11 @@ class Table:
             stored = self._scan(rows.schema).where(self.in_folders_of(slices))
             kept = join_null_safe(stored, slices, keys, "left_anti")
             content = kept.unionByName(self._filed(rows))
-            self._overwrite(content if also_clear is None else self._covering(content, stored))
+            self._rewrite(content if also_clear is None else self._covering(content, stored))
 
     def replace_where(self, rows: DataFrame, scope: Column) -> None:
         """Make the part of the table within `scope` equal to the part of `rows` within it."""
+        self.prepare()
         incoming = self._filed(rows.where(scope))
         if not self.exists():
             self._overwrite(incoming)
@@ -98,36 +126,28 @@ class Table:
             stored = self._scan(rows.schema)
             touched = stored.where(self.in_folders_of(stored.where(scope).unionByName(incoming)))
             kept = touched.where(~scope.eqNullSafe(True))
-            self._overwrite(self._covering(kept.unionByName(incoming), touched))
+            self._rewrite(self._covering(kept.unionByName(incoming), touched))
 
     def update(self, rows: DataFrame, key: str) -> None:
         """Overwrite stored rows by unique `key`, moving them between folders if need be.
 
         Rows whose key is not stored are ignored.
         """
+        self.prepare()
         stored = self._scan(rows.schema)
         with cached(self._filed(rows).join(stored, key, "left_semi")) as changed:
             outdated = stored.join(changed, key, "left_semi")
             touched = stored.where(self.in_folders_of(outdated.unionByName(changed)))
             kept = touched.join(changed, key, "left_anti")
-            self._overwrite(self._covering(kept.unionByName(changed), touched))
-
-    def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
-        """Upsert: rewrite the folders of `rows` with `combine` of their stored and new rows."""
-        if not self.exists():
-            self._overwrite(self._filed(combine(rows)))
-            return
-        with cached(rows):
-            stored = self.read(rows.schema, self.in_folders_of(rows))
-            self._overwrite(self._filed(combine(stored.unionByName(rows))))
+            self._rewrite(self._covering(kept.unionByName(changed), touched))
 
     def read_note(self, name: str) -> str:
         """A short text that a load left beside the data; empty if there is none."""
-        return files.read_text(self.spark, f"{self.path}/_{name}")
+        return notes.read_note(self.spark, f"{self.path}/_{name}")
 
     def write_note(self, name: str, text: str) -> None:
         """Leave a short text beside the data. Parquet readers skip it."""
-        files.write_text(self.spark, f"{self.path}/_{name}", text)
+        notes.write_note(self.spark, f"{self.path}/_{name}", text)
 
     def _filed(self, rows: DataFrame) -> DataFrame:
         """`rows` as they are stored: with their folder columns and the placeholder flag."""
@@ -153,10 +173,21 @@ class Table:
         placeholders = emptied.withColumn(VACANT, F.lit(True))
         return content.unionByName(placeholders, allowMissingColumns=True)
 
-    def _overwrite(self, filed: DataFrame) -> None:
-        self._write(filed, "overwrite", {"partitionOverwriteMode": "dynamic"})
+    def _journal(self, folder: str = "") -> str:
+        return f"{self.path}/_{_JOURNAL}/rows/{folder}"
+
+    def _rewrite(self, filed: DataFrame) -> None:
+        counted, written = _counted(filed.hint("rebalance"))
+        writer = counted.withColumn(_JOURNAL, F.lit(0)).write.options(**_DYNAMIC)
+        writer.parquet(self._journal(), "overwrite", _JOURNAL)
+        if written():
+            self.write_note(_JOURNAL, filed.schema.json())
+            self.prepare()
+
+    def _overwrite(self, filed: DataFrame) -> int:
+        return self._write(filed, "overwrite", _DYNAMIC)
 
-    def _write(self, filed: DataFrame, mode: str, options: dict) -> None:
+    def _write(self, filed: DataFrame, mode: str, options: dict) -> int:
         if not self.layout:
             raise ValueError(f"writing to {self.path} needs its layout")
         # Either way, a large folder is split over many tasks and a small one makes a single file.
@@ -165,10 +196,18 @@ class Table:
             arranged = filed.orderBy(*order)
         else:
             arranged = filed.hint("rebalance", *self.layout).sortWithinPartitions(*order)
+        counted, written = _counted(arranged)
         # Creating a file costs more than filling a small one, so spread even tiny folders out.
         with session_option(filed.sparkSession, _SMALLEST_TASK, "1b"):
-            writer = arranged.write.mode(mode).options(**options)
+            writer = counted.write.mode(mode).options(**options)
             writer.partitionBy(*self.layout).parquet(self.path)
+        return written()
+
+
+def _counted(rows: DataFrame) -> tuple[DataFrame, Callable[[], int]]:
+    """`rows`, and a function that tells their number once they have been written."""
+    observation = Observation()
+    return rows.observe(observation, F.count("*").alias("rows")), lambda: observation.get["rows"]
 
 
 def _folder_name(parts: Iterable[str]) -> str:

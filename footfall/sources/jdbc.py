@@ -1,8 +1,8 @@
-"""Relational databases: parallel reads, bulk appends and all-or-nothing replacement of days."""
+"""Relational databases: parallel reads, bulk appends, and all-or-nothing changes in place."""
 
 import os
 import uuid
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 
@@ -61,7 +61,7 @@ class Database:
         """Insert `rows` in batches, first creating the table with `column_types` if need be.
 
         Each task is one transaction. An executor that is lost just after its commit has its rows
-        inserted a second time; `replace_days` guards against that.
+        inserted a second time; the other changes go through a staging table and guard against that.
         """
         options = {"batchsize": self.batch_rows, "numPartitions": self.connections}
         if column_types:
@@ -72,30 +72,107 @@ class Database:
     def replace_days(
         self, rows: DataFrame, table: str, days: DateRange, date_column: str = "date"
     ) -> None:
-        """Make `days` of a table equal to those days of `rows`, or else change nothing.
+        """Make `days` of a table equal to those days of `rows`, or else change nothing."""
+        column = self._quoted(rows.sparkSession, date_column)
+        bounds = ((">=", days.first), ("<=", days.last))
+        scope = " AND ".join(f"{column} {sign} {{d '{day}'}}" for sign, day in bounds if day)
+        self._replace(rows.where(days.holds(date_column)), table, lambda _: scope or "1 = 1")
+
+    def replace_slices(
+        self,
+        rows: DataFrame,
+        table: str,
+        keys: Sequence[str],
+        column_types: Mapping[str, str] | None = None,
+    ) -> None:
+        """Swap in `rows` for those of a table that the database finds equal in `keys`.
 
-        The tasks fill a staging table, and one transaction then moves its rows into place.
+        Either all slices change or none does, and other rows are not touched.
         """
-        spark, rows = rows.sparkSession, rows.where(days.holds(date_column))
-        quote = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url).quoteIdentifier
-        columns, staging = ", ".join(map(quote, rows.columns)), f"{table}_{uuid.uuid4().hex[:8]}"
-        bounds = ((">=", days.first), ("<=", days.last))
-        tests = [f"{quote(date_column)} {sign} {{d '{day}'}}" for sign, day in bounds if day]
 
-        expected = rows.count()
-        for name in (table, staging):
-            self.append(rows.limit(0), name)
+        def has_new_rows(staging: str) -> str:
+            return f"EXISTS (SELECT 1 {self._matching(rows.sparkSession, staging, table, keys)})"
+
+        self._replace(rows, table, has_new_rows, keys, column_types)
+
+    def update(
+        self,
+        rows: DataFrame,
+        table: str,
+        key: str,
+        column_types: Mapping[str, str] | None = None,
+        keep_if_null: bool = False,
+    ) -> None:
+        """Set the columns that `rows` has in the table's rows with their unique `key`.
+
+        Nothing is inserted. With `keep_if_null`, a cell for which there is no new value stays.
+        """
+        spark = rows.sparkSession
+        with self._staging(rows, table, [key], column_types) as staging:
+            matching, assignments = self._matching(spark, staging, table, [key]), []
+            for column in (self._quoted(spark, name) for name in rows.columns if name != key):
+                value = f"(SELECT {column} {matching})"
+                value = f"COALESCE({value}, {column})" if keep_if_null else value
+                assignments.append(f"{column} = {value}")
+            with self._transaction(spark) as execute:
+                changes = ", ".join(assignments)
+                execute(f"UPDATE {table} SET {changes} WHERE EXISTS (SELECT 1 {matching})")
+
+    def _replace(
+        self,
+        rows: DataFrame,
+        table: str,
+        outdated: Callable[[str], str],
+        keys: Sequence[str] = (),
+        column_types: Mapping[str, str] | None = None,
+    ) -> None:
+        """Delete what is `outdated`, given the staging table's name, and insert, all at once."""
+        spark, expected = rows.sparkSession, rows.count()
+        columns = ", ".join(self._quoted(spark, name) for name in rows.columns)
+        self.append(rows.limit(0), table, column_types)
+        with (
+            self._staging(rows, table, keys, column_types) as staging,
+            self._transaction(spark) as execute,
+        ):
+            execute(f"DELETE FROM {table} WHERE {outdated(staging)}")
+            moved = execute(f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {staging}")
+            if moved != expected:
+                raise RuntimeError(f"{moved} rows were staged for {table}, not {expected}")
+
+    @contextmanager
+    def _staging(
+        self,
+        rows: DataFrame,
+        table: str,
+        keys: Sequence[str],
+        column_types: Mapping[str, str] | None,
+    ) -> Iterator[str]:
+        """For the block, a new table that the tasks have filled with `rows`, indexed on `keys`."""
+        spark, staging = rows.sparkSession, f"{table}_{uuid.uuid4().hex[:8]}"
+        self.append(rows.limit(0), staging, column_types)
         try:
             self.append(rows, staging)
-            with self._transaction(spark) as execute:
-                execute(f"DELETE FROM {table} WHERE {' AND '.join(tests) or '1 = 1'}")
-                moved = execute(f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {staging}")
-                if moved != expected:
-                    raise RuntimeError(f"{moved} rows were staged for {table}, not {expected}")
+            if keys:
+                indexed = ", ".join(self._quoted(spark, key) for key in keys)
+                with self._transaction(spark) as execute:
+                    execute(f"CREATE INDEX keys_{uuid.uuid4().hex[:8]} ON {staging} ({indexed})")
+            yield staging
         finally:
             with self._transaction(spark) as execute:
                 execute(f"DROP TABLE {staging}")
 
+    def _matching(self, spark: SparkSession, staging: str, table: str, keys: Sequence[str]) -> str:
+        """The clauses that find the staged rows with the `keys` of the table's current row."""
+        columns = (self._quoted(spark, key) for key in keys)
+        equal = " AND ".join(f"{staging}.{column} = {table}.{column}" for column in columns)
+        return f"FROM {staging} WHERE {equal}"
+
+    def _dialect(self, spark: SparkSession):
+        return getattr(spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects").get(self.url)
+
+    def _quoted(self, spark: SparkSession, column: str) -> str:
+        return self._dialect(spark).quoteIdentifier(column)
+
     def _properties(self) -> dict[str, str]:
         secret = {"password": os.environ[self.password_variable]} if self.password_variable else {}
         return {**self.options, **secret}
@@ -107,8 +184,7 @@ class Database:
         options = jvm.org.apache.spark.sql.execution.datasources.jdbc.JDBCOptions(
             jvm.PythonUtils.toScalaMap(settings)
         )
-        dialect = jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
-        connection = dialect.createConnectionFactory(options).apply(-1)
+        connection = self._dialect(spark).createConnectionFactory(options).apply(-1)
         connection.setAutoCommit(False)
         try:
             yield connection.createStatement().executeUpdate

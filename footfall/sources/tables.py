@@ -24,9 +24,22 @@ class Inputs:
     folder: str
     elsewhere: Mapping[str, str | DataFrame] = field(default_factory=dict)
 
+    @classmethod
+    def of(cls, data_dir: "DataDir") -> "Inputs":
+        """The inputs that a job's `data_dir` stands for."""
+        return data_dir if isinstance(data_dir, cls) else cls(str(data_dir))
+
+    def with_table(self, table: str, source: str | DataFrame) -> "Inputs":
+        """The same inputs, but for one table."""
+        return Inputs(self.folder, {**self.elsewhere, table: source})
+
+    def location(self, table: str) -> str | DataFrame:
+        """The path of a table, or the DataFrame that stands for it."""
+        return self.elsewhere.get(table, f"{self.folder.rstrip('/')}/{table}.parquet")
+
     def open(self, spark: SparkSession, table: str) -> DataFrame:
         """A table as it is stored."""
-        source = self.elsewhere.get(table, f"{self.folder.rstrip('/')}/{table}.parquet")
+        source = self.location(table)
         return source if isinstance(source, DataFrame) else spark.read.parquet(source)
 
 
@@ -44,8 +57,7 @@ def read_table(
 
     Input that lacks a declared column is refused; imposing the schema would fill it with nulls.
     """
-    inputs = data_dir if isinstance(data_dir, Inputs) else Inputs(str(data_dir))
-    stored = inputs.open(spark, table)
+    stored = Inputs.of(data_dir).open(spark, table)
     found = dict(stored.dtypes)
     declared = {f.name: f.dataType.simpleString() for f in StructType.fromDDL(schemas[table])}
     if missing := [name for name in declared if name not in found]:

@@ -20,25 +20,34 @@ from footfall.functions.dates import ONE_DAY, is_one_of
 from footfall.operators.hits import assign_local_day
 from footfall.plans.run import AD_HOC, Run
 from footfall.session import cached
+from footfall.sinks.keyed import KeyedTable
 from footfall.sinks.layouts import Layout, by_day
 from footfall.sinks.table import Table
 
 
 class Follower(ABC):
-    """Keeps the warehouse table `name` current from the columns it `reads` of a `source` stream."""
+    """Keeps the warehouse table `name` current from the columns it `reads` of a `source` stream.
+
+    A small table has a `layout`. One that grows with the traffic has `keys` instead, so that a
+    batch writes only the rows that it changes.
+    """
 
     name: str
     source: str = "hits"
     reads: tuple[str, ...]
     schema: str
     layout: Layout
+    keys: tuple[str, ...] = ()
 
     def __init__(self, spark: SparkSession, run: Run = AD_HOC) -> None:
         run = run.located(spark)
         self.spark = spark
-        self.table = Table(spark, run.path(spark, self.name), self.layout)
+        path = run.path(spark, self.name)
+        kind, division = (KeyedTable, self.keys) if self.keys else (Table, self.layout)
+        self.table = kind(spark, path, division)
+        self.batch_no = 0
         self._state = run.path(spark, f"stream_state/{self.name}")
-        self._log = Table(spark, f"{self._state}/log", by_day())
+        self.log = Table(spark, f"{self._state}/log", by_day())
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The job's row-by-row work. By default, hits get their local day."""
@@ -65,18 +74,24 @@ class Follower(ABC):
 
     def remember(self, rows: DataFrame) -> list[dt.date]:
         """Append rows to the log, and tell which dates they have."""
-        self._log.append(rows)
-        return [day for (day,) in rows.select("date").distinct().collect()]
+        self.log.append(rows)
+        return dates_of(rows)
 
     def recall(self, schema: StructType, days: Iterable[dt.date]) -> DataFrame:
         """All logged rows of some days."""
-        return self._log.read(schema, is_one_of("date", days))
+        return self.log.read(schema, is_one_of("date", days))
 
-    def _apply_batch(self, batch: DataFrame, _batch_id: int) -> None:
+    def _apply_batch(self, batch: DataFrame, batch_no: int) -> None:
+        self.batch_no = batch_no
         with cached(batch.distinct()) as rows:
             self.apply(rows)
 
 
+def dates_of(rows: DataFrame) -> list[dt.date]:
+    """The distinct values of `date`."""
+    return [day for (day,) in rows.select("date").distinct().collect()]
+
+
 def days_around(days: Iterable[dt.date], before: int = 0, after: int = 0) -> set[dt.date]:
     """The given days together with their neighbours."""
     return {day + shift * ONE_DAY for day in days for shift in range(-before, after + 1)}

@@ -1,9 +1,15 @@
 """Campaign figures that follow the stream of mailing-service responses."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
-from footfall.sinks.layouts import by_bucket
-from footfall.sources.email_feed import latest_summaries, read_summaries
+from footfall.sources.email_feed import (
+    TYPED_SUMMARY,
+    latest_summaries,
+    read_summaries,
+    unless_older,
+)
 from footfall.streaming.follower import Follower
 
 
@@ -13,14 +19,11 @@ class CampaignSummaries(Follower):
     name = "live_campaign_summaries"
     source = "email_responses"
     reads = ("response_id", "kind", "campaign_id", "fetched_at", "body")
-    schema = """
-        campaign_id string, response_id bigint, fetched_at timestamp_ntz, sent bigint,
-        opened bigint, unique_clicks bigint, unsubscribe bigint
-    """
-    layout = by_bucket(("campaign_id",), 16)
+    schema = TYPED_SUMMARY
+    keys = ("campaign_id",)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return read_summaries(stream)
 
     def apply(self, batch: DataFrame) -> None:
-        self.table.merge(batch, latest_summaries)
+        self.table.merge(latest_summaries(batch), partial(unless_older, key="campaign_id"))

@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions.dates import is_one_of
-from footfall.operators.hits import IS_PURCHASE, VISITOR, distinct_hits
+from footfall.operators.hits import IS_PURCHASE, VISITOR
 from footfall.operators.joins import join_hot_keys
 from footfall.operators.payloads import expand_json_payload
 from footfall.operators.sequences import match_latest_before
 from footfall.plans.run import AD_HOC, Run
-from footfall.session import cached
-from footfall.sinks.layouts import by_day, by_month
+from footfall.session import cached, staged
+from footfall.sinks.layouts import by_month
 from footfall.sources.catalog import Catalog
 from footfall.sources.tables import DataDir
 from footfall.streaming.follower import Follower, days_around
@@ -33,7 +33,7 @@ class BannerPurchases(Follower):
         revenue decimal(18,2), click_hit_id bigint, click_ts timestamp_ntz, promo_id string,
         date date
     """
-    layout = by_day()
+    keys = ("purchase_hit_id",)
     within = dt.timedelta(minutes=30)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -46,7 +46,7 @@ class BannerPurchases(Follower):
         hits = join_hot_keys(logged, batch.select(*VISITOR).distinct(), VISITOR, "left_semi")
         purchases = hits.where(IS_PURCHASE).where(is_one_of("date", days))
         matches = match_latest_before(
-            distinct_hits(purchases, *VISITOR, "date", "ts", "transaction_id", "revenue"),
+            purchases.select("hit_id", *VISITOR, "date", "ts", "transaction_id", "revenue"),
             hits.where(_IS_BANNER_CLICK).select(*VISITOR, "ts", "hit_id", "promo_id"),
             self.within,
         ).selectExpr(
@@ -59,7 +59,7 @@ class BannerPurchases(Follower):
             "match.promo_id",
             "date",
         )
-        self.table.replace_slices(matches, ["date", "purchase_hit_id"])
+        self.table.replace(matches)
 
 
 class FreshCartAdds(Follower):
@@ -84,8 +84,10 @@ class FreshCartAdds(Follower):
         groceries = Catalog(self.spark, self._data_dir).fresh_variants(main_tree_only=True)
         with cached(join_hot_keys(batch, groceries, ["variant_id"]).drop("variant_id")) as adds:
             logged = self.recall(adds.schema, self.remember(adds))
+            touched = staged(adds.select("hour_start").distinct(), "hours")
         hours = (
-            logged.distinct()
+            logged.join(touched, "hour_start", "left_semi")
+            .distinct()
             .groupBy("hour_start", "supply_cat")
             .agg(F.count("*").alias("adds"), F.count_distinct("cart_id").alias("carts"))
         )

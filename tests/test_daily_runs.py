@@ -13,13 +13,14 @@ from footfall.jobs.marketing.apps import app_attribution, read_attribution_feed
 from footfall.jobs.traffic.acquisition import traffic_sources
 from footfall.jobs.traffic.ingest import hit_table, ingest_hits
 from footfall.plans.run import Run
-from footfall.plans.target import LoadStopped
+from footfall.plans.target import LoadStopped, Mending
 from footfall.registry import LOADS
 from footfall.sources.hits import read_hits
 from footfall.sources.tables import Inputs, SchemaError
 from footfall.sql_definitions import definition
 from tests.support import (
     assert_matches_sql,
+    assert_same_rows,
     data_files,
     day,
     hit,
@@ -32,6 +33,16 @@ from tests.support import (
 )
 
 NIGHTLY = sorted(set(LOADS) - {"ingest_hits", "approx_active_users", "refresh_campaigns"})
+# The loads that do more for a reload than hand it to a load plan.
+OWN_RELOADS = (
+    "ingest_hits",
+    "visitor_profiles",
+    "approx_active_users",
+    "period_users",
+    "app_attribution",
+    "email_campaign_kpis",
+    "site_search_from_reports",
+)
 
 
 @pytest.fixture(scope="module")
@@ -68,6 +79,25 @@ def test_two_nights_on_ingested_hits_equal_one_full_load(two_nights, name):
     assert matching_rows > 0
 
 
+@pytest.fixture(scope="module")
+def reloads(request, spark, messy_dir, tmp_path_factory):
+    root = tmp_path_factory.mktemp("reloads")
+
+    def compare(job):
+        run = Run(warehouse=str(root / job))
+        loaded = rows(LOADS[job](spark, messy_dir, run))
+        spring = Mending(reload=DateRange(day("2021-03-01"), day("2021-04-08")))
+        assert_same_rows(LOADS[job](spark, messy_dir, replace(run, mending=spring)), loaded)
+        return len(loaded)
+
+    yield from in_background(compare, selected(request, "job"))
+
+
+@pytest.mark.parametrize("job", OWN_RELOADS)
+def test_reloading_unchanged_input_changes_no_row(reloads, job):
+    assert reloads[job].result() > 0
+
+
 def test_ingesting_the_same_deliveries_again_adds_nothing(spark, messy_dir, ingested):
     path = ingested.elsewhere["hits"]
     before = data_files(path)

@@ -4,6 +4,7 @@ import pytest
 
 from footfall.functions.dates import ALL_DAYS, DateRange
 from footfall.jobs.shop.categories import root_categories
+from footfall.sinks.relational import RelationalTable
 from footfall.sources.jdbc import Database, Ranges, embedded_database
 from footfall.sources.tables import Inputs, read_table
 from tests.support import day, failing, frame, rows
@@ -59,3 +60,25 @@ def test_a_failed_or_repeated_task_leaves_the_table_as_it_was(spark, database):
     assert rows(database.read_table(spark, "t")) == rows(old)
     own_tables = "SELECT tablename FROM sys.systables WHERE tabletype = 'T'"
     assert rows(database.read_query(spark, own_tables)) == [("T",)]
+
+
+def test_an_update_sets_rows_or_cells_in_place_and_never_inserts(spark, database):
+    schema, long = "id int, note string, n int", "😀 " * 40_000
+    database.append(frame(spark, schema, [(n, "old", n) for n in (1, 2, 3)]), "t")
+    database.update(frame(spark, schema, [(1, None, 7), (9, "new", 9)]), "t", "id")
+    cells = frame(spark, schema, [(2, None, 8), (3, long, None)])
+    database.update(cells, "t", "id", keep_if_null=True)
+    assert rows(database.read_table(spark, "t")) == [(1, None, 7), (2, "old", 8), (3, long, 3)]
+
+
+def test_slices_are_replaced_by_exact_view_name(spark, database, tmp_path):
+    columns, views = {"date": "DATE", "view": "STRING", "n": "INT"}, ["Web", "Web ", "web", "'"]
+    table = RelationalTable(spark, database, "t", columns, str(tmp_path), ("view",))
+    table.prepare()
+    schema = "date date, view string, n int"
+    old = [(date, view, 1) for date in DAYS[:2] for view in views]
+    table.replace_slices(frame(spark, schema, old), ["date", "view"])
+    new = [(DAYS[0], "Web", 2)] * 2
+    for _ in range(2):
+        table.replace_slices(frame(spark, schema, new), ["date", "view"])
+        assert rows(table.read()) == sorted(old[1:] + new)

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from footfall.functions.dates import DateRange, is_one_of
+from footfall.sinks.keyed import KeyedTable, read_stored
 from footfall.sinks.layouts import by_day, by_month, by_tag
 from footfall.sinks.paged import PagedExport
 from footfall.sinks.table import Table
@@ -77,7 +78,7 @@ def test_a_failed_write_changes_nothing(spark, table):
         lambda: table.replace_slices(broken, ["date", "view_name"]),
         lambda: table.replace_where(broken, F.lit(True)),
         lambda: table.update(broken, "id"),
-        lambda: table.merge(frame(spark, SCHEMA, STORED), lambda both: failing(both, "n")),
+        lambda: table.replace_folders(broken),
     ]
     for write in writes:
         with pytest.raises(Exception, match="made-up failure"):
@@ -96,6 +97,52 @@ def test_an_append_does_not_adopt_the_files_of_a_killed_job(spark, tmp_path):
     assert content(table) == STORED
 
 
+class DiesWhileSwapping(Table):
+    """Takes a folder away and stops, as if killed before its successor was moved in."""
+
+    def _overwrite(self, filed):
+        shutil.rmtree(Path(self.path, "by_month=2021-01-01"))
+        raise InterruptedError("made-up stop")
+
+
+def test_a_month_that_is_lost_in_a_swap_is_rebuilt_by_the_next_load(spark, tmp_path):
+    table = Table(spark, str(tmp_path / "table"), by_month())
+    table.append(frame(spark, SCHEMA, STORED))
+    new, dying = [(5, JAN_2, "Web", 2)], DiesWhileSwapping(spark, table.path, table.layout)
+    with pytest.raises(InterruptedError):
+        dying.replace_slices(frame(spark, SCHEMA, new), ["date"])
+    assert content(table) == STORED[3:]
+    table.prepare()
+    assert content(table) == [*STORED[:2], STORED[3], *new]
+
+
+def test_a_note_that_is_cut_short_gives_way_to_the_one_before(spark, tmp_path):
+    table = Table(spark, str(tmp_path))
+    for text in ("first", "second", "third"):
+        table.write_note("progress", text)
+    assert table.read_note("progress") == "third"
+    (newest,) = (path for path in tmp_path.glob("_progress.?") if b"third" in path.read_bytes())
+    # Cut on purpose.
+    newest.write_bytes(newest.read_bytes()[:-2])
+    assert table.read_note("progress") == "second"
+
+
+def test_a_keyed_table_writes_only_what_changes_and_merges_its_layers(spark, tmp_path):
+    table, schema = KeyedTable(spark, str(tmp_path), ("id",)), "id int, n int"
+    expected = dict.fromkeys(range(1000), 0)
+    table.replace(frame(spark, schema, expected.items()))
+    first_files = data_files(tmp_path)
+    for n in range(1, 10):
+        change = {n % 4: n, 1000 + n: n}
+        assert table.replace(frame(spark, schema, change.items())) == 2
+        expected |= change
+    with pytest.raises(Exception, match="made-up failure"):
+        table.merge(frame(spark, schema, [(1, 99)]), lambda _, new: failing(new, "n"))
+    assert table.replace(frame(spark, schema, [])) == 0
+    assert rows(read_stored(spark, table.path)) == sorted(expected.items())
+    assert first_files < data_files(tmp_path) and len(list(tmp_path.glob("by_layer=*"))) == 7
+
+
 def test_any_text_can_be_a_tag(spark, tmp_path):
     names = [None, "", "007", "a/b=c", "..", "وب", "x" * 500]
     stored = [(n, JAN_1, name, 1) for n, name in enumerate(names)]
