@@ -28,8 +28,8 @@ def fit_trends(daily: DataFrame, half_life: float = HALF_LIFE_DAYS) -> DataFrame
     """Per view: its `level` on `last_day`, the daily `slope` and the `factors` of the weekdays.
 
     Every day counts, with a weight that halves every `half_life` days. Each is compared with the
-    median of the two weeks around it, and clipped if it is far off, so a sale's one-day peak bends
-    neither trend nor pattern. Days without hits are taken for gaps.
+    median of the two weeks around it. If far off, it is clipped and weighs that much less, so a
+    sale's one-day peak bends neither trend nor pattern. Days without hits are taken for gaps.
     """
     view = Window.partitionBy("view_name")
     fortnight = F.sort_array(F.collect_list("users").over(view.orderBy("day").rangeBetween(-7, 7)))
@@ -41,11 +41,12 @@ def fit_trends(daily: DataFrame, half_life: float = HALF_LIFE_DAYS) -> DataFrame
         daily.withColumn("day", F.unix_date("date"))
         .withColumn("last_day", F.max("day").over(view))
         .withColumn("age", F.expr("double(last_day - day)"))
-        .withColumn("weight", F.pow(0.5, F.col("age") / half_life))
         .withColumn("around", fortnight)
         .withColumn("usual", F.expr("around[int(size(around) / 2)]"))
         .withColumn("lift", F.expr(f"greatest(least(users / usual, {_PEAK}), {_SLUMP})"))
-        .withColumn("lasting", lasting)
+        .withColumn("trust", F.expr("exp(-abs(ln(users / (usual * lift))))"))
+        .withColumn("weight", F.col("trust") * F.pow(0.5, F.col("age") / half_life))
+        .withColumn("lasting", F.col("trust") * lasting)
         .withColumn("factor", (lifts + _PRIOR_DAYS) / (observed + _PRIOR_DAYS))
         .withColumn("steady", F.expr("usual * lift / factor"))
     )
