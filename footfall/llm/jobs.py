@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.llm.corpus import read_corpus, utf8
+from footfall.llm.fingerprints import fingerprint
 from footfall.llm.language import identify_languages, train_language_filters
 from footfall.llm.minhash import Similarity
 from footfall.llm.mixing import Mix, plan_mix, repeating_weights
@@ -104,6 +105,11 @@ def quality_scores(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     return score_documents(described, model).withColumns(verdicts)
 
 
+def document_fingerprints(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """The fingerprint of every document; equal texts have equal ones."""
+    return read_corpus(spark, data_dir).select("doc_id", fingerprint().alias("fingerprint"))
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Group the documents whose sets of word pairs are at least 80% alike."""
     return group_near_duplicates(read_corpus(spark, data_dir), Similarity(shingle_words=2))
