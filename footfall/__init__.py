@@ -1,3 +1,3 @@
 """Clickstream, marketing and shop analytics on PySpark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
