@@ -6,7 +6,9 @@ worker encodes a piece only the first time that it sees it.
 """
 
 import os
+import re
 import string
+import struct
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -17,16 +19,19 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from footfall.llm.tasks import chunks, joined
+from footfall.llm.tasks import joined
 
 ID_TYPE = np.dtype("<u4")
 
 _PIECES_REMEMBERED = 1_200_000
-_CHARS_AT_ONCE = 4000
 
 # Made-up text with every kind of neighbour that a cut can have.
 _PROBE = "It's  a  test,\n\n of CUTS...  é! 12 345 x'll <a>(b)\tÉté ?\r\n-z 中.  "
 
+# Unicode normalisation and case folding change these letters one by one, whatever surrounds them.
+_LATIN_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_PLAIN_WORD = re.compile(f" ?[{_LATIN_LETTERS}]+")
+
 
 def _byte_class(chars: str) -> np.ndarray:
     return np.isin(np.arange(256), list(chars.encode()))
@@ -74,31 +79,44 @@ class PieceEncoder:
     """Encodes UTF-8 texts, remembering the ids of a bounded number of their pieces.
 
     Cutting suits tokenizers that split words from punctuation and white space before they merge
-    bytes. One that encodes a probe differently when it is cut gets its texts whole, and so does any
-    text that spells out one of the tokenizer's added tokens.
+    bytes. A piece that is one plain word needs no splitting, and goes straight to their model. A
+    tokenizer that encodes a probe differently this way gets its texts whole, and so does any text
+    that spells out one of the tokenizer's added tokens.
     """
 
     def __init__(self, tokenizer: Tokenizer):
         self._tokenizer = tokenizer
         self._known: dict[bytes, bytes] = {}
         self._added = [t.content.encode() for t in tokenizer.get_added_tokens_decoder().values()]
-        probe = [_PROBE.encode()]
-        self._may_cut = self._encode_cut(probe) == self._encode_whole(probe)
+        self._tokenize_word = tokenizer.model.tokenize
+        self._spelling = {ord(letter): self._spelt(letter) for letter in _LATIN_LETTERS}
+        self._spelling[ord(" ")] = self._spelt(" a").removesuffix(self._spelt("a"))
+        probe = [_PROBE.encode(), f"{_LATIN_LETTERS} {_LATIN_LETTERS}".encode()]
+        self._may_cut = self._encode_cut(probe) == list(map(self._encode_whole, probe))
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """The packed ids of each text."""
         if not self._may_cut:
-            return self._encode_whole(texts)
+            return list(map(self._encode_whole, texts))
         plain = [not any(token in text for token in self._added) for text in texts]
         cut = iter(self._encode_cut(list(compress(texts, plain))))
-        return [next(cut) if ok else self._encode_whole([raw])[0] for raw, ok in zip(texts, plain)]
+        return [next(cut) if ok else self._encode_whole(raw) for raw, ok in zip(texts, plain)]
+
+    def _spelt(self, text: str) -> str:
+        """`text` as the tokenizer's model gets to see it."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        text = normalizer.normalize_str(text) if normalizer else text
+        return "".join(word for word, _ in splitter.pre_tokenize_str(text)) if splitter else text
+
+    def _encode_whole(self, raw: bytes) -> bytes:
+        texts = [raw.decode(errors="replace")]
+        return _packed(self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)[0].ids)
 
-    def _encode_whole(self, texts: list[bytes]) -> list[bytes]:
-        packed = []
-        for batch in chunks((raw.decode(errors="replace") for raw in texts), len, _CHARS_AT_ONCE):
-            encodings = self._tokenizer.encode_batch_fast(batch, add_special_tokens=False)
-            packed += [np.array(encoding.ids, ID_TYPE).tobytes() for encoding in encodings]
-        return packed
+    def _encode_piece(self, raw: bytes) -> bytes:
+        word = raw.decode(errors="replace")
+        if not _PLAIN_WORD.fullmatch(word):
+            return self._encode_whole(raw)
+        return _packed([token.id for token in self._tokenize_word(word.translate(self._spelling))])
 
     def _encode_cut(self, texts: list[bytes]) -> list[bytes]:
         data, bounds = joined(texts)
@@ -117,12 +135,15 @@ class PieceEncoder:
             # Frequent pieces turn up early, so the older half is the one worth keeping.
             self._known = dict(islice(self._known.items(), _PIECES_REMEMBERED // 2))
         found = list(map(self._known.get, pieces))
-        missing = [at for at, ids in enumerate(found) if ids is None]
-        for at, ids in zip(missing, self._encode_whole([pieces[at] for at in missing])):
-            found[at] = self._known[pieces[at]] = ids
+        for at in [at for at, ids in enumerate(found) if ids is None]:
+            found[at] = self._known[pieces[at]] = self._encode_piece(pieces[at])
         return found
 
 
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 @lru_cache(maxsize=1)
 def _encoder(path: str, job: uuid.UUID) -> PieceEncoder:
     """The encoder that a worker's tasks share until another `job` needs one."""
