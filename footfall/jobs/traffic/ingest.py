@@ -31,11 +31,14 @@ def store_new_hits(table: Table, deliveries: DataFrame) -> int:
     Stored files are never rewritten, and only the ids of the days that the deliveries touch are
     read. After a failure at any point, loading the same deliveries again completes the table.
     """
-    hits = _dated(deliveries)
+    hits, its_days, count_before = _dated(deliveries), F.lit(True), 0
     if table.exists():
+        its_days = table.in_folders_of(hits)
+        stored = table.read(hits.schema, its_days)
         # Copies are then dropped within the shuffle that this join needs anyway.
-        hits = hits.join(table.read(hits.schema, table.in_folders_of(hits)), "hit_id", "left_anti")
-    return table.append(hits.distinct())
+        hits, count_before = hits.join(stored, "hit_id", "left_anti"), stored.count()
+    table.append(hits.distinct())
+    return table.read(hits.schema, its_days).count() - count_before
 
 
 def ingest_hits(

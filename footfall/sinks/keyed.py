@@ -49,14 +49,19 @@ class KeyedTable:
     def replace(self, rows: DataFrame) -> int:
         """Swap in `rows` for all stored rows with their keys, and tell how many they are."""
         layers = self._layers()
-        folder, size = self._write(rows, layers)
-        if size:
-            self._commit([*layers, (folder, size)])
-            self._compact(rows.schema)
+        with cached(rows):
+            if size := rows.count():
+                self._commit([*layers, (self._write(rows, layers), size)])
+        self._compact(rows.schema)
         return size
 
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> int:
-        """`replace` the keys of `rows` by `combine` of their stored rows and of `rows`."""
+        """`replace` the keys of `rows` by `combine` of their stored rows and of `rows`.
+
+        `combine` must pass on the rows whose key is not stored as they are.
+        """
+        if not self.exists():
+            return self.replace(rows)
         with cached(rows):
             stored = self.read(rows.schema).join(rows, list(self.keys), "left_semi")
             return self.replace(combine(stored, rows).select(rows.columns))
@@ -66,8 +71,8 @@ class KeyedTable:
         for oldest in range(len(layers) - _MERGED_AT_ONCE + 1):
             own_size, *newer_sizes = (size for _, size in layers[oldest:])
             if sum(newer_sizes) >= own_size:
-                merged = self._write(self._visible(layers[oldest:], schema), layers)
-                self._commit([*layers[:oldest], merged])
+                folder = self._write(self._visible(layers[oldest:], schema), layers)
+                self._commit([*layers[:oldest], (folder, self._content(folder, schema).count())])
                 return
 
     def _visible(self, layers: Layers, schema: StructType | None) -> DataFrame:
@@ -80,9 +85,10 @@ class KeyedTable:
         )
         return stack([contents[-1], *unhidden])
 
-    def _write(self, rows: DataFrame, in_use: Layers) -> tuple[int, int]:
+    def _write(self, rows: DataFrame, in_use: Layers) -> int:
         folder = next(number for number in count() if number not in dict(in_use))
-        return folder, self._folder(folder).replace_folders(rows)
+        self._folder(folder).replace_folders(rows)
+        return folder
 
     def _content(self, folder: int, schema: StructType | None) -> DataFrame:
         return self._folder(folder).read(schema, F.col(_LAYER) == folder)

@@ -13,10 +13,10 @@ all its rows is overwritten with one placeholder, flagged `_vacant`, which `read
 
 import json
 import secrets
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -29,6 +29,7 @@ from footfall.sinks.layouts import DERIVED, Layout
 VACANT = "_vacant"
 
 _JOURNAL = "journal"
+_CHANGE = "_change"
 _DYNAMIC = {"partitionOverwriteMode": "dynamic"}
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _SMALLEST_TASK = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
@@ -77,22 +78,24 @@ class Table:
 
     def prepare(self) -> None:
         """Finish the change of a load that was killed while swapping folders in."""
-        if journalled := self.read_note(_JOURNAL):
-            schema = StructType.fromJson(json.loads(journalled))
-            self._overwrite(self.spark.read.schema(schema).parquet(self._journal(f"{_JOURNAL}=0")))
+        if note := self.read_note(_JOURNAL):
+            change, schema = json.loads(note)
+            reader = self.spark.read.schema(StructType.fromJson(schema))
+            journal = reader.parquet(self._journal(f"{_JOURNAL}=0"))
+            self._overwrite(journal.where(F.col(_CHANGE) == change).drop(_CHANGE))
             self.write_note(_JOURNAL, "")
 
-    def append(self, rows: DataFrame) -> int:
-        """Add rows as new files, without reading or rewriting what is stored; tell how many."""
+    def append(self, rows: DataFrame) -> None:
+        """Add rows as new files, without reading or rewriting what is stored."""
         # Under a shared attempt number, a commit would adopt the files that a killed job left.
         attempt = {"mapreduce.job.application.attempt.id": secrets.randbelow(2**31)}
         self.prepare()
-        return self._write(self._filed(rows), "append", attempt)
+        self._write(self._filed(rows), "append", attempt)
 
-    def replace_folders(self, rows: DataFrame) -> int:
-        """Make `rows` the whole content of the folders they belong to, and tell their number."""
+    def replace_folders(self, rows: DataFrame) -> None:
+        """Make `rows` the whole content of the folders to which they belong."""
         self.prepare()
-        return self._overwrite(self._filed(rows))
+        self._overwrite(self._filed(rows))
 
     def replace_slices(
         self, rows: DataFrame, keys: Sequence[str], also_clear: DataFrame | None = None
@@ -177,17 +180,18 @@ class Table:
         return f"{self.path}/_{_JOURNAL}/rows/{folder}"
 
     def _rewrite(self, filed: DataFrame) -> None:
-        counted, written = _counted(filed.hint("rebalance"))
-        writer = counted.withColumn(_JOURNAL, F.lit(0)).write.options(**_DYNAMIC)
+        # A change without rows leaves the journal as it was, so its rows say whose they are.
+        change = secrets.token_hex()
+        journal = filed.hint("rebalance").withColumn(_CHANGE, F.lit(change))
+        writer = journal.withColumn(_JOURNAL, F.lit(0)).write.options(**_DYNAMIC)
         writer.parquet(self._journal(), "overwrite", _JOURNAL)
-        if written():
-            self.write_note(_JOURNAL, filed.schema.json())
-            self.prepare()
+        self.write_note(_JOURNAL, json.dumps([change, journal.schema.jsonValue()]))
+        self.prepare()
 
-    def _overwrite(self, filed: DataFrame) -> int:
-        return self._write(filed, "overwrite", _DYNAMIC)
+    def _overwrite(self, filed: DataFrame) -> None:
+        self._write(filed, "overwrite", _DYNAMIC)
 
-    def _write(self, filed: DataFrame, mode: str, options: dict) -> int:
+    def _write(self, filed: DataFrame, mode: str, options: dict) -> None:
         if not self.layout:
             raise ValueError(f"writing to {self.path} needs its layout")
         # Either way, a large folder is split over many tasks and a small one makes a single file.
@@ -196,18 +200,10 @@ class Table:
             arranged = filed.orderBy(*order)
         else:
             arranged = filed.hint("rebalance", *self.layout).sortWithinPartitions(*order)
-        counted, written = _counted(arranged)
         # Creating a file costs more than filling a small one, so spread even tiny folders out.
         with session_option(filed.sparkSession, _SMALLEST_TASK, "1b"):
-            writer = counted.write.mode(mode).options(**options)
+            writer = arranged.write.mode(mode).options(**options)
             writer.partitionBy(*self.layout).parquet(self.path)
-        return written()
-
-
-def _counted(rows: DataFrame) -> tuple[DataFrame, Callable[[], int]]:
-    """`rows`, and a function that tells their number once they have been written."""
-    observation = Observation()
-    return rows.observe(observation, F.count("*").alias("rows")), lambda: observation.get["rows"]
 
 
 def _folder_name(parts: Iterable[str]) -> str:
