@@ -41,7 +41,9 @@ def pack_documents(
     parts = F.broadcast(totals.select("part", sum_before("tokens", ["part"]).alias("part_start")))
 
     size, width = sequence_length, ID_TYPE.itemsize
-    windows = f"explode(sequence(doc_start div {size}, (doc_start + doc_tokens - 1) div {size}))"
+    # Measuring the ids here makes Spark fetch them once per document, not once per piece.
+    last_token = f"doc_start + length(ids) div {width} - 1"
+    windows = f"explode(sequence(doc_start div {size}, ({last_token}) div {size}))"
     return (
         encoded.join(parts, "part")
         .withColumn("doc_start", F.expr("part_start + place"))
