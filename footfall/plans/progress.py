@@ -43,10 +43,19 @@ def finished_rows(target: Target) -> DataFrame | None:
 
 
 def last_dates(target: Target, finished: DataFrame | None) -> dict[str, dt.date]:
-    """The latest date of each series among the `finished_rows`."""
+    """The latest date of each series among the `finished_rows`.
+
+    Of a table that is loaded as a whole, only the newest folder is read, unless it has none.
+    """
     if finished is None:
         return {}
-    return dict(finished.groupBy(target.series_label()).agg(F.max(target.date_column)).collect())
+
+    def since(first: dt.date | None) -> dict[str, dt.date]:
+        rows = finished.where(DateRange(first).holds(target.date_column))
+        return dict(rows.groupBy(target.series_label()).agg(F.max(target.date_column)).collect())
+
+    newest = None if target.series else target.table.newest_folder_day()
+    return (newest and since(newest)) or since(None)
 
 
 @contextmanager

@@ -21,6 +21,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """The names of what lies directly in a folder."""
+    file_system, location = _locate(spark, path)
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths
+    return [entry.getName() for entry in paths(file_system.listStatus(location))]
+
+
 def has_partitions(spark: SparkSession, path: str) -> bool:
     """Whether a folder holds at least one ``column=value`` folder."""
     file_system, location = _locate(spark, path)

@@ -43,6 +43,9 @@ class RelationalTable:
         chosen = stored if where is None else stored.where(where)
         return chosen.select(*(schema.names if schema else self.column_types))
 
+    def newest_folder_day(self) -> None:
+        """None, as a database has no folders."""
+
     def replace_slices(
         self, rows: DataFrame, keys: Sequence[str], also_clear: DataFrame | None = None
     ) -> None:

@@ -11,7 +11,9 @@ Such an overwrite cannot empty a folder, and this module deletes nothing itself.
 all its rows is overwritten with one placeholder, flagged `_vacant`, which `read` leaves out.
 """
 
+import datetime as dt
 import json
+import re
 import secrets
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field
@@ -28,6 +30,7 @@ from footfall.sinks.layouts import DERIVED, Layout
 
 VACANT = "_vacant"
 
+_DATED_FOLDER = re.compile(r"\w+=(\d{4}-\d\d-\d\d)")
 _JOURNAL = "journal"
 _CHANGE = "_change"
 _DYNAMIC = {"partitionOverwriteMode": "dynamic"}
@@ -65,6 +68,11 @@ class Table:
             stored, names = self._scan(schema), schema.names
         return (stored if where is None else stored.where(where)).selectExpr(*names)
 
+    def newest_folder_day(self) -> dt.date | None:
+        """The first day of the latest folder, if the outer folders are days or months."""
+        names = map(_DATED_FOLDER.fullmatch, files.folder_names(self.spark, self.path))
+        return max((dt.date.fromisoformat(name[1]) for name in names if name), default=None)
+
     def in_folders_of(self, rows: DataFrame) -> Column:
         """The filter for `read` that opens only the folders to which `rows` belong."""
         names = rows.selectExpr(_folder_name(self.layout.values())).distinct().collect()
@@ -144,6 +152,11 @@ class Table:
             kept = touched.join(changed, key, "left_anti")
             self._rewrite(self._covering(kept.unionByName(changed), touched))
 
+    def compact(self, schema: StructType, folders: Column) -> None:
+        """Rewrite whole `folders` of small appends into few files, with each distinct row once."""
+        self.prepare()
+        self._rewrite(self._scan(schema).where(folders).distinct())
+
     def read_note(self, name: str) -> str:
         """A short text that a load left beside the data; empty if there is none."""
         return notes.read_note(self.spark, f"{self.path}/_{name}")

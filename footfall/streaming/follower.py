@@ -24,6 +24,8 @@ from footfall.sinks.keyed import KeyedTable
 from footfall.sinks.layouts import Layout, by_day
 from footfall.sinks.table import Table
 
+COMPACT_EVERY = 32
+
 
 class Follower(ABC):
     """Keeps the warehouse table `name` current from the columns it `reads` of a `source` stream.
@@ -73,9 +75,13 @@ class Follower(ABC):
         return self.table.read(StructType.fromDDL(self.schema))
 
     def remember(self, rows: DataFrame) -> list[dt.date]:
-        """Append rows to the log, and tell which dates they have."""
-        self.log.append(rows)
-        return dates_of(rows)
+        """Append rows to the log and tell their dates, whose folders are compacted now and then."""
+        with cached(rows):
+            days = dates_of(rows)
+            self.log.append(rows)
+        if (self.batch_no + 1) % COMPACT_EVERY == 0:
+            self.log.compact(rows.schema, is_one_of("date", days))
+        return days
 
     def recall(self, schema: StructType, days: Iterable[dt.date]) -> DataFrame:
         """All logged rows of some days."""
@@ -83,6 +89,7 @@ class Follower(ABC):
 
     def _apply_batch(self, batch: DataFrame, batch_no: int) -> None:
         self.batch_no = batch_no
+        self.log.prepare()
         with cached(batch.distinct()) as rows:
             self.apply(rows)
 
