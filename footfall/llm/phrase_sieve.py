@@ -76,7 +76,9 @@ def sieve(
             found = pieces.compress(pieces["repeated"] | pieces["unsorted"] | pieces["crowded"])
             yield pa.record_batch({name: found[name].copy() for name in PIECE.names[2:-1]})
 
-    dealt = map_batches(rows, deal_pieces, "shard int, pieces binary")
+    # Where a piece goes depends on its batch, so a task that is run again must form the same ones.
+    ordered = rows.sortWithinPartitions("doc_key", "text_key")
+    dealt = map_batches(ordered, deal_pieces, "shard int, pieces binary")
     return map_batches(dealt.repartitionById(shards, "shard"), sieve_shards, _FINDINGS)
 
 
