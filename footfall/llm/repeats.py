@@ -28,6 +28,7 @@ from footfall.llm.corpus import set_aside, utf8
 from footfall.llm.phrase_sieve import PIECE, sieve
 from footfall.llm.prefix_free import MIN_DEPTH, corpus_order, enumerate_runs, parse_texts
 from footfall.llm.tasks import chunks, map_tuples, per_row, tuples_of
+from footfall.operators.joins import join_hot_keys
 from footfall.session import staged
 
 MIN_BYTES = 200
@@ -72,7 +73,7 @@ def with_repeated_spans(
 
     def texts_with(flag: str) -> DataFrame:
         # All columns come along, so that Spark shuffles the texts once for this join and the last.
-        chosen = rows.join(_runs_by_text(found.where(flag)), _KEY)
+        chosen = join_hot_keys(rows, _runs_by_text(found.where(flag)), _KEY)
         return chosen.select(*_KEY, "runs", text, *rows.drop(*_KEY, "text").columns)
 
     sorted_out = _sort_suffixes(texts_with("unsorted"), min_bytes)
@@ -88,7 +89,7 @@ def with_repeated_spans(
 
     spans = runs.select(*_KEY, per_row(cover, _SPANS)("runs").alias("spans"))
     found_or_none = F.coalesce("spans", F.array().cast(_SPANS)).alias("spans")
-    return rows.join(spans, _KEY, "left").select(*inputs, found_or_none)
+    return join_hot_keys(rows, spans, _KEY, "left").select(*inputs, found_or_none)
 
 
 def bytes_outside_spans() -> Column:
