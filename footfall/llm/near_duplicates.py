@@ -128,8 +128,10 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> Da
             if similarity.are_linked(shingles(first), shingles(second)):
                 yield pair
 
+    # A pivot can be in very many pairs. Spark splits such a key by bytes, so it is joined last,
+    # when the pairs already carry their other texts.
     with_texts = pairs
-    for end in ("a", "b"):
+    for end in ("b", "a"):
         with_texts = with_texts.join(texts.selectExpr(f"node AS {end}", f"text AS text_{end}"), end)
     compared = with_texts.select("text_a", "text_b", *pairs.columns)
     return staged(map_tuples(compared, confirm_links, pairs.schema.toDDL()), "links")
