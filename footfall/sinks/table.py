@@ -32,6 +32,7 @@ VACANT = "_vacant"
 
 _DATED_FOLDER = re.compile(r"\w+=(\d{4}-\d\d-\d\d)")
 _JOURNAL = "journal"
+_JOURNAL_FOLDER = f"{DERIVED}journal"
 _CHANGE = "_change"
 _DYNAMIC = {"partitionOverwriteMode": "dynamic"}
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
@@ -88,9 +89,8 @@ class Table:
         """Finish the change of a load that was killed while swapping folders in."""
         if note := self.read_note(_JOURNAL):
             change, schema = json.loads(note)
-            reader = self.spark.read.schema(StructType.fromJson(schema))
-            journal = reader.parquet(self._journal(f"{_JOURNAL}=0"))
-            self._overwrite(journal.where(F.col(_CHANGE) == change).drop(_CHANGE))
+            journal = self.spark.read.schema(StructType.fromJson(schema)).parquet(self._journal())
+            self._overwrite(journal.where(F.col(_CHANGE) == change).drop(_CHANGE, _JOURNAL_FOLDER))
             self.write_note(_JOURNAL, "")
 
     def append(self, rows: DataFrame) -> None:
@@ -189,15 +189,15 @@ class Table:
         placeholders = emptied.withColumn(VACANT, F.lit(True))
         return content.unionByName(placeholders, allowMissingColumns=True)
 
-    def _journal(self, folder: str = "") -> str:
-        return f"{self.path}/_{_JOURNAL}/rows/{folder}"
+    def _journal(self) -> str:
+        return f"{self.path}/_{_JOURNAL}/rows"
 
     def _rewrite(self, filed: DataFrame) -> None:
         # A change without rows leaves the journal as it was, so its rows say whose they are.
         change = secrets.token_hex()
-        journal = filed.hint("rebalance").withColumn(_CHANGE, F.lit(change))
-        writer = journal.withColumn(_JOURNAL, F.lit(0)).write.options(**_DYNAMIC)
-        writer.parquet(self._journal(), "overwrite", _JOURNAL)
+        marks = {_CHANGE: F.lit(change), _JOURNAL_FOLDER: F.lit(0)}
+        journal = filed.hint("rebalance").withColumns(marks)
+        journal.write.options(**_DYNAMIC).parquet(self._journal(), "overwrite", _JOURNAL_FOLDER)
         self.write_note(_JOURNAL, json.dumps([change, journal.schema.jsonValue()]))
         self.prepare()
 

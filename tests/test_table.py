@@ -66,6 +66,15 @@ def test_a_table_can_be_emptied_and_filled_again(spark, table):
     assert content(table) == STORED
 
 
+def test_a_change_without_rows_changes_nothing_before_or_after_a_real_one(spark, table):
+    nothing, march = frame(spark, SCHEMA, []), DateRange(day("2021-03-01")).holds()
+    table.replace_where(nothing, march)
+    table.replace_where(nothing, F.col("id") == 1)
+    table.append(frame(spark, SCHEMA, STORED[:1]))
+    table.replace_where(nothing, march)
+    assert content(table) == STORED
+
+
 def test_an_update_moves_rows_and_never_inserts(spark, table):
     table.update(frame(spark, SCHEMA, [(4, JAN_2, "App", None), (9, JAN_2, "App", 2)]), "id")
     assert content(table) == [*STORED[:3], (4, JAN_2, "App", None)]
