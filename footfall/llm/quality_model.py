@@ -7,6 +7,7 @@ calibrated views are weighed into one probability.
 """
 
 from dataclasses import dataclass
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,8 @@ from pyspark.sql import functions as F
 from footfall.llm.corpus import staged_bulk, utf8
 from footfall.llm.quality_views import VIEWS, content_view, feature_matrix, metadata_view
 from footfall.llm.tasks import per_batch, per_row
-from footfall.operators.ranking import top_per_group
+from footfall.operators.shaping import stack
+from footfall.session import staged
 
 _NEWTON_STEPS = 25
 _VIEW_PENALTIES = {"content": 0.02, "metadata": 1.0}
@@ -198,8 +200,12 @@ def _nominate(
         .where(is_sure(F.abs("odds")))
         .withColumn("label", (F.col("odds") > 0).cast("int"))
     )
-    surest = top_per_group(opinions, ["teacher", "label"], [-F.abs("odds"), "doc_id"], count)
-    return surest.select("doc_id", "teacher", "label")
+    opinions = staged(opinions, "opinions")
+    rankings = (
+        opinions.where(f"teacher = '{view}' AND label = {label}").orderBy(-F.abs("odds"), "doc_id")
+        for view, label in product(VIEWS, (0, 1))
+    )
+    return stack(ranking.limit(count) for ranking in rankings).select("doc_id", "teacher", "label")
 
 
 def _calibrated_odds(
