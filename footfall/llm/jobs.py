@@ -11,7 +11,7 @@ from footfall.llm.mixing import Mix, plan_mix, repeating_weights
 from footfall.llm.near_duplicates import group_near_duplicates
 from footfall.llm.packing import pack_documents
 from footfall.llm.quality_model import co_train, describe_documents, score_documents
-from footfall.llm.quality_rules import BASE_RULES, judge_documents
+from footfall.llm.quality_rules import BASE_RULES, first_broken, judge_documents
 from footfall.llm.repeats import bytes_outside_spans, with_repeated_spans
 from footfall.llm.token_files import read_token_files, write_token_files
 from footfall.llm.tokenizing import Vocabulary
@@ -92,7 +92,7 @@ def repeated_passages(spark: SparkSession, data_dir: DataDir) -> DataFrame:
 def rule_verdicts(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Each document's basic counts, whether it fails a base rule and whether it is kept."""
     measures = {name: F.col(name) for name in REPORTED_MEASURES}
-    base_failed = F.array_contains(F.array(*(rule.rejects(measures) for rule in BASE_RULES)), True)
+    base_failed = first_broken(BASE_RULES, measures).isNotNull()
     judged = judge_documents(read_corpus(spark, data_dir), REPORTED_MEASURES)
     return judged.select("doc_id", *measures, base_failed.alias("base_failed"), "kept")
 

@@ -1,19 +1,21 @@
 """Quality rules as a short-circuit cascade, in DataFrame operations only.
 
 A document is rejected by the first rule that it breaks, and later rules are never evaluated on it.
+A measure is computed when the first rule needs it, and then serves all that follow.
+
 Each rule is timed and tried on a sample, and the rules are put in the order of rejections per
 second. The sample decides only the order, and so the cost. It cannot change which documents stay.
 """
 
 import time
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.llm.corpus import text_or_empty
-from footfall.llm.text_measures import MEASURES
+from footfall.llm.text_measures import Known, inputs_of, with_measures
 from footfall.session import staged
 
 SAMPLE_ROWS = 1000
@@ -25,11 +27,11 @@ _TIMER_RESOLUTION = 0.005
 class Rule:
     """Rejects the documents for which `rejects` is true; null rejects nothing.
 
-    It is given the columns of `text_measures.MEASURES` by name, and the `text` itself.
+    Its parameters name the columns that it is given: `text`, or any of `text_measures.MEASURES`.
     """
 
     name: str
-    rejects: Callable[[Mapping[str, Column]], Column]
+    rejects: Callable[..., Column]
 
 
 @dataclass(frozen=True)
@@ -42,18 +44,35 @@ class Step:
 
 
 BASE_RULES = (
-    Rule("too_short", lambda m: m["n_words"] < 10),
-    Rule("repeated_words", lambda m: 100 * m["n_repeat_words"] > 20 * m["n_words"]),
+    Rule("too_short", lambda n_words: n_words < 10),
+    Rule("repeated_words", lambda n_repeat_words, n_words: 100 * n_repeat_words > 20 * n_words),
 )
 RULES = (
     *BASE_RULES,
-    Rule("symbols", lambda m: 100 * m["n_symbols"] > 5 * m["word_chars"]),
-    Rule("capitals", lambda m: 100 * m["n_capitals"] > 50 * m["word_chars"]),
-    Rule("few_letters", lambda m: 100 * m["n_non_letters"] > 50 * m["word_chars"]),
-    Rule("repeated_lines", lambda m: 100 * m["n_dup_lines"] > 50 * m["n_lines"]),
+    Rule("symbols", lambda n_symbols, word_chars: 100 * n_symbols > 5 * word_chars),
+    Rule("capitals", lambda n_capitals, word_chars: 100 * n_capitals > 50 * word_chars),
+    Rule("few_letters", lambda n_non_letters, word_chars: 100 * n_non_letters > 50 * word_chars),
+    Rule("repeated_lines", lambda n_dup_lines, n_lines: 100 * n_dup_lines > 50 * n_lines),
 )
 
 
+def first_broken(rules: Sequence[Rule], known: Known) -> Column:
+    """The name of the first of `rules` that a row breaks, given the measures already `known`.
+
+    The rules are nested CASE expressions, which Spark evaluates only as far as the first true one.
+    """
+    if not rules:
+        return F.lit(None).cast("string")
+    rule, *later = rules
+    names = inputs_of(rule.rejects)
+
+    def judge(known: Known) -> Column:
+        is_broken = rule.rejects(*(known[name] for name in names))
+        return F.when(is_broken, rule.name).otherwise(first_broken(later, known))
+
+    return with_measures(names, known, judge)
+
+
 def order_rules(
     docs: DataFrame, rules: Sequence[Rule] = RULES, sample_rows: int = SAMPLE_ROWS
 ) -> list[Step]:
@@ -67,8 +86,7 @@ def order_rules(
     fraction = min(1.0, sample_rows / max(docs.count(), 1))
     drawn = docs.select(text_or_empty().alias("text")).sample(fraction, seed=0)
     sample = staged(drawn.repartition(_SAMPLE_PARTITIONS), "rule-sample")
-    measures = _measures(F.col("text"))
-    verdicts = [rule.rejects(measures) for rule in rules]
+    verdicts = [first_broken([rule], {"text": F.col("text")}) for rule in rules]
 
     passing = sample.groupBy(F.array(*verdicts)).count().collect()
     reading = min(_seconds(sample, F.octet_length("text")) for _ in range(2))
@@ -90,8 +108,8 @@ def keep_passing(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     A null text is judged as an empty one, which the default rules reject. No other column is read,
     repeated rows are each judged alike, and no rows give no rows.
     """
-    rejected_by = _first_broken(order_rules(docs, rules), _measures(text_or_empty()))
-    return docs.where(rejected_by.isNull())
+    cascade = [step.rule for step in order_rules(docs, rules)]
+    return docs.where(first_broken(cascade, {"text": text_or_empty()}).isNull())
 
 
 def judge_documents(
@@ -103,24 +121,15 @@ def judge_documents(
     others only where the cascade reaches them. Of several rules that a row breaks, `rejected_by`
     names the one that came first in this run. Null ids pass through and other columns are dropped.
     """
-    measures = _measures(text_or_empty())
-    measured = docs.select("doc_id", "text", *(measures[name].alias(name) for name in reported))
-    stored = {name: F.col(name) for name in reported}
-    rejected_by = _first_broken(order_rules(docs, rules), measures | stored)
-    judged = measured.select("doc_id", *reported, rejected_by.alias("rejected_by"))
-    return judged.withColumn("kept", F.col("rejected_by").isNull())
+    cascade = [step.rule for step in order_rules(docs, rules)]
 
+    def judge(known: Known) -> Column:
+        rejected_by = first_broken(cascade, known).alias("rejected_by")
+        return F.struct(*(known[name].alias(name) for name in reported), rejected_by)
 
-def _measures(text: Column) -> dict[str, Column]:
-    return {"text": text, **{name: count(text).cast("bigint") for name, count in MEASURES.items()}}
-
-
-def _first_broken(steps: Sequence[Step], measures: Mapping[str, Column]) -> Column:
-    """One CASE expression, which Spark evaluates only as far as its first true branch."""
-    cascade = F.when(F.lit(False), "")
-    for step in steps:
-        cascade = cascade.when(step.rule.rejects(measures), step.rule.name)
-    return cascade
+    verdict = with_measures(reported, {"text": text_or_empty()}, judge)
+    judged = docs.select("doc_id", F.inline(F.array(verdict)))
+    return judged.withColumn("kept", F.col("rejected_by").isNull())
 
 
 def _seconds(sample: DataFrame, value: Column) -> float:

@@ -1,6 +1,11 @@
-"""Counts over a whole text, as built-in column expressions. The text must not be null."""
+"""Counts over a whole text, as built-in column expressions.
 
-from collections.abc import Callable
+A measure names what it is computed from by its parameters: the `text`, which must not be null, or
+another measure.
+"""
+
+import inspect
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -9,16 +14,27 @@ from footfall.llm.corpus import SPACES, WORD
 
 REPEAT_WINDOW = 5
 
+Known = Mapping[str, Column]
+
+
+def words(text: Column) -> Column:
+    """The runs of characters between ASCII white space."""
+    return F.regexp_extract_all(text, F.lit(WORD), 0)
+
+
+def lines(text: Column) -> Column:
+    """The lines that have a word."""
+    return F.filter(F.split(text, "\n"), lambda line: line.rlike(f"[^{SPACES}]"))
+
 
-def n_words(text: Column) -> Column:
-    """Runs of characters between ASCII white space."""
-    return F.regexp_count(text, F.lit(WORD))
+def n_words(words: Column) -> Column:
+    """Words."""
+    return F.size(words)
 
 
-def word_chars(text: Column) -> Column:
+def word_chars(words: Column) -> Column:
     """Code points in words."""
-    without_blanks = F.replace(text, F.lit(" "), F.lit(""))
-    return F.length(F.regexp_replace(without_blanks, f"[{SPACES}]+", ""))
+    return F.length(F.concat_ws("", words))
 
 
 def n_symbols(text: Column) -> Column:
@@ -36,33 +52,71 @@ def n_non_letters(text: Column) -> Column:
     return F.length(F.regexp_replace(text, rf"[a-z{SPACES}\p{{L}}\p{{M}}]+", ""))
 
 
-def n_lines(text: Column) -> Column:
+def n_lines(lines: Column) -> Column:
     """Lines with a word."""
-    return F.size(_lines(text))
+    return F.size(lines)
 
 
-def n_dup_lines(text: Column) -> Column:
+def n_dup_lines(lines: Column) -> Column:
     """Lines with a word that equal an earlier line."""
-    return _given(_lines(text), lambda lines: F.size(lines) - F.size(F.array_distinct(lines)))
+    return F.size(lines) - F.size(F.array_distinct(lines))
 
 
-def n_repeat_words(text: Column) -> Column:
+def n_repeat_words(words: Column) -> Column:
     """Words in windows of five words that occur twice or more in the text, the first included.
 
     Windows are compared as text. They are sorted only if a hash set shows that some repeat, so a
     text of n words takes n log n steps at most.
     """
 
-    def windows_of(words: Column) -> Column:
-        count = F.size(words) - (REPEAT_WINDOW - 1)
-        starts = F.when(count > 0, F.sequence(F.lit(1), count))
-        return F.transform(starts, lambda at: F.concat_ws(" ", F.slice(words, at, REPEAT_WINDOW)))
-
     def covered(windows: Column) -> Column:
         some_repeat = F.size(F.array_distinct(windows)) < F.size(windows)
         return F.when(some_repeat, _covered_words(_repeated_starts(windows))).otherwise(0)
 
-    return _given(_given(F.regexp_extract_all(text, F.lit(WORD), 0), windows_of), covered)
+    count = F.size(words) - (REPEAT_WINDOW - 1)
+    starts = F.when(count > 0, F.sequence(F.lit(1), count))
+    windows = F.transform(starts, lambda at: F.concat_ws(" ", F.slice(words, at, REPEAT_WINDOW)))
+    return _given(windows, covered)
+
+
+_LISTS = (words, lines)
+_COUNTS = (
+    n_words,
+    word_chars,
+    n_symbols,
+    n_capitals,
+    n_non_letters,
+    n_lines,
+    n_dup_lines,
+    n_repeat_words,
+)
+MEASURES = {measure.__name__: measure for measure in (*_LISTS, *_COUNTS)}
+
+
+def inputs_of(function: Callable[..., Column]) -> list[str]:
+    """The measures that a function's parameters name."""
+    return list(inspect.signature(function).parameters)
+
+
+def with_measures(names: Sequence[str], known: Known, body: Callable[[Known], Column]) -> Column:
+    """`body` of the `known` measures and those `names`.
+
+    Each is computed once, and only for the rows on which this expression is evaluated.
+    """
+    name = next((name for name in names if name not in known), None)
+    if name is None:
+        return body(known)
+    if name not in MEASURES:
+        raise ValueError(f"unknown measure {name}; use text, {', '.join(MEASURES)}")
+    measure = MEASURES[name]
+    (source,) = inputs_of(measure)
+    if source not in known:
+        return with_measures([source, *names], known, body)
+    value = measure(known[source])
+    return _given(
+        value if measure in _LISTS else value.cast("bigint"),
+        lambda bound: with_measures(names, {**known, name: bound}, body),
+    )
 
 
 def _given(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -70,10 +124,6 @@ def _given(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def _lines(text: Column) -> Column:
-    return F.filter(F.split(text, "\n"), lambda line: line.rlike(f"[^{SPACES}]"))
-
-
 def _repeated_starts(windows: Column) -> Column:
     """The ascending positions of the windows that equal another."""
 
@@ -99,18 +149,3 @@ def _covered_words(starts: Column) -> Column:
         return state(so_far["covered"] + end - F.greatest(start, so_far["end"]), end)
 
     return F.aggregate(starts, state(F.lit(0), F.lit(0)), extend)["covered"]
-
-
-MEASURES = {
-    measure.__name__: measure
-    for measure in (
-        n_words,
-        word_chars,
-        n_symbols,
-        n_capitals,
-        n_non_letters,
-        n_lines,
-        n_dup_lines,
-        n_repeat_words,
-    )
-}

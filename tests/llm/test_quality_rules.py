@@ -6,7 +6,14 @@ from pyspark.sql import functions as F
 
 from footfall.llm.corpus import read_corpus
 from footfall.llm.jobs import REPORTED_MEASURES, rule_verdicts
-from footfall.llm.quality_rules import RULES, Rule, judge_documents, keep_passing, order_rules
+from footfall.llm.quality_rules import (
+    RULES,
+    Rule,
+    first_broken,
+    judge_documents,
+    keep_passing,
+    order_rules,
+)
 from tests.llm.support import documents, odd_records, prose, sample_documents
 from tests.support import assert_same_rows, rows
 
@@ -66,15 +73,22 @@ def test_rules_are_ordered_by_new_rejections_per_cost(spark):
         return F.length(F.sha2(F.repeat(text, 30_000), 256)) > 0
 
     rules = [
-        Rule("dear", lambda m: slowly(m["text"]) & (m["n_words"] <= 24)),
-        Rule("useless", lambda m: m["n_words"] < 0),
-        Rule("cheap", lambda m: m["n_words"] <= 20),
+        Rule("dear", lambda text, n_words: slowly(text) & (n_words <= 24)),
+        Rule("useless", lambda n_words: n_words < 0),
+        Rule("cheap", lambda n_words: n_words <= 20),
     ]
     docs = documents(spark, [(i, prose(i, i % 40 + 1)) for i in range(80)])
     steps = [(step.rule.name, step.rejections) for step in order_rules(docs, rules)]
     assert steps == [("cheap", 40), ("dear", 8), ("useless", 0)]
 
 
+def test_a_later_rule_never_sees_a_rejected_row(spark):
+    tripwire = Rule("tripwire", lambda n_words: F.assert_true(n_words >= 10).isNotNull())
+    verdict = first_broken([RULES[0], tripwire], {"text": F.col("text")}).alias("verdict")
+    docs = documents(spark, [(1, "short"), (2, prose(2, 20))])
+    assert rows(docs.select("doc_id", verdict)) == [(1, "too_short"), (2, None)]
+
+
 def test_kept_rows_have_all_their_columns(odd, empty):
     assert rows(keep_passing(odd)) == rows(odd.where("length(text) > 100"))
     assert rows(keep_passing(odd, [])) == rows(odd)
