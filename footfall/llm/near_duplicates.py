@@ -108,12 +108,22 @@ def _link_nodes(
         tiles = _tiles(others, groups, texts.drop("text"), block_members)
         return _confirmed(_possible_links(tiles, similarity, partners), texts, similarity)
 
-    links = links.select("a", "b").union(further_links(groups, 1))
-    groups = staged(connected_components(links), "groups")
+    groups = _merged(groups, links.select("a", "b").union(further_links(groups, 1)))
     last_links = further_links(groups, None)
-    if last_links.isEmpty():
-        return groups
-    return staged(connected_components(last_links.union(groups.toDF("a", "b"))), "groups")
+    return groups if last_links.isEmpty() else _merged(groups, last_links)
+
+
+def _merged(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """The `groups` as `links` join and extend them. Only links between two groups are walked."""
+    ends = links.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    known = groups.join(ends, "node", "full").selectExpr("node", "nvl(component, node) component")
+    groups = staged(known, "groups")
+    for end in ("a", "b"):
+        links = links.join(groups.toDF(end, f"group_{end}"), end)
+    between = links.where("group_a != group_b").selectExpr("group_a AS a", "group_b AS b")
+    joined = connected_components(staged(between.distinct(), "between")).toDF("component", "whole")
+    merged = join_hot_keys(groups, joined, ["component"], "left")
+    return staged(merged.selectExpr("node", "nvl(whole, component) AS component"), "groups")
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
