@@ -19,7 +19,7 @@ from footfall.plans.nightly import run_loads
 from footfall.plans.run import Run
 from footfall.plans.target import Mending
 from footfall.registry import DATABASE_LOADS, LOADS, REPORTS, STREAMS
-from footfall.session import build_session
+from footfall.session import build_session, temporary_stages
 from footfall.sinks.keyed import read_stored
 from footfall.sources.jdbc import Database
 from footfall.sources.tables import Inputs, read_stream
@@ -89,7 +89,9 @@ def _run_loads(args: argparse.Namespace, mending: Mending, days: DateRange) -> i
 def _export(args: argparse.Namespace) -> int:
     (job,) = _configured({args.job: REPORTS[args.job]}, args, _days(args)).values()
     run = {"run": _run(args)} if _takes(job, "run") else {}
-    return _deliver(job(build_session(), _inputs(args), **run), args)
+    spark = build_session()
+    with temporary_stages(spark):
+        return _deliver(job(spark, _inputs(args), **run), args)
 
 
 def _report(args: argparse.Namespace) -> int:
@@ -106,8 +108,9 @@ def _report(args: argparse.Namespace) -> int:
         )
     except ValueError as error:
         raise UsageError(error) from error
-    rows = custom_report(build_session(), _inputs(args), Run(warehouse=args.warehouse), request)
-    return _deliver(rows, args)
+    spark, run = build_session(), Run(warehouse=args.warehouse)
+    with temporary_stages(spark):
+        return _deliver(custom_report(spark, _inputs(args), run, request), args)
 
 
 def _stream(args: argparse.Namespace) -> int:

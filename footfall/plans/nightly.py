@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from footfall.plans.run import Run
 from footfall.plans.target import LoadStopped, failures_logged
+from footfall.session import temporary_stages
 from footfall.sinks.audit import Mode
 from footfall.sources.tables import DataDir
 
@@ -29,7 +30,7 @@ def run_loads(
     run, failed = run.located(spark), []
     for name in names:
         try:
-            with failures_logged(run.audit(spark), name, Mode.DISPATCH):
+            with failures_logged(run.audit(spark), name, Mode.DISPATCH), temporary_stages(spark):
                 if name not in loads:
                     raise ValueError("there is no load of this name")
                 loads[name](spark, data_dir, run)

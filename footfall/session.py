@@ -6,10 +6,13 @@ import threading
 import uuid
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from footfall.sinks.files import locate
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _SESSION_DEFAULTS = {
@@ -27,6 +30,7 @@ _SESSION_DEFAULTS = {
 
 _overrides: dict[tuple[SparkSession, str], tuple[int, str | None]] = {}
 _overrides_lock = threading.Lock()
+_own_stages: ContextVar[list[str] | None] = ContextVar("own_stages", default=None)
 
 
 def build_session(
@@ -59,14 +63,34 @@ def staged(rows: DataFrame, label: str, options: Mapping[str, str] | None = None
     """Write `rows` to scratch space, with the Parquet writer's `options`, and read them back.
 
     That cuts the lineage, pins values that a retry could change and gives the optimizer the true
-    size of the result.
+    size of the result. The folder stays, unless it is written within `temporary_stages`.
     """
     spark = rows.sparkSession
     path = scratch_folder(spark, label)
     rows.write.options(**(options or {})).parquet(path)
+    if (own := _own_stages.get()) is not None:
+        own.append(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def temporary_stages(spark: SparkSession) -> Iterator[None]:
+    """Remove the folders that `staged` creates in this block and thread, once the block ends.
+
+    The block must store its results elsewhere, as no DataFrame built on them may outlive it.
+    Nothing else in scratch space is touched.
+    """
+    own: list[str] = []
+    outer = _own_stages.set(own)
+    try:
+        yield
+    finally:
+        _own_stages.reset(outer)
+        for path in own:
+            file_system, location = locate(spark, path)
+            file_system.delete(location, True)
+
+
 @contextmanager
 def session_option(spark: SparkSession, name: str, value: object) -> Iterator[None]:
     """Apply one SQL setting for the length of a block.

@@ -1,36 +1,38 @@
 """The few file operations that DataFrames do not offer, on any file system that Spark can read."""
 
+from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system that holds `path`, and the path in the form that it takes."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def qualified(spark: SparkSession, path: str) -> str:
     """`path` in full, with the scheme of its file system, so that every machine reads it alike."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.makeQualified(location).toString()
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
 def folder_names(spark: SparkSession, path: str) -> list[str]:
     """The names of what lies directly in a folder."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths
     return [entry.getName() for entry in paths(file_system.listStatus(location))]
 
 
 def has_partitions(spark: SparkSession, path: str) -> bool:
     """Whether a folder holds at least one ``column=value`` folder."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location) and any(
         "=" in entry.getPath().getName() for entry in file_system.listStatus(location)
     )
@@ -38,7 +40,7 @@ def has_partitions(spark: SparkSession, path: str) -> bool:
 
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small text file; empty if there is no such file or its checksum is wrong."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     if not file_system.exists(location):
         return ""
     stream = file_system.open(location)
@@ -59,7 +61,7 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Set the content of a small file."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     stream = file_system.create(location, True)
     try:
         stream.write(bytearray(content))

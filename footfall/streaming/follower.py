@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 from footfall.functions.dates import ONE_DAY, is_one_of
 from footfall.operators.hits import assign_local_day
 from footfall.plans.run import AD_HOC, Run
-from footfall.session import cached
+from footfall.session import cached, temporary_stages
 from footfall.sinks.keyed import KeyedTable
 from footfall.sinks.layouts import Layout, by_day
 from footfall.sinks.table import Table
@@ -90,7 +90,7 @@ class Follower(ABC):
     def _apply_batch(self, batch: DataFrame, batch_no: int) -> None:
         self.batch_no = batch_no
         self.log.prepare()
-        with cached(batch.distinct()) as rows:
+        with temporary_stages(self.spark), cached(batch.distinct()) as rows:
             self.apply(rows)
 
 
