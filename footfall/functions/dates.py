@@ -78,10 +78,6 @@ class DateRange:
         length = (self.last - self.first).days + 1 if self.first and self.last else 0
         return [self.first + later * ONE_DAY for later in range(length)]
 
-    def reaching_back(self, days: int) -> "DateRange":
-        """The same range, starting `days` earlier."""
-        return DateRange(self.first and self.first - days * ONE_DAY, self.last)
-
     def with_history(self) -> "DateRange":
         """Every day up to the end of this range."""
         return DateRange(None, self.last)

@@ -5,9 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.functions.dates import ALL_DAYS, DateRange, month_start
+from footfall.functions.dates import ALL_DAYS, ONE_DAY, DateRange, month_start
 from footfall.functions.jalali import jalali_month_start
 from footfall.functions.text import or_not_set
+from footfall.jobs.audience.presence import known_visitor_days
 from footfall.operators.distinct_users import window_users
 from footfall.operators.report import report_input
 from footfall.operators.shaping import stack
@@ -22,19 +23,22 @@ from footfall.sources.tables import DataDir
 _LOOK_BACK_DAYS = 30
 
 
-def active_users(hits: DataFrame, segments: Sequence[str], days: DateRange = ALL_DAYS) -> DataFrame:
+def active_users(
+    hits: DataFrame,
+    segments: Sequence[str],
+    days: DateRange = ALL_DAYS,
+    earlier: DataFrame | None = None,
+) -> DataFrame:
     """Sessions and the four user counts of `days` by `segments`, which are text columns of hits.
 
-    `hits` must reach back 30 days further. Of those days it only matters who came, so no sessions
-    are formed for them.
+    Of the 30 days before, it only matters who came, so no sessions are formed for them. That is
+    taken from the `earlier` rows of users, segments and dates, or else from `hits` too.
     """
     user_day = ("user_id", *segments, "date")
-    visits = stack(
-        [
-            report_input(hits.where(days.holds()), {*user_day, "session"}),
-            hits.where(~days.holds()).select(*user_day).distinct(),
-        ]
-    )
+    visits = report_input(hits.where(days.holds()), {*user_day, "session"})
+    if days.first:
+        before = (hits if earlier is None else earlier).select(*user_day).distinct()
+        visits = stack([visits, before.where(F.col("date") < days.first)])
     # A user has at most 50 rows per day and segment by now, so one shuffle by user is safe. It
     # serves both this aggregation and the ordering of each user's days that follows.
     user_days = (
@@ -67,7 +71,10 @@ def _load(
     spark: SparkSession, data_dir: DataDir, run: Run, job: str, segments: Sequence[str]
 ) -> DataFrame:
     def build(days: DateRange) -> DataFrame:
-        hits = read_hits(spark, data_dir, days.reaching_back(_LOOK_BACK_DAYS))
-        return active_users(hits, segments, days)
+        earlier = None
+        if days.first:
+            month_before = DateRange(days.first - _LOOK_BACK_DAYS * ONE_DAY, days.first - ONE_DAY)
+            earlier = known_visitor_days(spark, data_dir, run, month_before)
+        return active_users(read_hits(spark, data_dir, days), segments, days, earlier)
 
     return catch_up(run.target(spark, job, by_month()), build, run.settled, DEFAULT_TOLERANCE)

@@ -4,13 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions.dates import DateRange, merge_ranges
+from footfall.jobs.audience.presence import known_visitor_days
 from footfall.operators.distinct_users import range_users
-from footfall.operators.shaping import stack
 from footfall.plans.run import AD_HOC, Run
 from footfall.plans.update import sync_rows, update_cells
 from footfall.sinks.audit import Mode
 from footfall.sinks.layouts import by_month
-from footfall.sources.hits import read_hits
 from footfall.sources.tables import DataDir, read_table
 
 # Each cell, with the columns that hold the first and last day of its range.
@@ -32,9 +31,9 @@ def cell_ranges(periods: DataFrame) -> DataFrame:
     return ranges.where("first_date <= last_date")
 
 
-def count_cell_users(hits: DataFrame, ranges: DataFrame) -> DataFrame:
+def count_cell_users(visits: DataFrame, ranges: DataFrame) -> DataFrame:
     """Per period `id`, the distinct users of each of its `cell_ranges`; null if there are none."""
-    user_days = hits.select("user_id", "view_name", "date").distinct()
+    user_days = visits.select("user_id", "view_name", "date").distinct()
     counted = range_users(user_days, ["view_name"], ranges)
     cells = (F.expr(f"max(if(cell = '{cell}', users, NULL)) AS {cell}") for cell in CELL_RANGES)
     return counted.groupBy("id").agg(*cells)
@@ -60,8 +59,8 @@ def load_periods(spark: SparkSession, data_dir: DataDir, run: Run) -> DataFrame:
             due = DateRange(last=run.settled)
         ranges = cell_ranges(stored.where(due.holds("report_date")))
         if stretches := _days_in(ranges):
-            hits = stack(read_hits(spark, data_dir, days) for days in stretches)
-            stored = update_cells(target, stored, count_cell_users(hits, ranges), "id")
+            visits = known_visitor_days(spark, data_dir, run, *stretches)
+            stored = update_cells(target, stored, count_cell_users(visits, ranges), "id")
         target.table.write_note(_BACKFILLED, "done")
     return stored
 

@@ -11,6 +11,7 @@ from footfall.jobs.audience import (
     identity,
     jalali_months,
     periods,
+    presence,
     profiles,
 )
 from footfall.jobs.content import help_centre, pages, search, url_filters
@@ -35,6 +36,7 @@ def _by_name(*jobs: Job) -> dict[str, Job]:
 LOADS = _by_name(
     ingest.ingest_hits,
     profiles.visitor_profiles,
+    presence.visitor_days,
     active_users.active_users_by_device,
     active_users.active_users_total,
     periods.period_users,

@@ -29,6 +29,7 @@ from tests.support import (
 INPUT_OF = {
     "ingest_hits": "hits",
     "visitor_profiles": "hits",
+    "visitor_days": "hits",
     "app_attribution": "attribution_lines",
     "email_campaign_kpis": "email_responses",
     **{name: "report_pages" for name in LOADS if name.endswith("_from_reports")},

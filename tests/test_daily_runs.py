@@ -37,6 +37,7 @@ NIGHTLY = sorted(set(LOADS) - {"ingest_hits", "approx_active_users", "refresh_ca
 OWN_RELOADS = (
     "ingest_hits",
     "visitor_profiles",
+    "visitor_days",
     "approx_active_users",
     "period_users",
     "app_attribution",
