@@ -21,7 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from footfall.llm.tasks import map_batches, scrambled, tuples_of
+from footfall.llm.tasks import by_shard, map_batches, scrambled, tuples_of
 
 PIECE = np.dtype(
     [
@@ -54,7 +54,7 @@ def sieve(
     """The pieces, `cut` from the batches of `rows`, that are repeated, unsorted or crowded.
 
     A trigger is crowded if it has more than `crowd` contexts, or a sixteenth of that in one batch.
-    Each of the `shards` is held in memory by one task.
+    A task holds one of the `shards` in memory at a time.
     """
 
     def deal_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -79,7 +79,7 @@ def sieve(
     # Where a piece goes depends on its batch, so a task that is run again must form the same ones.
     ordered = rows.sortWithinPartitions("doc_key", "text_key")
     dealt = map_batches(ordered, deal_pieces, "shard int, pieces binary")
-    return map_batches(dealt.repartitionById(shards, "shard"), sieve_shards, _FINDINGS)
+    return map_batches(by_shard(dealt, shards), sieve_shards, _FINDINGS)
 
 
 def _compare(pieces: np.ndarray, crowd: int) -> np.ndarray:

@@ -22,6 +22,8 @@ from footfall.sinks.files import qualified, write_bytes
 
 Item = TypeVar("Item")
 
+# Enough for several waves on a large cluster, and few enough for Spark to track their shuffle.
+MAX_TASKS = 1 << 16
 BATCH_BYTES = 4 << 20
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _ROW_OVERHEAD = 256
@@ -98,6 +100,21 @@ def map_tuples(
     return map_batches(rows, apply, schema)
 
 
+def task_count(spark: SparkSession, units: int) -> int:
+    """A task for each of these `units` of work and for each core, up to `MAX_TASKS`."""
+    return min(max(units, spark.sparkContext.defaultParallelism), MAX_TASKS)
+
+
+def by_shard(rows: DataFrame, shards: int, *order: str | Column) -> DataFrame:
+    """`rows` dealt evenly to tasks by their `shard`, a number below `shards`, each in `order`.
+
+    A task that gets several shards meets them one after the other. Shards can thus keep a size
+    that fits in memory, however many of them a corpus needs.
+    """
+    tasks = task_count(rows.sparkSession, shards)
+    return rows.repartitionById(tasks, F.col("shard") % tasks).sortWithinPartitions("shard", *order)
+
+
 def tuples_of(batch: pa.RecordBatch) -> Iterator[tuple]:
     """The rows of an Arrow batch."""
     return zip(*(column.to_pylist() for column in batch.columns))

@@ -29,6 +29,7 @@ from footfall.llm import vbyte
 from footfall.llm.corpus import staged_bulk, utf8
 from footfall.llm.ordering import range_ends, range_number, sum_before
 from footfall.llm.tasks import (
+    by_shard,
     chunks,
     create_file,
     map_batches,
@@ -82,20 +83,17 @@ def write_token_files(
     shards = max(math.ceil(total / shard_tokens), spark.sparkContext.defaultParallelism)
     shard = range_number("doc_id", range_ends(encoded, "doc_id", shards))
     coded = per_row(code_ranks, "n_tokens bigint, control binary, data binary")("ids")
-    ordered = (
-        encoded.select(shard.alias("shard"), "doc_id", coded.alias("coded"))
-        .select("shard", "doc_id", "coded.*")
-        .repartitionById(shards, "shard")
-        .sortWithinPartitions(F.asc_nulls_last("doc_id"), "n_tokens", "control", "data")
-    )
+    placed = encoded.select(shard.alias("shard"), "doc_id", coded.alias("coded"))
+    order = F.asc_nulls_last("doc_id"), "n_tokens", "control", "data"
+    ordered = by_shard(placed.select("shard", "doc_id", "coded.*"), shards, *order)
     map_tuples(ordered, write_shards, _MANIFEST).write.parquet(f"{folder}/manifest")
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     """Every stored document: `doc_id`, the ids before it (`start`), `n_tokens` and its `ids`.
 
-    The ids are the tokenizer's own again, packed as `tokenizing` packs them. Each shard is read by
-    a task of its own, a block at a time. A damaged or shortened file is an error.
+    The ids are the tokenizer's own again, packed as `tokenizing` packs them. Shards are read in
+    parallel, each a block at a time. A damaged or shortened file is an error.
     """
     folder = qualified(spark, folder)
     manifest = spark.read.schema(_MANIFEST).parquet(f"{folder}/manifest")
@@ -111,7 +109,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
 
     start = sum_before("n_tokens", ["shard"]).alias("start")
     shards = manifest.select("shard", "file", start, "n_tokens")
-    spread = shards.repartitionById(max(manifest.count(), 1), "shard")
+    spread = by_shard(shards, manifest.count())
     schema = "doc_id bigint, start bigint, n_tokens bigint, ids binary"
     return map_tuples(spread, read_shards, schema)
 

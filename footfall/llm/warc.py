@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.llm.corpus import set_aside, utf8
-from footfall.llm.tasks import create_file, map_tuples, open_file
+from footfall.llm.tasks import create_file, map_tuples, open_file, task_count
 from footfall.llm.warc_format import PAGE_ID_FIELD, Archive, page_member
 from footfall.operators.joins import join_hot_keys
 from footfall.session import staged
@@ -95,7 +95,7 @@ def read_archives(
     """
     files = _archive_files(spark, qualified(spark, folder)).where("length > 0")
     total = files.agg(F.sum("length")).first()[0] or 0
-    tasks = max(math.ceil(total / range_bytes), spark.sparkContext.defaultParallelism)
+    tasks = task_count(spark, math.ceil(total / range_bytes))
     ranges = files.selectExpr("path", f"explode(sequence(0L, length - 1, {range_bytes}L)) AS start")
 
     def read_ranges(tuples: Iterator[tuple]) -> Iterator[tuple]:

@@ -1,7 +1,8 @@
-"""Fixtures: a corpus of oddities with clashing columns, and an empty one."""
+"""Fixtures: a corpus of oddities with clashing columns, an empty one, and a shortage of tasks."""
 
 import pytest
 
+from footfall.llm import tasks
 from tests.llm.support import documents, odd_records, with_clashing_columns
 
 
@@ -13,3 +14,9 @@ def odd(spark):
 @pytest.fixture
 def empty(spark):
     return documents(spark, [])
+
+
+@pytest.fixture
+def two_tasks(monkeypatch):
+    """Make a task work through many shards, as it does on a very large corpus."""
+    monkeypatch.setattr(tasks, "MAX_TASKS", 2)

@@ -88,6 +88,12 @@ def test_boilerplate_is_found_exactly_however_crowded_its_triggers_are(spark, cr
     assert_exact(documents(spark, records, 7), records, 200, crowd=crowd)
 
 
+def test_shards_may_share_a_task(spark, two_tasks, monkeypatch):
+    monkeypatch.setattr("footfall.llm.repeats._SHARD_TEXT_BYTES", 500)
+    records = [(i, f"{prose(i, 20)} {prose(100 + i % 17, 50)} {i}") for i in range(40)]
+    assert_exact(documents(spark, records, 5), records, 200)
+
+
 def test_odd_rows_are_marked_exactly(odd):
     assert_exact(odd, odd_records(), 25)
 

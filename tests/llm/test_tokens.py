@@ -10,6 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import PythonException
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 
 from footfall.llm import vbyte
@@ -128,6 +129,17 @@ def test_odd_rows_are_stored_in_id_order(spark, odd, tmp_path):
     assert Counter(zip(doc_ids, ids)) == Counter(expected)
 
 
+def test_shards_that_share_a_task_each_get_a_file(spark, tmp_path, two_tasks):
+    records = [(i, prose(i, 30)) for i in range(60)]
+    write_token_files(documents(spark, records), EXPORT_VOCABULARY, str(tmp_path), shard_tokens=400)
+    stored = read_token_files(spark, str(tmp_path)).withColumn("task", F.spark_partition_id())
+    _, doc_ids, ids, tasks = zip(*rows(stored, "start", "doc_id", "ids", "task"))
+    assert len(set(tasks)) == 2 < len(list(tmp_path.glob("shards/*")))
+    assert list(zip(doc_ids, ids)) == [
+        (i, packed(whole_ids(EXPORT_VOCABULARY, text))) for i, text in records
+    ]
+
+
 def test_a_store_is_neither_overwritten_nor_read_when_damaged(spark, tmp_path):
     docs = documents(spark, [(1, prose(1, 50))])
     write_token_files(docs, EXPORT_VOCABULARY, str(tmp_path))
