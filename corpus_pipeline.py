@@ -6,16 +6,21 @@ stage at hand. All stages but the last return the columns of `documents`, and dr
 empty table passes through all of them.
 """
 
+import argparse
+import logging
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.llm.corpus import read_corpus, staged_bulk
 from footfall.llm.jobs import PACKING_VOCABULARY, training_mix
 from footfall.llm.mixing import mix_documents
 from footfall.llm.near_duplicates import drop_near_duplicates
 from footfall.llm.packing import pack_documents
 from footfall.llm.quality_rules import keep_passing
 from footfall.llm.repeats import cut_repeated_passages
+from footfall.llm.stages import run_stages
+from footfall.session import build_session, scratch_folder
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -62,8 +67,20 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the `documents` of a data folder."""
-    docs = read_corpus(spark, sf_dir)
-    for name, stage in STAGES:
-        docs = staged_bulk(stage(spark, docs, sf_dir), name)
-    return docs
+    """Apply all stages to the `documents` of a data folder, keeping their results as scratch."""
+    return run_stages(spark, sf_dir, STAGES, scratch_folder(spark, "pipeline"))
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the stages into a lasting folder, or resume the run that was stopped there."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, help="folder that holds documents.parquet")
+    parser.add_argument("--output", required=True, help="folder for the result of every stage")
+    args = parser.parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("footfall").setLevel(logging.INFO)
+    run_stages(build_session(), args.data, STAGES, args.output)
+
+
+if __name__ == "__main__":
+    main()

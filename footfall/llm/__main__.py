@@ -5,7 +5,7 @@ import inspect
 from collections.abc import Sequence
 
 from footfall.llm import jobs
-from footfall.session import build_session
+from footfall.session import build_session, temporary_stages
 
 JOBS = {
     job.__name__: job
@@ -42,7 +42,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     job, files = JOBS[args.job], {"folder": args.files} if args.files else {}
     if files and "folder" not in inspect.signature(job).parameters:
         parser.error(f"{args.job} writes no files")
-    job(build_session(), args.data, **files).write.parquet(args.output)
+    spark = build_session()
+    with temporary_stages(spark):
+        job(spark, args.data, **files).write.parquet(args.output)
 
 
 if __name__ == "__main__":

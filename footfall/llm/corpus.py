@@ -17,7 +17,7 @@ SPACES = r"\x20\x09-\x0D"
 WORD = f"[^{SPACES}]+"
 
 # Small row groups bound the memory of whoever reads long values back.
-_BULKY = {"compression": "zstd", "parquet.block.size": str(8 << 20)}
+BULK_OPTIONS = {"compression": "zstd", "parquet.block.size": str(8 << 20)}
 
 
 def read_corpus(spark: SparkSession, data_dir: DataDir, table: str = "documents") -> DataFrame:
@@ -37,7 +37,7 @@ def utf8(column: str = "text") -> Column:
 
 def staged_bulk(rows: DataFrame, label: str) -> DataFrame:
     """`staged` for rows that hold whole texts or their token ids."""
-    return staged(rows, label, _BULKY)
+    return staged(rows, label, BULK_OPTIONS)
 
 
 def set_aside(rows: DataFrame, *used: str, **working: Column) -> tuple[DataFrame, list[Column]]:
