@@ -6,7 +6,7 @@ import corpus_pipeline
 from footfall.session import staged
 from footfall.sources.tables import Inputs
 from tests.llm.support import documents, edited, prose
-from tests.support import rows
+from tests.support import data_files, rows
 
 
 def test_each_stage_acts_on_its_cases_and_leaves_clean_documents_alone(spark):
@@ -47,3 +47,17 @@ def test_every_stage_takes_odd_rows(spark, odd):
 
 def test_an_empty_table_passes_through(spark, empty):
     assert rows(corpus_pipeline.run(spark, Inputs("", {"documents": empty}))) == []
+
+
+def test_the_command_line_keeps_every_stage_and_a_rerun_writes_nothing(spark, sample_dir, tmp_path):
+    command = f"--data {sample_dir} --output {tmp_path}".split()
+    corpus_pipeline.main(command)
+    written = data_files(tmp_path)
+    corpus_pipeline.main(command)
+    assert data_files(tmp_path) == written
+
+    ruled, unique, cut, mixed, packed = (
+        set(rows(spark.read.parquet(str(folder)), "doc_id"))
+        for folder in sorted(tmp_path.glob("[1-5]-*"))
+    )
+    assert ruled > unique >= cut >= mixed == packed > set()
