@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from footfall.functions.dates import ALL_DAYS, ONE_DAY, DateRange, month_start
 from footfall.functions.jalali import jalali_month_start
 from footfall.functions.text import or_not_set
-from footfall.jobs.audience.presence import known_visitor_days
+from footfall.jobs.audience.presence import known_slots, known_visitor_days
 from footfall.operators.distinct_users import window_users
 from footfall.operators.report import report_input
 from footfall.operators.shaping import stack
@@ -28,14 +28,16 @@ def active_users(
     segments: Sequence[str],
     days: DateRange = ALL_DAYS,
     earlier: DataFrame | None = None,
+    slots: DataFrame | None = None,
 ) -> DataFrame:
     """Sessions and the four user counts of `days` by `segments`, which are text columns of hits.
 
     Of the 30 days before, it only matters who came, so no sessions are formed for them. That is
-    taken from the `earlier` rows of users, segments and dates, or else from `hits` too.
+    taken from the `earlier` rows of users, segments and dates, or else from `hits` too. The
+    `slots` of `days` may be given, as for a report.
     """
     user_day = ("user_id", *segments, "date")
-    visits = report_input(hits.where(days.holds()), {*user_day, "session"})
+    visits = report_input(hits.where(days.holds()), {*user_day, "session"}, slots=slots)
     if days.first:
         before = (hits if earlier is None else earlier).select(*user_day).distinct()
         visits = stack([visits, before.where(F.col("date") < days.first)])
@@ -75,6 +77,7 @@ def _load(
         if days.first:
             month_before = DateRange(days.first - _LOOK_BACK_DAYS * ONE_DAY, days.first - ONE_DAY)
             earlier = known_visitor_days(spark, data_dir, run, month_before)
-        return active_users(read_hits(spark, data_dir, days), segments, days, earlier)
+        hits, slots = read_hits(spark, data_dir, days), known_slots(spark, data_dir, run, days)
+        return active_users(hits, segments, days, earlier, slots)
 
     return catch_up(run.target(spark, job, by_month()), build, run.settled, DEFAULT_TOLERANCE)

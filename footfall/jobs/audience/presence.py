@@ -1,22 +1,39 @@
-"""The days on which each visitor came, so that users of long windows need no scan of the hits."""
+"""When each visitor came: by day for the users of long windows, and by half hour for sessions.
+
+Both tables are optional. Where a warehouse keeps them, the other loads read fewer hits.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
-from footfall.functions.dates import ALL_DAYS, DateRange
-from footfall.operators.hits import VISITOR
-from footfall.operators.joins import join_null_safe
-from footfall.operators.shaping import stack
+from footfall.functions.dates import DateRange
+from footfall.operators.hits import of_views
+from footfall.operators.sessions import SLOT, merge_slots, summarize_slots
+from footfall.plans.digest import HitDigest
 from footfall.plans.run import AD_HOC, Run
-from footfall.session import staged
-from footfall.sinks.audit import Mode
-from footfall.sinks.layouts import by_day
-from footfall.sinks.table import Table
-from footfall.sources.hits import read_hits
 from footfall.sources.tables import DataDir
 
-_JOB = "visitor_days"
-_SCHEMA = "date date, view_name string, user_id bigint, device string"
+_DAYS = HitDigest(
+    "visitor_days",
+    "date date, view_name string, user_id bigint, device string",
+    lambda hits: hits.select("date", "view_name", "user_id", "device").distinct(),
+    distinct=True,
+)
+_SLOTS = HitDigest(
+    "visitor_slots",
+    """
+    user_id bigint, view_name string, date date, slot bigint,
+    first_ts timestamp_ntz, last_ts timestamp_ntz, least_hit_id bigint,
+    opening struct<ts timestamp_ntz, hit_id bigint, session_id bigint>,
+    first_view struct<ts timestamp_ntz, hit_id bigint, first_pageview_id bigint>,
+    landing struct<ts timestamp_ntz, hit_id bigint, landing_path string>,
+    origin struct<
+        ts timestamp_ntz, hit_id bigint,
+        source string, medium string, campaign string, keyword string, ad_content string>
+    """,
+    summarize_slots,
+)
 
 
 def visitor_days(spark: SparkSession, data_dir: DataDir, run: Run = AD_HOC) -> DataFrame:
@@ -24,18 +41,7 @@ def visitor_days(spark: SparkSession, data_dir: DataDir, run: Run = AD_HOC) -> D
 
     Files may come late, overlap and repeat. A reload replaces the rows of its days instead.
     """
-    run = run.located(spark)
-    table, audit, schema = _table(spark, run), run.audit(spark), StructType.fromDDL(_SCHEMA)
-    table.prepare()
-    if days := run.mending.reload:
-        visits = staged(_visits(spark, data_dir, days), _JOB)
-        table.replace_where(visits, days.holds())
-        audit.succeeded(_JOB, Mode.RELOAD, visits.count())
-        return table.read(schema)
-    with run.ledger(spark, _JOB, "hits").absorbing(data_dir) as arrived:
-        if arrived:
-            audit.succeeded(_JOB, Mode.INSERT, _append_unseen(table, _visits(spark, arrived)))
-    return table.read(schema)
+    return _DAYS.load(spark, data_dir, run)
 
 
 def known_visitor_days(
@@ -45,28 +51,24 @@ def known_visitor_days(
 
     If the warehouse keeps that table, it stands in for all files that it has absorbed.
     """
-    table, parts, unabsorbed = _table(spark, run), [], data_dir
-    if table.exists():
-        stored = table.read(StructType.fromDDL(_SCHEMA))
-        parts += [stored.where(days.holds()) for days in stretches]
-        unabsorbed = run.ledger(spark, _JOB, "hits").unabsorbed(data_dir)
-    if unabsorbed is not None:
-        parts += [_visits(spark, unabsorbed, days) for days in stretches]
-    return stack(parts)
+    return _DAYS.known(spark, data_dir, run, *stretches)
 
 
-def _table(spark: SparkSession, run: Run) -> Table:
-    return Table(spark, run.path(spark, _JOB), by_day(), VISITOR)
+def visitor_slots(spark: SparkSession, data_dir: DataDir, run: Run = AD_HOC) -> DataFrame:
+    """Store the half hours from which the loads form sessions, reading only newly arrived files.
 
-
-def _visits(spark: SparkSession, data_dir: DataDir, days: DateRange = ALL_DAYS) -> DataFrame:
-    return read_hits(spark, data_dir, days).select(StructType.fromDDL(_SCHEMA).names).distinct()
+    Returns each visitor's half hours with their first and last time, first page and first source.
+    Files may come late, overlap and repeat. A reload replaces the rows of its days instead.
+    """
+    return merge_slots(_SLOTS.load(spark, data_dir, run)).select(
+        *SLOT, "first_ts", "last_ts", "landing.landing_path", "origin.source", "origin.medium"
+    )
 
 
-def _append_unseen(table: Table, visits: DataFrame) -> int:
-    visits = staged(visits, _JOB)
-    if table.exists():
-        stored = table.read(visits.schema, table.on_days_of(visits))
-        visits = staged(join_null_safe(visits, stored, visits.columns, "left_anti"), _JOB)
-    table.append(visits)
-    return visits.count()
+def known_slots(
+    spark: SparkSession, data_dir: DataDir, run: Run, days: DateRange, views: Sequence[str] = ()
+) -> DataFrame | None:
+    """The `slots` for a report on some days and views; None without a `visitor_slots` table."""
+    if not _SLOTS.is_kept(spark, run):
+        return None
+    return merge_slots(_SLOTS.known(spark, data_dir, run, days).where(of_views(views)))

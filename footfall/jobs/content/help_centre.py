@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.functions.dates import DateRange
+from footfall.jobs.audience.presence import known_slots
 from footfall.operators.filters import PAGEVIEWS, DimensionFilter, only
 from footfall.operators.report import report
 from footfall.operators.shaping import cut_text
@@ -27,6 +28,7 @@ def faq_events(spark: SparkSession, data_dir: DataDir, run: Run = AD_HOC) -> Dat
             ["date", "view_name", "event_action", "event_label"],
             ["total_events", "sessions"],
             _HELP_EVENTS,
+            slots=known_slots(spark, data_dir, run, days),
         )
         return events.withColumnRenamed("sessions", "unique_events")
 

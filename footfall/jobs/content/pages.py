@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.dates import ALL_DAYS, DateRange
 from footfall.functions.numbers import ratio
+from footfall.jobs.audience.presence import known_slots
 from footfall.operators.filters import PAGEVIEWS
 from footfall.operators.page_rules import LANDING_RULES, PAGE_RULES, Rules
 from footfall.operators.pages import main_page_type, with_page_types
@@ -29,12 +30,15 @@ _CATEGORY_WIDTH = 295
 
 
 def path_views(
-    hits: DataFrame, filters: Sequence[Filter] = (), first_views: DataFrame | None = None
+    hits: DataFrame,
+    filters: Sequence[Filter] = (),
+    first_views: DataFrame | None = None,
+    slots: DataFrame | None = None,
 ) -> DataFrame:
     """`VIEW_COUNTS` per day, view and raw path, and with `first_views` also `new_users`."""
     metrics = ["page_views", "sessions", *([] if first_views is None else ["new_users"])]
     filters = [PAGEVIEWS, F.expr("page_path IS NOT NULL"), *filters]
-    paths = report(hits, ["date", "view_name", "page_path"], metrics, filters, first_views)
+    paths = report(hits, ["date", "view_name", "page_path"], metrics, filters, first_views, slots)
     return paths.withColumnRenamed("sessions", "unique_page_views")
 
 
@@ -68,8 +72,8 @@ def page_type_views(
     """
 
     def build(days: DateRange) -> DataFrame:
-        paths = path_views(read_hits(spark, data_dir, days))
-        return sum_by_page_type(paths, "page_path", rules, VIEW_COUNTS)
+        hits, slots = read_hits(spark, data_dir, days), known_slots(spark, data_dir, run, days)
+        return sum_by_page_type(path_views(hits, slots=slots), "page_path", rules, VIEW_COUNTS)
 
     target = run.target(spark, "page_type_views", by_day())
     if append_only:
@@ -84,7 +88,8 @@ def landing_page_views(
 
     def build(days: DateRange) -> DataFrame:
         dimensions = ["date", "view_name", "landing_path", "source_medium"]
-        landings = report(read_hits(spark, data_dir, days), dimensions, VIEW_COUNTS, [PAGEVIEWS])
+        hits, slots = read_hits(spark, data_dir, days), known_slots(spark, data_dir, run, days)
+        landings = report(hits, dimensions, VIEW_COUNTS, [PAGEVIEWS], slots=slots)
         landings = cut_text(landings, {"source_medium": KEY_WIDTH})
         return sum_by_page_type(landings, "landing_path", rules, VIEW_COUNTS, ["source_medium"])
 
@@ -96,7 +101,8 @@ def category_views(spark: SparkSession, data_dir: DataDir, run: Run = AD_HOC) ->
 
     def build(days: DateRange) -> DataFrame:
         dimensions = ["date", "view_name", "content_group"]
-        groups = report(read_hits(spark, data_dir, days), dimensions, VIEW_COUNTS, [PAGEVIEWS])
+        hits, slots = read_hits(spark, data_dir, days), known_slots(spark, data_dir, run, days)
+        groups = report(hits, dimensions, VIEW_COUNTS, [PAGEVIEWS], slots=slots)
         named = replace_not_set(groups, ["content_group"], None)
         fitted = cut_text(named, {"content_group": _CATEGORY_WIDTH})
         return fitted.withColumnRenamed("content_group", "supply_category")

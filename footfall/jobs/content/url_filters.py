@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions.dates import DateRange
+from footfall.jobs.audience.presence import known_slots
 from footfall.jobs.content.pages import VIEW_COUNTS, path_views
 from footfall.operators.page_rules import LISTING_RULES, Rules
 from footfall.operators.pages import matches_any, with_matching_rule
@@ -18,13 +19,16 @@ from footfall.sources.tables import DataDir
 _WIDTHS = {"source_url": 45, "filter_name": 15, "filter_value": 95}
 
 
-def count_filter_usage(hits: DataFrame, rules: Rules = LISTING_RULES) -> DataFrame:
+def count_filter_usage(
+    hits: DataFrame, rules: Rules = LISTING_RULES, slots: DataFrame | None = None
+) -> DataFrame:
     """The views of each day's listing URLs, repeated for every filter that the URL applies.
 
     The search text `q` and parameters with an empty value are not filters. Nor is a page a search
     just because its query string mentions one.
     """
-    paths = path_views(hits, [F.col("page_path").contains("?"), matches_any("page_path", rules)])
+    listings = [F.col("page_path").contains("?"), matches_any("page_path", rules)]
+    paths = path_views(hits, listings, slots=slots)
     filters = (
         explode_query_params(with_matching_rule(paths, "page_path", rules), "page_path")
         .selectExpr(
@@ -48,7 +52,8 @@ def url_filter_usage(
     """Restate the use of listing filters for the three days before the run date."""
 
     def build(days: DateRange) -> DataFrame:
-        return count_filter_usage(read_hits(spark, data_dir, days), rules)
+        hits, slots = read_hits(spark, data_dir, days), known_slots(spark, data_dir, run, days)
+        return count_filter_usage(hits, rules, slots)
 
     target, recent = run.target(spark, "url_filter_usage", by_day()), run.recent(3, 1)
     return restate(

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions.dates import DateRange
+from footfall.jobs.audience.presence import known_slots
 from footfall.operators.metrics import PROMOTION
 from footfall.operators.report import report
 from footfall.operators.shaping import clean_text, replace_not_set
@@ -26,11 +27,12 @@ _WIDTHS = {"promo_name": 190, "promo_position": 190}
 _CTR_PLACES = 10
 
 
-def measure_banners(hits: DataFrame) -> DataFrame:
+def measure_banners(hits: DataFrame, slots: DataFrame | None = None) -> DataFrame:
     """Daily results per banner. A position with a quote in it is leaked markup and is left out."""
+    dimensions = ["date", "view_name", *PROMOTION]
     carries_banner = F.coalesce(*PROMOTION).isNotNull()
     banners = (
-        report(hits, ["date", "view_name", *PROMOTION], list(_COLUMNS), [carries_banner])
+        report(hits, dimensions, list(_COLUMNS), [carries_banner], slots=slots)
         .where(~F.col("promo_position").contains('"'))
         .withColumnsRenamed(_COLUMNS)
         .withColumn("ctr", F.round("ctr", _CTR_PLACES))
@@ -43,6 +45,7 @@ def banner_performance(spark: SparkSession, data_dir: DataDir, run: Run = AD_HOC
     """Restate the last four days of impressions, clicks, orders and sales per banner."""
 
     def build(days: DateRange) -> DataFrame:
-        return measure_banners(read_hits(spark, data_dir, days))
+        hits, slots = read_hits(spark, data_dir, days), known_slots(spark, data_dir, run, days)
+        return measure_banners(hits, slots)
 
     return restate(run.target(spark, "banner_performance", by_month()), build, run.recent(3))

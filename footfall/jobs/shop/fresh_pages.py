@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from footfall.functions.dates import DateRange
 from footfall.functions.parsing import parse_digits
 from footfall.functions.text import NOT_SET
+from footfall.jobs.audience.presence import known_slots
 from footfall.jobs.audience.profiles import known_first_pageviews
 from footfall.jobs.content.pages import KEY_WIDTH, VIEW_COUNTS, path_views, sum_by_page_type
 from footfall.operators.page_rules import CATEGORY_PREFIX, FRESH_PREFIX, GROCERY_RULES
@@ -59,7 +60,8 @@ def fresh_page_users(spark: SparkSession, data_dir: DataDir, run: Run = AD_HOC)
 
     def build(days: DateRange) -> DataFrame:
         first_views = known_first_pageviews(spark, data_dir, run, days)
-        paths = path_views(read_hits(spark, data_dir, days), [may_be_grocery], first_views)
+        hits, slots = read_hits(spark, data_dir, days), known_slots(spark, data_dir, run, days)
+        paths = path_views(hits, [may_be_grocery], first_views, slots)
         measures = [*VIEW_COUNTS, "new_users"]
         typed = sum_by_page_type(paths, "page_path", GROCERY_RULES, measures)
         return _only_groceries(typed, Catalog(spark, data_dir), measures)

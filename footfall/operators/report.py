@@ -25,6 +25,7 @@ from footfall.operators.sessions import (
     SLOT,
     first_pageviews,
     slot_entries,
+    summarize_slots,
 )
 from footfall.operators.shaping import stack
 from footfall.operators.slots import with_slot
@@ -40,6 +41,7 @@ def report(
     metrics: Sequence[str],
     filters: Sequence[Filter] = (),
     first_views: DataFrame | None = None,
+    slots: DataFrame | None = None,
 ) -> DataFrame:
     """Exact `METRICS` by `DIMENSIONS`, leaving out rows whose metrics are all zero or null.
 
@@ -47,13 +49,14 @@ def report(
     filter on a dimension tests its value as the report would show it, ``(not set)`` included. One
     given as a Column tests the hit's own values. `first_views` holds each visitor's
     `first_pageview_id` and is needed for `new_users` when `hits` is not the whole history.
+    `slots` may give what `summarize_slots` makes of `hits`, which are then not read for sessions.
     """
     if not metrics:
         raise ValueError("a report needs at least one metric")
     keys = _look_up(dimensions, DIMENSIONS, "dimension")
     measures = _look_up(metrics, METRICS, "metric")
     reads = {name for term in (*keys.values(), *measures.values()) for name in term.reads}
-    rows = report_input(hits, reads.difference(STEP_FACTS), filters, first_views)
+    rows = report_input(hits, reads.difference(STEP_FACTS), filters, first_views, slots)
     if reads.intersection(STEP_FACTS):
         steps = pageview_steps(hits, F.col("search_term")).selectExpr(
             "hit_id AS pageview_id", "is_entrance", "is_exit", "next_value AS next_term"
@@ -72,6 +75,7 @@ def report_input(
     reads: Collection[str],
     filters: Sequence[Filter] = (),
     first_views: DataFrame | None = None,
+    slots: DataFrame | None = None,
 ) -> DataFrame:
     """The values named in `reads` (see `Term`) for the hits that pass, with copies collapsed.
 
@@ -96,7 +100,8 @@ def report_input(
     if not of_session:
         return _hit_values(passed, of_hit)
 
-    rows = slot_entries(slotted, sorted(of_session.intersection(ENTRY_COLUMNS)))
+    entry = sorted(of_session.intersection(ENTRY_COLUMNS))
+    rows = slot_entries(summarize_slots(hits, entry) if slots is None else slots, entry)
     if NEW_USER_AT in of_session:
         firsts = first_pageviews(hits) if first_views is None else first_views
         firsts = firsts.selectExpr(*VISITOR, f"first_pageview_id AS {NEW_USER_AT}")

@@ -97,12 +97,32 @@ def _link_slots(slots: DataFrame, gap: dt.timedelta) -> DataFrame:
     return labelled.drop("least_hit_id")
 
 
-def slot_entries(slotted: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
-    """The lookup from each `SLOT` to its `session` and to that session's entry `columns`."""
+def summarize_slots(hits: DataFrame, columns: Sequence[str] = ENTRY_COLUMNS) -> DataFrame:
+    """One row per `SLOT`, with all that its session and that session's entry `columns` depend on.
+
+    Every value is a least or a greatest one, so `merge_slots` can combine overlapping batches.
+    """
+    firsts = (first.earliest() for first in entry_hits(*columns))
+    return _reduce_to_slots(with_slot(hits, SESSION_GAP), *firsts)
+
+
+def merge_slots(summaries: DataFrame) -> DataFrame:
+    """Combine the summaries of several batches of hits into those of all their hits.
+
+    A batch adds at most 50 rows to a visitor-day. They are shuffled by that, which also serves
+    `slot_entries`.
+    """
+    values = (name for name in summaries.columns if name not in SLOT)
+    merged = ((F.max if name == "last_ts" else F.min)(name).alias(name) for name in values)
+    return summaries.repartition(*VISITOR_DAY).groupBy(*SLOT).agg(*merged)
+
+
+def slot_entries(slots: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
+    """The lookup from each summarized `SLOT` to its `session` and that one's entry `columns`."""
     firsts = entry_hits(*columns)
     whole_session = Window.partitionBy(*SESSION)
     return (
-        session_slots(slotted, *(first.earliest() for first in firsts))
+        _link_slots(slots, SESSION_GAP)
         .withColumns({first.name: F.min(first.name).over(whole_session) for first in firsts})
         .select(*SLOT, "session", *_field_paths(firsts))
     )

@@ -37,6 +37,7 @@ LOADS = _by_name(
     ingest.ingest_hits,
     profiles.visitor_profiles,
     presence.visitor_days,
+    presence.visitor_slots,
     active_users.active_users_by_device,
     active_users.active_users_total,
     periods.period_users,

@@ -30,6 +30,7 @@ INPUT_OF = {
     "ingest_hits": "hits",
     "visitor_profiles": "hits",
     "visitor_days": "hits",
+    "visitor_slots": "hits",
     "app_attribution": "attribution_lines",
     "email_campaign_kpis": "email_responses",
     **{name: "report_pages" for name in LOADS if name.endswith("_from_reports")},

@@ -38,6 +38,7 @@ OWN_RELOADS = (
     "ingest_hits",
     "visitor_profiles",
     "visitor_days",
+    "visitor_slots",
     "approx_active_users",
     "period_users",
     "app_attribution",
