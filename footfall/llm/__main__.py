@@ -16,10 +16,13 @@ JOBS = {
         jobs.quality_scores,
         jobs.document_fingerprints,
         jobs.near_duplicate_groups,
+        jobs.simhash_groups,
         jobs.repeated_passages,
         jobs.source_mix,
         jobs.packed_pieces,
         jobs.exported_tokens,
+        jobs.training_triplets,
+        jobs.conversation_prefixes,
     )
 }
 

@@ -5,14 +5,17 @@ from pyspark.sql import functions as F
 
 from footfall.llm.corpus import read_corpus, utf8
 from footfall.llm.fingerprints import fingerprint
+from footfall.llm.hard_negatives import mine_hard_negatives
 from footfall.llm.language import identify_languages, train_language_filters
 from footfall.llm.minhash import Similarity
 from footfall.llm.mixing import Mix, plan_mix, repeating_weights
 from footfall.llm.near_duplicates import group_near_duplicates
 from footfall.llm.packing import pack_documents
+from footfall.llm.prefix_trie import build_prefix_trie, with_last_turns
 from footfall.llm.quality_model import co_train, describe_documents, score_documents
 from footfall.llm.quality_rules import BASE_RULES, first_broken, judge_documents
 from footfall.llm.repeats import bytes_outside_spans, with_repeated_spans
+from footfall.llm.simhash import SimHash, group_by_simhash
 from footfall.llm.token_files import read_token_files, write_token_files
 from footfall.llm.tokenizing import Vocabulary
 from footfall.llm.warc import read_archives, resolve_revisits, write_archives
@@ -34,6 +37,11 @@ def is_held_out() -> Column:
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4).eqNullSafe(2)
 
 
+def is_anchor() -> Column:
+    """Marks the hundredth of all vectors for which training triplets are mined."""
+    return F.col("vec_id") % 100 == 0
+
+
 def document_languages(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Learn the languages from the documents that are not held out, and identify every text's."""
     docs = read_corpus(spark, data_dir).withColumn("held_out", is_held_out())
@@ -115,5 +123,21 @@ def near_duplicate_groups(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     return group_near_duplicates(read_corpus(spark, data_dir), Similarity(shingle_words=2))
 
 
+def simhash_groups(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """Group the documents whose SimHashes of four-word shingles differ in at most four bits."""
+    return group_by_simhash(read_corpus(spark, data_dir), SimHash(shingle_words=4))
+
+
+def training_triplets(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """Five positives for every anchor among the embeddings, and ten hard negatives for each."""
+    return mine_hard_negatives(read_corpus(spark, data_dir, "embeddings"), is_anchor())
+
+
+def conversation_prefixes(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """Every distinct beginning of a conversation with its last turn, and how many share it."""
+    turns = read_corpus(spark, data_dir, "conversations")
+    return with_last_turns(build_prefix_trie(turns).nodes, turns)
+
+
 def _checksum() -> Column:
     return F.crc32("ids").alias("ids_crc32")
