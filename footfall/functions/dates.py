@@ -3,6 +3,7 @@
 import datetime as dt
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from itertools import pairwise
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -117,3 +118,11 @@ def merge_ranges(ranges: Iterable[DateRange]) -> list[DateRange]:
         else:
             merged.append(days)
     return merged
+
+
+def covering_ranges(days: Iterable[dt.date], most: int) -> list[DateRange]:
+    """At `most` that many ranges, in order, that hold all `days` and as few others as can be."""
+    ranges = merge_ranges(DateRange(day, day) for day in days)
+    gaps = [DateRange(before.last, after.first) for before, after in pairwise(ranges)]
+    gaps.sort(key=lambda gap: gap.last - gap.first, reverse=True)
+    return merge_ranges([*ranges, *gaps[most - 1 :]])

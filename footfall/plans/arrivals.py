@@ -10,10 +10,11 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from footfall.session import small_frame
 from footfall.sinks import files
+from footfall.sources.landing import list_files, read_files
 from footfall.sources.tables import DataDir, Inputs
 
 _FILE = "path string, length bigint, changed_at bigint"
@@ -41,22 +42,22 @@ class Ledger:
         arrived, listed = self._narrowed(Inputs.of(data_dir))
         yield arrived
         if listed:
-            small_frame(self.spark, listed, _FILE).write.parquet(f"{self.path}/{uuid.uuid4().hex}")
+            entries = self.spark.createDataFrame(listed).coalesce(1)
+            entries.write.parquet(f"{self.path}/{uuid.uuid4().hex}")
 
-    def _narrowed(self, inputs: Inputs) -> tuple[Inputs | None, list[dict]]:
+    def _narrowed(self, inputs: Inputs) -> tuple[Inputs | None, pa.Table | None]:
         location = inputs.location(self.table)
         if isinstance(location, DataFrame):
-            return inputs, []
-        listing = self.spark.read.load(location, "binaryFile", recursiveFileLookup=True)
-        new = listing.selectExpr("path", "length", "unix_micros(modificationTime) AS changed_at")
+            return inputs, None
+        new = list_files(self.spark, location).toDF(*_FILE_COLUMNS)
         if files.exists(self.spark, self.path):
             absorbed = self.spark.read.schema(_FILE).parquet(self.path, recursiveFileLookup=True)
             new = new.join(absorbed, _FILE_COLUMNS, "left_anti")
-        listed = [file.asDict() for file in new.collect()]
+        listed = new.toArrow()
         if not listed:
-            return None, []
-        paths = [file["path"] for file in listed]
+            return None, None
+        paths = listed["path"].to_pylist()
         if paths == [files.qualified(self.spark, location)]:
             return inputs, listed
-        rows = self.spark.read.option("basePath", location).parquet(*paths)
+        rows = read_files(self.spark, paths, "parquet", basePath=location)
         return inputs.with_table(self.table, rows), listed

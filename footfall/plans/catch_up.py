@@ -31,13 +31,15 @@ def catch_up(
     A reload that the run asks for replaces days of the `built_series`, by default of all. It ends
     at their last stored day, since a later one would make the next load skip those in between.
     """
+    is_built = F.lit(True) if built_series is None else built_series
+    if target.mending.outdated:
+        return target.follow(build, is_built)
     with target.failures_logged(Mode.INSERT):
         finished = finished_rows(target)
         resume = last_dates(target, finished)
         day = F.col(target.date_column)
         last_day = F.coalesce(date_of_series(target, resume), F.expr(_BEFORE_ANY_DAY))
         if target.mending.reload:
-            is_built = F.lit(True) if built_series is None else built_series
             return target.reload(build, is_built & (day <= last_day))
 
         days = _days_to_compute(resume, through, recheck=tolerance is not None)
@@ -71,6 +73,7 @@ def _days_to_compute(resume: dict[str, dt.date], through: dt.date, recheck: bool
 def _append_days(target: Target, rows: DataFrame, through: dt.date) -> DataFrame:
     computed = target.count_days(rows)
     if not computed:
+        target.table.declare(rows.schema)
         return target.table.read(rows.schema)
     with loading(target, computed, through):
         target.table.replace_slices(rows, (*target.series, target.date_column))

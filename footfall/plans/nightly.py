@@ -33,7 +33,7 @@ def run_loads(
             with failures_logged(run.audit(spark), name, Mode.DISPATCH), temporary_stages(spark):
                 if name not in loads:
                     raise ValueError("there is no load of this name")
-                loads[name](spark, data_dir, run)
+                loads[name](spark, run.screened(spark, data_dir), run)
         except LoadStopped as stop:
             _log.error("%s", stop)
             failed.append(name)

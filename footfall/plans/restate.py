@@ -43,6 +43,8 @@ def restate(
     """
     if target.mending.reload:
         return target.reload(build, of_views(views))
+    if target.mending.outdated:
+        return target.follow(build, of_views(views))
     if target.mending.backfill:
         return _backfill(target, build, recent, views)
 

@@ -3,16 +3,20 @@
 import datetime as dt
 from dataclasses import dataclass, replace
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from footfall.functions.dates import ONE_DAY, DateRange
+from footfall.functions.dates import ONE_DAY, DateRange, local_day
+from footfall.operators.selection import Selection
 from footfall.plans.arrivals import Ledger
 from footfall.plans.target import Mending, Target
 from footfall.session import scratch_folder
 from footfall.settings import DEFAULT_RUN_DATE
 from footfall.sinks.audit import AuditLog
-from footfall.sinks.layouts import Layout
+from footfall.sinks.keyed import KeyedTable
+from footfall.sinks.layouts import Layout, by_day
+from footfall.sinks.named import NamedTable
 from footfall.sinks.table import Table
+from footfall.sources.tables import DataDir, Inputs
 
 AUDIT_TABLE = "load_audit"
 
@@ -24,6 +28,7 @@ class Run:
     Jobs never read the clock, so any past run can be repeated. Without a `warehouse`, each job
     starts from an empty one in scratch space. If it is `traced`, the rows that it catches up or
     restates get its date as `run_date`, and a `load_mode`; a table is traced always or never.
+    With a `namespace`, the daily tables that it creates are published there for plain SQL.
     """
 
     date: dt.date = DEFAULT_RUN_DATE
@@ -31,6 +36,7 @@ class Run:
     time: dt.time = dt.time(12)
     mending: Mending = Mending()
     traced: bool = False
+    namespace: str | None = None
 
     @property
     def moment(self) -> dt.datetime:
@@ -66,6 +72,31 @@ class Run:
         """The files of an input `table` that a `load` has absorbed."""
         return Ledger(spark, self.path(spark, f"absorbed_files/{load}"), table)
 
+    def file_index(self, spark: SparkSession, feed: str) -> KeyedTable:
+        """The loaded files of a mirrored `feed`."""
+        return KeyedTable(spark, self.path(spark, f"file_index/{feed}"), ("file",))
+
+    def erasures(self, spark: SparkSession) -> KeyedTable:
+        """Each erased `user_id`, and the `cutoff` before which its hits never count."""
+        return KeyedTable(spark, self.path(spark, "erased_visitors"), ("user_id",))
+
+    def screened(self, spark: SparkSession, data_dir: DataDir) -> Inputs:
+        """The inputs without the hits that have been erased from the warehouse."""
+        inputs = Inputs.of(data_dir)
+        if not self.warehouse or not (record := self.erasures(spark)).exists():
+            return inputs
+        return replace(inputs, barred={**inputs.barred, "hits": hits_before_cutoff(record.read())})
+
+    def daily_table(self, table: Table, date_column: str = "date") -> Table:
+        """`table`, or its named form if this run or an earlier one publishes it."""
+        settings = table.definition().get("settings")
+        if settings and self.namespace and "namespace" not in settings:
+            raise ValueError(f"{table.path} is not a named table; publish to another location")
+        if not (namespace := self.namespace or (settings or {}).get("namespace")):
+            return table
+        arrangement = by_day(date_column), table.sort_by, table.clustered
+        return NamedTable(table.spark, table.path, *arrangement, namespace=namespace)
+
     def target(
         self,
         spark: SparkSession,
@@ -79,8 +110,20 @@ class Run:
         """What `job` loads: the warehouse table of its own name, unless `table` names another."""
         run = self.located(spark)
         stored = Table(spark, run.path(spark, table or job), layout, sort_by=(date_column,))
+        stored = run.daily_table(stored, date_column)
         traced_to = self.date if self.traced else None
         return Target(job, stored, run.audit(spark), date_column, series, self.mending, traced_to)
 
 
+def hits_before_cutoff(erasures: DataFrame) -> Selection:
+    """The rows of each erased `user_id` whose `ts` lies before its `cutoff`."""
+    return Selection(erasures.select("user_id", "cutoff"), ("user_id",), "ts < wanted.cutoff")
+
+
+def days_through_cutoff(erasures: DataFrame) -> Selection:
+    """The rows of each erased `user_id` whose `date` is not after the day of its `cutoff`."""
+    last_days = erasures.select("user_id", local_day("cutoff").alias("last_day"))
+    return Selection(last_days, ("user_id",), "date <= wanted.last_day")
+
+
 AD_HOC = Run()

@@ -8,8 +8,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.dates import DateRange
+from footfall.functions.dates import DateRange, covering_ranges, is_one_of
 from footfall.operators.joins import join_null_safe
+from footfall.operators.shaping import stack
 from footfall.session import cached
 from footfall.sinks.audit import AuditLog, AuditRecord, Mode, Status
 from footfall.sinks.relational import RelationalTable
@@ -24,6 +25,9 @@ DayCounts = dict[tuple[str, dt.date], int]
 # The series of a table that is loaded as a whole.
 WHOLE_TABLE = ""
 
+# Each range of days is a branch of the plan, so scattered days are built in a few wider ranges.
+_RANGES_AT_ONCE = 3
+
 
 @dataclass(frozen=True)
 class Mending:
@@ -31,12 +35,14 @@ class Mending:
 
     With `repair`, a stored day that would block a checked load is loaded again, and the load goes
     on. The others take the place of the usual load: `reload` replaces the stored rows of some days,
-    and `backfill` loads the days that a restated table has missed.
+    and `backfill` loads the days that a restated table has missed. A stream names the `outdated`
+    days, which are replaced whatever the run date and the table's progress.
     """
 
     repair: bool = False
     reload: DateRange | None = None
     backfill: bool = False
+    outdated: frozenset[dt.date] = frozenset()
 
 
 class LoadStopped(RuntimeError):
@@ -119,6 +125,8 @@ class Target:
         """`Table.replace_slices`, audited. Returns the whole table."""
         with self.failures_logged(mode), cached(rows):
             computed, has_other_rows = self.count_days(rows), self.table.exists()
+            if also_clear is not None:
+                computed = dict.fromkeys(self.count_days(also_clear), 0) | computed
             self.table.replace_slices(rows, keys, also_clear)
             stored = written = self.table.read(rows.schema)
             if has_other_rows:
@@ -150,6 +158,15 @@ class Target:
             rows, scope = self.traced(build(days), "reload"), days.holds(self.date_column) & within
             return self.replace_where(rows, scope, Mode.RELOAD, days.days())
 
+    def follow(self, build: Build, within: Column) -> DataFrame:
+        """Replace the days that a stream found outdated, as far as they are `within` a scope."""
+        days = self.mending.outdated
+        with self.failures_logged(Mode.STREAM):
+            ranges = covering_ranges(days, _RANGES_AT_ONCE)
+            rows = stack(build(each).where(each.holds(self.date_column)) for each in ranges)
+            scope = is_one_of(self.date_column, days) & within
+            return self.replace_where(self.traced(rows, "stream"), scope, Mode.STREAM, days)
+
 
 def span_of(counts: DayCounts) -> DateRange:
     """The range from the earliest to the latest counted date."""

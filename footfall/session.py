@@ -10,6 +10,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from footfall.sinks.files import locate
 
@@ -24,6 +25,11 @@ _SESSION_DEFAULTS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Report rows compress well, so even a fraction of a megabyte is worth a task of its own.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # Keep the state of streams off the heap, and save only its changes with each batch.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording the Python call site of every Column makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -138,3 +144,8 @@ def literal_records(records: Iterable[Mapping], schema: str) -> Column:
 def small_frame(spark: SparkSession, records: Iterable[Mapping], schema: str) -> DataFrame:
     """A one-partition DataFrame of a few bookkeeping records, made without Python workers."""
     return spark.range(1, numPartitions=1).select(F.inline(literal_records(records, schema)))
+
+
+def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
+    """A DataFrame that the optimizer knows to have no rows."""
+    return spark.range(1).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)

@@ -36,6 +36,9 @@ class Mode(StrEnum):
     REPAIR = "Repair"
     RELOAD = "Reload"
     BACKFILL = "Backfill"
+    CORRECTION = "Correction"
+    STREAM = "Stream"
+    ERASURE = "Erasure"
     MISSED_DAYS = "Missed Days"
     CONSISTENCY = "Consistency Check"
     DISPATCH = "Application Run Mode"
@@ -79,6 +82,11 @@ class AuditLog:
         counts = {"source_rows": rows, "stored_rows": rows}
         self.append([AuditRecord(job, Status.ACK, mode, "all rows stored", **counts)])
 
+    def removed(self, job: str, table: str, rows: int) -> None:
+        """Record that `rows` were erased from a `table`, which is named as the series."""
+        message = f"{rows} rows removed"
+        self.append([AuditRecord(job, Status.ACK, Mode.ERASURE, message, table, source_rows=rows)])
+
     def read(self) -> DataFrame:
         """Every record."""
         if not files.exists(self.spark, self.path):

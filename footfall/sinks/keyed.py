@@ -1,58 +1,106 @@
-"""Tables that are changed by key, at a cost that follows the change and not the table.
+"""Tables that are changed and searched by key, at a cost that follows the keys and not the table.
 
 Each change is written as a layer of its own, whose keys hide the same keys in all older layers. A
-note lists the layers in use, and writing it is what commits a change. A layer's folder is written
-again only when no longer listed, so a load that is killed at any point leaves the table as it was.
+withdrawn key gets a tombstone, which hides them and is not shown itself. A note lists the layers in
+use, and writing it is what commits a change. A layer's folder is used again only when no longer
+listed, so a load that is killed at any point leaves the table as it was.
+
+A layer is cut into parts by a hash of the key, and each part is sorted. Looking for a key opens one
+part of each layer, and reads only the pages whose range holds it.
 
 Once the newer layers are several and together as large as an older one, they are merged with it.
 That keeps the number of layers, and of times that a row is rewritten, logarithmic.
 """
 
 import json
-from collections.abc import Callable
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from itertools import count
+from typing import NamedTuple, Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from footfall.operators.selection import Selection
 from footfall.operators.shaping import stack
-from footfall.session import cached
-from footfall.sinks.layouts import DERIVED
+from footfall.session import cached, empty_frame
+from footfall.sinks.layouts import DERIVED, VACANT
 from footfall.sinks.table import Table
+from footfall.sources.landing import read_files
 
-_LAYER = f"{DERIVED}layer"
+_LAYER, _PART = f"{DERIVED}layer", f"{DERIVED}part"
+_WITHDRAWN = "_withdrawn"
 _NOTE = "layers"
 _MERGED_AT_ONCE = 4
 
-# The folder number and row count of each layer, oldest first.
-Layers = list[tuple[int, int]]
+# Keys hash to this many buckets, which a layer folds into a power of two of parts. It takes a few
+# as soon as each gets a handful of rows, and more once those are full.
+_BUCKETS = 4096
+_FEW_PARTS, _HANDFUL_ROWS, _FULL_ROWS = 8, 16, 1 << 20
+
+
+class _Layer(NamedTuple):
+    folder: int
+    rows: int
+    parts: int
+    filled: list[int]
+
+    def parts_of(self, buckets: Collection[int]) -> list[int]:
+        return sorted({bucket % self.parts for bucket in buckets}.intersection(self.filled))
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table at `path` with one writer at a time. Its `keys` are never null, but may repeat."""
+    """A table at `path` with one writer at a time. Its `keys` are never null, but may repeat.
+
+    Rows are `spread_by` some of the keys, by default by all. A search that lacks one of those
+    opens every part.
+    """
 
     spark: SparkSession
     path: str
     keys: tuple[str, ...]
+    spread_by: tuple[str, ...] = ()
+
+    @classmethod
+    def at(cls, spark: SparkSession, path: str) -> Self | None:
+        """The keyed table that is stored at `path`, if there is one."""
+        note = cls(spark, path, ())._note()
+        return cls(spark, path, tuple(note["keys"]), tuple(note["spread_by"])) if note else None
 
     def exists(self) -> bool:
-        """Whether any row has ever been stored."""
-        return bool(self._layers())
+        """Whether it has ever been changed."""
+        return bool(self._note())
+
+    def version(self) -> int:
+        """How many changes have been committed."""
+        return self._note().get("version", 0)
 
     def read(self, schema: StructType | None = None) -> DataFrame:
         """The current rows. With a `schema`, a table that does not exist yet reads as empty."""
-        return self._visible(self._layers(), schema)
+        return self._current(range(_BUCKETS), schema)
 
-    def replace(self, rows: DataFrame) -> int:
-        """Swap in `rows` for all stored rows with their keys, and tell how many they are."""
-        layers = self._layers()
-        with cached(rows):
-            if size := rows.count():
-                self._commit([*layers, (self._write(rows, layers), size)])
-        self._compact(rows.schema)
+    def lookup(self, selection: Selection, schema: StructType | None = None) -> DataFrame:
+        """The selected rows of `read`."""
+        if not self.exists():
+            return self.read(schema)
+        return selection.among(self._current(self._buckets_of(selection), schema))
+
+    def replace(self, rows: DataFrame, withdrawn: DataFrame | None = None) -> int:
+        """Swap in `rows` for all stored rows with their keys, and tell how many they are.
+
+        The keys that only `withdrawn` has lose their rows in the same commit.
+        """
+        change, layers = rows.withColumn(_WITHDRAWN, F.lit(False)), self._layers()
+        if withdrawn is not None and layers:
+            tombstones = withdrawn.select(*self.keys).distinct().withColumn(_WITHDRAWN, F.lit(True))
+            change = stack([change, tombstones])
+        with cached(change):
+            layer, size = self._write(change, layers)
+        if layer.rows:
+            self._commit([*layers, layer], self.version() + 1)
+        self._compact()
         return size
 
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> int:
@@ -62,49 +110,98 @@ class KeyedTable:
         """
         if not self.exists():
             return self.replace(rows)
+        self.prepare()
         with cached(rows):
-            stored = self.read(rows.schema).join(rows, list(self.keys), "left_semi")
+            stored = self.lookup(Selection(rows.select(*self.keys)), rows.schema)
             return self.replace(combine(stored, rows).select(rows.columns))
 
-    def _compact(self, schema: StructType) -> None:
+    def erase(self, selection: Selection) -> int:
+        """Remove the selected keys with all their earlier rows; tell how many current rows went.
+
+        Unlike a tombstone, this leaves no copy in any layer, whether in use or not. Only the parts
+        that hold such a row are rewritten. The selection must take all rows of a key or none.
+        """
+        if not self.exists():
+            return 0
+        self.prepare()
+        buckets, spared = self._buckets_of(selection), F.lit(False)
+        removed = selection.among(self._current(buckets, None)).count()
+        for layer in self._layers():
+            others = set(layer.filled).difference(layer.parts_of(buckets))
+            spared |= (F.col(_LAYER) == layer.folder) & F.col(_PART).isin(list(others))
+        self._folders().erase(selection, within=~spared)
+        return removed
+
+    def prepare(self) -> None:
+        """Finish an erasure that was killed while swapping parts in."""
+        self._folders().prepare()
+
+    def _compact(self) -> None:
         layers = self._layers()
         for oldest in range(len(layers) - _MERGED_AT_ONCE + 1):
-            own_size, *newer_sizes = (size for _, size in layers[oldest:])
+            own_size, *newer_sizes = (layer.rows for layer in layers[oldest:])
             if sum(newer_sizes) >= own_size:
-                folder = self._write(self._visible(layers[oldest:], schema), layers)
-                self._commit([*layers[:oldest], (folder, self._content(folder, schema).count())])
+                rows = self._unhidden(layers[oldest:], range(_BUCKETS))
+                merged, _ = self._write(rows if oldest else rows.where(~F.col(_WITHDRAWN)), layers)
+                self._commit([*layers[:oldest], merged], self.version())
                 return
 
-    def _visible(self, layers: Layers, schema: StructType | None) -> DataFrame:
-        if not layers:
-            return self._folder(0).read(schema, F.lit(False))
-        contents = [self._content(folder, schema) for folder, _ in layers]
+    def _current(self, buckets: Collection[int], schema: StructType | None) -> DataFrame:
+        if not self.exists():
+            if schema is None:
+                raise FileNotFoundError(f"there is no table at {self.path}")
+            return empty_frame(self.spark, schema)
+        rows = self._unhidden(self._layers(), buckets).where(~F.col(_WITHDRAWN)).drop(_WITHDRAWN)
+        return rows.select(schema.names) if schema else rows
+
+    def _unhidden(self, layers: Sequence[_Layer], buckets: Collection[int]) -> DataFrame:
+        """The rows and tombstones that no newer layer hides; complete only for the `buckets`."""
+        nothing = empty_frame(self.spark, self._folders().schema()).drop(_LAYER, _PART)
+        stored_as, contents = nothing.withColumn(VACANT, F.lit(False)).schema, []
+        for layer in layers:
+            folder = f"{self.path}/{_LAYER}={layer.folder}"
+            if parts := [f"{folder}/{_PART}={part}" for part in layer.parts_of(buckets)]:
+                content = read_files(self.spark, parts, "parquet", stored_as)
+                contents.append(content.where(~F.col(VACANT)).drop(VACANT))
         unhidden = (
             older.join(stack(contents[position + 1 :]), list(self.keys), "left_anti")
             for position, older in enumerate(contents[:-1])
         )
-        return stack([contents[-1], *unhidden])
-
-    def _write(self, rows: DataFrame, in_use: Layers) -> int:
-        folder = next(number for number in count() if number not in dict(in_use))
-        self._folder(folder).replace_folders(rows)
-        return folder
-
-    def _content(self, folder: int, schema: StructType | None) -> DataFrame:
-        return self._folder(folder).read(schema, F.col(_LAYER) == folder)
-
-    def _folder(self, number: int) -> Table:
-        return Table(self.spark, self.path, {_LAYER: str(number)}, self.keys)
-
-    def _layers(self) -> Layers:
-        return json.loads(self._folder(0).read_note(_NOTE) or '{"layers": []}')["layers"]
-
-    def _commit(self, layers: Layers) -> None:
-        self._folder(0).write_note(_NOTE, json.dumps({"keys": self.keys, "layers": layers}))
-
-
-def read_stored(spark: SparkSession, path: str) -> DataFrame:
-    """The rows of a warehouse table of either kind."""
-    table = Table(spark, path)
-    note = table.read_note(_NOTE)
-    return (KeyedTable(spark, path, tuple(json.loads(note)["keys"])) if note else table).read()
+        return stack([contents[-1], *unhidden]) if contents else nothing
+
+    def _write(self, rows: DataFrame, in_use: Sequence[_Layer]) -> tuple[_Layer, int]:
+        """Store a layer without committing it. Also tells its rows that are not tombstones."""
+        sizes = rows.groupBy(self._bucket().alias("bucket"), _WITHDRAWN).count().collect()
+        size = sum(rows_there for *_, rows_there in sizes)
+        wanted_parts = max(size // _FULL_ROWS, min(size // _HANDFUL_ROWS, _FEW_PARTS), 1)
+        parts = min(1 << (wanted_parts - 1).bit_length(), _BUCKETS)
+        taken = {layer.folder for layer in in_use}
+        folder = next(number for number in count() if number not in taken)
+        if size:
+            place = {_LAYER: F.lit(folder), _PART: self._bucket() % parts}
+            self._folders().replace_folders(rows.withColumns(place))
+        layer = _Layer(folder, size, parts, sorted({bucket % parts for bucket, *_ in sizes}))
+        return layer, sum(rows_there for _, withdrawn, rows_there in sizes if not withdrawn)
+
+    def _bucket(self) -> Column:
+        # As text, a key hashes alike whatever the width of the integer that holds it.
+        texts = (F.col(key).cast("string") for key in self.spread_by or self.keys)
+        return F.pmod(F.xxhash64(*texts), F.lit(_BUCKETS)).cast("int")
+
+    def _buckets_of(self, selection: Selection) -> Collection[int]:
+        if not set(self.spread_by or self.keys).issubset(selection.keys):
+            return range(_BUCKETS)
+        return selection.wanted.agg(F.collect_set(self._bucket())).first()[0]
+
+    def _folders(self) -> Table:
+        return Table(self.spark, self.path, {_LAYER: _LAYER, _PART: _PART}, self.keys)
+
+    def _note(self) -> dict:
+        return json.loads(self._folders().read_note(_NOTE) or "{}")
+
+    def _layers(self) -> list[_Layer]:
+        return [_Layer(*layer) for layer in self._note().get("layers", [])]
+
+    def _commit(self, layers: Sequence[_Layer], version: int) -> None:
+        note = dict(keys=self.keys, spread_by=self.spread_by, version=version, layers=layers)
+        self._folders().write_note(_NOTE, json.dumps(note))

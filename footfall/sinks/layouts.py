@@ -6,6 +6,9 @@ Layout = dict[str, str]
 # Folder columns that are not also columns of the table have names that start with this.
 DERIVED = "by_"
 
+# The flag of the placeholder row in a folder that has lost all others.
+VACANT = "_vacant"
+
 
 def by_day(column: str = "date") -> Layout:
     """A folder per day, for tables that grow with traffic."""

@@ -38,23 +38,34 @@ class RelationalTable:
         return not self.read().isEmpty()
 
     def read(self, schema: StructType | None = None, where: Column | None = None) -> DataFrame:
-        """The stored rows. Filters are sent to the database."""
-        stored = self.database.read_table(self.spark, self.name)
+        """The stored rows. Filters are sent to the database, but for those on `text_keys`."""
+        computed = {key: F.concat(key, F.lit("")) for key in self.text_keys}
+        stored = self.database.read_table(self.spark, self.name).withColumns(computed)
         chosen = stored if where is None else stored.where(where)
         return chosen.select(*(schema.names if schema else self.column_types))
 
+    def declare(self, schema: StructType) -> None:
+        """Nothing, as the columns are declared from the start."""
+
     def newest_folder_day(self) -> None:
         """None, as a database has no folders."""
 
     def replace_slices(
         self, rows: DataFrame, keys: Sequence[str], also_clear: DataFrame | None = None
     ) -> None:
-        """Swap in `rows` for the stored rows that share their `keys`, which are never null."""
-        if also_clear is not None:
-            raise ValueError("a relational table replaces only slices that have new rows")
+        """Swap in `rows` for the stored rows that share their `keys`, which are never null.
+
+        Slices without new rows stay, unless their keys are listed in `also_clear`.
+        """
         found_by = [_digest_of(key) if key in self.text_keys else key for key in keys]
-        stored = self._as_stored(rows)
-        self.database.replace_slices(stored, self.name, found_by, self._stored_types())
+        if also_clear is not None:
+            also_clear = also_clear.withColumns(self._digests()).select(*found_by).distinct()
+        stored, types = self._as_stored(rows), self._stored_types()
+        self.database.replace_slices(stored, self.name, found_by, types, also_clear)
+
+    def replace_where(self, rows: DataFrame, scope: Column) -> None:
+        """Make the table equal `rows` within a `scope`, which tests only `date` and `text_keys`."""
+        self.replace_slices(rows.where(scope), ["date", *self.text_keys], self.read(where=scope))
 
     def update(self, rows: DataFrame, key: str) -> None:
         """Overwrite stored rows by their unique, numeric `key`, ignoring unknown keys."""
@@ -69,8 +80,10 @@ class RelationalTable:
         notes.write_note(self.spark, f"{self.notes_folder}/{name}", text)
 
     def _as_stored(self, rows: DataFrame) -> DataFrame:
-        digests = (F.sha2(key, 256).alias(_digest_of(key)) for key in self.text_keys)
-        return rows.select(*self.column_types, *digests)
+        return rows.select(*self.column_types).withColumns(self._digests())
+
+    def _digests(self) -> dict[str, Column]:
+        return {_digest_of(key): F.sha2(key, 256) for key in self.text_keys}
 
     def _stored_types(self) -> dict[str, str]:
         return {**self.column_types, **{_digest_of(key): "VARCHAR(64)" for key in self.text_keys}}

@@ -16,7 +16,7 @@ import json
 import re
 import secrets
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, fields
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,18 +24,18 @@ from pyspark.sql.types import StructType
 
 from footfall.functions.dates import is_one_of
 from footfall.operators.joins import join_null_safe
-from footfall.session import cached, session_option
+from footfall.operators.selection import Selection
+from footfall.session import cached, empty_frame, session_option
 from footfall.sinks import files, notes
-from footfall.sinks.layouts import DERIVED, Layout
-
-VACANT = "_vacant"
+from footfall.sinks.layouts import DERIVED, VACANT, Layout
+from footfall.sources.landing import read_files
 
 _DATED_FOLDER = re.compile(r"\w+=(\d{4}-\d\d-\d\d)")
+_DEFINITION = "definition"
 _JOURNAL = "journal"
 _JOURNAL_FOLDER = f"{DERIVED}journal"
 _CHANGE = "_change"
 _DYNAMIC = {"partitionOverwriteMode": "dynamic"}
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _SMALLEST_TASK = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
 
 
@@ -57,6 +57,22 @@ class Table:
         """Whether any row has ever been stored."""
         return files.has_partitions(self.spark, self.path)
 
+    def declare(self, schema: StructType) -> None:
+        """Record the table's columns and settings beside it. Every write does so."""
+        settings = {field.name: getattr(self, field.name) for field in fields(self)[2:]}
+        columns = {column.name: column.dataType.simpleString() for column in schema}
+        if self.definition().get("columns") != columns:
+            self.write_note(_DEFINITION, json.dumps({"columns": columns, "settings": settings}))
+
+    def definition(self) -> dict:
+        """The declared `columns` and `settings`; empty for a table that was never written."""
+        return json.loads(self.read_note(_DEFINITION) or "{}")
+
+    def schema(self) -> StructType:
+        """The declared columns."""
+        columns = self.definition()["columns"]
+        return StructType.fromDDL(", ".join(f"`{name}` {kind}" for name, kind in columns.items()))
+
     def read(self, schema: StructType | None = None, where: Column | None = None) -> DataFrame:
         """The stored rows. With a `schema`, a table that does not exist yet reads as empty.
 
@@ -69,10 +85,19 @@ class Table:
             stored, names = self._scan(schema), schema.names
         return (stored if where is None else stored.where(where)).selectExpr(*names)
 
+    def lookup(self, selection: Selection, schema: StructType | None = None) -> DataFrame:
+        """The selected rows of `read`. Of files that cannot hold any, only the footer is read."""
+        return selection.among(self.read(schema))
+
+    def folder_days(self) -> set[dt.date]:
+        """The first day of each folder, if the outer folders are days or months."""
+        names = files.folder_names(self.spark, self.path) if self.exists() else []
+        dated = filter(None, map(_DATED_FOLDER.fullmatch, names))
+        return {dt.date.fromisoformat(name[1]) for name in dated}
+
     def newest_folder_day(self) -> dt.date | None:
-        """The first day of the latest folder, if the outer folders are days or months."""
-        names = map(_DATED_FOLDER.fullmatch, files.folder_names(self.spark, self.path))
-        return max((dt.date.fromisoformat(name[1]) for name in names if name), default=None)
+        """The latest of the `folder_days`."""
+        return max(self.folder_days(), default=None)
 
     def in_folders_of(self, rows: DataFrame) -> Column:
         """The filter for `read` that opens only the folders to which `rows` belong."""
@@ -146,12 +171,32 @@ class Table:
         """
         self.prepare()
         stored = self._scan(rows.schema)
-        with cached(self._filed(rows).join(stored, key, "left_semi")) as changed:
-            outdated = stored.join(changed, key, "left_semi")
+        outdated = Selection(rows.select(key)).among(stored)
+        with cached(self._filed(rows).join(outdated, key, "left_semi")) as changed:
             touched = stored.where(self.in_folders_of(outdated.unionByName(changed)))
             kept = touched.join(changed, key, "left_anti")
             self._rewrite(self._covering(kept.unionByName(changed), touched))
 
+    def erase(self, selection: Selection, within: Column | None = None) -> int:
+        """Remove the selected rows, leaving no copy in the journal either; tell how many went.
+
+        Only the folders that hold such a row are rewritten. `within` may test the folder columns,
+        so that no other folder is searched.
+        """
+        self.prepare()
+        if not self.exists():
+            return 0
+        stored = self._scan(self.schema())
+        found = selection.among(stored if within is None else stored.where(within))
+        folder = F.expr(_folder_name(self.layout))
+        counts = dict(found.groupBy(folder).count().collect())
+        if counts:
+            touched = stored.where(folder.isin(list(counts)))
+            self._rewrite(self._covering(selection.removed_from(touched), touched))
+        if files.exists(self.spark, self._journal()):
+            self._write_journal(self.spark.range(1).drop("id"), "")
+        return sum(counts.values())
+
     def compact(self, schema: StructType, folders: Column) -> None:
         """Rewrite whole `folders` of small appends into few files, with each distinct row once."""
         self.prepare()
@@ -171,15 +216,11 @@ class Table:
         return rows.selectExpr("*", *derived, f"false AS {VACANT}")
 
     def _scan(self, schema: StructType) -> DataFrame:
-        blank = self.spark.range(1).select(F.lit(None).cast(schema).alias("row"))
-        nothing = self._filed(blank.select("row.*").limit(0))
+        nothing = self._filed(empty_frame(self.spark, schema))
         return self._open(nothing.schema) if self.exists() else nothing
 
     def _open(self, schema: StructType | None) -> DataFrame:
-        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
-        # List the folders in one wave of tasks rather than in one task each.
-        with session_option(self.spark, _LISTING_TASKS, self.spark.sparkContext.defaultParallelism):
-            return reader.parquet(self.path).where(f"NOT {VACANT}")
+        return read_files(self.spark, [self.path], "parquet", schema).where(f"NOT {VACANT}")
 
     def _covering(self, content: DataFrame, touched: DataFrame) -> DataFrame:
         """`content` and a placeholder for each folder of `touched` that it would leave as is."""
@@ -195,11 +236,15 @@ class Table:
     def _rewrite(self, filed: DataFrame) -> None:
         # A change without rows leaves the journal as it was, so its rows say whose they are.
         change = secrets.token_hex()
+        schema = self._write_journal(filed, change)
+        self.write_note(_JOURNAL, json.dumps([change, schema.jsonValue()]))
+        self.prepare()
+
+    def _write_journal(self, filed: DataFrame, change: str) -> StructType:
         marks = {_CHANGE: F.lit(change), _JOURNAL_FOLDER: F.lit(0)}
         journal = filed.hint("rebalance").withColumns(marks)
         journal.write.options(**_DYNAMIC).parquet(self._journal(), "overwrite", _JOURNAL_FOLDER)
-        self.write_note(_JOURNAL, json.dumps([change, journal.schema.jsonValue()]))
-        self.prepare()
+        return journal.schema
 
     def _overwrite(self, filed: DataFrame) -> None:
         self._write(filed, "overwrite", _DYNAMIC)
@@ -207,6 +252,8 @@ class Table:
     def _write(self, filed: DataFrame, mode: str, options: dict) -> None:
         if not self.layout:
             raise ValueError(f"writing to {self.path} needs its layout")
+        derived = (name for name, sql in self.layout.items() if name != sql)
+        self.declare(filed.drop(VACANT, *derived).schema)
         # Either way, a large folder is split over many tasks and a small one makes a single file.
         order = dict.fromkeys([*self.layout, *self.sort_by])
         if self.clustered:

@@ -84,16 +84,24 @@ class Database:
         table: str,
         keys: Sequence[str],
         column_types: Mapping[str, str] | None = None,
+        also_clear: DataFrame | None = None,
     ) -> None:
         """Swap in `rows` for those of a table that the database finds equal in `keys`.
 
-        Either all slices change or none does, and other rows are not touched.
+        The keys in `also_clear` lose their rows as well. Either all slices change or none does,
+        and other rows are not touched.
         """
 
-        def has_new_rows(staging: str) -> str:
+        def is_listed(staging: str) -> str:
             return f"EXISTS (SELECT 1 {self._matching(rows.sparkSession, staging, table, keys)})"
 
-        self._replace(rows, table, has_new_rows, keys, column_types)
+        if also_clear is None:
+            self._replace(rows, table, is_listed, keys, column_types)
+            return
+        slices = also_clear.select(*keys).union(rows.select(*keys)).distinct()
+        key_types = {name: kind for name, kind in (column_types or {}).items() if name in keys}
+        with self._staging(slices, table, keys, key_types) as outdated:
+            self._replace(rows, table, lambda _: is_listed(outdated), (), column_types)
 
     def update(
         self,

@@ -42,4 +42,5 @@ SCHEMAS = {
         shipments array<struct<warehouse_id bigint, active int, created_at timestamp_ntz>>
     """,
     "user_addresses": "user_id bigint, city_id bigint",
+    "visitor_reviews": "review_id bigint, user_id bigint, review_set string, verdict string",
 }

@@ -1,12 +1,14 @@
 """Finding the input tables and reading them against their declared schemas."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from os import PathLike
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from footfall.operators.selection import Selection
+from footfall.sinks.layouts import VACANT
 from footfall.sources.schemas import SCHEMAS
 
 
@@ -19,10 +21,12 @@ class Inputs:
     """A folder of ``<table>.parquet`` inputs, and the tables that are kept `elsewhere`.
 
     Those are given by their path, or as a DataFrame, such as one that reads from a database.
+    Rows that are `barred` from a table are left out whenever it is read.
     """
 
     folder: str
     elsewhere: Mapping[str, str | DataFrame] = field(default_factory=dict)
+    barred: Mapping[str, Selection] = field(default_factory=dict)
 
     @classmethod
     def of(cls, data_dir: "DataDir") -> "Inputs":
@@ -31,7 +35,7 @@ class Inputs:
 
     def with_table(self, table: str, source: str | DataFrame) -> "Inputs":
         """The same inputs, but for one table."""
-        return Inputs(self.folder, {**self.elsewhere, table: source})
+        return replace(self, elsewhere={**self.elsewhere, table: source})
 
     def location(self, table: str) -> str | DataFrame:
         """The path of a table, or the DataFrame that stands for it."""
@@ -57,8 +61,11 @@ def read_table(
 
     Input that lacks a declared column is refused; imposing the schema would fill it with nulls.
     """
-    stored = Inputs.of(data_dir).open(spark, table)
+    inputs = Inputs.of(data_dir)
+    stored = inputs.open(spark, table)
     found = dict(stored.dtypes)
+    if VACANT in found:
+        stored = stored.where(f"NOT {VACANT}")
     declared = {f.name: f.dataType.simpleString() for f in StructType.fromDDL(schemas[table])}
     if missing := [name for name in declared if name not in found]:
         raise SchemaError(f"{table} lacks the columns {', '.join(missing)}")
@@ -66,7 +73,8 @@ def read_table(
         name if found[name] == kind else f"CAST({name} AS {kind}) AS {name}"
         for name, kind in declared.items()
     )
-    return stored.selectExpr(*typed, *(name for name in optional if name in found))
+    rows = stored.selectExpr(*typed, *(name for name in optional if name in found))
+    return inputs.barred[table].removed_from(rows) if table in inputs.barred else rows
 
 
 def read_stream(

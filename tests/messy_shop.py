@@ -77,6 +77,10 @@ def messy_tables(seed: int = 7) -> dict[str, list[dict]]:
         "report_periods": _report_periods(rng),
         **_catalog(rng),
         **_shop_records(rng),
+        "visitor_reviews": [
+            {"review_id": number, "user_id": user_id, "review_set": "audit"}
+            for number, user_id in enumerate([-1, 3, 3, 17, 999])
+        ],
     }
 
 

@@ -4,6 +4,8 @@ import datetime as dt
 import math
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
+from itertools import count
 from pathlib import Path
 
 import duckdb
@@ -123,6 +125,21 @@ def failing(result: DataFrame, column: str) -> DataFrame:
     return result.withColumn(column, broken)
 
 
+@contextmanager
+def stopping(owner: type, method: str, after_calls: int = 0) -> Iterator[None]:
+    """Make a method fail once it has been called that often, and expect the block to fail too."""
+    original, calls = getattr(owner, method), count()
+
+    def stop(*arguments, **named):
+        if next(calls) >= after_calls:
+            raise InterruptedError("made-up stop")
+        return original(*arguments, **named)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="made-up stop"):
+        patch.setattr(owner, method, stop)
+        yield
+
+
 def data_files(path: str | Path) -> set[str]:
     """The Parquet files under a table. Spark names them anew on every write."""
     return {str(file.relative_to(path)) for file in Path(path).rglob("*.parquet")}

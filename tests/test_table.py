@@ -7,10 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from footfall.functions.dates import DateRange, is_one_of
-from footfall.sinks.keyed import KeyedTable, read_stored
+from footfall.sinks.keyed import KeyedTable
 from footfall.sinks.layouts import by_day, by_month, by_tag
 from footfall.sinks.paged import PagedExport
 from footfall.sinks.table import Table
+from footfall.sinks.warehouse import read_stored
 from tests.support import assert_same_rows, data_files, day, failing, frame, rows
 
 SCHEMA = "id int, date date, view_name string, n int"
