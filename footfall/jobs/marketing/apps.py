@@ -1,6 +1,6 @@
 """App installs and revenue per advertising tracker."""
 
-from dataclasses import replace
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,16 +8,21 @@ from pyspark.sql.types import StructType
 
 from footfall.functions.dates import DateRange, month_start
 from footfall.functions.text import NOT_SET
+from footfall.jobs.landed.ingest import BY_APP, attribution_mirror
 from footfall.operators.shaping import clean_text, derive_rates
 from footfall.plans.catch_up import catch_up
+from footfall.plans.mirror import Mirror, Output
 from footfall.plans.progress import finished_rows
 from footfall.plans.run import AD_HOC, Run
 from footfall.plans.target import Target
+from footfall.session import empty_frame, small_frame, staged
+from footfall.sinks import files
 from footfall.sinks.audit import Mode
-from footfall.sinks.layouts import by_month, by_tag
+from footfall.sinks.layouts import by_month
 from footfall.sinks.table import Table
 from footfall.sources.attribution_feed import (
     APP,
+    APP_DAY,
     FEEDS,
     TRACKER,
     TYPED_LINE,
@@ -26,7 +31,11 @@ from footfall.sources.attribution_feed import (
     parse_lines,
     valid_lines,
 )
-from footfall.sources.tables import DataDir, read_table
+from footfall.sources.landing import list_files, read_files, source_file
+from footfall.sources.tables import DataDir, Inputs, read_table
+
+_JOB, _INPUT = "app_attribution", "attribution_lines"
+_MIRRORED_LINE = f"{TYPED_LINE}, file string"
 
 # Attribution figures are final after three days, and even then up to a tenth of the rows may move.
 _SETTLING_DAYS = 3
@@ -42,7 +51,6 @@ _WIDTHS = {
     "region": 20,
     "os_name": 20,
 }
-_BY_APP = by_tag("app") | by_tag("sandbox")
 
 
 def merge_feeds(lines: DataFrame) -> DataFrame:
@@ -73,8 +81,8 @@ def read_attribution_feed(
     The others are set aside, with their defects, in the warehouse table `attribution_quarantine`.
     """
     scope = of_app(app, sandbox)
-    parsed = parse_lines(read_table(spark, data_dir, "attribution_lines").where(scope))
-    quarantine = Table(spark, run.path(spark, "attribution_quarantine"), _BY_APP)
+    parsed = parse_lines(read_table(spark, data_dir, _INPUT).where(scope))
+    quarantine = Table(spark, run.path(spark, "attribution_quarantine"), BY_APP)
     quarantine.replace_where(invalid_lines(parsed), scope)
     return valid_lines(parsed)
 
@@ -85,49 +93,123 @@ def app_attribution(
     run: Run = AD_HOC,
     app: str | None = None,
     sandbox: bool | None = None,
+    ingested: bool = False,
 ) -> DataFrame:
     """Catch up daily clicks, installs, sessions and revenue per tracker, for one app or all.
 
     Each app and its sandbox have their own folders and resume after their own last day. An `app`
     that the feeds do not know is refused. Lines are parsed once, when their file is new, into a
-    typed table from which a run reads only the months that it needs.
+    typed table from which a run reads only the months that it needs. A reload reads the files that
+    fed its days again. If `ingested`, the lines are those that `load_attribution_files` stored.
     """
     run, chosen = run.located(spark), of_app(app, sandbox)
-    target = run.target(spark, "app_attribution", _BY_APP | by_month(), series=APP)
-    typed = replace(target.table, path=run.path(spark, "typed_feeds/attribution"))
-
-    def lines_in(inputs: DataDir) -> DataFrame:
-        return read_table(spark, inputs, "attribution_lines")
-
+    target = run.target(spark, _JOB, BY_APP | by_month(), series=APP)
+    feed = attribution_mirror(spark, run) if ingested else _line_mirror(spark, run)
     with target.failures_logged(Mode.DISPATCH):
-        if app is not None and lines_in(data_dir).where(chosen).isEmpty():
-            raise ValueError(f"unknown app {app!r} (sandbox: {sandbox})")
-    ledger = run.ledger(spark, target.job, "attribution_lines")
-    with target.failures_logged(Mode.INSERT), ledger.absorbing(data_dir) as arrived:
-        if arrived:
-            typed.append(valid_lines(parse_lines(lines_in(arrived))))
+        if app is not None:
+            lines = feed.outputs["lines"]
+            known = lines.read() if ingested else read_table(spark, data_dir, _INPUT)
+            if known.where(chosen).isEmpty():
+                raise ValueError(f"unknown app {app!r} (sandbox: {sandbox})")
+    if not ingested:
+        reloaded = run.mending.reload
+        fed_them = F.exists("lines", lambda fed: reloaded.holds(fed["date"])) if reloaded else False
+        with target.failures_logged(Mode.INSERT):
+            _absorb_lines(feed, Inputs.of(data_dir), withdrawn=fed_them, again=fed_them)
 
     def build(days: DateRange) -> DataFrame:
         due = F.lit(True) if run.mending.reload else _from_last_stored_month(target)
-        return merge_feeds(typed.read(StructType.fromDDL(TYPED_LINE), chosen & due & days.holds()))
+        return _merged(feed, chosen & due & days.holds())
+
+    return catch_up(target, build, run.days_ago(_SETTLING_DAYS), _TOLERANCE, chosen).drop("version")
 
-    return catch_up(target, build, run.days_ago(_SETTLING_DAYS), _TOLERANCE, chosen)
+
+def correct_app_attribution(
+    spark: SparkSession,
+    data_dir: DataDir,
+    run: Run = AD_HOC,
+    app: str | None = None,
+    sandbox: bool | None = None,
+    ingested: bool = False,
+) -> DataFrame:
+    """Rebuild just the days of each app that late, replaced or withdrawn files have touched.
+
+    The table then equals a fresh `app_attribution` of the files that are present, so a file that
+    is gone takes its lines along. It is returned with each row's `version`: how many changes of
+    the feeds had been absorbed when it was built.
+    """
+    run, keys = run.located(spark), [*APP, "date"]
+    target = run.target(spark, _JOB, BY_APP | by_month(), series=APP)
+    feed = attribution_mirror(spark, run) if ingested else _line_mirror(spark, run)
+    with target.failures_logged(Mode.CORRECTION):
+        if not ingested:
+            _absorb_lines(feed, Inputs.of(data_dir), withdrawn=True)
+        lines, schema = feed.outputs["lines"], _merged(feed, F.lit(False)).schema
+        is_committed = F.col("version") <= feed.index.version()
+        changed = lines.changed_slices().where(is_committed & of_app(app, sandbox))
+        stored = target.table.read(schema, target.table.on_days_of(changed))
+        built = stored.groupBy(*keys).agg(F.min("version").alias("built"))
+        is_due = F.isnotnull("built") | (F.col("date") <= run.days_ago(_SETTLING_DAYS))
+        due = staged(changed.join(built, keys, "left").where(is_due), "slices")
+        stale = due.where("built IS NULL OR built < version").select(*keys)
+        if not stale.isEmpty():
+            rows = _merged(feed, lines.table.on_days_of(stale)).join(stale, keys, "left_semi")
+            target.replace_slices(target.traced(rows, "correction"), keys, Mode.CORRECTION, stale)
+        lines.settle(due)
+        return target.table.read(schema)
+
+
+def _line_mirror(spark: SparkSession, run: Run) -> Mirror:
+    typed = Table(spark, run.path(spark, "typed_feeds/attribution"), BY_APP | by_month(), ("date",))
+    return Mirror(run.file_index(spark, _INPUT), {"lines": Output(typed, _MIRRORED_LINE, APP_DAY)})
+
+
+def _absorb_lines(
+    feed: Mirror, inputs: Inputs, withdrawn: Column | bool, again: Column | bool = False
+) -> None:
+    """`Mirror.absorb` the input's files. A DataFrame counts as one, which is always replaced."""
+    spark, location = feed.index.spark, inputs.location(_INPUT)
+
+    def typed(lines: DataFrame) -> dict[str, DataFrame]:
+        declared = read_table(spark, inputs.with_table(_INPUT, lines), _INPUT, ["file"])
+        return {"lines": staged(valid_lines(parse_lines(declared), "file"), "lines")}
+
+    def parse(listed: DataFrame) -> dict[str, DataFrame]:
+        if not (paths := [path for (path,) in listed.select("file").collect()]):
+            return {"lines": empty_frame(spark, StructType.fromDDL(_MIRRORED_LINE))}
+        base = {} if paths == [files.qualified(spark, location)] else {"basePath": location}
+        return typed(read_files(spark, paths, "parquet", **base).withColumn("file", source_file()))
+
+    if isinstance(location, DataFrame):
+        listing = small_frame(spark, [{"file": uuid.uuid4().hex}], "file string")
+        whole = location.withColumn("file", F.lit(listing.first().file))
+        feed.absorb(listing, lambda listed: typed(whole.join(listed, "file", "left_semi")), True)
+    else:
+        feed.absorb(list_files(spark, location), parse, withdrawn, again)
+
+
+def _merged(feed: Mirror, where: Column) -> DataFrame:
+    """`merge_feeds` of some mirrored lines, with the `version` of the feeds."""
+    lines = feed.outputs["lines"].read(where)
+    if "record_no" in lines.columns:
+        lines = lines.withColumn("line_id", F.struct("landed_on", "file", "record_no"))
+    return merge_feeds(lines).withColumn("version", F.lit(feed.index.version()))
 
 
 def _from_last_stored_month(target: Target) -> Column:
     """The filter on folders that leaves out each app's months before its last stored one."""
     finished, is_due = finished_rows(target), F.lit(True)
     if finished is not None:
-        apps = finished.groupBy(*map(F.expr, _BY_APP.values())).agg(month_start(F.max("date")))
+        apps = finished.groupBy(*map(F.expr, BY_APP.values())).agg(month_start(F.max("date")))
         for *tags, month in apps.collect():
-            is_this_app = F.concat_ws("/", *_BY_APP) == "/".join(tags)
+            is_this_app = F.concat_ws("/", *BY_APP) == "/".join(tags)
             is_due &= ~is_this_app | (F.col(*by_month()) >= month)
     return is_due
 
 
 def app_network_rollup(spark: SparkSession, data_dir: DataDir, run: Run = AD_HOC) -> DataFrame:
     """Monthly installs and revenue of the live apps by ad network and campaign, with subtotals."""
-    lines = read_table(spark, data_dir, "attribution_lines").where(of_app(None, sandbox=False))
+    lines = read_table(spark, data_dir, _INPUT).where(of_app(None, sandbox=False))
     settled = valid_lines(parse_lines(lines)).where(F.col("date") <= run.days_ago(_SETTLING_DAYS))
     keys, measures = ["month", "app", "network", "campaign"], ["clicks", "installs", "revenue"]
     totals = (

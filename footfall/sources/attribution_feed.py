@@ -16,14 +16,15 @@ FEEDS = {
 }
 MEASURES = tuple(name for measures in FEEDS.values() for name in measures)
 
-# The schema of `valid_lines`.
-TYPED_LINE = f"""
-    line_id bigint, app string, sandbox boolean, feed string, date date,
-    {", ".join(f"{name} string" for name in TRACKER)},
+APP_DAY = "app string, sandbox boolean, date date"
+TYPED_VALUES = f"""
+    date date, {", ".join(f"{name} string" for name in TRACKER)},
     clicks bigint, installs bigint, sessions bigint, revenue_events bigint, revenue {MONEY}
 """
+# The schema of `valid_lines`.
+TYPED_LINE = f"line_id bigint, app string, sandbox boolean, feed string, {TYPED_VALUES}"
 
-_CSV_OPTIONS = {"escape": '"', "columnNameOfCorruptRecord": "misshapen"}
+CSV_OPTIONS = {"escape": '"', "columnNameOfCorruptRecord": "misshapen"}
 # The CSV reader fails the whole job on a line with more than its 20,480 columns, so such lines are
 # recognised beforehand. Commas within a quoted field separate nothing.
 _QUOTED_FIELD = r'(?<![^,])"[^"]*+(?:""[^"]*+)*+"(?![^,])'
@@ -46,7 +47,7 @@ def _fields_of(feed: str) -> Column:
     """A line of `feed` split by its declared schema; null for a line of any other feed."""
     schema = ", ".join(f"{name} string" for name in ("date", *TRACKER, *FEEDS[feed], "misshapen"))
     line = F.when((F.col("feed") == feed) & ~F.expr(_HAS_ENDLESS_FIELDS), F.col("csv_line"))
-    return F.from_csv(line, schema, _CSV_OPTIONS).alias(f"{feed}_fields")
+    return F.from_csv(line, schema, CSV_OPTIONS).alias(f"{feed}_fields")
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -80,9 +81,9 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def valid_lines(parsed: DataFrame) -> DataFrame:
-    """The typed rows of the valid `parse_lines`."""
-    columns = ("line_id", *APP, "feed", "date", *TRACKER, *MEASURES)
+def valid_lines(parsed: DataFrame, *kept: str) -> DataFrame:
+    """The typed rows of the valid `parse_lines`, with any further columns that are to be `kept`."""
+    columns = ("line_id", *APP, "feed", "date", *TRACKER, *MEASURES, *kept)
     return parsed.where("defect IS NULL").selectExpr(*columns)
 
 

@@ -76,6 +76,11 @@ def _reports() -> Column:
     return parse_json_object("body", "reports array<string>")["reports"]
 
 
+def first_report_rows() -> Column:
+    """The rows of a page's first report as text; null if its `body` has no such list."""
+    return F.from_json(F.get(_reports(), 0), "data struct<rows array<string>>")["data"]["rows"]
+
+
 def _with_headers(pages: DataFrame) -> DataFrame:
     """Readable pages with the `headers` and `rows` of their first report."""
     first_report = F.from_json(F.get(_reports(), 0), _REPORT)
