@@ -19,8 +19,9 @@ from footfall.sinks.layouts import by_month
 from footfall.sources.hits import read_hits
 from footfall.sources.tables import DataDir
 
+TRAILING_DAYS = 30
 # The longest window is a month of 31 days.
-_LOOK_BACK_DAYS = 30
+LOOK_BACK_DAYS = 30
 
 
 def active_users(
@@ -53,7 +54,7 @@ def active_users(
         user_days,
         segments,
         to_date={"mtd_users": month_start, "jalali_mtd_users": jalali_month_start},
-        trailing={"users_30d": 30},
+        trailing={"users_30d": TRAILING_DAYS},
         sums=["sessions"],
     )
     return windows.where(days.holds())
@@ -75,7 +76,7 @@ def _load(
     def build(days: DateRange) -> DataFrame:
         earlier = None
         if days.first:
-            month_before = DateRange(days.first - _LOOK_BACK_DAYS * ONE_DAY, days.first - ONE_DAY)
+            month_before = DateRange(days.first - LOOK_BACK_DAYS * ONE_DAY, days.first - ONE_DAY)
             earlier = known_visitor_days(spark, data_dir, run, month_before)
         hits, slots = read_hits(spark, data_dir, days), known_slots(spark, data_dir, run, days)
         return active_users(hits, segments, days, earlier, slots)

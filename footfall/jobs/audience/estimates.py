@@ -57,6 +57,8 @@ def approx_active_users(spark: SparkSession, data_dir: DataDir, run: Run = AD_HO
 
     if run.mending.reload:
         return estimate_active_users(target.reload(build, F.lit(True)))
+    if run.mending.outdated:
+        return estimate_active_users(target.follow(build, F.lit(True)))
     ledger = run.ledger(spark, target.job, "hits")
     with target.failures_logged(Mode.UPDATE), ledger.absorbing(data_dir) as arrived:
         if arrived:

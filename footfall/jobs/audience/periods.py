@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.functions.dates import DateRange, merge_ranges
+from footfall.functions.dates import DateRange, is_one_of, merge_ranges
 from footfall.jobs.audience.presence import known_visitor_days
 from footfall.operators.distinct_users import range_users
 from footfall.plans.run import AD_HOC, Run
@@ -21,6 +21,7 @@ CELL_RANGES = {
 }
 
 _BACKFILLED = "backfilled"
+_NO_DAYS = DateRange.parse("2000-01-02..2000-01-01")
 
 
 def cell_ranges(periods: DataFrame) -> DataFrame:
@@ -48,19 +49,28 @@ def load_periods(spark: SparkSession, data_dir: DataDir, run: Run) -> DataFrame:
     """Do the work of `period_users`, and return the stored table with its ranges and `sync_state`.
 
     The sync brings in added, edited and removed rows and keeps filled cells. The fill never adds a
-    row. At first it covers every settled report date, later the last five or those of a reload. A
-    cell whose range is unusable or holds no hit keeps its value.
+    row. At first it covers every settled report date, later the last five. A cell whose range is
+    unusable or holds no hit keeps its value. A reload fills the rows of its dates afresh.
     """
     target = run.target(spark, "period_users", by_month("report_date"), date_column="report_date")
     with target.failures_logged(Mode.UPDATE):
-        stored = sync_rows(target, read_table(spark, data_dir, "report_periods"), "id", CELL_RANGES)
-        due = run.mending.reload or DateRange(run.days_ago(6), run.settled)
-        if not target.table.read_note(_BACKFILLED):
-            due = DateRange(last=run.settled)
-        ranges = cell_ranges(stored.where(due.holds("report_date")))
-        if stretches := _days_in(ranges):
-            visits = known_visitor_days(spark, data_dir, run, *stretches)
-            stored = update_cells(target, stored, count_cell_users(visits, ranges), "id")
+        live = read_table(spark, data_dir, "report_periods")
+        stored = sync_rows(target, live, "id", CELL_RANGES)
+        is_due = DateRange(run.days_ago(6), run.settled).holds("report_date")
+        if run.mending.outdated:
+            is_due = is_one_of("report_date", run.mending.outdated)
+        elif not target.table.read_note(_BACKFILLED):
+            is_due = DateRange(last=run.settled).holds("report_date")
+        elif run.mending.reload:
+            is_due = run.mending.reload.holds("report_date")
+        due = stored.where(is_due)
+        ranges = cell_ranges(due)
+        visits = known_visitor_days(spark, data_dir, run, *_days_in(ranges) or [_NO_DAYS])
+        cells = count_cell_users(visits, ranges)
+        if run.mending.reload:
+            due = due.drop(*CELL_RANGES).join(live.select("id", *CELL_RANGES), "id")
+            due, cells = due.select(stored.columns), due.select("id").join(cells, "id", "left")
+        stored = update_cells(target, due, cells, "id")
         target.table.write_note(_BACKFILLED, "done")
     return stored
 

@@ -34,6 +34,7 @@ _SLOTS = HitDigest(
     """,
     summarize_slots,
 )
+DIGESTS = (_DAYS, _SLOTS)
 
 
 def visitor_days(spark: SparkSession, data_dir: DataDir, run: Run = AD_HOC) -> DataFrame:

@@ -1,5 +1,7 @@
 """A first-seen table of visitors, so that new users can be told without scanning all history."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -7,11 +9,12 @@ from pyspark.sql.types import StructType
 from footfall.functions.dates import DateRange
 from footfall.operators.hits import IS_PAGEVIEW, VISITOR, distinct_hits
 from footfall.operators.joins import join_hot_keys
+from footfall.operators.selection import Selection
 from footfall.operators.sessions import VISITOR_DAY, FirstHit, first_pageviews
 from footfall.operators.shaping import stack
 from footfall.plans.arrivals import Ledger
-from footfall.plans.run import AD_HOC, Run
-from footfall.session import cached
+from footfall.plans.run import AD_HOC, Run, hits_before_cutoff
+from footfall.session import cached, staged
 from footfall.sinks.audit import Mode
 from footfall.sinks.keyed import KeyedTable
 from footfall.sinks.layouts import by_month
@@ -30,36 +33,72 @@ _SCHEMA = """
 
 def profile_table(spark: SparkSession, run: Run) -> KeyedTable:
     """Where a warehouse keeps its profiles."""
-    return KeyedTable(spark, run.path(spark, _JOB), VISITOR)
+    return KeyedTable(spark, run.path(spark, _JOB), VISITOR, spread_by=("user_id",))
 
 
 def merge_arrivals(table: KeyedTable, hits: DataFrame) -> int:
     """Fold a batch of hits into the profiles, and tell how many of those it touched.
 
-    Batches may come in any order, overlap and repeat. The ids of merged hits are logged, and the
-    days that a batch touches are counted again from that log. Every part of a profile is thus a
-    least or a greatest value, which merging twice cannot change.
+    Batches may come in any order, overlap and repeat. Merged hits are logged, and the visitor-days
+    that a batch touches are counted again from that log. Every part of a profile is thus a least
+    or a greatest value, which merging twice cannot change.
     """
-    log = Table(table.spark, f"{table.path}_hit_ids", by_month(), ("date", *VISITOR))
-    with cached(distinct_hits(hits, *VISITOR_DAY, "ts", "hit_type", "page_path")) as batch:
-        ids = batch.select(*VISITOR_DAY, "hit_id")
-        its_days = log.on_days_of(ids)
-        log.append(ids.join(log.read(ids.schema, its_days), "hit_id", "left_anti"))
-        counted = log.read(ids.schema, its_days).groupBy(*VISITOR_DAY).count()
-        days = batch.groupBy(*VISITOR_DAY).agg(
-            F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), _FIRST_VIEW.earliest()
-        )
-        visitors = (
-            days.join(counted, list(VISITOR_DAY))
-            .groupBy(*VISITOR)
-            .agg(
-                F.min("first_ts").alias("first_ts"),
-                F.max("last_ts").alias("last_ts"),
-                F.min("first_view").alias("first_view"),
-                F.expr("map_from_entries(collect_list(struct(date, count))) AS daily_hits"),
-            )
-        )
-        return table.merge(visitors, _combine)
+    log = _hit_log(table)
+    log.prepare()
+    with cached(_as_logged(hits)) as batch:
+        its_days, touched = log.on_days_of(batch), batch.select(*VISITOR_DAY).distinct()
+        log.append(batch.join(log.read(batch.schema, its_days), "hit_id", "left_anti"))
+        logged = join_hot_keys(log.read(batch.schema, its_days), touched, VISITOR_DAY, "left_semi")
+        return table.merge(_summarize(logged), _combine)
+
+
+def replace_days(table: KeyedTable, hits: DataFrame, days: DateRange) -> int:
+    """Let the profiles count just these `hits` on their `days`; tell how many were built anew."""
+    log, batch = _hit_log(table), staged(_as_logged(hits), "hits")
+    came = _stored(table).where(F.exists(F.map_keys("daily_hits"), lambda day: days.holds(day)))
+    visitors = staged(came.select(*VISITOR).union(batch.select(*VISITOR)).distinct(), "visitors")
+    log.replace_where(batch, days.holds())
+    return table.replace(_summarize(log.lookup(Selection(visitors), batch.schema)), visitors)
+
+
+def erase_profiles(table: KeyedTable, erasures: DataFrame) -> Iterator[tuple[str, int]]:
+    """Let each `user_id` begin at its `cutoff`. Tells each table's path and the rows it lost."""
+    log, visitors = _hit_log(table), Selection(erasures.select("user_id"))
+    if log.definition():
+        yield log.path, log.erase(hits_before_cutoff(erasures))
+        yield table.path, table.erase(visitors)
+        table.replace(_summarize(log.lookup(visitors, log.schema())))
+
+
+def displaced_first_views(table: KeyedTable, hits: DataFrame) -> DataFrame:
+    """The `date` of each stored first page view that one of these unmerged `hits` precedes."""
+    offered = staged(hits.where(IS_PAGEVIEW).groupBy(*VISITOR).agg(_FIRST_VIEW.earliest()), "views")
+    preceded = Selection(offered, VISITOR, "wanted.first_view < first_view")
+    return table.lookup(preceded, StructType.fromDDL(_SCHEMA)).select("first_view.date")
+
+
+def _hit_log(table: KeyedTable) -> Table:
+    return Table(table.spark, f"{table.path}_hits", by_month(), ("date", *VISITOR))
+
+
+def _as_logged(hits: DataFrame) -> DataFrame:
+    page_path = F.expr(f"if({IS_PAGEVIEW}, page_path, NULL) AS page_path")
+    return distinct_hits(hits, *VISITOR_DAY, "ts", "hit_type", page_path)
+
+
+def _summarize(logged: DataFrame) -> DataFrame:
+    days = logged.groupBy(*VISITOR_DAY).agg(
+        F.count("*").alias("hits"),
+        F.min("ts").alias("first_ts"),
+        F.max("ts").alias("last_ts"),
+        _FIRST_VIEW.earliest(),
+    )
+    return days.groupBy(*VISITOR).agg(
+        F.min("first_ts").alias("first_ts"),
+        F.max("last_ts").alias("last_ts"),
+        F.min("first_view").alias("first_view"),
+        F.expr("map_from_entries(collect_list(struct(date, hits))) AS daily_hits"),
+    )
 
 
 def _combine(stored: DataFrame, arrived: DataFrame) -> DataFrame:
@@ -101,20 +140,19 @@ def _ledger(spark: SparkSession, run: Run) -> Ledger:
 def visitor_profiles(spark: SparkSession, data_dir: DataDir, run: Run = AD_HOC) -> DataFrame:
     """Merge into the visitor profiles all files of hits that arrived since the last run.
 
-    A reload merges the hits of its days once more instead.
+    A reload replaces the hits of its days instead. Erased hits never count.
     """
     run = run.located(spark)
-    table = profile_table(spark, run)
-
-    def merge(hits: DataFrame) -> None:
-        run.audit(spark).succeeded(_JOB, Mode.UPDATE, merge_arrivals(table, hits))
-
-    if run.mending.reload:
-        merge(read_hits(spark, data_dir, run.mending.reload))
+    table, data_dir = profile_table(spark, run), run.screened(spark, data_dir)
+    table.prepare()
+    if days := run.mending.reload:
+        built = replace_days(table, read_hits(spark, data_dir, days), days)
+        run.audit(spark).succeeded(_JOB, Mode.RELOAD, built)
     else:
         with _ledger(spark, run).absorbing(data_dir) as arrived:
             if arrived:
-                merge(read_hits(spark, arrived))
+                touched = merge_arrivals(table, read_hits(spark, arrived))
+                run.audit(spark).succeeded(_JOB, Mode.UPDATE, touched)
     return read_profiles(table)
 
 

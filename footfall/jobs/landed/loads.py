@@ -3,7 +3,8 @@
 Only the latest complete download of each report is read, and it replaces only its own view and
 days. So an incomplete or empty download never costs a stored row. A run parses only the requests
 that have a page in a new file, or else those for the `days` that it is given or asked to reload.
-Their typed rows are kept, as another request may have rows of the same view and day.
+Their typed rows are kept, as another request may have rows of the same view and day. A reload also
+clears the requests of its days for which the input no longer has a complete download.
 """
 
 from collections.abc import Callable, Mapping
@@ -90,8 +91,15 @@ def _load_report(
     def load(pages: DataFrame) -> None:
         current = current_pages(pages)
         rows = staged(rows_of(current), "report-rows")
-        typed.replace_slices(rows, REQUEST, also_clear=current)
         covered = rows.select("date", "view_name").distinct()
+        if reloaded := run.mending.reload:
+            stored = target.table.read(shaped(rows).schema, reloaded.holds(target.date_column))
+            fed = typed.read(rows.schema, reloaded.holds("report_date")).select(covered.columns)
+            covered = covered.union(fed).union(stored.select(target.date_column, "view_name"))
+            covered = staged(covered.distinct(), "slices")
+            typed.replace_where(rows, reloaded.holds("report_date"))
+        else:
+            typed.replace_slices(rows, REQUEST, also_clear=current)
         span = DateRange(*covered.agg(F.min("date"), F.max("date")).first())
         affected = typed.read(rows.schema, span.holds()).join(covered, covered.columns, "left_semi")
         keys = [target.date_column, "view_name"]

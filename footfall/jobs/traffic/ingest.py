@@ -17,7 +17,8 @@ def hit_table(spark: SparkSession, run: Run) -> Table:
 
     A day is laid out by visitor and time, so that per-visitor aggregations collapse as they scan.
     """
-    return Table(spark, run.path(spark, "hits"), by_day(), (*VISITOR, "ts"), clustered=True)
+    table = Table(spark, run.path(spark, "hits"), by_day(), (*VISITOR, "ts"), clustered=True)
+    return run.daily_table(table)
 
 
 def _dated(deliveries: DataFrame) -> DataFrame:
@@ -25,6 +26,15 @@ def _dated(deliveries: DataFrame) -> DataFrame:
     return assign_local_day(deliveries).withColumn("days_late", days_late)
 
 
+def unseen_hits(table: Table, deliveries: DataFrame) -> DataFrame:
+    """Each delivered hit that the table lacks, once and as it would be stored."""
+    hits = _dated(deliveries)
+    if table.exists():
+        # Copies are then dropped within the shuffle that this join needs anyway.
+        hits = hits.join(table.read(hits.schema, table.in_folders_of(hits)), "hit_id", "left_anti")
+    return hits.distinct()
+
+
 def store_new_hits(table: Table, deliveries: DataFrame) -> int:
     """Append each delivered hit that is not stored yet, however late it is; tell how many.
 
@@ -34,10 +44,8 @@ def store_new_hits(table: Table, deliveries: DataFrame) -> int:
     hits, its_days, count_before = _dated(deliveries), F.lit(True), 0
     if table.exists():
         its_days = table.in_folders_of(hits)
-        stored = table.read(hits.schema, its_days)
-        # Copies are then dropped within the shuffle that this join needs anyway.
-        hits, count_before = hits.join(stored, "hit_id", "left_anti"), stored.count()
-    table.append(hits.distinct())
+        count_before = table.read(hits.schema, its_days).count()
+    table.append(unseen_hits(table, deliveries))
     return table.read(hits.schema, its_days).count() - count_before
 
 
@@ -46,18 +54,24 @@ def ingest_hits(
 ) -> DataFrame:
     """Store the hits of all newly delivered files once each, in folders by their own local day.
 
-    Naming `days` takes the hits received on them instead, and a reload those that happened on its
-    days, from whichever file. Neither removes a stored hit.
+    Naming `days` takes the hits received on them instead, from whichever file. A reload makes its
+    days hold just the hits that the input has for them now. Erased hits are never stored.
     """
     run = run.located(spark)
+    data_dir, audit = run.screened(spark, data_dir), run.audit(spark)
     table, deliveries = hit_table(spark, run), read_table(spark, data_dir, "hits")
+    table.prepare()
 
     def store(hits: DataFrame) -> None:
-        run.audit(spark).succeeded("ingest_hits", Mode.INSERT, store_new_hits(table, hits))
+        audit.succeeded("ingest_hits", Mode.INSERT, store_new_hits(table, hits))
 
-    if days != ALL_DAYS or run.mending.reload:
-        happened = (run.mending.reload or ALL_DAYS).holds_instant("ts")
-        store(deliveries.where(days.holds_instant("received_at") & happened))
+    if reloaded := run.mending.reload:
+        hits = _dated(deliveries.where(reloaded.holds_instant("ts"))).distinct()
+        table.replace_where(hits, reloaded.holds())
+        stored = table.read(hits.schema, reloaded.holds())
+        audit.succeeded("ingest_hits", Mode.RELOAD, stored.count())
+    elif days != ALL_DAYS:
+        store(deliveries.where(days.holds_instant("received_at")))
     else:
         with run.ledger(spark, "ingest_hits", "hits").absorbing(data_dir) as arrived:
             if arrived:

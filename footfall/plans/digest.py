@@ -1,6 +1,6 @@
 """Small daily tables that stand in for the hits, so that many loads share one pass over them."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +10,7 @@ from footfall.functions.dates import DateRange
 from footfall.operators.hits import VISITOR
 from footfall.operators.joins import join_null_safe
 from footfall.operators.shaping import stack
-from footfall.plans.run import Run
+from footfall.plans.run import Run, days_through_cutoff
 from footfall.session import staged
 from footfall.sinks.audit import Mode
 from footfall.sinks.layouts import by_day
@@ -37,6 +37,7 @@ class HitDigest:
         """Absorb the new files, or replace the days of a reload. Returns the table."""
         run = run.located(spark)
         table, audit = self._table(spark, run), run.audit(spark)
+        data_dir = run.screened(spark, data_dir)
         table.prepare()
         if days := run.mending.reload:
             rows = staged(self.summarize(read_hits(spark, data_dir, days)), self.name)
@@ -49,6 +50,19 @@ class HitDigest:
                     audit.succeeded(self.name, Mode.INSERT, added)
         return table.read(StructType.fromDDL(self.schema))
 
+    def erase(
+        self, spark: SparkSession, run: Run, erasures: DataFrame, hits: Table
+    ) -> Iterator[tuple[str, int]]:
+        """Remove each `user_id` through the day of its `cutoff`; tell the table's path and loss.
+
+        What remains of that day is summarized again from the stored `hits`, if there are any.
+        """
+        table, erased = self._table(spark, run), days_through_cutoff(erasures)
+        if table.definition():
+            yield table.path, table.erase(erased)
+            if hits.exists():
+                self._append(table, self.summarize(hits.lookup(erased)))
+
     def is_kept(self, spark: SparkSession, run: Run) -> bool:
         """Whether the run's warehouse has this table."""
         return run.warehouse is not None and self._table(spark, run).exists()
@@ -67,7 +81,7 @@ class HitDigest:
         return stack(parts)
 
     def _table(self, spark: SparkSession, run: Run) -> Table:
-        return Table(spark, run.path(spark, self.name), by_day(), VISITOR)
+        return run.daily_table(Table(spark, run.path(spark, self.name), by_day(), VISITOR))
 
     def _append(self, table: Table, rows: DataFrame) -> int:
         rows = staged(rows, self.name)
