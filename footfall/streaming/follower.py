@@ -1,74 +1,109 @@
 """What all streaming jobs share.
 
-Hits can be days late and none may be dropped, which rules out watermarks, and state without a
-watermark would grow for ever. So these jobs keep their state in tables. A micro-batch appends the
-few columns it needs to a log with a folder per day, and recomputes only the results it touches.
+Hits can be days late and none may be dropped, while state without a watermark would grow for ever.
+So a micro-batch appends the few columns it needs to a log with a folder per day, from which any
+result can be computed again. Jobs that keep recent data in Spark's state store need that log only
+for what comes after the watermark has passed.
 
 Spark may hand over a batch again after a restart. That only puts copies into the log, and copies
 count once, so the results are exactly those of a single batch computation.
 """
 
 import datetime as dt
+import json
 from abc import ABC, abstractmethod
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from footfall.functions.dates import ONE_DAY, is_one_of
 from footfall.operators.hits import assign_local_day
-from footfall.plans.run import AD_HOC, Run
-from footfall.session import cached, temporary_stages
+from footfall.plans.run import AD_HOC, Run, hits_before_cutoff
+from footfall.session import cached, session_option, temporary_stages
 from footfall.sinks.keyed import KeyedTable
 from footfall.sinks.layouts import Layout, by_day
 from footfall.sinks.table import Table
 
 COMPACT_EVERY = 32
 
+_NEWEST = "newest_event"
+# Batches without data would only evict state, which the next batch with data does as well.
+_IDLE_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
 
-class Follower(ABC):
-    """Keeps the warehouse table `name` current from the columns it `reads` of a `source` stream.
 
-    A small table has a `layout`. One that grows with the traffic has `keys` instead, so that a
-    batch writes only the rows that it changes.
-    """
+class StreamJob(ABC):
+    """Hands the columns that it `reads` of a `source` stream to `apply`, batch by batch."""
 
     name: str
     source: str = "hits"
     reads: tuple[str, ...]
-    schema: str
-    layout: Layout
-    keys: tuple[str, ...] = ()
 
     def __init__(self, spark: SparkSession, run: Run = AD_HOC) -> None:
-        run = run.located(spark)
-        self.spark = spark
-        path = run.path(spark, self.name)
-        kind, division = (KeyedTable, self.keys) if self.keys else (Table, self.layout)
-        self.table = kind(spark, path, division)
+        self.spark, self.run = spark, run.located(spark)
         self.batch_no = 0
-        self._state = run.path(spark, f"stream_state/{self.name}")
-        self.log = Table(spark, f"{self._state}/log", by_day())
+        self.state = self.run.path(spark, f"stream_state/{self.name}")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        """The job's row-by-row work. By default, hits get their local day."""
+        """The job's work on the stream itself. By default, hits get their local day."""
         return assign_local_day(stream)
 
     @abstractmethod
     def apply(self, batch: DataFrame) -> None:
-        """Bring the table up to date with a batch of prepared rows. It must be safe to repeat."""
+        """Bring the results up to date with a batch of prepared rows. It must be safe to repeat."""
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Resume the stream, with a batch `every` so often, or only until it has caught up."""
+        """Resume the stream, with a batch `every` so often, or only until it has caught up.
+
+        Hits that have been erased by then are left out.
+        """
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return (
-            self.prepare(stream.select(*self.reads))
-            .writeStream.foreachBatch(self._apply_batch)
-            .option("checkpointLocation", f"{self._state}/checkpoint")
-            .trigger(**trigger)
-            .start()
-        )
+        if barred := self.run.screened(self.spark, "").barred.get(self.source):
+            stream = barred.removed_from(stream)
+        with session_option(stream.sparkSession, _IDLE_BATCHES, "false"):
+            return (
+                self.prepare(stream.select(*self.reads))
+                .writeStream.outputMode("update")
+                .foreachBatch(self._apply_batch)
+                .option("checkpointLocation", f"{self.state}/checkpoint")
+                .trigger(**trigger)
+                .start()
+            )
+
+    def _apply_batch(self, batch: DataFrame, batch_no: int) -> None:
+        self.batch_no = batch_no
+        # Spark turns this off for a stateful stream's session. Its plan is fixed by now.
+        adaptive = session_option(batch.sparkSession, "spark.sql.adaptive.enabled", "true")
+        with adaptive, temporary_stages(self.spark), cached(batch.distinct()) as rows:
+            # State is committed only by reading a batch to its end, whatever `apply` needs of it.
+            rows.count()
+            self.apply(rows)
+
+
+class Follower(StreamJob):
+    """A stream job that keeps the warehouse table `name` current, with a log to fall back on.
+
+    A small table has a `layout`. One that grows with the traffic has `keys` instead, so that a
+    batch writes only the rows that it changes.
+    """
+
+    schema: str
+    layout: Layout
+    keys: tuple[str, ...] = ()
+
+    def __init__(self, spark: SparkSession, run: Run = AD_HOC) -> None:
+        super().__init__(spark, run)
+        kind, division = (KeyedTable, self.keys) if self.keys else (Table, self.layout)
+        self.table = kind(spark, self.run.path(spark, self.name), division)
+        by_visitor = ("user_id",) if "user_id" in self.reads else ()
+        self.log = Table(spark, f"{self.state}/log", by_day(), by_visitor)
+
+    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
+        self.log.prepare()
+        self.table.prepare()
+        return super().start(stream, every)
 
     def result(self) -> DataFrame:
         """The table as it stands."""
@@ -87,11 +122,21 @@ class Follower(ABC):
         """All logged rows of some days."""
         return self.log.read(schema, is_one_of("date", days))
 
-    def _apply_batch(self, batch: DataFrame, batch_no: int) -> None:
-        self.batch_no = batch_no
-        self.log.prepare()
-        with temporary_stages(self.spark), cached(batch.distinct()) as rows:
-            self.apply(rows)
+    def closed_through(self, batch: DataFrame, time: Column, horizon: dt.timedelta) -> Column:
+        """The latest `time` of all earlier batches less the `horizon`; notes that of this one.
+
+        A watermark with that delay is never ahead of this, and begins in 1970 as this does.
+        """
+        noted_batch, earlier, newest = json.loads(self.log.read_note(_NEWEST) or "[-1, 0, 0]")
+        earlier = earlier if noted_batch == self.batch_no else newest
+        (own,) = batch.agg(F.max(F.unix_seconds(time))).first()
+        self.log.write_note(_NEWEST, json.dumps([self.batch_no, earlier, max(newest, own or 0)]))
+        return F.timestamp_seconds(F.lit(max(earlier - horizon.total_seconds(), 0)))
+
+    def erase(self, erasures: DataFrame) -> Iterator[tuple[str, int]]:
+        """Remove what each `user_id` did before its `cutoff`; tell each table's path and loss."""
+        if self.log.exists():
+            yield self.log.path, self.log.erase(hits_before_cutoff(erasures))
 
 
 def dates_of(rows: DataFrame) -> list[dt.date]:

@@ -1,6 +1,7 @@
 """Banner and cart tables that follow the hit stream."""
 
 import datetime as dt
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from footfall.functions.dates import is_one_of
 from footfall.operators.hits import IS_PURCHASE, VISITOR
 from footfall.operators.joins import join_hot_keys
 from footfall.operators.payloads import expand_json_payload
+from footfall.operators.selection import Selection
 from footfall.operators.sequences import match_latest_before
 from footfall.plans.run import AD_HOC, Run
 from footfall.session import cached, staged
@@ -44,8 +46,20 @@ class BannerPurchases(Follower):
         days = days_around(self.remember(batch), after=1)
         logged = self.recall(batch.schema, days_around(days, before=1))
         hits = join_hot_keys(logged, batch.select(*VISITOR).distinct(), VISITOR, "left_semi")
-        purchases = hits.where(IS_PURCHASE).where(is_one_of("date", days))
-        matches = match_latest_before(
+        self.table.replace(self._matches(hits.where(is_one_of("date", days)), hits))
+
+    def erase(self, erasures: DataFrame) -> Iterator[tuple[str, int]]:
+        yield from super().erase(erasures)
+        if self.table.exists():
+            visitors = Selection(erasures.select("user_id"))
+            yield self.table.path, self.table.erase(visitors)
+            remaining = self.log.lookup(visitors)
+            self.table.replace(self._matches(remaining, remaining))
+
+    def _matches(self, due: DataFrame, hits: DataFrame) -> DataFrame:
+        """The purchases that are `due`, with their clicks among the `hits`."""
+        purchases = due.where(IS_PURCHASE)
+        return match_latest_before(
             purchases.select("hit_id", *VISITOR, "date", "ts", "transaction_id", "revenue"),
             hits.where(_IS_BANNER_CLICK).select(*VISITOR, "ts", "hit_id", "promo_id"),
             self.within,
@@ -59,7 +73,6 @@ class BannerPurchases(Follower):
             "match.promo_id",
             "date",
         )
-        self.table.replace(matches)
 
 
 class FreshCartAdds(Follower):
