@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from footfall.functions.dates import ALL_DAYS, DateRange
 from footfall.jobs.audience.profiles import known_first_pageviews
 from footfall.operators.filters import DimensionFilter
-from footfall.operators.hits import IS_PAGEVIEW, VISITOR, distinct_hits
+from footfall.operators.hits import IS_PAGEVIEW, IS_PURCHASE, VISITOR, distinct_hits
 from footfall.operators.metrics import DIMENSIONS
+from footfall.operators.own_metrics import Aggregate, Goal, OwnMetric, Ratio, all_metrics
 from footfall.operators.page_rules import SIGN_IN_PATHS
 from footfall.operators.report import report
 from footfall.plans.run import AD_HOC, Run
@@ -22,7 +23,10 @@ MAX_DIMENSIONS = 8
 
 @dataclass(frozen=True)
 class ReportRequest:
-    """What to report. `order` names result columns; a leading ``-`` sorts one downwards."""
+    """What to report. `order` names result columns; a leading ``-`` sorts one downwards.
+
+    `metrics` may name `own_metrics`, which the request defines, beside the built-in ones.
+    """
 
     dimensions: tuple[str, ...]
     metrics: tuple[str, ...]
@@ -30,8 +34,11 @@ class ReportRequest:
     views: tuple[str, ...] = ()
     days: DateRange = ALL_DAYS
     order: tuple[str, ...] = ()
+    own_metrics: tuple[OwnMetric, ...] = ()
 
     def __post_init__(self) -> None:
+        if undefined := set(self.metrics).difference(all_metrics(self.own_metrics)):
+            raise ValueError(f"unknown metric {', '.join(sorted(undefined))}")
         if len(self.dimensions) > MAX_DIMENSIONS:
             raise ValueError(f"a report takes at most {MAX_DIMENSIONS} dimensions")
         unknown = {rule.column for rule in self.filters} - set(DIMENSIONS)
@@ -57,6 +64,19 @@ LISTING_TRAFFIC = ReportRequest(
     filters=(DimensionFilter("page_path", "begins_with", ("/search/", "/brand/", "/main/")),),
 )
 
+_CART_METRICS = (
+    Goal("goal3_completions", 3),
+    Goal("cart_goal_completions", f"{IS_PAGEVIEW} AND contains(page_path, '/cart/')"),
+    Aggregate("carted_products", "count_distinct", "product_id", "hit_type = 'add_to_cart'"),
+    Aggregate("largest_sale", "max", "revenue", IS_PURCHASE),
+    Ratio("cart_goal_rate", "cart_goal_completions", "sessions"),
+)
+CART_GOALS = ReportRequest(
+    dimensions=("date", "view_name", "medium"),
+    metrics=("sessions", "users", *(metric.name for metric in _CART_METRICS)),
+    own_metrics=_CART_METRICS,
+)
+
 PATH_FILTERS = {
     "exact": DimensionFilter("page_path", "exact", ("/",)),
     "partial": DimensionFilter("page_path", "partial", ("?sort=",)),
@@ -73,15 +93,22 @@ def custom_report(
     request: ReportRequest = LISTING_TRAFFIC,
 ) -> DataFrame:
     """Answer a report request; by default, monthly listing-page traffic by medium and device."""
+    data_dir = run.screened(spark, data_dir)
     hits = read_hits(spark, data_dir, request.days, request.views)
     first_views = None
     if "new_users" in request.metrics:
         first_views = known_first_pageviews(spark, data_dir, run, request.days)
-    rows = report(hits, request.dimensions, request.metrics, request.filters, first_views)
+    asked = request.dimensions, request.metrics, request.filters
+    rows = report(hits, *asked, first_views, own_metrics=request.own_metrics)
     order = [F.desc(name[1:]) if name.startswith("-") else F.asc(name) for name in request.order]
     return rows.orderBy(*order) if order else rows
 
 
+def caller_defined_report(spark: SparkSession, data_dir: DataDir, run: Run = AD_HOC) -> DataFrame:
+    """Daily cart goals and largest sales by medium, from metrics that the request defines."""
+    return custom_report(spark, data_dir, run, CART_GOALS)
+
+
 def dimension_filter_report(
     spark: SparkSession,
     data_dir: DataDir,

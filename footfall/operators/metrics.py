@@ -1,7 +1,7 @@
 """The vocabulary of reports: what each dimension and metric means, in Spark SQL."""
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,12 +20,13 @@ class Term:
 
     Those may be columns of a hit, `FACTS`, `STEP_FACTS`, entry columns of the hit's session, the
     `session` label or `NEW_USER_AT`. A metric that counts or sums rows must read `hit_id` or one of
-    `COUNTED`.
+    `COUNTED`. It may also bring `facts` of its own, as SQL over a hit.
     """
 
     sql: str
     reads: tuple[str, ...]
     then: Callable[[Column], Column] | None = None
+    facts: Mapping[str, str] = field(default_factory=dict)
 
     def column(self) -> Column:
         """The value of `sql`, passed through `then` if there is such a function."""
@@ -109,10 +110,12 @@ def _where(counted: Term, condition: str, *facts: str) -> Term:
     return Term(f"{counted.sql} FILTER (WHERE {condition})", counted.reads + facts)
 
 
-def _ratio(numerator: Term, denominator: Term, scale: int = 1) -> Term:
+def ratio_of(numerator: Term, denominator: Term, scale: int = 1) -> Term:
+    """One metric times `scale` over another; null where that is zero."""
     return Term(
         f"try_divide({scale} * double({numerator.sql}), {denominator.sql})",
         numerator.reads + denominator.reads,
+        facts={**numerator.facts, **denominator.facts},
     )
 
 
@@ -146,7 +149,7 @@ METRICS = {
     "search_exits": _where(_PAGE_VIEWS, "is_exit AND term IS NOT NULL", "term", "is_exit"),
 }
 METRICS |= {
-    "promo_ctr": _ratio(METRICS["promo_clicks"], METRICS["promo_views"], scale=100),
-    "revenue_per_purchase": _ratio(METRICS["revenue"], METRICS["unique_purchases"]),
-    "conversion_rate": _ratio(METRICS["goal12_completions"], METRICS["sessions"]),
+    "promo_ctr": ratio_of(METRICS["promo_clicks"], METRICS["promo_views"], scale=100),
+    "revenue_per_purchase": ratio_of(METRICS["revenue"], METRICS["unique_purchases"]),
+    "conversion_rate": ratio_of(METRICS["goal12_completions"], METRICS["sessions"]),
 }

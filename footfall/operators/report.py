@@ -4,6 +4,7 @@ from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from footfall.functions.text import NOT_SET
 from footfall.operators.filters import DimensionFilter
@@ -12,12 +13,12 @@ from footfall.operators.metrics import (
     COUNTED,
     DIMENSIONS,
     FACTS,
-    METRICS,
     NEW_USER_AT,
     STEP_FACTS,
     TEXT_DIMENSIONS,
     Term,
 )
+from footfall.operators.own_metrics import OwnMetric, all_metrics
 from footfall.operators.sequences import pageview_steps
 from footfall.operators.sessions import (
     ENTRY_COLUMNS,
@@ -42,8 +43,11 @@ def report(
     filters: Sequence[Filter] = (),
     first_views: DataFrame | None = None,
     slots: DataFrame | None = None,
+    own_metrics: Sequence[OwnMetric] = (),
 ) -> DataFrame:
-    """Exact `METRICS` by `DIMENSIONS`, leaving out rows whose metrics are all zero or null.
+    """Exact metrics by `DIMENSIONS`, leaving out rows whose metrics are all zero or null.
+
+    `metrics` names built-in `METRICS` and any of the caller's `own_metrics`.
 
     Sessions are formed from all of `hits`; `filters` only choose the hits that are counted. A
     filter on a dimension tests its value as the report would show it, ``(not set)`` included. One
@@ -54,20 +58,22 @@ def report(
     if not metrics:
         raise ValueError("a report needs at least one metric")
     keys = _look_up(dimensions, DIMENSIONS, "dimension")
-    measures = _look_up(metrics, METRICS, "metric")
+    measures = _look_up(metrics, all_metrics(own_metrics), "metric")
     reads = {name for term in (*keys.values(), *measures.values()) for name in term.reads}
-    rows = report_input(hits, reads.difference(STEP_FACTS), filters, first_views, slots)
+    own_facts = {name: sql for term in measures.values() for name, sql in term.facts.items()}
+    rows = report_input(hits, reads.difference(STEP_FACTS), filters, first_views, slots, own_facts)
     if reads.intersection(STEP_FACTS):
         steps = pageview_steps(hits, F.col("search_term")).selectExpr(
             "hit_id AS pageview_id", "is_entrance", "is_exit", "next_value AS next_term"
         )
         views = rows.join(steps, "pageview_id")
         rows = stack([views, rows.where("pageview_id IS NULL")])
-    return (
-        rows.groupBy(*_named(keys))
-        .agg(*_named(measures))
-        .where(" OR ".join(f"{name} != 0" for name in measures))
+    totals = rows.groupBy(*_named(keys)).agg(*_named(measures))
+    has_value = (
+        f"`{metric.name}` {'!= 0' if isinstance(metric.dataType, NumericType) else 'IS NOT NULL'}"
+        for metric in totals.schema[len(keys) :]
     )
+    return totals.where(" OR ".join(has_value))
 
 
 def report_input(
@@ -76,6 +82,7 @@ def report_input(
     filters: Sequence[Filter] = (),
     first_views: DataFrame | None = None,
     slots: DataFrame | None = None,
+    own_facts: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """The values named in `reads` (see `Term`) for the hits that pass, with copies collapsed.
 
@@ -96,9 +103,9 @@ def report_input(
             of_session.update(tested)
             session_tests.append(test)
 
-    of_hit = set(reads) - of_session
+    of_hit, own_facts = set(reads) - of_session, own_facts or {}
     if not of_session:
-        return _hit_values(passed, of_hit)
+        return _hit_values(passed, of_hit, own_facts)
 
     entry = sorted(of_session.intersection(ENTRY_COLUMNS))
     rows = slot_entries(summarize_slots(hits, entry) if slots is None else slots, entry)
@@ -107,7 +114,7 @@ def report_input(
         firsts = firsts.selectExpr(*VISITOR, f"first_pageview_id AS {NEW_USER_AT}")
         rows = rows.join(firsts, list(VISITOR), "left")
     if passed is not slotted or not of_hit.issubset(SLOT):
-        rows = _hit_values(passed, of_hit.union(SLOT)).join(rows, list(SLOT))
+        rows = _hit_values(passed, of_hit.union(SLOT), own_facts).join(rows, list(SLOT))
     for test in session_tests:
         rows = rows.where(test)
     return rows
@@ -123,9 +130,10 @@ def _as_reported(rule: DimensionFilter) -> tuple[Column, tuple[str, ...]]:
     return rule.passes(term.column().cast("string")), term.reads
 
 
-def _hit_values(hits: DataFrame, names: set[str]) -> DataFrame:
-    values = hits.selectExpr(*(f"{FACTS.get(name, name)} AS {name}" for name in sorted(names)))
-    names_hits = not names.isdisjoint({"hit_id", *COUNTED})
+def _hit_values(hits: DataFrame, names: set[str], own_facts: Mapping[str, str]) -> DataFrame:
+    facts = {**FACTS, **own_facts}
+    values = hits.selectExpr(*(f"{facts.get(name, name)} AS {name}" for name in sorted(names)))
+    names_hits = not names.isdisjoint({"hit_id", *COUNTED, *own_facts})
     if names_hits:
         return values.distinct() if may_hold_copies(hits) else values
     # Distinct counts ignore copies anyway; collapsing only pays when a join follows.
