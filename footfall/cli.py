@@ -1,4 +1,4 @@
-"""The command line: run and mend loads, export reports, follow streams and publish tables."""
+"""The command line: ingest files, run and mend loads, follow streams, report, publish and erase."""
 
 import argparse
 import datetime as dt
@@ -11,18 +11,25 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from footfall.functions.dates import ALL_DAYS, DateRange
+from footfall.jobs.audience.erasure import erase_visitors
+from footfall.jobs.landed.ingest import load_attribution_files, load_response_files
 from footfall.jobs.traffic.requests import ReportRequest, custom_report
 from footfall.operators.filters import DimensionFilter
 from footfall.operators.metrics import DIMENSIONS, METRICS
+from footfall.operators.own_metrics import Aggregate, Goal, Ratio
 from footfall.operators.page_rules import load_rules
+from footfall.operators.selection import Selection
 from footfall.plans.nightly import run_loads
 from footfall.plans.run import Run
-from footfall.plans.target import Mending
-from footfall.registry import DATABASE_LOADS, LOADS, REPORTS, STREAMS
+from footfall.plans.target import LoadStopped, Mending
+from footfall.registry import CORRECTIONS, DATABASE_LOADS, LOADS, REACH, REPORTS, STREAMS
 from footfall.session import build_session, temporary_stages
-from footfall.sinks.keyed import read_stored
+from footfall.sinks.warehouse import open_table, read_stored, register_tables
 from footfall.sources.jdbc import Database
 from footfall.sources.tables import Inputs, read_stream
+from footfall.streaming.daily_loads import DailyLoads
+
+_FEEDS = {"attribution": load_attribution_files, "responses": load_response_files}
 
 # Job parameters that can be set from the command line, with the options that set them.
 _OPTIONS = {
@@ -32,6 +39,9 @@ _OPTIONS = {
     "app": "--app",
     "sandbox": "--sandbox",
     "append_only": "--append-only",
+    "ingested": "--ingested",
+    "withdrawals": "--withdrawals",
+    "retry": "--retry",
     "cutoff": "--cutoff",
     "database": "--url",
 }
@@ -51,10 +61,19 @@ def main(argv: Sequence[str] | None = None) -> int:
         return args.command(args)
     except UsageError as error:
         parser.error(str(error))
+    except LoadStopped as stop:
+        logging.getLogger("footfall").error("%s", stop)
+        return 1
 
 
 def _list_jobs(_: argparse.Namespace) -> int:
-    kinds = {"load": LOADS, "load --url": DATABASE_LOADS, "export": REPORTS, "stream": STREAMS}
+    kinds = {
+        "load": LOADS,
+        "load, if named": CORRECTIONS,
+        "load --url": DATABASE_LOADS,
+        "export": REPORTS,
+        "stream": STREAMS,
+    }
     for title, jobs in kinds.items():
         print(f"{title}:")
         for name, job in jobs.items():
@@ -62,6 +81,14 @@ def _list_jobs(_: argparse.Namespace) -> int:
     return 0
 
 
+def _ingest(args: argparse.Namespace) -> int:
+    (load,) = _configured({args.feed: _FEEDS[args.feed]}, args, ALL_DAYS).values()
+    spark = build_session()
+    with temporary_stages(spark):
+        load(spark, args.landing, Run(warehouse=args.warehouse))
+    return 0
+
+
 def _load(args: argparse.Namespace) -> int:
     return _run_loads(args, Mending(repair=args.repair), _days(args))
 
@@ -77,12 +104,12 @@ def _backfill(args: argparse.Namespace) -> int:
 
 
 def _run_loads(args: argparse.Namespace, mending: Mending, days: DateRange) -> int:
-    names, known = args.jobs or list(LOADS), LOADS | DATABASE_LOADS
+    names, known = args.jobs or list(LOADS), LOADS | CORRECTIONS | DATABASE_LOADS
     if not args.url and not DATABASE_LOADS.keys().isdisjoint(names):
         raise UsageError("a load into a database needs --url")
     args.database = _database(args) if args.url else None
     loads = _configured({name: known[name] for name in names if name in known}, args, days)
-    run = replace(_run(args), mending=mending, traced=args.traced)
+    run = replace(_run(args), mending=mending, traced=args.traced, namespace=args.namespace)
     return 1 if run_loads(build_session(), _inputs(args), run, names, loads) else 0
 
 
@@ -97,6 +124,13 @@ def _export(args: argparse.Namespace) -> int:
 def _report(args: argparse.Namespace) -> int:
     if any(len(words) < 3 for words in args.filter):
         raise UsageError("--filter needs a column, an operator and at least one value")
+    if any(not 2 <= len(words) <= 4 for words in args.aggregate):
+        raise UsageError("--aggregate takes a name, a function and perhaps a value and a test")
+    own_metrics = (
+        *(Goal(name, int(test) if test.isdecimal() else test) for name, test in args.goal),
+        *(Aggregate(*words) for words in args.aggregate),
+        *(Ratio(*words) for words in args.ratio),
+    )
     try:
         request = ReportRequest(
             tuple(args.dimensions),
@@ -105,6 +139,7 @@ def _report(args: argparse.Namespace) -> int:
             tuple(args.views or ()),
             _days(args),
             tuple(args.order.split(",")) if args.order else (),
+            own_metrics,
         )
     except ValueError as error:
         raise UsageError(error) from error
@@ -124,6 +159,51 @@ def _stream(args: argparse.Namespace) -> int:
     return 0
 
 
+def _follow(args: argparse.Namespace) -> int:
+    loads = _configured({name: LOADS[name] for name in args.jobs}, args, ALL_DAYS)
+    spark, run = build_session(), Run(warehouse=args.warehouse, namespace=args.namespace)
+    followed = {name: (load, REACH[name]) for name, load in loads.items()}
+    stream = read_stream(spark, args.landing, "hits", args.files_per_batch)
+    DailyLoads(spark, args.data or "", followed, run).start(stream, args.every).awaitTermination()
+    return 0
+
+
+def _sql(args: argparse.Namespace) -> int:
+    spark = build_session()
+    register_tables(spark, args.warehouse, args.namespace)
+    return _deliver(spark.sql(args.statement), args)
+
+
+def _erase(args: argparse.Namespace) -> int:
+    spark, run = build_session(), Run(warehouse=args.warehouse)
+    for table, rows in erase_visitors(spark, run, _keys(args.visitors), args.before).items():
+        print(f"{table}: {rows} rows removed")
+    return 0
+
+
+def _lookup(args: argparse.Namespace) -> int:
+    spark = build_session()
+    table = open_table(spark, Run(warehouse=args.warehouse).path(spark, args.table))
+    return _deliver(table.lookup(Selection(_keys(args.keys))), args)
+
+
+def _remove(args: argparse.Namespace) -> int:
+    spark, run = build_session(), Run(warehouse=args.warehouse)
+    table = open_table(spark, run.path(spark, args.table))
+    if not table.exists():
+        raise UsageError(f"the warehouse has no table {args.table}")
+    rows = table.erase(Selection(_keys(args.keys)))
+    run.audit(spark).removed("remove", args.table, rows)
+    print(f"{args.table}: {rows} rows removed")
+    return 0
+
+
+def _keys(path: str) -> DataFrame:
+    reader = build_session().read
+    is_csv = path.endswith(".csv")
+    return reader.csv(path, header=True, inferSchema=True) if is_csv else reader.parquet(path)
+
+
 def _publish(args: argparse.Namespace) -> int:
     spark = build_session()
     stored = read_stored(spark, Run(warehouse=args.warehouse).path(spark, args.table))
@@ -185,6 +265,14 @@ def _parser() -> argparse.ArgumentParser:
 
     command("list", _list_jobs, "show every job and what it does")
 
+    ingest = command("ingest", _ingest, "store the files that a service has delivered")
+    ingest.add_argument("feed", choices=_FEEDS)
+    ingest.add_argument("--landing", required=True, help="folder in which the files arrive")
+    ingest.add_argument("--warehouse", required=True)
+    _add_flag(ingest, "--withdrawals", "take back the rows of files that have left the folder")
+    _add_flag(ingest, "--retry", "read quarantined files again")
+    _add_app_options(ingest)
+
     load = command("load", _load, "bring warehouse tables up to date")
     load.add_argument("jobs", nargs="*", metavar="JOB", help="loads to run in order; default: all")
     load.add_argument("--repair", action="store_true", help="reload a day that blocks a load")
@@ -204,7 +292,12 @@ def _parser() -> argparse.ArgumentParser:
 
     report = command("report", _report, "compute any metrics by any dimensions")
     report.add_argument("--dimensions", nargs="+", default=[], choices=DIMENSIONS)
-    report.add_argument("--metrics", nargs="+", required=True, choices=METRICS)
+    report.add_argument("--metrics", nargs="+", required=True, help=", ".join(METRICS))
+    own_metrics = report.add_argument_group("own metrics")
+    own = partial(own_metrics.add_argument, action="append", default=[])
+    own("--goal", nargs=2, metavar=("NAME", "ID_OR_TEST"))
+    own("--aggregate", nargs="+", metavar=("NAME FUNCTION", "VALUE TEST"))
+    own("--ratio", nargs=3, metavar=("NAME", "NUMERATOR", "DENOMINATOR"))
     report.add_argument(
         "--filter", nargs="+", action="append", default=[], metavar=("COLUMN OPERATOR", "VALUE")
     )
@@ -214,11 +307,33 @@ def _parser() -> argparse.ArgumentParser:
 
     stream = command("stream", _stream, "keep a table current from arriving files")
     stream.add_argument("job", choices=STREAMS)
-    stream.add_argument("--landing", required=True, help="folder in which Parquet files arrive")
-    stream.add_argument("--warehouse", required=True, help="folder of the table and its state")
-    stream.add_argument("--data", help="folder of the catalogue tables, for jobs that join them")
-    stream.add_argument("--every", help="such as '5 minutes'; default: catch up, then stop")
-    stream.add_argument("--files-per-batch", type=int)
+    follow = command("follow", _follow, "keep daily loads current from arriving hits")
+    follow.add_argument("jobs", nargs="+", choices=REACH, metavar="JOB")
+    follow.add_argument("--rules", type=load_rules, metavar="FILE", help="URL rules as JSON")
+    for each in (stream, follow):
+        each.add_argument("--landing", required=True, help="folder in which Parquet files arrive")
+        each.add_argument("--warehouse", required=True, help="folder of the tables and the state")
+        each.add_argument("--data", help="folder of the other inputs, for jobs that join them")
+        each.add_argument("--every", help="such as '5 minutes'; default: catch up, then stop")
+        each.add_argument("--files-per-batch", type=int)
+
+    sql = command("sql", _sql, "query the published tables of a warehouse")
+    sql.add_argument("statement")
+    for each in (load, reload, backfill, follow, sql):
+        each.add_argument("--namespace", help="where SQL is to find the tables by name")
+
+    erase = command("erase", _erase, "erase visitors, and keep their history from coming back")
+    erase.add_argument("--visitors", required=True, help="Parquet or .csv table with a user_id")
+    erase.add_argument("--before", type=dt.datetime.fromisoformat, required=True, help="in UTC")
+    lookup = command("lookup", _lookup, "find rows of a warehouse table by key")
+    remove = command("remove", _remove, "remove rows from a warehouse table by key")
+    for each in (lookup, remove):
+        each.add_argument("table")
+        each.add_argument("--keys", required=True, help="Parquet or .csv table of key columns")
+    for each in (erase, remove):
+        each.add_argument("--warehouse", required=True)
+    for each in (sql, lookup):
+        _add_output_options(each, needs_warehouse=True)
 
     publish = command("publish", _publish, "copy days of a warehouse table to a database")
     publish.add_argument("table")
@@ -229,11 +344,14 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _add_flag(parser: argparse.ArgumentParser, option: str, summary: str) -> None:
+    parser.add_argument(option, action="store_true", default=None, help=summary)
+
+
 def _add_load_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--warehouse", required=True, help="folder of the tables and the audit log")
-    parser.add_argument(
-        "--append-only", action="store_true", default=None, help="catch up instead of restating"
-    )
+    _add_flag(parser, "--append-only", "catch up instead of restating")
+    _add_flag(parser, "--ingested", "take attribution lines from the files that `ingest` stored")
     parser.add_argument("--traced", action="store_true", help="mark rows with the run and its mode")
     _add_database_options(parser, required=False)
     _add_input_options(parser)
@@ -265,11 +383,15 @@ def _add_job_options(parser: argparse.ArgumentParser) -> None:
         "--run-date", type=dt.datetime.fromisoformat, required=True, help="with or without a time"
     )
     parser.add_argument("--rules", type=load_rules, metavar="FILE", help="URL rules as JSON")
+    _add_app_options(parser)
+
+
+def _add_app_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--app", help="only this app of the attribution feeds")
     parser.add_argument("--sandbox", action=argparse.BooleanOptionalAction)
 
 
-def _add_output_options(parser: argparse.ArgumentParser) -> None:
+def _add_output_options(parser: argparse.ArgumentParser, needs_warehouse: bool = False) -> None:
     parser.add_argument("--output", help="new folder for the result; default: print its first rows")
     parser.add_argument("--format", default="parquet", choices=("parquet", "orc", "csv", "json"))
-    parser.add_argument("--warehouse", help="folder of stored models, profiles and quarantine")
+    parser.add_argument("--warehouse", required=needs_warehouse, help="folder of tables and models")

@@ -22,6 +22,12 @@ from footfall.jobs.shop import carts, categories, exports, fresh_pages, orders
 from footfall.jobs.traffic import acquisition, attribution, ingest, requests, visits
 from footfall.models import forecast, purchase, recommendations, segments
 from footfall.streaming.audience import DailyAudience, Sessions, TrailingUsers
+from footfall.streaming.daily_loads import (
+    days_of_first_visits,
+    days_of_periods,
+    days_of_user_windows,
+    own_days,
+)
 from footfall.streaming.mailings import CampaignSummaries
 from footfall.streaming.merchandising import BannerPurchases, FreshCartAdds
 
@@ -66,6 +72,32 @@ LOADS = _by_name(
     loads.trend_list_sales_from_reports,
 )
 
+# The daily loads that can follow the hit stream, with the dates that a new hit can change in each.
+REACH = {
+    "active_users_by_device": days_of_user_windows,
+    "active_users_total": days_of_user_windows,
+    "period_users": days_of_periods,
+    "approx_active_users": own_days,
+    "traffic_sources": own_days,
+    "traffic_sources_compact": own_days,
+    "page_type_views": own_days,
+    "landing_page_views": own_days,
+    "category_views": own_days,
+    "url_filter_usage": own_days,
+    "site_search_daily": own_days,
+    "faq_events": own_days,
+    "faq_page_views": own_days,
+    "banner_performance": own_days,
+    "carousel_performance_daily": own_days,
+    "trend_list_sales": own_days,
+    "cart_add_attribution": own_days,
+    "fresh_page_users": days_of_first_visits,
+    "fresh_source_users": days_of_first_visits,
+}
+
+# Loads that run only when they are named, as they take a missing input file for a withdrawn one.
+CORRECTIONS = _by_name(apps.correct_app_attribution)
+
 # Loads whose table lies in a relational database.
 DATABASE_LOADS = _by_name(acquisition.traffic_sources_in_database, mailings.campaigns_in_database)
 
@@ -78,6 +110,7 @@ REPORTS = _by_name(
     attribution.channel_revenue_attribution,
     attribution.channel_removal_effects,
     requests.custom_report,
+    requests.caller_defined_report,
     requests.dimension_filter_report,
     growth.new_users_daily,
     growth.retention_cohorts,
