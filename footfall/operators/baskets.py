@@ -2,8 +2,9 @@
 
 Pairing up a basket costs the square of its size, so pairs are only ever listed between blocks of a
 fixed size, after dropping items that occur once. An ordinary basket is a single block. In the
-outsize ones, items that lie in just the same outsize baskets are interchangeable, and only such
-kinds are paired. A pair's count is that of its ordinary baskets plus that of its kinds.
+outsize ones, items that lie in just the same outsize baskets are interchangeable. Only such kinds
+are paired, and only those of two or more baskets; a kind of one basket is looked up instead. A
+pair's count is that of its ordinary baskets plus that of its kinds.
 """
 
 from pyspark.sql import DataFrame
@@ -29,16 +30,22 @@ def recurring_pairs(items: DataFrame, ordinary_size: int = ORDINARY_BASKET) -> D
     outsize = items.where(~is_ordinary)
     kinds = staged(_kinds(outsize), "kinds")
     places = join_hot_keys(outsize, kinds, ["item"]).select("basket", "kind").distinct()
-    shared = staged(_kind_pairs(places, ordinary_size), "kind-pairs")
+    recurring = places.where("kind.sole_basket IS NULL")
+    shared = staged(_kind_pairs(recurring, ordinary_size), "kind-pairs")
 
     found = stack([_pairs_in(items.where(is_ordinary)), _items_of(shared, kinds)])
     pairs = sum_by(found, ["item_a", "item_b"], ["ordinary"])
     for side in ("a", "b"):
         of_side = kinds.toDF(f"item_{side}", f"kind_{side}")
         pairs = join_hot_keys(pairs, of_side, [f"item_{side}"], "left")
+    sole_place = {
+        "basket": F.expr("coalesce(kind_a.sole_basket, kind_b.sole_basket)"),
+        "kind": F.expr("if(kind_a.sole_basket IS NULL, kind_a, kind_b)"),
+    }
+    pairs = join_hot_keys(pairs, shared, ["kind_a", "kind_b"], "left").withColumns(sole_place)
     return (
-        join_hot_keys(pairs, shared, ["kind_a", "kind_b"], "left")
-        .selectExpr("item_a", "item_b", "ordinary + coalesce(outsize, 0) AS baskets")
+        join_hot_keys(pairs, places.withColumn("once", F.lit(1)), list(sole_place), "left")
+        .selectExpr("item_a", "item_b", "ordinary + coalesce(outsize, once, 0) AS baskets")
         .where("baskets > 1")
     )
 
@@ -61,9 +68,10 @@ def _pairs_in(items: DataFrame) -> DataFrame:
 
 
 def _kinds(outsize: DataFrame) -> DataFrame:
-    """Each `item` with its `kind`: a 128-bit digest of the set of its baskets."""
+    """Each `item` with its `kind`: a 128-bit digest of its baskets, and any `sole_basket`."""
     halves = (F.bit_xor(F.xxhash64(F.lit(name), "basket")).alias(name) for name in ("low", "high"))
-    return outsize.groupBy("item").agg(F.struct(*halves).alias("kind"))
+    sole_basket = F.expr("if(count(*) = 1, min(basket), NULL) AS sole_basket")
+    return outsize.groupBy("item").agg(F.struct(*halves, sole_basket).alias("kind"))
 
 
 def _kind_pairs(places: DataFrame, block_size: int) -> DataFrame:

@@ -1,54 +1,60 @@
 """Absorbing Markov chains: the chance of reaching a goal, with and without each state.
 
 Removing a state loses exactly the walks that pass through it, so a few entries of the matrix of
-expected visits answer for all states at once. That matrix is dense, and is never formed. Instead:
+expected visits answer for all states at once. That matrix is dense, so it is formed only for the
+states that are closely linked among themselves:
 
 1. States with few neighbours, no two of them adjacent, are bypassed: every walk through one becomes
-   a direct step. This is repeated until only a core of the busiest states is left.
-2. The core, whose size is fixed, is solved as a dense matrix.
+   a direct step. That adds few steps, and is repeated while it removes a share of the states.
+2. The core that is left, whatever its size, is solved in tiles by `tiled_walks`.
 3. The bypassed states are put back in reverse order. Each needs the visits only between its own
    neighbours, against the direction of its bypasses (Takahashi, Fagan and Chin, 1973).
 
 A long tail of rare states around a few hubs takes a pass or two, each linear in the steps.
 """
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.operators.joins import join_hot_keys
 from footfall.operators.shaping import sum_by
+from footfall.operators.tiled_walks import expected_visits
 from footfall.session import staged
 
-CORE_STATES = 256
+TILE_STATES = 512
+
+# A state is bypassed if that takes so many steps at most, and a pass is made if it removes this
+# share of the states. The number of passes is thus logarithmic.
+_MOST_BYPASSES = 25
+_LEAST_PROGRESS = 1 / 32
 
 _STEP = ["origin", "state"]
 _NEGLIGIBLE = 1e-15
 
 
 def removal_chances(
-    moves: DataFrame, start: str, goal: str, core_states: int = CORE_STATES
+    moves: DataFrame, start: str, goal: str, tile_states: int = TILE_STATES
 ) -> DataFrame:
     """Per `state`: the `base` chance to get from `start` to `goal`, and the chance `without` it.
 
     `moves` counts the `moves` from each `origin` to each `state`; a state that is never left ends
-    the walk. The result is exact, and does not depend on `core_states`.
+    the walk. The result is exact, and does not depend on `tile_states`.
     """
-    busiest = sum_by(moves, ["state"], ["moves"]).orderBy(F.desc("moves"), "state")
-    core = sorted({start, goal, *(row.state for row in busiest.take(core_states))})
-
     steps, passes = staged(_steps(moves, start, goal), "chain"), []
-    while not steps.where(~F.col("state").isin(core)).isEmpty():
-        bypasses = staged(_bypasses(steps, _apart(steps, core, len(passes))), "bypasses")
-        steps = staged(_bypassed(steps, bypasses), "chain")
-        passes.append(bypasses)
-
-    visits, base = _core_visits(steps, core, start, goal)
+    while (states := steps.select("state").distinct().count()) > tile_states:
+        chosen = staged(_apart(steps, [start, goal], len(passes)), "bypassed")
+        if chosen.count() < states * _LEAST_PROGRESS:
+            break
+        passes.append(staged(_bypasses(steps, chosen), "bypasses"))
+        steps = staged(_bypassed(steps, passes[-1]), "chain")
+
+    wanted = steps.selectExpr("stack(2, state, origin, state, state) AS (origin, state)")
+    visits = staged(expected_visits(steps, wanted.distinct(), tile_states), "visits")
+    origin, state = map(F.col, _STEP)
+    (base,) = visits.where((origin == start) & (state == goal)).select("visits").first() or [0.0]
     for bypasses in reversed(passes):
         visits = staged(visits.unionByName(_restored_visits(bypasses, visits)), "visits")
 
-    origin, state = map(F.col, _STEP)
     from_start = visits.where(origin == start).selectExpr("state", "visits AS from_start")
     from_itself = visits.where(origin == state).selectExpr("state", "visits AS from_itself")
     to_goal = visits.where(state == goal).selectExpr("origin AS state", "visits AS to_goal")
@@ -76,14 +82,14 @@ def _steps(moves: DataFrame, start: str, goal: str) -> DataFrame:
     return sum_by(taken.union(to_start).union(from_goal), _STEP, ["weight"])
 
 
-def _apart(steps: DataFrame, core: list[str], seed: int) -> DataFrame:
-    """As `via`, the states outside the core that are cheaper to bypass than any such neighbour."""
+def _apart(steps: DataFrame, kept: list[str], seed: int) -> DataFrame:
+    """As `via`, the states that are cheap to bypass, and cheaper than any of their neighbours."""
     ends = steps.where("origin != state").selectExpr(
         "stack(2, origin, state, true, state, origin, false) AS (via, neighbour, leaves)"
     )
-    ends = ends.where(~F.col("via").isin(core))
-    cost = f"struct(count_if(leaves) * count_if(NOT leaves), xxhash64({seed}, via), via) AS cost"
-    costs = ends.groupBy("via").agg(F.expr(cost))
+    ends = ends.where(~F.col("via").isin(kept))
+    cost = f"struct(count_if(leaves) * count_if(NOT leaves) ways, xxhash64({seed}, via), via) cost"
+    costs = ends.groupBy("via").agg(F.expr(cost)).where(F.col("cost.ways") <= _MOST_BYPASSES)
     rivals = join_hot_keys(ends, costs.toDF("neighbour", "rival_cost"), ["neighbour"])
     cheapest = rivals.groupBy("via").agg(F.min("rival_cost").alias("lowest"))
     return costs.join(cheapest, "via", "left").where("(lowest < cost) IS NOT TRUE").select("via")
@@ -108,27 +114,6 @@ def _bypassed(steps: DataFrame, bypasses: DataFrame) -> DataFrame:
     return sum_by(steps.unionByName(direct), _STEP, ["weight"])
 
 
-def _core_visits(
-    steps: DataFrame, core: list[str], start: str, goal: str
-) -> tuple[DataFrame, float]:
-    """The expected `visits` to `state` from `origin`, against each step and on the diagonal.
-
-    Also gives the chance of getting from `start` to `goal`.
-    """
-    index = {state: position for position, state in enumerate(core)}
-    walks, wanted = np.zeros((len(core), len(core))), np.eye(len(core), dtype=bool)
-    for origin, state, weight in steps.collect():
-        walks[index[origin], index[state]] = weight
-        wanted[index[state], index[origin]] = True
-    # Single steps become whole walks as they may pass through one more state at a time.
-    for via in range(len(core)):
-        walks += np.outer(walks[:, via], walks[via] / (1 - walks[via, via]))
-    visits = np.eye(len(core)) + walks
-    ends = (pa.array(core).take(positions) for positions in wanted.nonzero())
-    entries = pa.table([*ends, visits[wanted]], [*_STEP, "visits"])
-    return steps.sparkSession.createDataFrame(entries), float(visits[index[start], index[goal]])
-
-
 def _restored_visits(bypasses: DataFrame, visits: DataFrame) -> DataFrame:
     """The visits between each bypassed state and its neighbours, and those to itself."""
     returns = visits.selectExpr("state AS origin", "origin AS state", "visits AS back")

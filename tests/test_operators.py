@@ -4,6 +4,7 @@ import random
 from collections import Counter
 from itertools import combinations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -88,17 +89,36 @@ def move_table(spark, moves):
     return frame(spark, "origin string, state string, moves bigint", counted)
 
 
-@pytest.mark.parametrize("core_states", [0, 3, 1000])
-def test_a_chain_agrees_with_iteration_however_much_of_it_is_bypassed(spark, core_states):
+@pytest.mark.parametrize("tile_states", [1, 3, 1000])
+def test_a_chain_agrees_with_iteration_however_much_of_it_is_bypassed(spark, tile_states):
     moves = {("begin", "a"): 5, ("a", "a"): 2, ("a", "b"): 4, ("a", "c"): 1, ("a", "won"): 1}
     moves |= {("b", "a"): 1, ("b", "won"): 2, ("b", "lost"): 1, ("c", "lost"): 1}
     moves |= {("b", "d"): 1, ("d", "d"): 1, ("d", "e"): 2, ("e", "d"): 1, ("e", "a"): 1}
-    chances = removal_chances(move_table(spark, moves), "begin", "won", core_states)
+    chances = removal_chances(move_table(spark, moves), "begin", "won", tile_states)
     base = chance_by_iteration(moves)
     expected = [(state, base, chance_by_iteration(moves, state)) for state in "abcde"]
     assert_same_rows(chances.where("length(state) = 1"), expected)
 
 
+def test_a_thousand_states_linked_at_random_agree_with_a_dense_solve(spark):
+    chance, count = random.Random(4), 1000
+    moves, steps, wins = Counter(), np.zeros((count, count)), np.zeros(count)
+    for state in range(count):
+        wins[state], onward = (state % 3 + 1) / 104, chance.sample(range(count), 5)
+        steps[state, onward] = 20 / 104
+        moves.update({(f"m{state}", f"m{other}"): 20 for other in onward})
+        moves.update({(f"m{state}", "won"): state % 3 + 1, (f"m{state}", "lost"): 3 - state % 3})
+        moves["begin", f"m{state}"] = 1
+
+    def chance_without(*removed):
+        kept = np.setdiff1d(np.arange(count), removed)
+        return np.linalg.solve(np.eye(len(kept)) - steps[kept][:, kept], wins[kept]).sum() / count
+
+    chances = removal_chances(move_table(spark, moves), "begin", "won", tile_states=400)
+    expected = [(f"m{n}", chance_without(), chance_without(n)) for n in range(99, count, 100)]
+    assert_same_rows(chances.where("state LIKE 'm%99'"), expected)
+
+
 def test_a_hub_with_thousands_of_rare_states_is_solved_exactly(spark):
     spokes = {f"m{n}": n % 3 + 1 for n in range(5000)}
     moves = {("begin", "hub"): 40, ("hub", "won"): 10, ("hub", "lost"): 30}
