@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from footfall.functions.dates import ALL_DAYS, DateRange, month_start
 from footfall.functions.text import strip
+from footfall.operators.joins import join_hot_keys
 from footfall.operators.ranking import top_per_group
 from footfall.operators.sequences import pageview_steps
+from footfall.operators.sessions import VISITOR_DAY
 from footfall.plans.restate import restate
 from footfall.plans.run import AD_HOC, Run
 from footfall.sinks.layouts import by_month
@@ -16,6 +18,8 @@ from footfall.sources.tables import DataDir
 
 def searches(hits: DataFrame) -> DataFrame:
     """One row per viewed result page, with its `term` and the `next_term` searched for, if any."""
+    searching = hits.where("search_term IS NOT NULL").select(*VISITOR_DAY).distinct()
+    hits = join_hot_keys(hits, searching, VISITOR_DAY, "left_semi")
     steps = pageview_steps(hits, F.col("search_term")).where("value IS NOT NULL")
     return steps.withColumnsRenamed({"value": "term", "next_value": "next_term"})
 
