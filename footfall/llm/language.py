@@ -10,7 +10,7 @@ import sys
 import unicodedata
 from collections import defaultdict
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cache
 
 import numpy as np
@@ -20,10 +20,9 @@ from pyspark.sql import functions as F
 
 from footfall.llm.corpus import set_aside, utf8
 from footfall.llm.tasks import chunks, map_batches, per_row, scrambled, tuples_of
-from footfall.session import small_frame, staged
+from footfall.session import staged
 
 UNDETERMINED = "und"
-MAX_LANGUAGES = 512
 
 _SPACE = ord(" ")
 _STRETCH_CHARS = 1 << 16
@@ -39,6 +38,7 @@ class FilterShape:
     An n-gram is typical of a language if it makes up `min_share` of that language's n-grams, and
     is at least `min_ratio` times as common there as in any other. The first bounds the load of a
     filter whatever the corpus size; the second keeps quotations and wrong labels out.
+    All filters together stay within `max_bytes`, as far as eight slots each allow.
     """
 
     orders: tuple[int, ...] = (1, 3, 4)
@@ -46,6 +46,14 @@ class FilterShape:
     probes: int = 3
     min_share: float = 1e-6
     min_ratio: float = 0.25
+    max_bytes: int = 1 << 26
+
+    def fitted_to(self, languages: int) -> "FilterShape":
+        """This shape with slots that so many filters can afford, and as many fewer n-grams."""
+        affordable = (self.max_bytes // max(-(-languages // 8), 1)).bit_length() - 1
+        slot_bits = max(min(self.slot_bits, affordable), 3)
+        min_share = self.min_share * 2 ** (self.slot_bits - slot_bits)
+        return replace(self, slot_bits=slot_bits, min_share=min_share)
 
 
 @dataclass(frozen=True)
@@ -75,20 +83,18 @@ def train_language_filters(docs: DataFrame, shape: FilterShape = FilterShape())
     """Learn from the whole `text` of every row with a `lang`; repeated rows count repeatedly.
 
     Rows without a label or a letter teach nothing, and if there are no others the model knows no
-    language. It takes `2 ** slot_bits` bytes per eight languages, whatever the corpus size.
+    language. Any number of them fit the `shape`'s memory, whatever the corpus size.
     """
     counts = staged(_gram_counts(docs, shape.orders), "grams")
     sizes = counts.groupBy("lang").agg(F.sum("count").alias("total"))
-    totals = sizes.orderBy(F.desc("total"), "lang").take(MAX_LANGUAGES + 1)
-    if len(totals) > MAX_LANGUAGES:
-        raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
-    numbered = ({"bit": bit, **row.asDict()} for bit, row in enumerate(totals))
-    languages = small_frame(docs.sparkSession, numbered, "bit int, lang string, total bigint")
+    totals = sizes.orderBy(F.desc("total"), "lang").toArrow()
+    numbered = totals.append_column("bit", pa.array(range(len(totals)), pa.int64()))
+    languages, shape = docs.sparkSession.createDataFrame(numbered), shape.fitted_to(len(totals))
 
     share = F.col("count") / F.col("total")
     needed = F.max(share).over(Window.partitionBy("gram")) * shape.min_ratio
     typical = (
-        counts.join(F.broadcast(languages), "lang")
+        counts.join(languages, "lang")
         .where(share >= shape.min_share)
         .withColumn("typical", share >= needed)
         .where("typical")
@@ -96,7 +102,7 @@ def train_language_filters(docs: DataFrame, shape: FilterShape = FilterShape())
     slices = _bit_slices(typical, len(totals), shape)
     filled = [np.count_nonzero(slices[bit // 8] & (1 << bit % 8)) for bit in range(len(totals))]
     rates = (np.array(filled) / slices.shape[1]) ** shape.probes
-    return LanguageFilters(shape, tuple(row.lang for row in totals), slices, rates)
+    return LanguageFilters(shape, tuple(totals["lang"].to_pylist()), slices, rates)
 
 
 def identify_languages(docs: DataFrame, filters: LanguageFilters) -> DataFrame:

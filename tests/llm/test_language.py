@@ -1,6 +1,7 @@
 """Language identification: held-out accuracy, and the filters against exact sets."""
 
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -31,6 +32,39 @@ def test_many_languages_and_the_whole_of_a_long_text_count(spark):
     assert all(lang == guess for lang, guess in rows(found, "lang", "lang_pred"))
 
 
+def test_two_thousand_languages_fit_the_memory_budget(spark):
+    scripts = {f"l{n}": [chr(0x4E00 + 4 * n + letter) for letter in range(4)] for n in range(2000)}
+    training, unseen = (
+        [(0, prose(seed, 20, letters), lang, "") for lang, letters in scripts.items()]
+        for seed in (0, 1)
+    )
+    filters = train_language_filters(documents(spark, training), FilterShape(max_bytes=1 << 22))
+    assert len(filters.languages) == 2000 and filters.slices.nbytes <= 1 << 22
+    found = identify_languages(documents(spark, unseen[::10]), filters)
+    assert all(lang == guess for lang, guess in rows(found, "lang", "lang_pred"))
+
+
+def test_verdicts_equal_those_of_exact_sets_of_typical_grams(spark):
+    def grams(text):
+        spaced = f" {text} "
+        return [spaced[at : at + n] for n in (1, 3, 4) for at in range(len(spaced) - n + 1)]
+
+    parts = [*TONGUES["lb"], *TONGUES["lc"], *TONGUES["ld"]]
+    texts = {f"l{n}": prose(n, 400 - n, parts[3 * n : 3 * n + 7]) for n in range(4)}
+    counts = {lang: Counter(grams(text)) for lang, text in texts.items()}
+
+    def is_typical(gram, lang):
+        shares = {name: counted[gram] / counted.total() for name, counted in counts.items()}
+        return shares[lang] > 0 and shares[lang] >= 0.25 * max(shares.values())
+
+    filters = train_language_filters(documents(spark, [(0, t, lang) for lang, t in texts.items()]))
+    unseen = documents(spark, [(n, prose(n, 15, parts[n : n + 6])) for n in range(10)])
+    found = identify_languages(unseen, filters)
+    for text, lang, score in rows(found, "text", "lang_pred", "score"):
+        exact = {name: np.mean([is_typical(gram, name) for gram in grams(text)]) for name in texts}
+        assert score == pytest.approx(exact[lang]) == max(exact.values())
+
+
 def test_false_positives_of_a_crowded_filter_are_taken_off(spark):
     rich = prose(0, 2500, [a + b for a in "pqrstvwxyz" for b in "pqrstvwxyz"])
     poor = prose(1, 30, TONGUES["lb"])
