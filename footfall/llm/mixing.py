@@ -64,8 +64,8 @@ def plan_mix(docs: DataFrame, mix: Mix) -> DataFrame:
     most, and the result does not depend on the order or partitioning of the rows.
 
     A null text has no words, and a source without words is not taken. Null is a source like any
-    other, and a null id draws like any other. Rows equal in id, text and source draw the same key
-    and go together. Other columns are ignored, and no rows give no rows.
+    other, and a null id draws like any other. Rows equal in id, text and source draw the same key,
+    and the budget may end among them. Other columns are ignored, and no rows give no rows.
     """
     draws = docs.select("doc_id", *(value.alias(name) for name, value in _draw(mix).items()))
     draws = staged(draws, "draws")
@@ -134,18 +134,22 @@ def _budgets(draws: DataFrame, mix: Mix) -> DataFrame:
 
 
 def _source_plans(draws: DataFrame, mix: Mix) -> DataFrame:
-    """The budgets, each with the `last_key` that its sample takes; null if it takes none."""
+    """The budgets, each with the `last_key` that its sample takes; null if it takes none.
+
+    If only some of the rows with that key fit, `words_left` tells what remains for them.
+    """
     budgets = staged(_budgets(draws, mix), "budgets")
     candidates = (
         _by_source(draws, budgets.where("rest > 0"))
         .groupBy("source_no", "rest", "key")
-        .agg(F.sum("size").alias("size"))
+        .agg(F.sum("size").alias("size"), F.max("size").alias("each"))
     )
+    words_left = "if(before + size - each / 2 < rest, NULL, rest - before)"
     cuts = (
         with_prefix_sums(candidates, "source_no", "key", "size")
-        .where("before + size / 2 < rest")
+        .where("before + each / 2 < rest")
         .groupBy("source_no")
-        .agg(F.max("key").alias("last_key"))
+        .agg(F.max("key").alias("last_key"), F.expr(f"max_by({words_left}, key) AS words_left"))
     )
     return staged(budgets.join(cuts, "source_no", "left"), "mix")
 
@@ -157,5 +161,13 @@ def _by_source(rows: DataFrame, sources: DataFrame) -> DataFrame:
 
 
 def _with_copies(draws: DataFrame, plans: DataFrame) -> DataFrame:
-    copies = F.expr("epochs + if(key <= last_key, 1, 0)")
-    return _by_source(draws, plans).withColumn("copies", copies)
+    planned = _by_source(draws, plans)
+    by_key = planned.withColumn("copies", F.expr("epochs + if(key <= last_key, 1, 0)"))
+    if plans.where("words_left IS NOT NULL").isEmpty():
+        return by_key
+    is_tied = F.expr("words_left IS NOT NULL AND key = last_key")
+    turn = F.monotonically_increasing_id()
+    tied = staged(planned.where(is_tied).withColumn("turn", turn), "tied")
+    copies = F.expr("epochs + if(before + size / 2 < words_left, 1, 0)")
+    in_turn = with_prefix_sums(tied, "source_no", "turn", "size").withColumn("copies", copies)
+    return by_key.where(~is_tied).union(in_turn.select(by_key.columns))

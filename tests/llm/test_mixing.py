@@ -1,9 +1,11 @@
 """Source mixing against resharing step by step."""
 
+import math
 from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from footfall.llm.jobs import source_mix, training_mix
 from footfall.llm.mixing import Mix, mix_documents, named_weights, plan_mix
@@ -61,6 +63,30 @@ def test_odd_rows_are_mixed_as_planned_whatever_their_order(odd):
     assert Counter(rows(mixed, "doc_id", "source", "key")) == expected
 
 
+def test_the_documents_taken_are_those_of_a_plain_weighted_draw(spark):
+    texts = {i: prose(i, 5 + i % 30) for i in range(300)}
+
+    def key(i):
+        bits = 42
+        for part in (bytes(4), i.to_bytes(8, "little"), texts[i].encode()):
+            bits = xxh64_intdigest(part, bits)
+        return -math.log(((bits >> 12) + 0.5) / 2**52) / len(texts[i])
+
+    left, expected = 0.4 * sum(len(text.split()) for text in texts.values()), {}
+    for i in sorted(texts, key=key):
+        expected[i] = 1 + (len(texts[i].split()) / 2 < left)
+        left -= len(texts[i].split())
+    plan = plan_mix(documents(spark, texts.items()), Mix(F.lit(1), scale=1.4, quality=F.length))
+    assert dict(rows(plan, "doc_id", "copies")) == expected
+
+
+def test_the_budget_can_end_among_equal_rows(spark):
+    docs = documents(spark, [(1, prose(1, 10))] * 1000)
+    taken = Counter(rows(plan_mix(docs, training_mix()), "taken"))
+    assert taken == {(10,): 500, (20,): 500}
+    assert mix_documents(docs, training_mix()).count() == 1500
+
+
 def test_better_documents_are_drawn_more_often(spark):
     texts = [prose(i, 20).replace(" ", "#### " if i % 2 else " ") for i in range(600)]
     records = [(i, text, "en", "web") for i, text in enumerate(texts)] + [(600, "x", "en", "ads")]
