@@ -33,6 +33,8 @@ from footfall.session import staged
 
 MIN_BYTES = 200
 CROWD = 1024
+# Texts are parsed this much at a time, since every byte of a periodic one may begin a phrase.
+STRETCH_BYTES = 1 << 18
 
 _KEY = ["doc_key", "text_key"]
 _SHARD_TEXT_BYTES = 16 << 20
@@ -51,8 +53,9 @@ def with_repeated_spans(
     come in order, from `start` up to `end`. `crowd` bounds the contexts of one trigger in a shard
     and has no effect on the result.
 
-    Null and empty texts have no spans. Repeated rows repeat each other, while ids may be null or
-    shared. A column named `spans` is replaced and all others stay. No rows give no rows.
+    Null and empty texts have no spans, and long ones are parsed whole, a stretch at a time.
+    Repeated rows repeat each other, while ids may be null or shared. A column named `spans` is
+    replaced and all others stay. No rows give no rows.
     """
     if min_bytes < MIN_DEPTH:
         raise ValueError(f"min_bytes must be at least {MIN_DEPTH}")
@@ -145,17 +148,32 @@ def _hashes(data: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
 
 
 def _phrases(batch: pa.RecordBatch, depth: int) -> Iterator[np.ndarray]:
-    """A piece for each phrase of the texts."""
-    parse = parse_texts(batch["text"].to_pylist(), depth)
+    """A piece for each phrase of the texts, a bounded number at a time."""
+    groups = chunks(_stretches(batch, depth), lambda stretch: len(stretch[-1]), STRETCH_BYTES)
+    parsed = (_phrases_of(stretches, depth) for stretches in groups)
+    return map(np.concatenate, chunks(parsed, len, _SUFFIXES_AT_ONCE))
+
+
+def _stretches(batch: pa.RecordBatch, depth: int) -> Iterator[tuple[int, int, int, bytes]]:
+    """The key, start and bytes of stretches that overlap, so that each string lies in just one."""
+    for doc_key, text_key, text in tuples_of(batch):
+        for start in range(0, len(text) - depth + 1, STRETCH_BYTES):
+            yield doc_key, text_key, start, text[start : start + STRETCH_BYTES + depth - 1]
+
+
+def _phrases_of(stretches: list[tuple], depth: int) -> np.ndarray:
+    *places, texts = zip(*stretches)
+    parse = parse_texts(texts, depth)
     deep = np.flatnonzero(parse.n_deep)
     text_no, start, count = parse.text_no[deep], parse.start[deep], parse.n_deep[deep]
     pieces = np.zeros(len(deep), PIECE)
-    for name in _KEY:
-        pieces[name] = batch[name].to_numpy()[text_no]
-    pieces["start"], pieces["count"] = start - parse.bounds[text_no], count
+    for name, values in zip([*_KEY, "start"], places):
+        pieces[name] = np.array(values)[text_no]
+    pieces["start"] += start - parse.bounds[text_no]
+    pieces["count"] = count
     pieces["trigger"] = _hashes(parse.data, parse.stop[deep], parse.end[deep])
     pieces["context"] = _hashes(parse.data, start, start + count + depth - 1)
-    yield pieces
+    return pieces
 
 
 def _excerpts(rows: Iterator[tuple], depth: int) -> Iterator[tuple[int, int, int, bytes]]:

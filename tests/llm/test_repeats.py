@@ -3,12 +3,15 @@
 import hashlib
 import random
 import re
+import tracemalloc
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from footfall.llm import repeats
 from footfall.llm.jobs import repeated_passages
 from footfall.llm.prefix_free import corpus_order, parse_texts
 from footfall.llm.repeats import cut_repeated_passages, with_repeated_spans
@@ -111,3 +114,19 @@ def test_no_rows_give_no_rows_and_tiny_lengths_are_refused(empty):
     assert rows(cut_repeated_passages(empty)) == []
     with pytest.raises(ValueError, match="at least"):
         with_repeated_spans(empty, 5)
+
+
+def test_passages_and_runs_are_found_across_the_stretches_of_a_long_text(spark):
+    edge, long = repeats.STRETCH_BYTES, prose(1, 120_000, "abcdefghijklmnop")
+    records = [(1, long), (2, long[edge - 199 : edge + 1]), (3, long[edge + 150 : edge + 349])]
+    records += [(4, long[edge : edge + 200]), (5, f"<{'=' * (edge + 300)}>"), (6, "ab" * edge)]
+    assert_exact(documents(spark, records), records, 200)
+
+
+def test_a_long_run_of_one_character_is_parsed_in_bounded_memory():
+    batch = pa.record_batch({"doc_key": [1], "text_key": [1], "text": [b"=" * 800_000]})
+    tracemalloc.start()
+    suffixes = sum(pieces["count"].sum() for pieces in repeats._phrases(batch, 200))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert suffixes == 800_000 - 199 and peak < 100e6
