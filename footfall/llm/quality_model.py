@@ -6,6 +6,7 @@ other as pseudo-labels. Finally each is calibrated on labels that it has not see
 calibrated views are weighed into one probability.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import product
 
@@ -21,8 +22,9 @@ from footfall.llm.tasks import per_batch, per_row
 from footfall.operators.shaping import stack
 from footfall.session import staged
 
+VIEW_PENALTIES = {"content": 0.02, "metadata": 1.0}
+
 _NEWTON_STEPS = 25
-_VIEW_PENALTIES = {"content": 0.02, "metadata": 1.0}
 _CALIBRATION_PENALTY = 0.5
 _CALIBRATE_EVERY = 4
 
@@ -90,17 +92,17 @@ class QualityModel:
     exchanged: tuple[int, ...]
 
 
-def describe_documents(docs: DataFrame) -> DataFrame:
-    """Store both views of every row (`doc_id`, `text`, `source`, `lang`, `n_chars`).
+def describe_documents(docs: DataFrame, metadata: Sequence[str] = ("source", "lang")) -> DataFrame:
+    """Store two views of each `doc_id`: its `text`, and its `n_chars` and `metadata` columns.
 
-    Null texts, sources and languages count as empty and a null size as 0. Null ids and repeated
-    rows stay, and other columns are dropped.
+    Null texts and metadata count as empty and a null size as 0. Null ids and repeated rows stay,
+    and other columns are dropped.
     """
 
     def describe(text: bytes, *page) -> tuple[bytes, bytes]:
-        return content_view(text), metadata_view(text, *page)
+        return content_view(text), metadata_view(*page)
 
-    inputs = utf8(), utf8("source"), utf8("lang"), F.col("n_chars").cast("bigint")
+    inputs = utf8(), F.col("n_chars").cast("bigint"), *map(utf8, metadata)
     views = per_row(describe, "content binary, metadata binary")(*inputs).alias("views")
     return staged_bulk(docs.select("doc_id", views).select("doc_id", "views.*"), "views")
 
@@ -165,7 +167,7 @@ def _views_of(described: DataFrame, chosen: DataFrame) -> DataFrame:
 def _fit_view(view: str, *tables: pa.Table) -> Logistic:
     features = np.concatenate([feature_matrix(view, table[view]) for table in tables])
     labels = np.concatenate([table["label"].to_numpy() for table in tables])
-    return Logistic.fit(features, labels, _VIEW_PENALTIES[view])
+    return Logistic.fit(features, labels, VIEW_PENALTIES[view])
 
 
 def _nominate(

@@ -2,17 +2,16 @@
 
 import math
 import zlib
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+from xxhash import xxh3_64_intdigest
 
 VIEWS = ("content", "metadata")
 
 _WORD_SLOTS = 256
-_SOURCE_SLOTS = 64
-_BINS = 20
-_METADATA_FIGURES = 6
-WIDTHS = {"content": 256 + _WORD_SLOTS, "metadata": _SOURCE_SLOTS + _BINS * _METADATA_FIGURES}
+WIDTHS = {"content": 256 + _WORD_SLOTS, "metadata": 512}
 
 
 def content_view(text: bytes) -> bytes:
@@ -24,25 +23,16 @@ def content_view(text: bytes) -> bytes:
     return np.rint(255 * np.sqrt(np.append(byte_shares, word_shares))).astype(np.uint8).tobytes()
 
 
-def metadata_view(text: bytes, source: bytes, lang: bytes, n_chars: int | None) -> bytes:
-    """Indicators of the page's source, declared language and size, and of its layout.
+def metadata_view(n_chars: int | None, *facts: bytes) -> bytes:
+    """Hashed indicators of a page's stated size and other `facts`, singly and in pairs.
 
-    The layout is the length of its lines, the density of its spacing, the share of its lines that
-    repeat and how well it compresses. None of them depends on which words it uses.
+    It never sees the text.
     """
-    size, lines = max(len(text), 1), text.split(b"\n")
-    figures = (
-        zlib.crc32(lang) % _BINS,
-        math.log2(1 + max(n_chars or 0, 0)),
-        1.5 * math.log2(1 + size / len(lines)),
-        60 * text.count(b" ") / size,
-        _BINS * (1 - len(set(lines)) / len(lines)),
-        _BINS * len(zlib.compress(text, 1)) / size,
-    )
+    size = b"%d" % (2 * math.log2(1 + max(n_chars or 0, 0)))
+    named = [b"%d=%b" % fact for fact in enumerate((size, *facts))]
     indicators = bytearray(WIDTHS["metadata"])
-    indicators[zlib.crc32(source) % _SOURCE_SLOTS] = 255
-    for position, figure in enumerate(figures):
-        indicators[_SOURCE_SLOTS + position * _BINS + min(int(figure), _BINS - 1)] = 255
+    for feature in (*named, *map(b"&".join, combinations(named, 2))):
+        indicators[xxh3_64_intdigest(feature) % len(indicators)] = 255
     return bytes(indicators)
 
 

@@ -2,10 +2,19 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from footfall.llm.corpus import read_corpus
 from footfall.llm.jobs import quality_scores
-from footfall.llm.quality_model import CoTraining, co_train, describe_documents, score_documents
+from footfall.llm.quality_model import (
+    VIEW_PENALTIES,
+    CoTraining,
+    Logistic,
+    co_train,
+    describe_documents,
+    score_documents,
+)
+from footfall.llm.quality_views import VIEWS, feature_matrix
 from tests.llm.support import documents, odd_records, prose, with_clashing_columns
 from tests.support import frame, rows
 
@@ -21,6 +30,45 @@ def test_held_out_labels_are_predicted_with_calibrated_scores(spark, sample_dir)
     assert score.mean() == pytest.approx(quality.mean(), abs=0.04)
 
 
+def test_each_view_is_blind_to_what_the_other_reads(odd):
+    def view(name, docs, *metadata):
+        return rows(describe_documents(docs, ("source", "lang", *metadata)), "doc_id", name)
+
+    assert view("metadata", odd) == view("metadata", odd.withColumn("text", F.lit("rewritten")))
+    assert view("content", odd) == view("content", odd.withColumn("source", F.lit("moved")))
+    assert view("metadata", odd) != view("metadata", odd, "place")
+
+
+def test_a_round_teaches_what_plain_co_training_teaches(spark):
+    kinds = [("good", ["ka", "lo", "mi"]), ("farm", ["xx", "$$"]), ("farm", ["qq", "zw"])]
+    records = [(i, prose(i, 40 + i, kinds[i % 3][1]), "en", kinds[i % 3][0]) for i in range(150)]
+    described = describe_documents(documents(spark, records))
+    known = {i: 1 - i % 3 for i in range(60) if i % 3 < 2}
+    labels = frame(spark, LABELS, known.items())
+    model = co_train(described, labels, CoTraining(rounds=1, nominations=10))
+
+    table = described.orderBy("doc_id").toArrow()
+    features = {view: feature_matrix(view, table[view]) for view in VIEWS}
+    drawn = [row.doc_id for row in labels.orderBy(F.xxhash64("doc_id")).collect()]
+    training = {i: known[i] for place, i in enumerate(drawn) if place % 4 < 3}
+
+    def fitted(view, examples):
+        verdicts = np.array(list(examples.values()))
+        return Logistic.fit(features[view][list(examples)], verdicts, VIEW_PENALTIES[view])
+
+    odds = {view: fitted(view, training).log_odds(features[view]) for view in VIEWS}
+    sure = np.log(0.8 / 0.2)
+    for teacher, pupil in (VIEWS, VIEWS[::-1]):
+        examples = dict(training)
+        for label, sign in enumerate((-1, 1)):
+            agreed = np.flatnonzero((sign * odds[teacher] >= sure) & (sign * odds[pupil] > -sure))
+            ranked = sorted((-abs(odds[teacher][i]), i) for i in agreed if i not in known)
+            examples |= {i: label for _, i in ranked[:10]}
+        assert len(examples) == len(training) + 20
+        expected = pytest.approx(fitted(pupil, examples).log_odds(features[pupil]), abs=0.01)
+        assert model.classifiers[pupil].log_odds(features[pupil]) == expected
+
+
 def scores_of_new_junk(spark, syllables: list[str], rounds: int) -> np.ndarray:
     """Made-up junk comes from one source in two vocabularies, of which one is never labelled."""
     kinds = [("good", ["ka", "lo", "mi"]), ("farm", ["xx", "$$"]), ("farm", syllables)]
