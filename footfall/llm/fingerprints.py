@@ -7,7 +7,7 @@ compared in constant time, and a binary search over that test finds how far two
 Three primes are used together. They keep accidents away, not adversaries.
 """
 
-from functools import lru_cache
+from functools import cache
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -20,37 +20,62 @@ from footfall.llm.tasks import per_row
 _PRIMES = (4_294_967_291, 4_294_967_279, 4_294_967_231)
 _BASES = (2_654_435_761, 2_246_822_519, 3_266_489_917)
 
-_LEAST_POWER_BITS = 17
+MAX_ENTRIES = 1 << 20
+_STRETCH = 1 << 16
+# Between their differences, two texts are probed at so many places, but at no closer intervals.
+_PROBES, _LEAST_PROBE = 16, 16
 
 
-@lru_cache(maxsize=2)
-def _powers(bits: int) -> np.ndarray:
-    """The first ``2 ** bits`` powers of each base."""
-    powers = np.ones((len(_PRIMES), 1 << bits), np.uint64)
-    for row, base, prime in zip(powers, _BASES, _PRIMES):
-        for known in (1 << step for step in range(bits)):
-            row[known : 2 * known] = row[:known] * pow(base, known, prime) % prime
+@cache
+def _powers(base: int, prime: int) -> np.ndarray:
+    """The powers of a base for one stretch."""
+    powers = np.ones(1, np.uint64)
+    while len(powers) < _STRETCH:
+        powers = np.append(powers, powers * pow(base, len(powers), prime) % prime)
     return powers
 
 
-class PrefixHashes:
-    """The prefix arrays of one UTF-8 text. Positions count code points from 0."""
-
-    def __init__(self, raw: bytes):
-        points = np.frombuffer(raw.decode(errors="replace").encode("utf-32-le"), "<u4")
-        self.length = len(points)
-        digits = points.astype(np.uint64) + 1
-        self._lanes = []
-        bits = max(self.length.bit_length(), _LEAST_POWER_BITS)
-        for powers, prime in zip(_powers(bits), _PRIMES):
+class _PrefixArray:
+    """Every `stride`-th entry for one base and prime; the others are worked out when asked for."""
+
+    def __init__(self, text: str, stride: int, base: int, prime: int):
+        self._text, self._stride, self._base, self.prime = text, stride, base, prime
+        powers, entries = _powers(base, prime), [np.zeros(1, np.uint64)]
+        step = _STRETCH // stride * stride
+        for start in range(0, len(text), step):
+            points = np.frombuffer(text[start : start + step].encode("utf-32-le"), "<u4")
             # Reduced terms leave room for 2^32 of them, so the sums are reduced only when read.
-            sums = np.zeros(self.length + 1, np.uint64)
-            np.cumsum(digits * powers[: self.length] % prime, out=sums[1:])
-            self._lanes.append((sums.data, powers.data, prime))
+            sums = np.cumsum((points + 1) * powers[: len(points)] % prime)[stride - 1 :: stride]
+            if start:
+                sums = sums % prime * pow(base, start, prime) % prime + entries[-1][-1]
+            entries.append(sums)
+        self._entries, self._powers = np.concatenate(entries).data, powers.data
+
+    def power(self, at: int) -> int:
+        return self._powers[at] if at < _STRETCH else pow(self._base, at, self.prime)
+
+    def entry(self, at: int) -> int:
+        total = self._entries[at // self._stride]
+        while at % self._stride:
+            at -= 1
+            total += (ord(self._text[at]) + 1) * self.power(at)
+        return total
+
+
+class PrefixHashes:
+    """The prefix arrays of one UTF-8 text. Positions count code points from 0.
+
+    They hold `max_entries` each at most, which is 24 MB beside a text of any length.
+    """
+
+    def __init__(self, raw: bytes, max_entries: int = MAX_ENTRIES):
+        text = raw.decode(errors="replace")
+        self.length, stride = len(text), len(text) // max_entries + 1
+        self._arrays = [_PrefixArray(text, stride, *pair) for pair in zip(_BASES, _PRIMES)]
 
     def fingerprint(self) -> str:
         """The length and the hashes of the whole text, as 32 hexadecimal digits."""
-        parts = self.length, *(sums[-1] % prime for sums, _, prime in self._lanes)
+        parts = self.length, *(array.entry(self.length) % array.prime for array in self._arrays)
         return "".join(f"{part:08x}" for part in parts)
 
     def spans_equal(self, start: int, other: "PrefixHashes", other_start: int, length: int) -> bool:
@@ -58,10 +83,10 @@ class PrefixHashes:
         room = min(self.length - start, other.length - other_start)
         if min(start, other_start) < 0 or not 0 <= length <= room:
             return False
-        for (sums, powers, prime), (other_sums, other_powers, _) in zip(self._lanes, other._lanes):
-            own = (sums[start + length] - sums[start]) * other_powers[other_start]
-            theirs = (other_sums[other_start + length] - other_sums[other_start]) * powers[start]
-            if (own - theirs) % prime:
+        for own, theirs in zip(self._arrays, other._arrays):
+            span = own.entry(start + length) - own.entry(start)
+            other_span = theirs.entry(other_start + length) - theirs.entry(other_start)
+            if (span * own.power(other_start) - other_span * own.power(start)) % own.prime:
                 return False
         return True
 
@@ -83,11 +108,29 @@ class PrefixHashes:
         return low
 
     def likeness(self, other: "PrefixHashes") -> float:
-        """The share of the longer text that their common beginning and common end cover."""
+        """The share of the longer text in which the two agree.
+
+        Their common beginning and end count. What lies between is laid side by side from the
+        front and from the back, and the way in which more of it agrees counts too.
+        """
         shorter, longer = sorted((self.length, other.length))
         beginning = self.extension(0, other, 0)
         end = self.extension(self.length, other, other.length, backwards=True)
-        return min(beginning + end, shorter) / longer if longer else 1.0
+        if (middle := shorter - beginning - end) <= 0:
+            return shorter / longer if longer else 1.0
+        ways = {(beginning, beginning), (self.length - end - middle, other.length - end - middle)}
+        between = max(self._agreement(own, other, theirs, middle) for own, theirs in ways)
+        return (beginning + between + end) / longer
+
+    def _agreement(self, start: int, other: "PrefixHashes", other_start: int, length: int) -> int:
+        """How much of two spans lies in equal runs that cover one of their probes entirely."""
+        probe, agreed, reached = max(length // _PROBES, _LEAST_PROBE), 0, 0
+        for at in range(0, length - probe + 1, probe):
+            places = start + at, other, other_start + at
+            if at >= reached and self.spans_equal(*places, probe):
+                reached = min(at + self.extension(*places), length)
+                agreed += reached - max(at - self.extension(*places, backwards=True), 0)
+        return agreed
 
 
 def fingerprint(column: str = "text") -> Column:
@@ -117,8 +160,8 @@ def compare_versions(rows: DataFrame, text: str, *versions: str) -> DataFrame:
 
     Adds `fingerprint` and, for each version v, `v_fingerprint` and `v_likeness`; columns of those
     names are replaced and all others stay. Likeness runs from 0 to 1, which means equal, and is
-    the share of the longer text that lies before their first or after their last difference.
-    Null is the empty text. Each row stands alone, so repeated rows get equal results.
+    worked out from the prefix arrays, whose last entries are the fingerprint. Texts may be of any
+    length, and null is the empty text. Each row stands alone, so repeated rows get equal results.
     """
 
     def compare_texts(raw: bytes, *others: bytes) -> tuple[str, list[tuple[str, float]]]:

@@ -1,24 +1,42 @@
 """Prefix hashes against comparing the texts themselves."""
 
+import re
+import tracemalloc
 from os.path import commonprefix
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from footfall.llm.fingerprints import PrefixHashes, common_extension, compare_versions, fingerprint
-from tests.llm.support import prose
+from tests.llm.support import edited, prose
 from tests.support import frame, rows
 
 TEXTS = st.text("ab\0é😀", max_size=25)
 PLACES = st.integers(0, 25)
 
 
+def plain_likeness(text: str, other: str) -> float:
+    shorter, longer = sorted((len(text), len(other)))
+    beginning, end = (len(commonprefix([text[::way], other[::way]])) for way in (1, -1))
+    if (middle := shorter - beginning - end) <= 0:
+        return shorter / longer if longer else 1
+    rests = [each[beginning : len(each) - end] for each in (text, other)]
+    probe = max(middle // 16, 16)
+
+    def agreement(part: slice) -> int:
+        runs = re.finditer(b"\1+", bytes(map(str.__eq__, rests[0][part], rests[1][part])))
+        return sum(len(run[0]) for run in runs if run.end() // probe > -(-run.start() // probe))
+
+    return (beginning + max(map(agreement, (slice(middle), slice(-middle, None)))) + end) / longer
+
+
 @settings(max_examples=500, database=None)
 @given(TEXTS, TEXTS, TEXTS, PLACES, PLACES, PLACES)
 def test_spans_and_extensions_agree_with_the_texts(head, other_head, shared, at, other_at, length):
     text, other = head + shared, other_head + shared
     at, other_at = min(at, len(text)), min(other_at, len(other))
-    own, theirs = PrefixHashes(text.encode()), PrefixHashes(other.encode())
+    own, theirs = PrefixHashes(text.encode()), PrefixHashes(other.encode(), max_entries=7)
     ahead = len(commonprefix([text[at:], other[other_at:]]))
     behind = len(commonprefix([text[:at][::-1], other[:other_at][::-1]]))
     assert own.spans_equal(at, theirs, other_at, length) == (length <= ahead)
@@ -44,6 +62,25 @@ def test_versions_are_alike_outside_their_differences(spark):
     assert likeness == [7 / 8, 0.5, 1, 0, len(long) / (len(long) + 1)]
 
 
+@pytest.mark.parametrize("words", [40, 400, 30_000])
+def test_likeness_goes_on_after_a_difference(words):
+    text = prose(1, words)
+    own = PrefixHashes(f"a{text}b".encode())
+    assert own.likeness(PrefixHashes(f"c{text}d".encode())) == len(text) / (len(text) + 2)
+    for other in (edited(text, 1, 3), text[9:], prose(2, words), f"a{text.replace('zuzu', 'yuyu')}b"):
+        theirs = PrefixHashes(other.encode(), max_entries=50_000)
+        assert own.likeness(theirs) == plain_likeness(f"a{text}b", other)
+
+
+def test_a_text_of_twenty_megabytes_takes_little_beyond_itself():
+    raw = b"=" * 20_000_000
+    tracemalloc.start()
+    own, other = PrefixHashes(raw), PrefixHashes(raw[:12_345_678] + b"!")
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert own.extension(5, other, 0) == 12_345_678 and peak < 150e6
+
+
 def test_extensions_from_odd_positions_are_empty(spark):
     places = [(1, 2), (0, 0), (None, 2), (-1, 2), (9, 2)]
     given_rows = [(n, "xéabc", "yyéabd", *pair) for n, pair in enumerate(places)]
