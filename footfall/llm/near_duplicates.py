@@ -5,9 +5,12 @@ A bucket is never paired up, since a group needs only enough links to hold it to
 
 1. Each member is checked against the bucket's most central member. That settles a group of near
    copies of any size in a linear number of checks.
-2. Members left outside the bucket's largest group are set against all other members, in tiles of
+2. If that leaves many members apart, they may be pages of one template. A page is distinctive if so
+   many of its shingles are rare among them that it can be linked with another such page only
+   through a rare one. Those pairs are found by the rare shingles, and in no other step.
+3. Members left outside the bucket's largest group are set against all other members, in tiles of
    bounded size. Parity bitmaps rule out most pairs for certain; the best of the rest is checked.
-3. Among members that are still apart, every pair that the bitmaps cannot rule out is checked.
+4. Among members that are still apart, every pair that the bitmaps cannot rule out is checked.
 
 The groups are therefore just those that checking all pairs of every bucket would give.
 """
@@ -29,6 +32,8 @@ from footfall.operators.joins import having_id, join_hot_keys
 from footfall.session import staged
 
 BLOCK_MEMBERS = 512
+# Up to this share of a block, stray members are few and the pages with a shingle leave it rare.
+_FEW_OF_BLOCK = 8
 
 
 def group_near_duplicates(
@@ -104,15 +109,85 @@ def _link_nodes(
     hub = F.max(F.struct("mates", "a"))["a"].alias("component")
     groups = links.groupBy(F.col("b").alias("node")).agg(hub)
 
-    def further_links(groups: DataFrame, partners: int | None) -> DataFrame:
-        tiles = _tiles(others, groups, texts.drop("text"), block_members)
-        return _confirmed(_possible_links(tiles, similarity, partners), texts, similarity)
+    mixed, few = _in_mixed_buckets(others, groups), max(block_members // _FEW_OF_BLOCK, 2)
+    distinctive, akin = _by_rare_shingles(mixed, texts, similarity, few)
 
-    groups = _merged(groups, links.select("a", "b").union(further_links(groups, 1)))
-    last_links = further_links(groups, None)
+    def further_pairs(mixed: DataFrame, partners: int | None) -> DataFrame:
+        tiles = _tiles(mixed, distinctive, texts.drop("text"), block_members)
+        return _possible_links(tiles, similarity, partners)
+
+    found = _confirmed(further_pairs(mixed, 1).union(akin), texts, similarity)
+    groups = _merged(groups, links.select("a", "b").union(found))
+    last_pairs = further_pairs(_in_mixed_buckets(others, groups), None)
+    last_links = _confirmed(last_pairs, texts, similarity)
     return groups if last_links.isEmpty() else _merged(groups, last_links)
 
 
+def _in_mixed_buckets(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """The members of buckets that span several `groups`, each with its `component`.
+
+    A member `is_stray` if it is outside its bucket's largest group, as so many `strays` there are.
+    """
+    component = F.coalesce("component", "node").alias("component")
+    labelled = members.join(groups, "node", "left").select("bucket", "node", component)
+    labelled = staged(labelled, "labelled")
+    mixed = (
+        labelled.groupBy("bucket", "component")
+        .count()
+        .groupBy("bucket")
+        .agg(F.max(F.struct("count", "component")).alias("largest"), F.sum("count").alias("total"))
+        .where("total > largest.count")
+    )
+    facts = "component != largest.component AS is_stray", "total - largest.count AS strays"
+    return join_hot_keys(labelled, mixed, ["bucket"]).selectExpr(*labelled.columns, *facts)
+
+
+def _by_rare_shingles(
+    mixed: DataFrame, texts: DataFrame, similarity: Similarity, few: int
+) -> tuple[DataFrame, DataFrame]:
+    """The distinctive strays of buckets with more than a `few`, and the pairs that may be linked.
+
+    Two pages share their common rare shingles, and at most all frequent ones of either. A page is
+    distinctive if its frequent ones would not link it with one of its own size.
+    """
+    strays = mixed.where(f"is_stray AND strays > {few}").select("node", "component").distinct()
+    if (strays := staged(strays, "strays")).isEmpty():
+        return strays, strays.toDF("a", "b")
+
+    def hash_shingles(text: bytes) -> np.ndarray:
+        return similarity.hashes(text).view(np.int64)
+
+    shingle = F.explode(per_row(hash_shingles, "array<bigint>")("text")).alias("shingle")
+    postings = staged(having_id(texts, strays.select("node")).select("node", shingle), "postings")
+    counts = postings.groupBy("shingle").count().where("count > 1")
+    shared = staged(join_hot_keys(postings, counts, ["shingle"]), "shared")
+
+    # Rows that share an id make a node of several sets, for which the bound would not hold.
+    sizes = texts.groupBy("node").agg(F.expr("if(count(*) = 1, max(size), NULL) AS size"))
+    frequent = shared.groupBy("node").agg(F.count_if(F.col("count") > few).alias("frequent"))
+    pages = strays.join(sizes, "node").join(frequent, "node", "left").fillna(0, "frequent")
+    own = F.expr("size - frequent")
+    distinctive = staged(pages.where(~similarity.allows(own, F.col("size"))), "distinctive")
+
+    rare = shared.where(F.col("count") <= few).join(distinctive, "node", "left_semi")
+    pairs = (
+        rare.groupBy("shingle")
+        .agg(F.sort_array(F.collect_list("node")).alias("nodes"))
+        .groupBy("nodes")
+        .count()
+        .selectExpr("count", "nodes", "posexplode(nodes) AS (at, a)")
+        .selectExpr("count", "a", "explode(slice(nodes, at + 2, size(nodes))) AS b")
+        .groupBy("a", "b")
+        .agg(F.sum("count").alias("rare"))
+    )
+    for end in ("a", "b"):
+        pairs = pairs.join(distinctive.selectExpr(f"node AS {end}", f"struct(*) AS of_{end}"), end)
+    total = F.expr("of_a.size + of_b.size")
+    most_shared = F.expr("rare + least(of_a.frequent, of_b.frequent)")
+    pairs = pairs.where(similarity.allows(total - 2 * most_shared, total))
+    return distinctive, pairs.where("of_a.component != of_b.component").select("a", "b")
+
+
 def _merged(groups: DataFrame, links: DataFrame) -> DataFrame:
     """The `groups` as `links` join and extend them. Only links between two groups are walked."""
     ends = links.select(F.explode(F.array("a", "b")).alias("node")).distinct()
@@ -148,36 +223,25 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> Da
 
 
 def _tiles(
-    members: DataFrame, groups: DataFrame, parities: DataFrame, block_members: int
+    mixed: DataFrame, distinctive: DataFrame, parities: DataFrame, block_members: int
 ) -> DataFrame:
-    """Deal the members of buckets that span several `groups` to tiles of two blocks.
+    """Deal the members of `mixed` buckets to tiles of two blocks.
 
-    Members outside a bucket's largest group fill its first blocks. Each of those blocks meets
-    itself and every later one; the blocks of the largest group need not meet each other.
+    A bucket has three kinds of blocks: of ordinary strays, of `distinctive` pages and of its
+    largest group. All blocks meet, but those of the last two kinds need not meet their own kind.
     """
-    component = F.coalesce("component", "node").alias("component")
-    labelled = members.join(groups, "node", "left").select("bucket", "node", component)
-    labelled = staged(labelled, "labelled")
-    mixed = (
-        labelled.groupBy("bucket", "component")
-        .count()
-        .groupBy("bucket")
-        .agg(F.max(F.struct("count", "component")).alias("largest"), F.sum("count").alias("total"))
-        .where("total > largest.count")
-        .selectExpr(
-            "bucket",
-            "largest.component AS largest",
-            f"ceil((total - largest.count) / {block_members}) AS outer_blocks",
-            f"ceil(largest.count / {block_members}) AS inner_blocks",
-        )
-    )
-    block = """if(component = largest,
-        outer_blocks + pmod(xxhash64(node), inner_blocks), pmod(xxhash64(node), outer_blocks))"""
-    met = "explode(sequence(0, outer_blocks - 1 + if(component = largest, 0, inner_blocks)))"
+    marks = distinctive.selectExpr("node", "1 AS mark")
+    kind = F.expr("nvl(mark, if(is_stray, 0, 2))")
+    members = staged(mixed.join(marks, "node", "left").withColumn("kind", kind), "mixed")
+    counts = (F.ceil(F.count_if(F.col("kind") == kind) / block_members) for kind in range(3))
+    blocks = members.groupBy("bucket").agg(F.array(*counts).alias("blocks"))
+    # The blocks of a kind are numbered from it in steps of three.
+    met = """explode(flatten(transform(blocks, (count, other) -> if(
+        count = 0 OR other = kind AND kind > 0, array(), sequence(other, 3 * count - 1, 3)))))"""
     return (
-        join_hot_keys(labelled, mixed, ["bucket"])
+        join_hot_keys(members, blocks, ["bucket"])
+        .withColumn("block", F.expr("kind + 3 * pmod(xxhash64(node), blocks[kind])"))
         .join(parities, "node")
-        .withColumn("block", F.expr(block))
         .withColumn("met", F.expr(met))
         .withColumns({"left": F.least("block", "met"), "right": F.greatest("block", "met")})
         .select("bucket", "left", "right", "block", "node", "component", "size", "bitmap")

@@ -5,9 +5,12 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from footfall.llm import near_duplicates
 from footfall.llm.jobs import near_duplicate_groups
 from footfall.llm.minhash import ParityTable, Similarity
 from footfall.llm.near_duplicates import drop_near_duplicates, group_near_duplicates
+from footfall.operators import joins
+from footfall.session import session_option
 from tests.llm.support import documents, edited, prose, sample_documents
 from tests.support import rows
 
@@ -56,6 +59,42 @@ def test_chains_and_crowds_near_the_threshold_lose_no_link(spark):
     assert 5 < sum(kept for *_, kept in found) < 100
 
 
+def templated(page: int, own_words: int = 26, borrowed: int = 0) -> str:
+    """A page whose own words begin with some that it shares with the next or previous page."""
+    own = (f"w{page // 2 * 2 if at < borrowed else page}x{at}" for at in range(own_words))
+    return " ".join([*(f"t{at}" for at in range(200)), *own])
+
+
+def test_pages_of_one_template_are_not_paired_up(spark, monkeypatch):
+    confirmed, checked = near_duplicates._confirmed, []
+
+    def counted(pairs, *rest):
+        checked.append(pairs.count())
+        return confirmed(pairs, *rest)
+
+    monkeypatch.setattr(near_duplicates, "_confirmed", counted)
+    docs = documents(spark, [(i, templated(i, borrowed=5 * (i < 100))) for i in range(1000)])
+    groups = group_near_duplicates(docs, Similarity(shingle_words=2))
+    assert rows(groups, "doc_id", "component_id") == [(i, i - i % 2 * (i < 100)) for i in range(1000)]
+    assert sum(checked) < 10 * 1000
+
+
+@pytest.mark.parametrize("block_members", [16, 128])
+def test_templated_pages_on_both_sides_of_the_threshold_lose_no_link(spark, block_members):
+    records = [(i, templated(i, 24 + i * 7 % 19, i // 2 % 12)) for i in range(300)]
+    docs, similarity = documents(spark, records), Similarity(shingle_words=2)
+    found = rows(group_near_duplicates(docs, similarity, block_members))
+    assert found == groups_by_brute_force(records, 2)
+    assert 100 < sum(kept for *_, kept in found) < 280
+
+
+def test_the_same_rows_stay_when_nothing_is_broadcast(spark, monkeypatch):
+    docs = documents(spark, [(i, edited(prose(i % 20, 200), i, i // 20)) for i in range(60)])
+    monkeypatch.setattr(joins, "_BROADCAST_IDS", 0)
+    with session_option(spark, "spark.sql.autoBroadcastJoinThreshold", -1):
+        assert rows(drop_near_duplicates(docs), "doc_id") == list(zip(range(20)))
+
+
 def test_signatures_estimate_the_jaccard_similarity():
     similarity, text = Similarity(shingle_words=2), prose(1, 3000)
     for edits in (0, 100, 300, 1000):
