@@ -48,12 +48,18 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents until each source has its share. Copies keep their id."""
+    """Repeat or leave out documents until each source has its share. Copies keep their id.
+
+    Null and empty texts have no words, and are repeated like any other. Null is a source too.
+    """
     return mix_documents(docs.select(*DOCUMENT_COLUMNS), training_mix())
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the token ids of all rows, copies included, into the pieces of 1,024-token sequences."""
+    """Cut the token ids of all rows, copies included, into the pieces of 1,024-token sequences.
+
+    A null or empty text gives one piece, which holds just the end id.
+    """
     return pack_documents(docs, PACKING_VOCABULARY).withColumn("ids_crc32", F.crc32("ids"))
 
 
