@@ -8,10 +8,13 @@
 | `quality_model` | Score quality with two co-trained classifiers |
 | `fingerprints` | Fingerprint and compare texts by prefix polynomial hashes |
 | `near_duplicates` | Group near copies by circulant MinHash |
+| `simhash` | Group near copies by SimHash, joined on Golay-code keys |
 | `repeats` | Cut repeated passages, found by suffix arrays over a prefix-free parse |
 | `mixing` | Mix sources to target weights |
 | `packing` | Pack token ids into sequences of a fixed length |
 | `token_files` | Store token ids in compact binary files |
+| `hard_negatives` | Mine training triplets from embeddings, pruned by angles |
+| `prefix_trie` | Find the beginnings that conversations share |
 
 `jobs` applies each of them to a folder of tables. See `README.md` in this folder.
 """

@@ -67,7 +67,8 @@ def test_likeness_goes_on_after_a_difference(words):
     text = prose(1, words)
     own = PrefixHashes(f"a{text}b".encode())
     assert own.likeness(PrefixHashes(f"c{text}d".encode())) == len(text) / (len(text) + 2)
-    for other in (edited(text, 1, 3), text[9:], prose(2, words), f"a{text.replace('zuzu', 'yuyu')}b"):
+    respelt = f"a{text.replace('zuzu', 'yuyu')}b"
+    for other in (edited(text, 1, 3), text[9:], prose(2, words), respelt):
         theirs = PrefixHashes(other.encode(), max_entries=50_000)
         assert own.likeness(theirs) == plain_likeness(f"a{text}b", other)
 

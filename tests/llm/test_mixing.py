@@ -7,9 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from footfall.llm import mixing
 from footfall.llm.jobs import source_mix, training_mix
 from footfall.llm.mixing import Mix, mix_documents, named_weights, plan_mix
 from footfall.llm.ordering import with_prefix_sums
+from footfall.session import staged
 from tests.llm.support import documents, odd_records, prose, sample_documents
 from tests.support import frame, rows
 
@@ -45,7 +47,12 @@ def assert_on_target(plan, records):
         assert abs(taken[source] - target) <= max(sizes[source]) / 2 + 1e-6
 
 
-def test_the_sample_meets_its_targets_without_python(spark, sample_dir, capsys):
+def test_the_sample_meets_its_targets_without_python(spark, sample_dir, capsys, monkeypatch):
+    def explained(stage, label):
+        stage.explain()
+        return staged(stage, label)
+
+    monkeypatch.setattr(mixing, "staged", explained)
     plan = source_mix(spark, sample_dir)
     assert_on_target(plan, [(doc["text"], doc["source"]) for doc in sample_documents(sample_dir)])
     plan.explain()

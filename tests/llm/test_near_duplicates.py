@@ -75,7 +75,8 @@ def test_pages_of_one_template_are_not_paired_up(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "_confirmed", counted)
     docs = documents(spark, [(i, templated(i, borrowed=5 * (i < 100))) for i in range(1000)])
     groups = group_near_duplicates(docs, Similarity(shingle_words=2))
-    assert rows(groups, "doc_id", "component_id") == [(i, i - i % 2 * (i < 100)) for i in range(1000)]
+    expected = [(i, i - i % 2 if i < 100 else i) for i in range(1000)]
+    assert rows(groups, "doc_id", "component_id") == expected
     assert sum(checked) < 10 * 1000
 
 
