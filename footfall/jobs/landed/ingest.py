@@ -12,7 +12,7 @@ from footfall.plans.run import AD_HOC, Run
 from footfall.plans.target import failures_logged
 from footfall.session import staged
 from footfall.sinks.audit import AuditRecord, Mode, Status
-from footfall.sinks.layouts import Layout, by_day, by_month, by_tag
+from footfall.sinks.layouts import by_day, by_month, by_tag
 from footfall.sinks.table import Table
 from footfall.sources.attribution_feed import APP_DAY
 from footfall.sources.attribution_files import (
@@ -159,7 +159,7 @@ def with_stored_responses(spark: SparkSession, data_dir: DataDir, run: Run) -> I
 
 
 def _was_set_aside() -> Column:
-    return F.col(_SET_ASIDE).isNotNull()
+    return F.array_size(_SET_ASIDE) > 0
 
 
 def _record(spark: SparkSession, run: Run, job: str, written: Counter[str]) -> None:

@@ -42,15 +42,19 @@ class Selection:
         """A test that all selected rows pass: a list of few keys, or the range of many.
 
         It reaches the scan, where Parquet's statistics and dictionaries skip files and pages.
+        Dates are always listed, so that one very late row does not widen the search to all days.
         """
         keys, test = self.wanted.select(*self.keys), F.lit(True)
-        plain = [name for name, kind in keys.dtypes if kind in _PLAIN_TYPES]
+        plain = {name: kind for name, kind in keys.dtypes if kind in _PLAIN_TYPES}
         listed = keys.take(_LISTED_KEYS + 1)
         if len(listed) <= _LISTED_KEYS:
             for name in plain:
                 test &= F.col(name).isin(list({row[name] for row in listed}))
         elif plain:
-            ranges = keys.agg(*(F.array(F.min(name), F.max(name)) for name in plain)).first()
-            for name, ends in zip(plain, ranges):
-                test &= F.col(name).between(*ends)
+            summaries = (
+                F.collect_set(name) if kind == "date" else F.array(F.min(name), F.max(name))
+                for name, kind in plain.items()
+            )
+            for (name, kind), values in zip(plain.items(), keys.agg(*summaries).first()):
+                test &= F.col(name).isin(values) if kind == "date" else F.col(name).between(*values)
         return test

@@ -12,14 +12,16 @@ before, so that the next run clears them of whatever a failed one left behind.
 import json
 import math
 from collections import Counter
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from footfall.operators.joins import join_hot_keys, join_null_safe
+from footfall.operators.shaping import stack
 from footfall.session import small_frame, staged, temporary_stages
 from footfall.sinks.keyed import KeyedTable
 from footfall.sinks.table import Table
@@ -53,7 +55,7 @@ class Output:
 
     def settle(self, slices: DataFrame) -> None:
         """Record that whatever is built from these slices has been brought up to date."""
-        noted, settled = self._noted(), self._spelled(slices)
+        noted, settled = self._noted(), self._sizes(slices)
         left = {text: version for text, version in noted["changed"].items() if text not in settled}
         self.table.write_note(_NOTE, json.dumps(noted | {"changed": left}))
 
@@ -61,11 +63,11 @@ class Output:
         """A row's slice, as a struct."""
         return F.struct(*StructType.fromDDL(self.slice_schema).names)
 
-    def write(self, rows: DataFrame, fed: DataFrame, staying: DataFrame, version: int) -> None:
-        """Add `rows`, and keep only those of `staying` files in the slices that others `fed`."""
-        noted, outdated = self._noted(), self._spelled(fed)
+    def write(self, rows: DataFrame, fed: DataFrame, staying: DataFrame, version: int) -> int:
+        """Add `rows` and tell their number. Slices that were `fed` keep only `staying` files."""
+        noted, added, outdated = self._noted(), self._sizes(rows), set(self._sizes(fed))
         outdated.update(text for text, begun in noted["changed"].items() if begun == version)
-        touched = outdated | self._spelled(rows)
+        touched = outdated.union(added)
         noted["changed"] |= dict.fromkeys(touched, version)
         self.table.write_note(_NOTE, json.dumps(noted))
         if outdated:
@@ -76,14 +78,16 @@ class Output:
             self.table.replace_slices(staged(content, "mirrored"), slices.columns, slices)
         elif touched:
             self.table.append(rows)
+        return sum(added.values())
 
     def is_ahead_of(self, version: int) -> bool:
         """Whether a run has begun to write a later version, and did not commit it."""
         return version + 1 in self._noted()["changed"].values()
 
-    def _spelled(self, rows: DataFrame) -> set[str]:
-        slices = rows.select(self.slice().alias("slice")).distinct()
-        return {text for (text,) in slices.select(F.to_json("slice")).collect()}
+    def _sizes(self, rows: DataFrame) -> dict[str, int]:
+        """The number of `rows` in each slice, which is spelt as JSON."""
+        sizes = rows.groupBy(self.slice().alias("slice")).count()
+        return dict(sizes.select(F.to_json("slice"), "count").collect())
 
     def _noted(self) -> dict:
         return json.loads(self.table.read_note(_NOTE) or '{"changed": {}}')
@@ -121,26 +125,37 @@ class Mirror:
         is_changed = ~F.col("listed").eqNullSafe(F.col("stamp")) | F.lit(again)
         is_due = F.when(F.col("listed").isNull(), F.lit(withdrawn)).otherwise(is_changed)
         due = stamped.join(self.files(), "file", "full").where(is_due)
-        due = staged(due, "files") if self.index.exists() else due
 
         was_stopped = any(out.is_ahead_of(self.index.version()) for out in self.outputs.values())
-        batches, written = max(math.ceil(due.count() / FILES_AT_ONCE), int(was_stopped)), Counter()
-        for number in range(batches):
-            batch = due.where(F.pmod(F.xxhash64("file"), F.lit(batches)) == number)
-            present = batch.where("listed IS NOT NULL")
-            with temporary_stages(self.index.spark):
-                written.update(self._commit(batch, parse(present.select(listing.columns))))
+        spark, written = self.index.spark, Counter()
+        for files in _batches(due):
+            if len(files) or was_stopped:
+                batch = spark.createDataFrame(files, due.schema)
+                present = batch.where("listed IS NOT NULL").select(listing.columns)
+                with temporary_stages(spark):
+                    written.update(self._commit(batch, parse(present)))
         return written
 
     def _commit(self, batch: DataFrame, parsed: Mapping[str, DataFrame]) -> dict[str, int]:
-        version = self.index.version() + 1
-        staying = self.files().join(batch, "file", "left_anti").select("file")
-        entries = batch.where("listed IS NOT NULL").selectExpr("file", "listed AS stamp")
+        version, known, written = self.index.version() + 1, batch.where("stamp IS NOT NULL"), {}
+        staying = self.files().join(known, "file", "left_anti").select("file")
+        facts = [batch.where("listed IS NOT NULL").select("file", "listed")]
         for name, output in self.outputs.items():
             rows = parsed[name].select(StructType.fromDDL(output.schema).names)
-            output.write(rows, batch.select(F.inline(name)), staying, version)
-            slices = rows.select("file", output.slice().alias("slice")).distinct()
-            fed = slices.groupBy("file").agg(F.collect_list("slice").alias(name))
-            entries = entries.join(fed, "file", "left")
-        self.index.replace(entries, withdrawn=batch.where("listed IS NULL"))
-        return {name: parsed[name].count() for name in self.outputs}
+            written[name] = output.write(rows, known.select(F.inline(name)), staying, version)
+            facts.append(rows.select("file", output.slice().alias(name)).distinct())
+        slices = (F.collect_list(name).alias(name) for name in self.outputs)
+        entries = stack(facts).groupBy("file").agg(F.max("listed").alias("stamp"), *slices)
+        self.index.replace(entries, withdrawn=known.where("listed IS NULL"))
+        return written
+
+
+def _batches(files: DataFrame) -> Iterator[pa.Table]:
+    """Rows of a listing as they stand now, about `FILES_AT_ONCE` at a time."""
+    if len(first := files.limit(FILES_AT_ONCE + 1).toArrow()) <= FILES_AT_ONCE:
+        yield first
+        return
+    files = staged(files, "files")
+    batches = math.ceil(files.count() / FILES_AT_ONCE)
+    for number in range(batches):
+        yield files.where(F.pmod(F.xxhash64("file"), F.lit(batches)) == number).toArrow()

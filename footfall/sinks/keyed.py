@@ -156,18 +156,20 @@ class KeyedTable:
 
     def _unhidden(self, layers: Sequence[_Layer], buckets: Collection[int]) -> DataFrame:
         """The rows and tombstones that no newer layer hides; complete only for the `buckets`."""
-        nothing = empty_frame(self.spark, self._folders().schema()).drop(_LAYER, _PART)
-        stored_as, contents = nothing.withColumn(VACANT, F.lit(False)).schema, []
+        columns = [field for field in self._folders().schema() if field.name not in (_LAYER, _PART)]
+        stored_as, contents = StructType([*columns]).add(VACANT, "boolean"), []
         for layer in layers:
             folder = f"{self.path}/{_LAYER}={layer.folder}"
             if parts := [f"{folder}/{_PART}={part}" for part in layer.parts_of(buckets)]:
                 content = read_files(self.spark, parts, "parquet", stored_as)
                 contents.append(content.where(~F.col(VACANT)).drop(VACANT))
+        if not contents:
+            return empty_frame(self.spark, StructType(columns))
         unhidden = (
             older.join(stack(contents[position + 1 :]), list(self.keys), "left_anti")
             for position, older in enumerate(contents[:-1])
         )
-        return stack([contents[-1], *unhidden]) if contents else nothing
+        return stack([contents[-1], *unhidden])
 
     def _write(self, rows: DataFrame, in_use: Sequence[_Layer]) -> tuple[_Layer, int]:
         """Store a layer without committing it. Also tells its rows that are not tombstones."""

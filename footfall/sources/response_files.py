@@ -56,7 +56,6 @@ def read_responses(listed: DataFrame) -> DataFrame:
 
     A body is the exact text of a file that is one JSON object. Bodies are never shuffled.
     """
-    listed = staged(listed, "listed")
     readable = listed.where("length IS NOT NULL AND feed IS NOT NULL")
     paths = [path for (path,) in readable.select("file").collect()]
     # A file that cannot be read to its end gives no row, and so turns up among the `unread`.
