@@ -3,7 +3,6 @@
 from pathlib import Path
 
 import pyarrow.parquet as pq
-import pytest
 
 from footfall.cli import main
 from footfall.jobs.audience.erasure import erase_visitors
