@@ -1,6 +1,7 @@
 """The text measures against plain Python, and the order and short circuit of the cascade."""
 
 from collections import Counter
+from unicodedata import category
 
 from pyspark.sql import functions as F
 
@@ -28,10 +29,21 @@ def measured(text: str | None) -> tuple[int, ...]:
     return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), len(repeated)
 
 
+def passes_every_rule(text: str) -> bool:
+    words, chars, symbols, repeated_lines, repeated_words = measured(text)
+    kinds = Counter(map(category, b"".join(text.encode().split()).decode()))
+    others = sum(count for kind, count in kinds.items() if kind[0] not in "LM")
+    lines = sum(bool(line.split()) for line in text.encode().split(b"\n"))
+    is_varied = 5 * repeated_words <= words and 2 * repeated_lines <= lines
+    return words >= 10 and is_varied and max(20 * symbols, 2 * kinds["Lu"], 2 * others) <= chars
+
+
 def test_the_sample_is_measured_exactly_and_its_junk_goes(spark, sample_dir, capsys):
-    verdicts = rule_verdicts(spark, sample_dir)
-    expected = [(doc["doc_id"], *measured(doc["text"])) for doc in sample_documents(sample_dir)]
+    verdicts, docs = rule_verdicts(spark, sample_dir), sample_documents(sample_dir)
+    expected = [(doc["doc_id"], *measured(doc["text"])) for doc in docs]
     assert rows(verdicts.drop("kept")) == [(*m, m[1] < 10 or 5 * m[5] > m[1]) for m in expected]
+    passing = [(doc["doc_id"], passes_every_rule(doc["text"])) for doc in docs]
+    assert rows(verdicts, "doc_id", "kept") == passing
     labelled = verdicts.join(read_corpus(spark, sample_dir, "labels"), "doc_id")
     outcomes = Counter(rows(labelled, "quality", "base_failed", "kept"))
     assert not any(failed and kept for _, failed, kept in outcomes)
