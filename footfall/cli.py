@@ -276,6 +276,7 @@ def _parser() -> argparse.ArgumentParser:
     load = command("load", _load, "bring warehouse tables up to date")
     load.add_argument("jobs", nargs="*", metavar="JOB", help="loads to run in order; default: all")
     load.add_argument("--repair", action="store_true", help="reload a day that blocks a load")
+    _add_flag(load, "--withdrawals", "take back the report pages of files that have left the input")
     reload = command("reload", _reload, "replace the stored rows of a range of days")
     backfill = command("backfill", _backfill, "load the days that restated tables have missed")
     for mend in (reload, backfill):

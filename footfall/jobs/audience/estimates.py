@@ -59,9 +59,8 @@ def approx_active_users(spark: SparkSession, data_dir: DataDir, run: Run = AD_HO
         return estimate_active_users(target.reload(build, F.lit(True)))
     if run.mending.outdated:
         return estimate_active_users(target.follow(build, F.lit(True)))
-    ledger = run.ledger(spark, target.job, "hits")
-    with target.failures_logged(Mode.UPDATE), ledger.absorbing(data_dir) as arrived:
-        if arrived:
+    with target.failures_logged(Mode.UPDATE):
+        for arrived in run.ledger(spark, target.job, "hits").arrivals(data_dir):
             new = staged(daily_user_sketches(read_hits(spark, arrived)), "sketches")
             both = target.table.read(schema).join(new, keys, "left_semi").unionByName(new)
             merged = both.groupBy(*keys).agg(F.hll_union_agg("sketch").alias("sketch"))

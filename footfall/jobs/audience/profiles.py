@@ -149,10 +149,9 @@ def visitor_profiles(spark: SparkSession, data_dir: DataDir, run: Run = AD_HOC)
         built = replace_days(table, read_hits(spark, data_dir, days), days)
         run.audit(spark).succeeded(_JOB, Mode.RELOAD, built)
     else:
-        with _ledger(spark, run).absorbing(data_dir) as arrived:
-            if arrived:
-                touched = merge_arrivals(table, read_hits(spark, arrived))
-                run.audit(spark).succeeded(_JOB, Mode.UPDATE, touched)
+        for arrived in _ledger(spark, run).arrivals(data_dir):
+            touched = merge_arrivals(table, read_hits(spark, arrived))
+            run.audit(spark).succeeded(_JOB, Mode.UPDATE, touched)
     return read_profiles(table)
 
 

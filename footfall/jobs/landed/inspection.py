@@ -1,12 +1,15 @@
-"""Looking into landed report pages: their values, and which downloads can be trusted."""
+"""Looking into landed report pages: their values, which downloads to trust and which to repeat."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from footfall.functions.dates import ALL_DAYS, DateRange
+from footfall.plans.run import AD_HOC, Run
 from footfall.session import staged
 from footfall.sources.report_pages import (
     FETCH,
     REPORT_DAY,
+    REQUEST,
     Field,
     count_field,
     current_fetches,
@@ -44,6 +47,42 @@ def validate_report_fetches(spark: SparkSession, data_dir: DataDir) -> DataFrame
     return fetches.join(current, list(FETCH), "left").fillna({"is_current": False})
 
 
+def reports_to_fetch(
+    spark: SparkSession, data_dir: DataDir, run: Run = AD_HOC, days: DateRange = ALL_DAYS
+) -> DataFrame:
+    """The report requests that the service should be asked for again, each with the `reason`.
+
+    A view owes a report for every day from the first that was ever requested through yesterday.
+    A day is ``missing`` without any download, ``incomplete`` if none is whole, and ``empty`` if the
+    whole ones have no rows. It is ``outdated`` if the download in use is older than a broken one
+    that no whole one has followed. Only the bodies of the chosen `days` are parsed.
+    """
+    pages, yesterday = read_table(spark, data_dir, "report_pages"), run.days_ago(1)
+    past = pages.where(F.col("report_date") <= yesterday)
+    is_chosen = days.holds("report_date")
+    every_day = F.explode(F.sequence(F.min("report_date"), F.lit(yesterday)))
+    owed = past.groupBy("report_name", "view_name").agg(every_day.alias("report_date"))
+    attempts = inspect_fetches(past.where(is_chosen)).groupBy(*REQUEST).agg(
+        F.count("*").alias("attempts"),
+        F.max("fetched_at").alias("last_attempt_at"),
+        F.expr("max(fetched_at) FILTER (WHERE is_complete) AS whole_at"),
+        F.expr("max(fetched_at) FILTER (WHERE is_complete AND report_rows > 0) AS in_use_at"),
+    )
+    reason = (
+        F.when(F.isnull("attempts"), "missing")
+        .when(F.isnull("whole_at"), "incomplete")
+        .when(F.isnull("in_use_at"), "empty")
+        .when(F.col("whole_at") < F.col("last_attempt_at"), "outdated")
+    )
+    return (
+        owed.where(is_chosen)
+        .join(attempts, list(REQUEST), "left")
+        .select(*REQUEST, reason.alias("reason"), "attempts", "last_attempt_at", "in_use_at")
+        .where("reason IS NOT NULL")
+        .fillna({"attempts": 0})
+    )
+
+
 def union_reports(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The rows of all current reports in one table; a field that a report lacks is null."""
     pages = current_pages(read_table(spark, data_dir, "report_pages"))

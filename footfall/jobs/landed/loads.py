@@ -5,15 +5,19 @@ days. So an incomplete or empty download never costs a stored row. A run parses
 that have a page in a new file, or else those for the `days` that it is given or asked to reload.
 Their typed rows are kept, as another request may have rows of the same view and day. A reload also
 clears the requests of its days for which the input no longer has a complete download.
+
+Files that leave the input keep their rows, as a landing folder may be tidied. A run that takes
+`withdrawals` decides their requests again from the files that are present: an earlier download
+takes over, or the request is cleared. The table then equals a fresh load.
 """
 
 from collections.abc import Callable, Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.functions.dates import ALL_DAYS, DateRange
+from footfall.functions.dates import ALL_DAYS, DateRange, is_one_of
 from footfall.jobs.content.pages import VIEW_COUNTS, sum_by_page_type
 from footfall.jobs.merchandising.carousels import tidy_list_names
 from footfall.jobs.traffic.acquisition import tidy_traffic_sources
@@ -36,6 +40,8 @@ from footfall.sources.report_pages import (
 )
 from footfall.sources.tables import DataDir, read_table
 
+_SLICE = ["date", "view_name"]
+
 _TRAFFIC_SOURCES = {
     "source": Field("ga:source"),
     "medium": Field("ga:medium"),
@@ -71,8 +77,9 @@ def _load_report(
     run: Run,
     target: Target,
     report: tuple[str, Mapping[str, Field]],
-    days: DateRange,
     shape: Callable[[DataFrame], DataFrame],
+    days: DateRange,
+    withdrawals: bool,
 ) -> DataFrame:
     """Replace each day and view that a due request covers by `shape` of its rows."""
     spark, (name, fields) = target.audit.spark, report
@@ -88,42 +95,61 @@ def _load_report(
     def shaped(rows: DataFrame) -> DataFrame:
         return shape(rows.selectExpr(f"date AS {target.date_column}", "view_name", *fields))
 
-    def load(pages: DataFrame) -> None:
-        current = current_pages(pages)
-        rows = staged(rows_of(current), "report-rows")
-        covered = rows.select("date", "view_name").distinct()
-        if reloaded := run.mending.reload:
-            stored = target.table.read(shaped(rows).schema, reloaded.holds(target.date_column))
-            fed = typed.read(rows.schema, reloaded.holds("report_date")).select(covered.columns)
-            covered = covered.union(fed).union(stored.select(target.date_column, "view_name"))
-            covered = staged(covered.distinct(), "slices")
-            typed.replace_where(rows, reloaded.holds("report_date"))
-        else:
-            typed.replace_slices(rows, REQUEST, also_clear=current)
+    def publish(rows: DataFrame, covered: DataFrame, mode: Mode) -> None:
+        """Replace the `covered` days and views by what these typed `rows` give for them."""
         span = DateRange(*covered.agg(F.min("date"), F.max("date")).first())
-        affected = typed.read(rows.schema, span.holds()).join(covered, covered.columns, "left_semi")
+        affected = rows.where(span.holds()).join(covered, _SLICE, "left_semi")
         keys = [target.date_column, "view_name"]
         target.replace_slices(shaped(affected), keys, mode, also_clear=covered.toDF(*keys))
 
-    mode = Mode.RELOAD if run.mending.reload else Mode.REPLACE
-    with target.failures_logged(mode):
+    def add(pages: DataFrame) -> None:
+        current = current_pages(pages)
+        rows = staged(rows_of(current), "report-rows")
+        typed.replace_slices(rows, REQUEST, also_clear=current)
+        publish(typed.read(rows.schema), rows.select(_SLICE).distinct(), Mode.REPLACE)
+
+    def rebuild(holds: Callable[[str], Column], mode: Mode) -> None:
+        """Keep nothing of some days but what the input has for them now."""
+        asked = holds("report_date")
+        rows = staged(rows_of(current_pages(pages_in(data_dir).where(asked))), "report-rows")
+        stored = target.table.read(shaped(rows).schema, holds(target.date_column))
+        fed = rows.union(typed.read(rows.schema, asked)).select(_SLICE)
+        covered = fed.union(stored.select(target.date_column, "view_name")).distinct()
+        # The typed rows change last, since only they tell a restart which slices those days fed.
+        publish(rows.union(typed.read(rows.schema, ~asked)), staged(covered, "slices"), mode)
+        typed.replace_where(rows, asked)
+
+    with target.failures_logged(Mode.RELOAD if run.mending.reload else Mode.REPLACE):
         pages = pages_in(data_dir)
-        if days != ALL_DAYS or run.mending.reload:
-            load(pages.where((run.mending.reload or days).holds("report_date")))
+        ledger = run.ledger(spark, target.job, "report_pages", _day_of(name))
+        typed.prepare()
+        if run.mending.reload:
+            rebuild(run.mending.reload.holds, Mode.RELOAD)
+        elif days != ALL_DAYS:
+            add(pages.where(days.holds("report_date")))
         else:
-            with run.ledger(spark, target.job, "report_pages").absorbing(data_dir) as arrived:
-                if arrived:
-                    load(of_same_requests(pages, pages_in(arrived)))
+            for arrived in ledger.arrivals(data_dir):
+                add(of_same_requests(pages, pages_in(arrived)))
+        for fed_days in ledger.departures(data_dir) if withdrawals else ():
+            rebuild(partial(is_one_of, days=fed_days), Mode.CORRECTION)
         return target.table.read(shaped(rows_of(pages)).schema)
 
 
+def _day_of(report_name: str) -> str:
+    return f"if(report_name = '{report_name}', report_date, NULL)"
+
+
 def traffic_sources_from_reports(
-    spark: SparkSession, data_dir: DataDir, run: Run = AD_HOC, days: DateRange = ALL_DAYS
+    spark: SparkSession,
+    data_dir: DataDir,
+    run: Run = AD_HOC,
+    days: DateRange = ALL_DAYS,
+    withdrawals: bool = False,
 ) -> DataFrame:
     """Load traffic by source, device and operating system from landed reports."""
     target = run.target(spark, "traffic_sources_from_reports", by_day())
     report = "traffic_sources", _TRAFFIC_SOURCES
-    return _load_report(data_dir, run, target, report, days, tidy_traffic_sources)
+    return _load_report(data_dir, run, target, report, tidy_traffic_sources, days, withdrawals)
 
 
 def page_type_views_from_reports(
@@ -132,6 +158,7 @@ def page_type_views_from_reports(
     run: Run = AD_HOC,
     days: DateRange = ALL_DAYS,
     rules: Rules = PAGE_RULES,
+    withdrawals: bool = False,
 ) -> DataFrame:
     """Load page views by page type and key from landed reports.
 
@@ -139,22 +166,32 @@ def page_type_views_from_reports(
     """
     target = run.target(spark, "page_type_views_from_reports", by_day())
     by_type = partial(sum_by_page_type, path="page_path", rules=rules, measures=VIEW_COUNTS)
-    return _load_report(data_dir, run, target, ("page_paths", _PAGE_PATHS), days, by_type)
+    report = "page_paths", _PAGE_PATHS
+    return _load_report(data_dir, run, target, report, by_type, days, withdrawals)
 
 
 def site_search_from_reports(
-    spark: SparkSession, data_dir: DataDir, run: Run = AD_HOC, days: DateRange = ALL_DAYS
+    spark: SparkSession,
+    data_dir: DataDir,
+    run: Run = AD_HOC,
+    days: DateRange = ALL_DAYS,
+    withdrawals: bool = False,
 ) -> DataFrame:
     """Load daily site-search figures from landed reports."""
     layout = by_month("search_date")
     target = run.target(spark, "site_search_from_reports", layout, date_column="search_date")
     report = "site_search", _SITE_SEARCH
-    return _load_report(data_dir, run, target, report, days, lambda rows: rows)
+    return _load_report(data_dir, run, target, report, lambda rows: rows, days, withdrawals)
 
 
 def trend_list_sales_from_reports(
-    spark: SparkSession, data_dir: DataDir, run: Run = AD_HOC, days: DateRange = ALL_DAYS
+    spark: SparkSession,
+    data_dir: DataDir,
+    run: Run = AD_HOC,
+    days: DateRange = ALL_DAYS,
+    withdrawals: bool = False,
 ) -> DataFrame:
     """Load the purchases credited to trend lists from landed reports."""
     target = run.target(spark, "trend_list_sales_from_reports", by_month())
-    return _load_report(data_dir, run, target, ("trend_lists", _TREND_LISTS), days, tidy_list_names)
+    report = "trend_lists", _TREND_LISTS
+    return _load_report(data_dir, run, target, report, tidy_list_names, days, withdrawals)

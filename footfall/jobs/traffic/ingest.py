@@ -73,9 +73,8 @@ def ingest_hits(
     elif days != ALL_DAYS:
         store(deliveries.where(days.holds_instant("received_at")))
     else:
-        with run.ledger(spark, "ingest_hits", "hits").absorbing(data_dir) as arrived:
-            if arrived:
-                store(read_table(spark, arrived, "hits"))
+        for arrived in run.ledger(spark, "ingest_hits", "hits").arrivals(data_dir):
+            store(read_table(spark, arrived, "hits"))
     return table.read(_dated(deliveries).schema).select(
         "hit_id",
         "date",

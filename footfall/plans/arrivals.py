@@ -1,63 +1,124 @@
-"""Letting a load read just the input files that it has not finished with.
+"""Letting a load read just the input files that it has not finished with, and take files back.
 
 Arrival times cannot tell that: files land late, out of order and with tied times. So a load keeps a
-ledger of files, each by its path, size and time of change. A file is entered only after the load
-has stored what it made of it. After a failure it is offered again, which loads must put up with.
+ledger of files, each by its path, size and time of change. A file counts as absorbed only after the
+load has stored what it made of it. After a failure it is offered again, which loads must put up
+with. New files come in bounded batches, each of which is entered on its own.
+
+A dated ledger also records which days a file feeds, and does so before offering it. Once such a
+file is replaced or withdrawn, those are the days that may hold something to take back.
 """
 
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass
+from datetime import date
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from footfall.session import staged
 from footfall.sinks import files
-from footfall.sources.landing import list_files, read_files
-from footfall.sources.tables import DataDir, Inputs
+from footfall.sources import landing
+from footfall.sources.tables import DataDir, Inputs, read_table
 
-_FILE = "path string, length bigint, changed_at bigint"
-_FILE_COLUMNS = ["path", "length", "changed_at"]
+_FILE = ["path", "length", "changed_at"]
+_ENTRY = "path string, length bigint, changed_at bigint, days array<date>, entry int, state string"
+_OFFERED, _ABSORBED, _RETRACTED = "offered", "absorbed", "retracted"
 
 
 @dataclass(frozen=True)
 class Ledger:
-    """The files of the input `table` that one load has absorbed, kept in the folder `path`."""
+    """The files of the input `table` that one load has absorbed, kept in the folder `path`.
+
+    It is dated if `day` holds the SQL for the day of an input row.
+    """
 
     spark: SparkSession
     path: str
     table: str
+    day: str | None = None
 
     def unabsorbed(self, data_dir: DataDir) -> Inputs | None:
-        """The inputs with only the table's new files; None if there is none.
+        """The inputs with at least the table's new files; None if there is none.
+
+        If there are too many to name at once, the absorbed files are not left out.
+        """
+        inputs = Inputs.of(data_dir)
+        if self._has_no_files(inputs):
+            return inputs
+        paths = [path for path, *_ in self._new(inputs).take(landing.FILES_AT_ONCE + 1)]
+        if len(paths) > landing.FILES_AT_ONCE:
+            return inputs
+        return self._narrowed(inputs, paths) if paths else None
+
+    def arrivals(self, data_dir: DataDir) -> Iterator[Inputs]:
+        """The inputs with each batch of new files, which is absorbed when the loop moves on.
 
         A table that is given as a DataFrame has no files, and is new as a whole every time.
         """
-        return self._narrowed(Inputs.of(data_dir))[0]
-
-    @contextmanager
-    def absorbing(self, data_dir: DataDir) -> Iterator[Inputs | None]:
-        """Give the block what is `unabsorbed`, and enter those files if it completes."""
-        arrived, listed = self._narrowed(Inputs.of(data_dir))
-        yield arrived
-        if listed:
-            entries = self.spark.createDataFrame(listed).coalesce(1)
-            entries.write.parquet(f"{self.path}/{uuid.uuid4().hex}")
-
-    def _narrowed(self, inputs: Inputs) -> tuple[Inputs | None, pa.Table | None]:
+        inputs = Inputs.of(data_dir)
+        if self._has_no_files(inputs):
+            yield inputs
+            return
+        for listed in filter(len, landing.in_batches(self._new(inputs), "path")):
+            arrived = self._narrowed(inputs, listed["path"].to_pylist())
+            batch = self.spark.createDataFrame(listed)
+            if self.day:
+                self._enter(batch.join(self._days_fed(arrived), "path"), _OFFERED)
+            yield arrived
+            self._enter(batch.coalesce(1), _ABSORBED)
+
+    def departures(self, data_dir: DataDir) -> Iterator[list[date]]:
+        """The days, if there are any, that were fed by files which are now replaced or gone.
+
+        They come as one list. Its files are forgotten when the loop moves on, so one that comes
+        back unchanged is new again.
+        """
+        inputs = Inputs.of(data_dir)
+        if self._has_no_files(inputs):
+            raise ValueError(f"{self.table} has no files to compare; reload its days instead")
+        if not files.exists(self.spark, self.path):
+            return
+        fed = self._files().where(F.col("state") != _RETRACTED).where("size(days) > 0")
+        gone = staged(fed.join(self._listing(inputs), _FILE, "left_anti"), "departed")
+        if days := [day for (day,) in gone.select(F.explode("days")).distinct().collect()]:
+            yield sorted(days)
+            self._enter(gone.select(_FILE), _RETRACTED)
+
+    def _has_no_files(self, inputs: Inputs) -> bool:
+        return isinstance(inputs.location(self.table), DataFrame)
+
+    def _listing(self, inputs: Inputs) -> DataFrame:
+        return landing.list_files(self.spark, inputs.location(self.table)).toDF(*_FILE)
+
+    def _new(self, inputs: Inputs) -> DataFrame:
+        listing = self._listing(inputs)
+        if not files.exists(self.spark, self.path):
+            return listing
+        return listing.join(self._files().where(F.col("state") == _ABSORBED), _FILE, "left_anti")
+
+    def _narrowed(self, inputs: Inputs, paths: list[str]) -> Inputs:
         location = inputs.location(self.table)
-        if isinstance(location, DataFrame):
-            return inputs, None
-        new = list_files(self.spark, location).toDF(*_FILE_COLUMNS)
-        if files.exists(self.spark, self.path):
-            absorbed = self.spark.read.schema(_FILE).parquet(self.path, recursiveFileLookup=True)
-            new = new.join(absorbed, _FILE_COLUMNS, "left_anti")
-        listed = new.toArrow()
-        if not listed:
-            return None, None
-        paths = listed["path"].to_pylist()
         if paths == [files.qualified(self.spark, location)]:
-            return inputs, listed
-        rows = read_files(self.spark, paths, "parquet", basePath=location)
-        return inputs.with_table(self.table, rows), listed
+            return inputs
+        rows = landing.read_files(self.spark, paths, "parquet", basePath=location)
+        return inputs.with_table(self.table, rows)
+
+    def _days_fed(self, arrived: Inputs) -> DataFrame:
+        rows = read_table(self.spark, arrived, self.table)
+        dated = rows.select(landing.source_file(), F.expr(self.day)).toDF("path", "day")
+        return dated.groupBy("path").agg(F.collect_set("day").alias("days"))
+
+    def _files(self) -> DataFrame:
+        """Every file that was ever entered, with its `days` and its latest `state`."""
+        entries = self.spark.read.schema(_ENTRY).parquet(self.path, recursiveFileLookup=True)
+        # A ledger from before version 0.4 lists absorbed files, and nothing but their identity.
+        state = F.coalesce(F.max_by("state", "entry"), F.lit(_ABSORBED))
+        return entries.groupBy(_FILE).agg(F.max("days").alias("days"), state.alias("state"))
+
+    def _enter(self, batch: DataFrame, state: str) -> None:
+        is_begun = files.exists(self.spark, self.path)
+        number = len(files.folder_names(self.spark, self.path)) if is_begun else 0
+        entries = batch.withColumns({"entry": F.lit(number), "state": F.lit(state)})
+        entries.write.parquet(f"{self.path}/{uuid.uuid4().hex}")

@@ -44,10 +44,9 @@ class HitDigest:
             table.replace_where(rows, days.holds())
             audit.succeeded(self.name, Mode.RELOAD, rows.count())
         else:
-            with run.ledger(spark, self.name, "hits").absorbing(data_dir) as arrived:
-                if arrived:
-                    added = self._append(table, self.summarize(read_hits(spark, arrived)))
-                    audit.succeeded(self.name, Mode.INSERT, added)
+            for arrived in run.ledger(spark, self.name, "hits").arrivals(data_dir):
+                added = self._append(table, self.summarize(read_hits(spark, arrived)))
+                audit.succeeded(self.name, Mode.INSERT, added)
         return table.read(StructType.fromDDL(self.schema))
 
     def erase(

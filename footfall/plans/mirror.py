@@ -10,12 +10,10 @@ before, so that the next run clears them of whatever a failed one left behind.
 """
 
 import json
-import math
 from collections import Counter
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -25,9 +23,7 @@ from footfall.operators.shaping import stack
 from footfall.session import small_frame, staged, temporary_stages
 from footfall.sinks.keyed import KeyedTable
 from footfall.sinks.table import Table
-
-# Files are opened by name, so this bounds the names that are held at once.
-FILES_AT_ONCE = 20_000
+from footfall.sources.landing import in_batches
 
 _NOTE = "slices"
 
@@ -128,7 +124,7 @@ class Mirror:
 
         was_stopped = any(out.is_ahead_of(self.index.version()) for out in self.outputs.values())
         spark, written = self.index.spark, Counter()
-        for files in _batches(due):
+        for files in in_batches(due):
             if len(files) or was_stopped:
                 batch = spark.createDataFrame(files, due.schema)
                 present = batch.where("listed IS NOT NULL").select(listing.columns)
@@ -148,14 +144,3 @@ class Mirror:
         entries = stack(facts).groupBy("file").agg(F.max("listed").alias("stamp"), *slices)
         self.index.replace(entries, withdrawn=known.where("listed IS NULL"))
         return written
-
-
-def _batches(files: DataFrame) -> Iterator[pa.Table]:
-    """Rows of a listing as they stand now, about `FILES_AT_ONCE` at a time."""
-    if len(first := files.limit(FILES_AT_ONCE + 1).toArrow()) <= FILES_AT_ONCE:
-        yield first
-        return
-    files = staged(files, "files")
-    batches = math.ceil(files.count() / FILES_AT_ONCE)
-    for number in range(batches):
-        yield files.where(F.pmod(F.xxhash64("file"), F.lit(batches)) == number).toArrow()

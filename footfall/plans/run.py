@@ -68,9 +68,9 @@ class Run:
         """The warehouse's audit log."""
         return AuditLog(spark, self.path(spark, AUDIT_TABLE))
 
-    def ledger(self, spark: SparkSession, load: str, table: str) -> Ledger:
-        """The files of an input `table` that a `load` has absorbed."""
-        return Ledger(spark, self.path(spark, f"absorbed_files/{load}"), table)
+    def ledger(self, spark: SparkSession, load: str, table: str, day: str | None = None) -> Ledger:
+        """The files of an input `table` that a `load` has absorbed, perhaps dated by a `day`."""
+        return Ledger(spark, self.path(spark, f"absorbed_files/{load}"), table, day)
 
     def file_index(self, spark: SparkSession, feed: str) -> KeyedTable:
         """The loaded files of a mirrored `feed`."""

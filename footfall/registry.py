@@ -96,7 +96,7 @@ REACH = {
 }
 
 # Loads that run only when they are named, as they take a missing input file for a withdrawn one.
-CORRECTIONS = _by_name(apps.correct_app_attribution)
+CORRECTIONS = _by_name(apps.correct_app_attribution, mailings.correct_campaigns)
 
 # Loads whose table lies in a relational database.
 DATABASE_LOADS = _by_name(acquisition.traffic_sources_in_database, mailings.campaigns_in_database)
@@ -153,6 +153,7 @@ REPORTS = _by_name(
     mailings.email_site_performance,
     inspection.flatten_reports,
     inspection.validate_report_fetches,
+    inspection.reports_to_fetch,
     inspection.union_reports,
     purchase.session_purchase_model,
     purchase.score_sessions,

@@ -3,11 +3,12 @@
 A landing folder holds ``app=<app>/sandbox=<flag>/feed=<feed>/landed_on=<day>/<any name>``. Fields
 are bound by each file's own header, so their order is free and further ones are ignored. Quoted
 fields may hold line breaks, which is why one task streams through each file. A compressed file is
-first tested for damage, for which its text must fit in memory; send very large ones plain.
+first tested for damage, in bounded memory, so that one that is cut off gives no records at all.
 """
 
 from urllib.parse import unquote
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -27,6 +28,7 @@ _PLACE = "/app=([^/]*)/sandbox=(true|false)/feed=([^/]*)/landed_on=([^/]*)/[^/]+
 # What stands for an empty value in the name of a folder.
 _UNNAMED = "__HIVE_DEFAULT_PARTITION__"
 _COMPRESSED = (".gz", ".bz2", ".zst")
+_SMALL_ARCHIVE_BYTES = 1 << 18
 _USUAL_MAX_COLUMNS = 20_480
 _AS_LANDED = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
@@ -65,7 +67,8 @@ def read_records(listed: DataFrame) -> DataFrame:
     Those have the columns of `TYPED_RECORD` and are numbered within their file; the others have
     those of `INVALID_RECORD`. A file that cannot be bound gives a single invalid row.
     """
-    heads = staged(_with_headers(listed.select("file").withColumns(place_of_file())), "headers")
+    placed = listed.select("file", "length").withColumns(place_of_file())
+    heads = staged(_with_headers(placed).drop("length"), "headers")
     bound = heads.where("defect IS NULL")
     widths = bound.groupBy(F.size("names")).agg(F.collect_list("file"), F.max("longest")).collect()
     records = (_records(bound, *of_width) for of_width in widths)
@@ -78,10 +81,10 @@ def _with_headers(placed: DataFrame) -> DataFrame:
     """Add each file's `header`, the `names` in it, its `longest` line and its `defect`."""
     spark = placed.sparkSession
     is_placed, is_known = F.col("landed_on").isNotNull(), F.col("feed").isin(*FEEDS)
-    paths = [path for (path,) in placed.where(is_placed & is_known).select("file").collect()]
-    cut = _cut_archives(spark, paths)
+    lengths = dict(placed.where(is_placed & is_known).select("file", "length").collect())
+    cut = _cut_archives(spark, lengths)
     # Only lines that may be headers are told apart, so all others collapse as they are scanned.
-    lines = read_files(spark, sorted(set(paths) - cut), "text").select(
+    lines = read_files(spark, sorted(set(lengths) - cut), "text").select(
         source_file(),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("position"),
@@ -110,15 +113,33 @@ def _with_headers(placed: DataFrame) -> DataFrame:
     return placed.join(heads, "file", "left").withColumns({"names": names, "defect": defect})
 
 
-def _cut_archives(spark: SparkSession, paths: list[str]) -> set[str]:
-    """The compressed files that cannot be read to their end.
+def _cut_archives(spark: SparkSession, lengths: dict[str, int]) -> set[str]:
+    """The compressed files, among some with these `lengths`, that cannot be read to their end.
 
-    Each is read as a single value, which a damaged one never yields.
+    A small one is read as a single value, which a damaged one never yields. That takes one job,
+    however many are damaged. The text of a larger one need not fit in memory, and is streamed.
     """
-    if not (archives := [path for path in paths if path.endswith(_COMPRESSED)]):
+    archives = {path for path in lengths if path.endswith(_COMPRESSED)}
+    small = {path for path in archives if lengths[path] <= _SMALL_ARCHIVE_BYTES}
+    cut = _failing_scans(spark, sorted(archives - small))
+    if small:
+        whole = read_files(spark, sorted(small), "text", wholetext=True, ignoreCorruptFiles=True)
+        cut |= small.difference(path for (path,) in whole.select(source_file()).collect())
+    return cut
+
+
+def _failing_scans(spark: SparkSession, paths: list[str]) -> set[str]:
+    """The files at which a scan of lines fails, found by halving any list whose scan does."""
+    try:
+        if paths:
+            read_files(spark, paths, "text", ignoreCorruptFiles=False).count()
         return set()
-    whole = read_files(spark, archives, "text", wholetext=True, ignoreCorruptFiles=True)
-    return set(archives).difference(path for (path,) in whole.select(source_file()).collect())
+    except Py4JJavaError as error:
+        if "FAILED_READ_FILE" not in error.java_exception.toString():
+            raise
+    if len(paths) == 1:
+        return set(paths)
+    return _failing_scans(spark, paths[::2]) | _failing_scans(spark, paths[1::2])
 
 
 def _records(bound: DataFrame, width: int, paths: list[str], longest: int) -> DataFrame:

@@ -1,14 +1,19 @@
 """Listing the files of a landing folder, and reading just some of them."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from footfall.operators.ranking import number_rows
 from footfall.session import session_option
 
+# Files are opened by name, so this bounds the names that are held at once.
+FILES_AT_ONCE = 20_000
+
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _WILDCARD = re.compile(r"[\\*?\[\]{}]")
 
@@ -37,6 +42,21 @@ def list_files(spark: SparkSession, *folders: str, **options) -> DataFrame:
     return listing.select(source_file(), "length", changed_at)
 
 
+def in_batches(listing: DataFrame, name: str = "file") -> Iterator[pa.Table]:
+    """The rows of a listing as they stand now, at most `FILES_AT_ONCE` at a time.
+
+    Batches follow the order of the paths in the column `name`. Where folders are dated, each batch
+    thus touches few days. An empty listing gives one empty batch.
+    """
+    if len(first := listing.limit(FILES_AT_ONCE + 1).toArrow()) <= FILES_AT_ONCE:
+        yield first
+        return
+    numbered = number_rows(listing, [name])
+    for start in range(0, numbered.count(), FILES_AT_ONCE):
+        batch = numbered.where(F.col("row_no").between(start, start + FILES_AT_ONCE - 1))
+        yield batch.drop("row_no").toArrow()
+
+
 def source_file() -> Column:
     """The path of the `file` from which a row was read."""
     return unescaped(F.col("_metadata.file_path")).alias("file")

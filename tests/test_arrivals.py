@@ -80,13 +80,44 @@ def test_shuffled_deliveries_add_up_and_a_rerun_reads_and_writes_nothing(nights,
 def test_a_file_is_offered_again_until_a_load_has_finished_with_it(spark, tmp_path, run):
     inputs, ledger = Inputs("", {"hits": str(tmp_path / "in")}), run.ledger(spark, "job", "hits")
     write_file(tmp_path / "in" / "0.parquet", "hits", [hit(1, "2021-01-04 10:00")])
-    with pytest.raises(InterruptedError), ledger.absorbing(inputs):
-        raise InterruptedError("made-up stop")
-    with ledger.absorbing(inputs) as arrived:
-        assert arrived.open(spark, "hits").count() == 1
+    with pytest.raises(InterruptedError):
+        for _ in ledger.arrivals(inputs):
+            raise InterruptedError("made-up stop")
+    assert [arrived.open(spark, "hits").count() for arrived in ledger.arrivals(inputs)] == [1]
     assert ledger.unabsorbed(inputs) is None
 
 
+def test_many_files_come_in_ordered_batches_and_a_stop_keeps_the_finished_ones(
+    spark, tmp_path, run, monkeypatch
+):
+    monkeypatch.setattr("footfall.sources.landing.FILES_AT_ONCE", 2)
+    inputs, ledger = Inputs("", {"hits": str(tmp_path / "in")}), run.ledger(spark, "job", "hits")
+    for number in range(5):
+        write_file(tmp_path / "in" / f"{number}.parquet", "hits", [hit(number, "2021-01-04 10:00")])
+
+    def ids(arrived):
+        return [hit_id for (hit_id,) in rows(arrived.open(spark, "hits"), "hit_id")]
+
+    batches = ledger.arrivals(inputs)
+    assert [ids(next(batches)), ids(next(batches))] == [[0, 1], [2, 3]]
+    assert set(ids(ledger.unabsorbed(inputs))) >= {2, 3, 4}
+    assert [ids(arrived) for arrived in ledger.arrivals(inputs)] == [[2, 3], [4]]
+
+
+def test_a_file_that_was_only_offered_departs_too_and_is_new_when_it_returns(spark, tmp_path, run):
+    ledger = run.ledger(spark, "job", "hits", "date(ts)")
+    with_file, without = (Inputs("", {"hits": str(tmp_path / name)}) for name in ("in", "other"))
+    write_file(tmp_path / "in" / "0", "hits", [hit(n, f"2021-01-0{n} 10:00") for n in (4, 6)])
+    write_file(tmp_path / "other" / "0", "hits", [])
+    days = [day("2021-01-04"), day("2021-01-06")]
+
+    next(ledger.arrivals(with_file))
+    assert next(ledger.departures(without)) == days
+    assert len(list(ledger.arrivals(with_file))) == 1 and not list(ledger.departures(with_file))
+    assert list(ledger.departures(without)) == [days] and not list(ledger.departures(without))
+    assert ledger.unabsorbed(with_file)
+
+
 def test_sketches_equal_one_full_load_after_a_long_gap_and_a_very_late_hit(spark, tmp_path, run):
     inputs = Inputs("", {"hits": str(tmp_path / "in")})
     march = [hit(n, f"2021-03-{n} 10:00", user_id=n) for n in range(10, 32)]

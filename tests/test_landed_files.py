@@ -3,6 +3,7 @@
 import gzip
 import json
 import os
+import random
 from decimal import Decimal
 from pathlib import Path
 
@@ -14,7 +15,6 @@ from footfall.jobs.landed.ingest import (
     load_response_files,
     with_stored_responses,
 )
-from footfall.plans import mirror
 from footfall.plans.target import LoadStopped
 from footfall.registry import LOADS, REPORTS
 from footfall.sinks.keyed import KeyedTable
@@ -170,6 +170,19 @@ def test_a_cut_csv_archive_is_set_aside_whole(spark, landing, run):
     assert rows(set_aside, "defect") == [("cut off or unreadable",)]
 
 
+def test_large_archives_are_streamed_and_only_the_cut_ones_set_aside(spark, landing, run):
+    tokens = (random.Random(n).randbytes(400).hex() for n in range(1000))
+    text = traffic(1) + "".join(f"2021-04-01,{token},n,c,a,k,r,o,1,0,0\n" for token in tokens)
+    whole = gzip.compress(text.encode())
+    contents = {"a": whole, "b": whole[:-3], "c": whole, "d": whole[:-50_000]}
+    for app, content in contents.items():
+        put(csv_file(landing, app).with_suffix(".csv.gz"), content)
+    loaded = load_attribution_files(spark, str(landing), run)
+    assert rows(loaded.groupBy("app").count()) == [("a", 1001), ("c", 1001)]
+    set_aside = stored(spark, run, "attribution_file_quarantine")
+    assert rows(set_aside, "app", "defect") == [(app, "cut off or unreadable") for app in "bd"]
+
+
 def test_one_app_is_loaded_alone_and_a_later_run_opens_only_new_files(spark, landing, run):
     first = put(csv_file(landing, "a%2Fb"), traffic(1))
     put(csv_file(landing, "watch"), traffic(2))
@@ -192,7 +205,7 @@ def test_a_stopped_run_repeats_no_record_and_keeps_none_of_a_file_that_left(
     with stopping(KeyedTable, "replace"):
         load_attribution_files(spark, str(landing), run)
     files[0].unlink()
-    monkeypatch.setattr(mirror, "FILES_AT_ONCE", 2)
+    monkeypatch.setattr("footfall.sources.landing.FILES_AT_ONCE", 2)
     assert rows(load_attribution_files(spark, str(landing), run), "clicks") == [(2,), (3,), (4,)]
 
 
