@@ -17,12 +17,14 @@ JOBS = {
         jobs.document_fingerprints,
         jobs.near_duplicate_groups,
         jobs.simhash_groups,
+        jobs.simhash_survivors,
         jobs.repeated_passages,
         jobs.source_mix,
         jobs.packed_pieces,
         jobs.exported_tokens,
         jobs.training_triplets,
         jobs.conversation_prefixes,
+        jobs.training_turns,
     )
 }
 

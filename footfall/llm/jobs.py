@@ -11,11 +11,16 @@ from footfall.llm.minhash import Similarity
 from footfall.llm.mixing import Mix, plan_mix, repeating_weights
 from footfall.llm.near_duplicates import group_near_duplicates
 from footfall.llm.packing import pack_documents
-from footfall.llm.prefix_trie import build_prefix_trie, with_last_turns
+from footfall.llm.prefix_trie import (
+    build_prefix_trie,
+    drop_contained_conversations,
+    with_first_uses,
+    with_last_turns,
+)
 from footfall.llm.quality_model import co_train, describe_documents, score_documents
 from footfall.llm.quality_rules import BASE_RULES, first_broken, judge_documents
 from footfall.llm.repeats import bytes_outside_spans, with_repeated_spans
-from footfall.llm.simhash import SimHash, group_by_simhash
+from footfall.llm.simhash import SimHash, group_by_simhash, kept_documents
 from footfall.llm.token_files import read_token_files, write_token_files
 from footfall.llm.tokenizing import Vocabulary
 from footfall.llm.warc import read_archives, resolve_revisits, write_archives
@@ -128,6 +133,11 @@ def simhash_groups(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     return group_by_simhash(read_corpus(spark, data_dir), SimHash(shingle_words=4))
 
 
+def simhash_survivors(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """One whole document of each of the `simhash_groups`."""
+    return kept_documents(read_corpus(spark, data_dir), simhash_groups(spark, data_dir))
+
+
 def training_triplets(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Five positives for every anchor among the embeddings, and ten hard negatives for each."""
     return mine_hard_negatives(read_corpus(spark, data_dir, "embeddings"), is_anchor())
@@ -139,5 +149,11 @@ def conversation_prefixes(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     return with_last_turns(build_prefix_trie(turns).nodes, turns)
 
 
+def training_turns(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """The turns of conversations that no other contains, each marked if it is a first use."""
+    turns = read_corpus(spark, data_dir, "conversations")
+    return with_first_uses(drop_contained_conversations(turns))
+
+
 def _checksum() -> Column:
     return F.crc32("ids").alias("ids_crc32")

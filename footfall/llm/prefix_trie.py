@@ -16,7 +16,7 @@ from operator import itemgetter
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from footfall.llm.corpus import text_or_empty, utf8
+from footfall.llm.corpus import set_aside, text_or_empty, utf8
 from footfall.llm.prefix_forest import STEP_BYTES, Node, Path, Tally, grow_forest
 from footfall.llm.tasks import chunks, map_tuples
 from footfall.operators.joins import join_hot_keys
@@ -91,11 +91,35 @@ def build_prefix_trie(
 
 def with_last_turns(nodes: DataFrame, turns: DataFrame) -> DataFrame:
     """Add the `role` and `text` of each node's last turn, which are null at the root."""
-    place = F.row_number().over(Window.partitionBy("conv_id").orderBy("turn", "step"))
-    numbered = _steps(turns).select("conv_id", place.alias("depth"), "role", "text")
+    numbered = _steps(turns).select("conv_id", _depth().alias("depth"), "role", "text")
     return nodes.join(numbered, list(NODE), "left")
 
 
+def drop_contained_conversations(turns: DataFrame) -> DataFrame:
+    """The `turns` of one conversation per leaf of their trie: that with the smallest id.
+
+    Copies go, and so do conversations that another one continues, so no distinct beginning is
+    lost. Rows without an id go too. All columns stay; see `build_prefix_trie` for other odd rows.
+    """
+    leaves = build_prefix_trie(turns).nodes.where("n_children = 0")
+    kept = staged(leaves.select("conv_id"), "leaves")
+    return turns.join(kept, turns["conv_id"] == kept["conv_id"], "left_semi")
+
+
+def with_first_uses(turns: DataFrame) -> DataFrame:
+    """Add `first_use`: whether no conversation with a smaller id begins alike up to this turn.
+
+    As a loss mask, it trains on a shared beginning once while every conversation keeps its context.
+    Rows without an id go. A column named `first_use` is replaced and all others stay.
+    """
+    nodes = build_prefix_trie(turns).nodes
+    branches = nodes.groupBy("conv_id").agg(F.min("depth").alias("own_from"))
+    rows, inputs = set_aside(turns.drop("first_use"), "conv_id", "turn", step=_step())
+    first_use = (_depth() >= F.col("own_from")).eqNullSafe(True).alias("first_use")
+    known = rows.dropna(subset="conv_id")
+    return known.join(branches, "conv_id", "left").select(*inputs, first_use)
+
+
 def with_ending_digests(trie: PrefixTrie) -> DataFrame:
     """The nodes with `ends_sha256`, of the ids that end there, ascending and joined by commas.
 
@@ -121,10 +145,19 @@ def _digest(content: Column) -> Column:
     return F.unhex(F.substring(F.sha2(content, 256), 1, 2 * STEP_BYTES))
 
 
+def _step() -> Column:
+    role = text_or_empty("role")
+    return _digest(F.concat_ws(":", F.length(role), role, text_or_empty()))
+
+
+def _depth() -> Column:
+    return F.row_number().over(Window.partitionBy("conv_id").orderBy("turn", "step"))
+
+
 def _steps(turns: DataFrame) -> DataFrame:
     role, text = text_or_empty("role").alias("role"), text_or_empty().alias("text")
     known = turns.select(F.col("conv_id").cast("long"), "turn", role, text).dropna(subset="conv_id")
-    return known.withColumn("step", _digest(F.concat_ws(":", F.length("role"), "role", "text")))
+    return known.withColumn("step", _step())
 
 
 def _paths(turns: DataFrame, members: DataFrame | None) -> DataFrame:

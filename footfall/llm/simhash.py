@@ -71,7 +71,9 @@ class SimHash:
             yield iter([b" ".join(words)])
 
 
-def group_by_simhash(docs: DataFrame, simhash: SimHash = SimHash()) -> DataFrame:
+def group_by_simhash(
+    docs: DataFrame, simhash: SimHash = SimHash(), earlier: DataFrame | None = None
+) -> DataFrame:
     """For every row: `doc_id`, its `fingerprint` in 16 hex digits, `component_id` and `kept`.
 
     The component is the smallest id that links lead to, the row's own included, and that document
@@ -79,9 +81,15 @@ def group_by_simhash(docs: DataFrame, simhash: SimHash = SimHash()) -> DataFrame
     other. Each row goes by its own text, even if ids repeat. A row without an id links others as
     usual; a group of only such rows has a null component and is kept. Texts of any length are read
     whole, other columns are ignored, and no rows give no rows.
+
+    An `earlier` result of the same settings stands in for its documents, whose texts are thus not
+    needed again. The result is then that of grouping them and the `docs` together.
     """
     fingerprint = per_row(simhash.fingerprint, "bigint")(utf8()).alias("node")
-    rows = staged(docs.select(F.col("doc_id").cast("bigint"), fingerprint), "fingerprints")
+    rows = docs.select(F.col("doc_id").cast("bigint"), fingerprint)
+    if earlier is not None:
+        rows = rows.union(earlier.selectExpr("doc_id", "bigint(conv(fingerprint, 16, -10))"))
+    rows = staged(rows, "fingerprints")
     nodes = staged(rows.groupBy("node").agg(F.min("doc_id").alias("least")), "nodes")
     links = close_links(nodes.selectExpr("node AS fingerprint"), simhash.max_distance)
 
@@ -97,6 +105,17 @@ def group_by_simhash(docs: DataFrame, simhash: SimHash = SimHash()) -> DataFrame
     )
 
 
+def kept_documents(docs: DataFrame, groups: DataFrame) -> DataFrame:
+    """The `docs`, with all their columns, less those that a `group_by_simhash` does not keep.
+
+    Rows that share an id stay if any of them is kept. Rows without an id, or with one that the
+    `groups` do not know, stay too.
+    """
+    verdicts = groups.groupBy("doc_id").agg(F.bool_or("kept").alias("kept"))
+    dropped = staged(verdicts.where("NOT kept").select("doc_id"), "dropped")
+    return docs.join(dropped, docs["doc_id"] == dropped["doc_id"], "left_anti")
+
+
 def close_links(
     fingerprints: DataFrame, max_distance: int, crowded: tuple[int, int] = CROWDED
 ) -> DataFrame:

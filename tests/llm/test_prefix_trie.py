@@ -13,7 +13,9 @@ from footfall.llm.jobs import conversation_prefixes
 from footfall.llm.prefix_trie import (
     BLOCK_TURNS,
     build_prefix_trie,
+    drop_contained_conversations,
     with_ending_digests,
+    with_first_uses,
     with_last_turns,
 )
 from tests.support import assert_same_rows, frame, rows
@@ -73,6 +75,33 @@ def test_thousands_of_copies_and_conversations_that_extend_each_other(spark):
     assert_same_rows(with_ending_digests(trie), brute_force(conversations))
 
 
+def test_contained_conversations_go_and_each_beginning_is_first_used_once(spark):
+    chance = random.Random(2)
+    texts = {n: "".join(chance.choices("ab-", k=chance.randint(1, 5))) for n in range(-60, 60)}
+    records = [
+        (n, turn or None, None, None if text == "-" else text)
+        for n, letters in texts.items()
+        for turn, text in enumerate(letters)
+    ]
+    turns = table(spark, [*records, (None, 0, "user", "lost")])
+
+    def beginning_with(prefix):
+        return [n for n, letters in texts.items() if letters.startswith(prefix)]
+
+    def is_contained(n):
+        return any(other < n or texts[other] != texts[n] for other in beginning_with(texts[n]))
+
+    mine = 6 * ("mine",)
+    kept = [(*record, *mine) for record in records if not is_contained(record[0])]
+    assert_same_rows(drop_contained_conversations(turns), kept)
+    marked = (
+        (n, turn, *rest, *mine, beginning_with(texts[n][: (turn or 0) + 1])[0] == n)
+        for n, turn, *rest in records
+    )
+    assert_same_rows(with_first_uses(turns.withColumn("first_use", F.lit("mine"))), marked)
+    assert rows(with_first_uses(drop_contained_conversations(table(spark, [])))) == []
+
+
 def test_a_very_long_conversation(spark):
     turns = spark.range(60_000).selectExpr("id % 2 conv_id", "id turn", "'' role", "'abc' text")
     nodes = build_prefix_trie(turns, block_turns=100).nodes

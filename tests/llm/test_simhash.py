@@ -9,7 +9,7 @@ from xxhash import xxh64_intdigest
 
 from footfall.llm import golay
 from footfall.llm.jobs import simhash_groups
-from footfall.llm.simhash import CROWDED, SimHash, close_links, group_by_simhash
+from footfall.llm.simhash import CROWDED, SimHash, close_links, group_by_simhash, kept_documents
 from tests.llm.support import documents, edited, odd_records, prose, sample_documents
 from tests.support import assert_same_rows, frame, rows
 
@@ -99,6 +99,16 @@ def test_copies_and_near_copies_are_grouped(spark):
     assert_same_rows(group_by_simhash(documents(spark, records)), brute_force(records, 5))
 
 
+def test_a_new_batch_joins_earlier_groups_without_their_texts(spark):
+    old = [(n, prose(n, 900)) for n in range(10, 30)] + [(30, None)]
+    new = [(1, old[0][1]), (40, edited(old[1][1], 0, 1)), (41, prose(41, 50)), (42, "")]
+    schema = "doc_id long, fingerprint string, component_id long, kept boolean"
+    docs = documents(spark, new)
+    groups = group_by_simhash(docs, earlier=frame(spark, schema, brute_force(old, 5)))
+    assert_same_rows(groups, brute_force(old + new, 5))
+    assert rows(kept_documents(docs, groups), "doc_id", "text") == [new[0], new[2]]
+
+
 def test_the_sample_documents(spark, sample_dir):
     records = [(doc["doc_id"], doc["text"]) for doc in sample_documents(sample_dir)]
     expected = list(brute_force(records, 4))
@@ -107,7 +117,9 @@ def test_the_sample_documents(spark, sample_dir):
 
 
 def test_odd_and_empty_tables(odd, empty):
-    assert_same_rows(group_by_simhash(odd), brute_force(odd_records(), 5))
+    groups = group_by_simhash(odd)
+    assert_same_rows(groups, brute_force(odd_records(), 5))
+    assert rows(kept_documents(odd, groups)) == rows(odd.where("(doc_id IN (4, 5)) IS NOT TRUE"))
     assert rows(group_by_simhash(empty)) == []
 
 
