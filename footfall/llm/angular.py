@@ -16,8 +16,8 @@ RUN_ROWS = 256
 # Far more than two angles lose to single precision, or to an arc cosine taken close to 1.
 _ANGLE_SLACK = 1e-5
 _NORM_SLACK = 1e-9
-# Doubles add and multiply integers below 2^53 exactly, and far faster than numpy's integers do.
-_EXACT_IN_DOUBLES = 2.0**52
+# Floats add and multiply integers this small exactly, and far faster than numpy's integers do.
+_EXACT_BELOW = ((2.0**23, np.float32), (2.0**52, np.float64), (np.inf, np.int64))
 _FITTING_ROUNDS = 8
 
 
@@ -61,9 +61,13 @@ class Vectors:
         return type(self)(*(getattr(self, field.name)[rows] for field in fields(self)))
 
     def scores(self, others: Self) -> np.ndarray:
-        """The exact inner product of each of these vectors with each of the `others`."""
-        kind = float if self.norms.max() * others.norms.max() < _EXACT_IN_DOUBLES else np.int64
-        return (self.components.astype(kind) @ others.components.T.astype(kind)).astype(np.int64)
+        """The exact inner product of each of these vectors with each of the `others`.
+
+        No partial sum exceeds the product of the norms, which thus picks the type of the result.
+        """
+        largest = self.norms.max() * others.norms.max()
+        kind = next(kind for limit, kind in _EXACT_BELOW if largest < limit)
+        return self.components.astype(kind) @ others.components.T.astype(kind)
 
     def score_bounds(self, others: Self) -> tuple[np.ndarray, np.ndarray]:
         """For each of these vectors, whole numbers that enclose its score with all the `others`."""
@@ -91,6 +95,8 @@ class WindowSearch:
     Rows must be others of the anchor's label if `same_label`, or else of a different label. Higher
     scores are better, then smaller ids. Once a window is full its lower end rises to its worst
     score, so that the bounds rule out more and more runs.
+
+    The windows' `owners` must ascend. At its lower end, a window takes ids up to its `last_ids`.
     """
 
     def __init__(
@@ -100,11 +106,12 @@ class WindowSearch:
         ends: tuple[np.ndarray, np.ndarray],
         count: int,
         same_label: bool,
+        last_ids: np.ndarray | int = np.iinfo(np.int64).max,
     ):
         self._anchors, self._owners = anchors, owners
         self._count, self._same_label = count, same_label
         self._low, self._high = ends[0].copy(), ends[1]
-        self._last_id = np.full(len(owners), np.iinfo(np.int64).max)
+        self._last_id = np.full(len(owners), last_ids)
         self._found, self._unranked = [np.empty((3, 0), np.int64)], 0
 
     def offer(self, run: Vectors) -> None:
@@ -112,17 +119,14 @@ class WindowSearch:
         windows = self._overlapping(run)
         if not len(windows):
             return
-        due, owners = np.unique(self._owners[windows], return_inverse=True)
-        anchors = self._anchors[due]
-        eligible = anchors.labels[:, None] != run.labels
+        window, score, column = self._near(windows, run)
+        owner, row_id = self._owners[window], run.ids[column]
+        eligible = self._anchors.labels[owner] != run.labels[column]
         if self._same_label:
-            eligible = ~eligible & (anchors.ids[:, None] != run.ids)
-        scores = anchors.scores(run)[owners]
-        inside = (scores >= self._low[windows, None]) & (scores <= self._high[windows, None])
-        rows, columns = np.nonzero(inside & eligible[owners])
-        window, score, row_id = found = windows[rows], scores[rows, columns], run.ids[columns]
-        is_better = (score > self._low[window]) | (row_id <= self._last_id[window])
-        self._found.append(np.stack(found)[:, is_better])
+            eligible = ~eligible & (self._anchors.ids[owner] != row_id)
+        is_better = score >= self._low[window] + (row_id > self._last_id[window])
+        is_better &= eligible & (score <= self._high[window])
+        self._found.append(np.stack([window, score, row_id])[:, is_better])
         self._unranked += is_better.sum()
         if self._unranked > self._count * len(self._owners):
             self.best()
@@ -137,6 +141,21 @@ class WindowSearch:
         self._found, self._unranked = [found[:, ranks <= self._count]], 0
         return self._found[0]
 
+    def _near(self, windows: np.ndarray, run: Vectors) -> tuple[np.ndarray, ...]:
+        """Windows, scores and places in the run, where a score lies among its anchor's `windows`.
+
+        Few scores do, so the matrix is tested once against their span rather than once for each.
+        """
+        due, firsts, counts = np.unique(self._owners[windows], True, return_counts=True)
+        scores = self._anchors[due].scores(run)
+        # Rounding keeps order, so no score that the type holds exactly can fall outside by it.
+        low = np.minimum.reduceat(self._low[windows], firsts).astype(scores.dtype)[:, None]
+        high = np.maximum.reduceat(self._high[windows], firsts).astype(scores.dtype)[:, None]
+        rows, columns = np.divmod(np.flatnonzero((scores >= low) & (scores <= high)), len(run.ids))
+        hits, nth = np.nonzero(np.arange(counts.max()) < counts[rows, None])
+        found = scores[rows, columns].astype(np.int64)
+        return windows[firsts[rows[hits]] + nth], found[hits], columns[hits]
+
     def _overlapping(self, run: Vectors) -> np.ndarray:
         lowest, highest = (bound[self._owners] for bound in self._anchors.score_bounds(run))
         overlaps = np.maximum(lowest, self._low) <= np.minimum(highest, self._high)

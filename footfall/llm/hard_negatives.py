@@ -6,6 +6,10 @@ positives of each anchor, and one for the negatives in the window below each pos
 
 Both run in tiles of a block of anchors and a block of rows. Blocks are dealt by id, so they are
 even however labels and vectors are distributed, and a tile hands on only its best rows.
+
+Blocks of rows are searched in waves, each several times as large as all before it. A wave asks only
+for rows that beat those found so far. So its windows are narrow from the start, and what it hands
+on does not grow with the number of its blocks.
 """
 
 import math
@@ -25,7 +29,9 @@ from footfall.session import staged
 
 _ANCHORS_AT_ONCE = 1024
 _FOUND = "anchor_id long, positive_id long, positive_score long, vec_id long, score long"
-_WINDOW = "struct<positive_id long, positive_score long, low long, high long>"
+_WINDOW = ["anchor_id", "positive_id"]
+_WAVE_GROWTH = 8
+_LEAST, _MOST = -(2**63), 2**63 - 1
 # Any two vectors whose norms are below this have a score that fits 64 bits.
 _MAX_NORM = 2**31 - 1
 
@@ -52,12 +58,20 @@ class Mining:
 
 @dataclass(frozen=True)
 class _Index:
-    """Stored vectors of at most `width` components, and how many of them are anchors."""
+    """Stored vectors of at most `width` components, and into how many blocks they are dealt."""
 
     rows: DataFrame
     width: int
-    size: int
-    anchors: int
+    anchor_blocks: int
+    row_blocks: int
+    first_wave: int
+
+    def waves(self) -> Iterator[range]:
+        """The numbers of all blocks of rows, in growing ranges."""
+        start, stop = 0, self.first_wave
+        while start < self.row_blocks:
+            yield range(start, min(stop, self.row_blocks))
+            start, stop = stop, stop * _WAVE_GROWTH
 
 
 def mine_hard_negatives(
@@ -75,15 +89,20 @@ def mine_hard_negatives(
     counts. Other columns serve only `is_anchor`, and no rows give no rows.
     """
     index = _build_index(embeddings, is_anchor, mining)
-    anchors = index.rows.where("is_anchor")
-    everything = F.expr(f"array(CAST(struct(0, 0, {-(2**63)}, {2**63 - 1}) AS {_WINDOW}))")
-    found = _search(index, anchors.withColumn("windows", everything), mining, same_label=True)
+    anchors = index.rows.where("is_anchor").selectExpr("vec_id AS anchor_id")
+    unbounded = {"positive_id": 0, "positive_score": 0, "low": _LEAST, "high": _MOST}
+    everything = anchors.withColumns({name: F.lit(n).cast("long") for name, n in unbounded.items()})
 
     low, high = (f"CAST(score AS decimal(19)) * {percent} / 100" for percent in mining.percents)
-    window = F.expr(f"CAST(struct(vec_id, score, ceil({low}), floor({high})) AS {_WINDOW})")
-    windows = found.groupBy("anchor_id").agg(F.collect_list(window)).toDF("vec_id", "windows")
-    asking = anchors.join(staged(windows, "positives"), "vec_id")
-    return _search(index, asking, mining, same_label=False).selectExpr(
+    windows = _search(index, everything, mining.positives, same_label=True).selectExpr(
+        "anchor_id",
+        "vec_id AS positive_id",
+        "score AS positive_score",
+        f"bigint(ceil({low})) AS low",
+        f"bigint(floor({high})) AS high",
+    )
+    windows = staged(windows, "positives")
+    return _search(index, windows, mining.negatives, same_label=False).selectExpr(
         "anchor_id",
         "positive_id",
         "rank",
@@ -109,7 +128,11 @@ def _build_index(embeddings: DataFrame, is_anchor: Column, mining: Mining) -> _I
 
     place = per_batch(measure_angles, "norm double, angles array<float>")("vector")
     placed = vectors.withColumn("place", place).select(*vectors.columns, "place.*")
-    return _Index(staged(placed, "angles"), width, size, anchors)
+    block = max(mining.block_values // (width + mining.directions), 1)
+    anchor_blocks = max(math.ceil(anchors / block), 1)
+    first_wave = math.ceil(embeddings.sparkSession.sparkContext.defaultParallelism / anchor_blocks)
+    row_blocks = max(math.ceil(size / block), first_wave)
+    return _Index(staged(placed, "angles"), width, anchor_blocks, row_blocks, first_wave)
 
 
 def _integer_vectors(embeddings: DataFrame, is_anchor: Column, scale: float) -> DataFrame:
@@ -127,9 +150,26 @@ def _integer_vectors(embeddings: DataFrame, is_anchor: Column, scale: float) ->
     return usable.groupBy("vec_id").agg(F.min(row).alias("row")).select("vec_id", "row.*")
 
 
-def _search(index: _Index, anchors: DataFrame, mining: Mining, same_label: bool) -> DataFrame:
-    """The best rows of the index, with their `rank`, in each of the anchors' `windows`."""
-    width, count = index.width, mining.positives if same_label else mining.negatives
+def _search(index: _Index, windows: DataFrame, count: int, same_label: bool) -> DataFrame:
+    """The `count` best rows of the index, with their `rank`, in each of the `windows`."""
+    first, *later = index.waves()
+    order = [F.desc("score"), "vec_id"]
+
+    def found_in(wave: range, asked: DataFrame) -> DataFrame:
+        return _search_tiles(_tiles(index, asked, wave), index.width, count, same_label)
+
+    found = found_in(first, windows.withColumn("last_id", F.lit(_MOST)))
+    for wave in later:
+        best = staged(top_per_group(found, _WINDOW, order, count), "best")
+        worst = best.where(F.col("rank") == count).select(*_WINDOW, "score", "vec_id")
+        to_beat = {"low": F.nvl("score", "low"), "last_id": F.nvl("vec_id", F.lit(_MOST))}
+        narrowed = windows.join(worst, _WINDOW, "left").withColumns(to_beat)
+        found = found_in(wave, narrowed).unionByName(best.drop("rank"))
+    return top_per_group(found, _WINDOW, order, count)
+
+
+def _search_tiles(tiles: DataFrame, width: int, count: int, same_label: bool) -> DataFrame:
+    """The `count` best rows of each tile in each of its anchors' `windows`."""
 
     def search_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for tile in _whole_shards(batches):
@@ -137,35 +177,35 @@ def _search(index: _Index, anchors: DataFrame, mining: Mining, same_label: bool)
             runs = [run for part in rows for run in _vectors(part, width).runs(same_label)]
             asking = tile.filter(tile["windows"].is_valid()).combine_chunks()
             for part in asking.to_batches(_ANCHORS_AT_ONCE):
-                *positives, low, high = map(np.asarray, part["windows"].flatten().flatten())
+                *positives, low, high, last = map(np.asarray, part["windows"].flatten().flatten())
                 owners = np.arange(len(part)).repeat(part["windows"].value_lengths())
                 vectors = _vectors(part, width)
-                search = WindowSearch(vectors, owners, (low, high), count, same_label)
+                search = WindowSearch(vectors, owners, (low, high), count, same_label, last)
                 for run in runs:
                     search.offer(run)
                 windows, scores, ids = search.best()
                 asked = (column[windows] for column in (vectors.ids[owners], *positives))
                 yield pa.record_batch([*asked, ids, scores], _FOUND.split()[::2])
 
-    found = map_batches(_tiles(index, anchors, mining), search_tiles, _FOUND)
-    return top_per_group(found, ["anchor_id", "positive_id"], [F.desc("score"), "vec_id"], count)
+    return map_batches(tiles, search_tiles, _FOUND)
 
 
-def _tiles(index: _Index, anchors: DataFrame, mining: Mining) -> DataFrame:
-    """Each block of rows together with each block of anchors, as a `shard`."""
-    block = max(mining.block_values // (index.width + mining.directions), 1)
-    cores = anchors.sparkSession.sparkContext.defaultParallelism
-    across = max(math.ceil(index.anchors / block), 1)
-    down = max(math.ceil(index.size / block), math.ceil(cores / across))
+def _tiles(index: _Index, windows: DataFrame, wave: range) -> DataFrame:
+    """Each block of rows of a `wave` together with each block of anchors, as a `shard`."""
+    across = index.anchor_blocks
+    listed = F.collect_list(F.struct("positive_id", "positive_score", "low", "high", "last_id"))
+    by_anchor = windows.groupBy("anchor_id").agg(listed).toDF("vec_id", "windows")
+    anchors = index.rows.where("is_anchor").join(by_anchor, "vec_id")
 
-    def dealt(side: DataFrame, blocks: int, others: int, shard: str) -> DataFrame:
-        own, met = f"pmod(xxhash64(vec_id), {blocks})", f"explode(sequence(0L, {others - 1}))"
-        copies = side.selectExpr("*", f"{own} AS own", f"{met} AS met")
+    def dealt(side: DataFrame, own: str, others: int, shard: str) -> DataFrame:
+        copies = side.selectExpr("*", f"{own} AS own", f"explode(sequence(0L, {others - 1})) met")
         return copies.selectExpr(*side.columns, f"int({shard}) AS shard")
 
-    rows = dealt(index.rows, down, across, f"own * {across} + met")
-    asking = dealt(anchors, across, down, f"met * {across} + own")
-    return by_shard(asking.unionByName(rows, allowMissingColumns=True), down * across)
+    in_wave = f"pmod(xxhash64(vec_id), {index.row_blocks}) - {wave.start}"
+    due = index.rows.where(F.expr(in_wave).between(0, len(wave) - 1))
+    rows = dealt(due, in_wave, across, f"own * {across} + met")
+    asking = dealt(anchors, f"pmod(xxhash64(vec_id), {across})", len(wave), f"met * {across} + own")
+    return by_shard(asking.unionByName(rows, allowMissingColumns=True), len(wave) * across)
 
 
 def _whole_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:

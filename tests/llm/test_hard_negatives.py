@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from footfall.llm import hard_negatives
 from footfall.llm.angular import Vectors, WindowSearch, angles_to, fit_directions
 from footfall.llm.corpus import SCHEMAS
 from footfall.llm.hard_negatives import Mining, mine_hard_negatives
@@ -54,7 +55,9 @@ def mined(spark, records, every, mining=Mining()):
     return mine_hard_negatives(table, F.col("vec_id") % every == 0, mining)
 
 
-@pytest.mark.parametrize("width, size", [(1, 5), (2, 3), (2, 10**9), (12, 256), (300, 10**6)])
+@pytest.mark.parametrize(
+    "width, size", [(1, 5), (2, 3), (2, 2000), (2, 5000), (2, 10**9), (12, 256), (300, 10**6)]
+)
 def test_bounds_hold_for_parallel_opposite_zero_and_huge_vectors(width, size):
     base = np.random.default_rng(1).integers(-size, size, (40, width))
     vectors = indexed(np.vstack([base, -base, base // 2, base + 1, 0 * base[:1]]))
@@ -90,6 +93,22 @@ def test_clusters_with_a_hot_vector_give_the_same_triplets_in_any_blocks(spark,
     assert len(expected) > 5000
 
 
+def test_later_waves_hand_on_only_rows_that_beat_the_earlier_ones(spark, two_tasks, monkeypatch):
+    search_tiles, waves = hard_negatives._search_tiles, []
+
+    def noted(*arguments):
+        waves.append(search_tiles(*arguments))
+        return waves[-1]
+
+    monkeypatch.setattr(hard_negatives, "_search_tiles", noted)
+    # All negatives tie, so only their ids can narrow the window.
+    records = [(0, [1.0], 0), (1, [1.0], 0), *((n, [0.5], 1) for n in range(2, 20_000))]
+    blocks = 4 * spark.sparkContext.defaultParallelism
+    mining = Mining(directions=1, block_values=2 * math.ceil(len(records) / blocks))
+    assert_same_rows(mined(spark, records, 10**6, mining), brute_force(records, 10**6))
+    assert len(waves) == 4 and waves[-1].count() < 80
+
+
 def test_both_ends_of_the_window_count_and_ties_go_by_id(spark):
     scores = {1: 100, 5: 91, 7: 90, 6: 90, 8: 30, 9: 29}
     records = [(0, [1 / 256], 0), *((n, [s / 256], int(n > 1)) for n, s in scores.items())]
