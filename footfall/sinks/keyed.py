@@ -5,8 +5,10 @@ withdrawn key gets a tombstone, which hides them and is not shown itself. A note
 use, and writing it is what commits a change. A layer's folder is used again only when no longer
 listed, so a load that is killed at any point leaves the table as it was.
 
-A layer is cut into parts by a hash of the key, and each part is sorted. Looking for a key opens one
-part of each layer, and reads only the pages whose range holds it.
+A layer is cut into parts by a hash of the key, and each part is sorted. The note also has the range
+of each layer's keys. Looking for a key opens one part of just the layers whose range holds it, and
+reads only the pages whose range does. Layers whose ranges lie apart, as those of different days or
+of rising ids do, cannot hide each other's rows and are read without a join.
 
 Once the newer layers are several and together as large as an older one, they are merged with it.
 That keeps the number of layers, and of times that a row is rewritten, logarithmic.
@@ -25,6 +27,7 @@ from pyspark.sql.types import StructType
 from footfall.operators.selection import Selection
 from footfall.operators.shaping import stack
 from footfall.session import cached, empty_frame
+from footfall.sinks.key_ranges import KeyRanges, may_share_keys, range_aggregates, spanning
 from footfall.sinks.layouts import DERIVED, VACANT
 from footfall.sinks.table import Table
 from footfall.sources.landing import read_files
@@ -40,14 +43,25 @@ _BUCKETS = 4096
 _FEW_PARTS, _HANDFUL_ROWS, _FULL_ROWS = 8, 16, 1 << 20
 
 
+class _Search(NamedTuple):
+    buckets: Collection[int]
+    ranges: KeyRanges
+
+
+_ALL_KEYS = _Search(range(_BUCKETS), {})
+
+
 class _Layer(NamedTuple):
     folder: int
     rows: int
     parts: int
     filled: list[int]
+    ranges: KeyRanges = _ALL_KEYS.ranges
 
-    def parts_of(self, buckets: Collection[int]) -> list[int]:
-        return sorted({bucket % self.parts for bucket in buckets}.intersection(self.filled))
+    def parts_of(self, search: _Search) -> list[int]:
+        if not may_share_keys(self.ranges, search.ranges):
+            return []
+        return sorted({bucket % self.parts for bucket in search.buckets}.intersection(self.filled))
 
 
 @dataclass(frozen=True)
@@ -79,13 +93,13 @@ class KeyedTable:
 
     def read(self, schema: StructType | None = None) -> DataFrame:
         """The current rows. With a `schema`, a table that does not exist yet reads as empty."""
-        return self._current(range(_BUCKETS), schema)
+        return self._current(_ALL_KEYS, schema)
 
     def lookup(self, selection: Selection, schema: StructType | None = None) -> DataFrame:
         """The selected rows of `read`."""
         if not self.exists():
             return self.read(schema)
-        return selection.among(self._current(self._buckets_of(selection), schema))
+        return selection.among(self._current(self._search_for(selection), schema))
 
     def replace(self, rows: DataFrame, withdrawn: DataFrame | None = None) -> int:
         """Swap in `rows` for all stored rows with their keys, and tell how many they are.
@@ -124,10 +138,10 @@ class KeyedTable:
         if not self.exists():
             return 0
         self.prepare()
-        buckets, spared = self._buckets_of(selection), F.lit(False)
-        removed = selection.among(self._current(buckets, None)).count()
+        search, spared = self._search_for(selection), F.lit(False)
+        removed = selection.among(self._current(search, None)).count()
         for layer in self._layers():
-            others = set(layer.filled).difference(layer.parts_of(buckets))
+            others = set(layer.filled).difference(layer.parts_of(search))
             spared |= (F.col(_LAYER) == layer.folder) & F.col(_PART).isin(list(others))
         self._folders().erase(selection, within=~spared)
         return removed
@@ -141,39 +155,44 @@ class KeyedTable:
         for oldest in range(len(layers) - _MERGED_AT_ONCE + 1):
             own_size, *newer_sizes = (layer.rows for layer in layers[oldest:])
             if sum(newer_sizes) >= own_size:
-                rows = self._unhidden(layers[oldest:], range(_BUCKETS))
+                rows = self._unhidden(layers[oldest:], _ALL_KEYS)
                 merged, _ = self._write(rows if oldest else rows.where(~F.col(_WITHDRAWN)), layers)
                 self._commit([*layers[:oldest], merged], self.version())
                 return
 
-    def _current(self, buckets: Collection[int], schema: StructType | None) -> DataFrame:
+    def _current(self, search: _Search, schema: StructType | None) -> DataFrame:
         if not self.exists():
             if schema is None:
                 raise FileNotFoundError(f"there is no table at {self.path}")
             return empty_frame(self.spark, schema)
-        rows = self._unhidden(self._layers(), buckets).where(~F.col(_WITHDRAWN)).drop(_WITHDRAWN)
+        rows = self._unhidden(self._layers(), search).where(~F.col(_WITHDRAWN)).drop(_WITHDRAWN)
         return rows.select(schema.names) if schema else rows
 
-    def _unhidden(self, layers: Sequence[_Layer], buckets: Collection[int]) -> DataFrame:
-        """The rows and tombstones that no newer layer hides; complete only for the `buckets`."""
+    def _unhidden(self, layers: Sequence[_Layer], search: _Search) -> DataFrame:
+        """The rows and tombstones that no newer layer hides; right only for the keys searched."""
         columns = [field for field in self._folders().schema() if field.name not in (_LAYER, _PART)]
         stored_as, contents = StructType([*columns]).add(VACANT, "boolean"), []
         for layer in layers:
             folder = f"{self.path}/{_LAYER}={layer.folder}"
-            if parts := [f"{folder}/{_PART}={part}" for part in layer.parts_of(buckets)]:
+            if parts := [f"{folder}/{_PART}={part}" for part in layer.parts_of(search)]:
                 content = read_files(self.spark, parts, "parquet", stored_as)
-                contents.append(content.where(~F.col(VACANT)).drop(VACANT))
+                contents.append((layer.ranges, content.where(~F.col(VACANT)).drop(VACANT)))
         if not contents:
             return empty_frame(self.spark, StructType(columns))
-        unhidden = (
-            older.join(stack(contents[position + 1 :]), list(self.keys), "left_anti")
-            for position, older in enumerate(contents[:-1])
-        )
-        return stack([contents[-1], *unhidden])
+        unhidden = []
+        for position, (ranges, rows) in enumerate(contents, 1):
+            hiding = [newer for its, newer in contents[position:] if may_share_keys(ranges, its)]
+            if hiding:
+                rows = rows.join(stack(hiding), list(self.keys), "left_anti")
+            unhidden.append(rows)
+        return stack(reversed(unhidden))
 
     def _write(self, rows: DataFrame, in_use: Sequence[_Layer]) -> tuple[_Layer, int]:
         """Store a layer without committing it. Also tells its rows that are not tombstones."""
-        sizes = rows.groupBy(self._bucket().alias("bucket"), _WITHDRAWN).count().collect()
+        ends = range_aggregates(rows, self.keys)
+        grouped = rows.groupBy(self._bucket().alias("bucket"), _WITHDRAWN)
+        groups = grouped.agg(F.count("*"), *ends.values()).collect()
+        sizes = [group[:3] for group in groups]
         size = sum(rows_there for *_, rows_there in sizes)
         wanted_parts = max(size // _FULL_ROWS, min(size // _HANDFUL_ROWS, _FEW_PARTS), 1)
         parts = min(1 << (wanted_parts - 1).bit_length(), _BUCKETS)
@@ -182,7 +201,8 @@ class KeyedTable:
         if size:
             place = {_LAYER: F.lit(folder), _PART: self._bucket() % parts}
             self._folders().replace_folders(rows.withColumns(place))
-        layer = _Layer(folder, size, parts, sorted({bucket % parts for bucket, *_ in sizes}))
+        filled = sorted({bucket % parts for bucket, *_ in sizes})
+        layer = _Layer(folder, size, parts, filled, spanning(ends, (group[3:] for group in groups)))
         return layer, sum(rows_there for _, withdrawn, rows_there in sizes if not withdrawn)
 
     def _bucket(self) -> Column:
@@ -190,10 +210,12 @@ class KeyedTable:
         texts = (F.col(key).cast("string") for key in self.spread_by or self.keys)
         return F.pmod(F.xxhash64(*texts), F.lit(_BUCKETS)).cast("int")
 
-    def _buckets_of(self, selection: Selection) -> Collection[int]:
-        if not set(self.spread_by or self.keys).issubset(selection.keys):
-            return range(_BUCKETS)
-        return selection.wanted.agg(F.collect_set(self._bucket())).first()[0]
+    def _search_for(self, selection: Selection) -> _Search:
+        ends = range_aggregates(selection.wanted, selection.keys)
+        is_placed = set(self.spread_by or self.keys).issubset(selection.keys)
+        hashed = F.collect_set(self._bucket() if is_placed else F.lit(0))
+        buckets, *found = selection.wanted.agg(hashed, *ends.values()).first()
+        return _Search(buckets if is_placed else _ALL_KEYS.buckets, spanning(ends, [found]))
 
     def _folders(self) -> Table:
         return Table(self.spark, self.path, {_LAYER: _LAYER, _PART: _PART}, self.keys)
