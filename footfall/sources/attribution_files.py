@@ -18,15 +18,13 @@ from footfall.operators.shaping import stack
 from footfall.session import empty_frame, staged
 from footfall.sinks import files
 from footfall.sources.attribution_feed import CSV_OPTIONS, FEEDS, TRACKER, TYPED_VALUES
-from footfall.sources.landing import list_files, read_files, source_file, unescaped
+from footfall.sources.landing import UNNAMED, list_files, read_files, source_file, unescaped
 
 _ORIGIN = "file string, app string, sandbox boolean, feed string, landed_on date"
 TYPED_RECORD = f"{_ORIGIN}, record_no bigint, {TYPED_VALUES}"
 INVALID_RECORD = f"{_ORIGIN}, record string, defect string"
 
 _PLACE = "/app=([^/]*)/sandbox=(true|false)/feed=([^/]*)/landed_on=([^/]*)/[^/]+$"
-# What stands for an empty value in the name of a folder.
-_UNNAMED = "__HIVE_DEFAULT_PARTITION__"
 _COMPRESSED = (".gz", ".bz2", ".zst")
 _SMALL_ARCHIVE_BYTES = 1 << 18
 _USUAL_MAX_COLUMNS = 20_480
@@ -43,7 +41,7 @@ def list_feed_files(
     folders = [
         f"{landing.rstrip('/')}/{name}{inner}"
         for name in files.folder_names(spark, landing)
-        if app is None or unquote(name) == f"app={app or _UNNAMED}"
+        if app is None or unquote(name) == f"app={app or UNNAMED}"
     ]
     if not (folders := [folder for folder in folders if files.exists(spark, folder)]):
         raise ValueError(f"{landing} has no folder of app {app!r} (sandbox: {sandbox})")
@@ -54,7 +52,7 @@ def place_of_file() -> dict[str, Column]:
     """The `app`, `sandbox`, `feed` and `landed_on` that the path in `file` gives."""
     app, sandbox, feed, day = (F.regexp_extract("file", _PLACE, group) for group in (1, 2, 3, 4))
     return {
-        "app": F.when(app == _UNNAMED, "").otherwise(F.coalesce(unescaped(app), app)),
+        "app": F.when(app == UNNAMED, "").otherwise(F.coalesce(unescaped(app), app)),
         "sandbox": sandbox == "true",
         "feed": feed,
         "landed_on": parse_date(day),

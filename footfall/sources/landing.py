@@ -14,6 +14,9 @@ from footfall.session import session_option
 # Files are opened by name, so this bounds the names that are held at once.
 FILES_AT_ONCE = 20_000
 
+# What stands for an empty value in the name of a folder.
+UNNAMED = "__HIVE_DEFAULT_PARTITION__"
+
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _WILDCARD = re.compile(r"[\\*?\[\]{}]")
 

@@ -1,8 +1,13 @@
 """Responses of the reporting and mailing services as they were fetched: one JSON file each.
 
 Files may lie at any depth of a landing folder, plain or compressed, as their names tell. What a
-body does not say of itself is in manifests: files ``*.jsonl`` with one line per response, whose
-`file` is the path from the manifest's folder.
+body does not say of itself is in its path, as ``name=value`` parts in any order, percent-escaped:
+
+    feed=report/kind=page_paths/view_name=Web/report_date=2021-04-08/
+        fetched_at=2021-04-09T03%3A00%3A00/page_no=0.json.gz
+
+Or it is in manifests, which come before paths: files ``*.jsonl`` with one line per response, whose
+`file` is the path from the manifest's folder. Only a manifest makes an empty file known.
 
     {"file": "17.json.gz", "feed": "report", "file_id": 17, "kind": "page_paths",
      "view_name": "Web", "report_date": "2021-04-08", "page_no": 0,
@@ -11,13 +16,14 @@ body does not say of itself is in manifests: files ``*.jsonl`` with one line per
 The feed ``email`` has a `kind` and `fetched_at` too, and a `campaign_id` on its summaries.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from footfall.functions.parsing import parse_json_object
 from footfall.operators.shaping import stack
 from footfall.session import staged
-from footfall.sources.landing import list_files, read_files, source_file
+from footfall.sources.landing import UNNAMED, list_files, read_files, source_file, unescaped
 
 _MANIFEST_SUFFIX = ".jsonl"
 _MANIFEST = """
@@ -34,7 +40,8 @@ _IS_DESCRIBED = """
 def list_responses(spark: SparkSession, landing: str) -> DataFrame:
     """Every response `file` that has landed or that a manifest announces, with its description.
 
-    An incomplete line describes nothing. Of several for one file, that of the last fetch counts.
+    An incomplete line or path describes nothing. Of several lines for one file, that of the last
+    fetch counts. A path that names no `file_id` has its hash as one.
     """
     pattern = {"pathGlobFilter": f"*{_MANIFEST_SUFFIX}", "recursiveFileLookup": True}
     lines = read_files(spark, [landing], "json", _MANIFEST, **pattern)
@@ -45,10 +52,22 @@ def list_responses(spark: SparkSession, landing: str) -> DataFrame:
         .where(f"file IS NOT NULL AND {_IS_DESCRIBED}")
         .groupBy("file")
         .agg(F.max(F.struct("fetched_at", *facts)).alias("latest"))
-        .select("file", "latest.*")
     )
     landed = list_files(spark, landing).where(~F.col("file").endswith(_MANIFEST_SUFFIX))
-    return landed.join(described, "file", "full")
+    own = F.when(F.expr(_IS_DESCRIBED), F.struct("fetched_at", *facts)).alias("own")
+    named = landed.withColumns(_facts_of_path()).select(*landed.columns, own)
+    both = named.join(described, "file", "full").withColumn("facts", F.coalesce("latest", "own"))
+    return both.select(*landed.columns, "facts.*")
+
+
+def _facts_of_path() -> dict[str, Column]:
+    """The fields of a manifest as the path in `file` gives them; the innermost part counts."""
+    path, facts = F.regexp_replace("file", r"\.json(\.\w+)?$", ""), {}
+    for field in StructType.fromDDL(_MANIFEST)[1:]:
+        part = F.nullif(F.regexp_extract(path, f"^.*/{field.name}=([^/]*)", 1), F.lit(""))
+        text = F.when(part == UNNAMED, "").otherwise(unescaped(part))
+        facts[field.name] = text.try_cast(field.dataType)
+    return facts | {"file_id": F.coalesce(facts["file_id"], F.xxhash64("file"))}
 
 
 def read_responses(listed: DataFrame) -> DataFrame:

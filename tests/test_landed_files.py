@@ -21,7 +21,7 @@ from footfall.sinks.keyed import KeyedTable
 from footfall.sinks.warehouse import read_stored
 from footfall.sql_definitions import definition
 from tests.messy_shop import messy_tables
-from tests.support import assert_matches_sql, data_files, day, rows, stopping
+from tests.support import assert_matches_sql, data_files, day, moment, rows, stopping
 
 KEYS = "date,tracker_token,network,campaign,adgroup,creative,region,os_name"
 TRAFFIC = f"{KEYS},clicks,installs,sessions"
@@ -222,3 +222,25 @@ def test_the_attribution_load_runs_from_ingested_files_and_follows_them(spark, l
     restated.unlink()
     assert clicks_after("correct_app_attribution") == [(day("2021-04-01"), 2)]
     assert clicks_after("correct_app_attribution", "--withdrawals") == [(day("2021-04-01"), 1)]
+
+
+def test_a_path_describes_its_response_unless_a_manifest_does(spark, landing, run):
+    fetch = "kind=site_search/fetched_at=2021-04-09T03%3A00%3A00/report_date=2021-04-08"
+    mail = "feed=email/fetched_at=2021-04-01 10%3A00/kind=summary"
+    put(landing / f"feed=report/view_name=a%2Fb+c/{fetch}/page_no=0.json", "{}")
+    put(landing / f"feed=report/view_name=a%2Fb+c/{fetch}/page_no=1.json.gz", gzip.compress(b"{}"))
+    put(landing / f"feed=report/view_name=Web/{fetch}/page_no=first.json", "{}")
+    put(landing / f"{mail}/campaign_id=7/file_id=41.json", "{}")
+    put(landing / f"{mail}/campaign_id=8/file_id=42.json", "{}")
+    announce(landing, f"{mail}/campaign_id=8/file_id=42.json", 43)
+    load_response_files(spark, str(landing), run)
+
+    pages = stored(spark, run, "report_pages")
+    described = ("site_search", "a/b+c", day("2021-04-08"), moment("2021-04-09 03:00"))
+    columns = ("report_name", "view_name", "report_date", "fetched_at", "page_no", "body")
+    assert rows(pages, *columns) == [(*described, 0, "{}"), (*described, 1, "{}")]
+    assert len(set(rows(pages, "page_id"))) == 2
+    responses = rows(stored(spark, run, "email_responses"), "response_id", "kind", "campaign_id")
+    assert responses == [(41, "summary", "7"), (43, "campaigns", None)]
+    ((path, defect),) = rows(stored(spark, run, "response_quarantine"), "file", "defect")
+    assert path.endswith("page_no=first.json") and defect == "in no manifest"
