@@ -13,13 +13,15 @@ from pyspark.sql import DataFrame
 from footfall.functions.dates import ALL_DAYS, DateRange
 from footfall.jobs.audience.erasure import erase_visitors
 from footfall.jobs.landed.ingest import load_attribution_files, load_response_files
+from footfall.jobs.traffic.corrections import correct_hits
 from footfall.jobs.traffic.requests import ReportRequest, custom_report
+from footfall.jobs.traffic.saved_reports import SavedReport, read_saved_reports
 from footfall.operators.filters import DimensionFilter
 from footfall.operators.metrics import DIMENSIONS, METRICS
 from footfall.operators.own_metrics import Aggregate, Goal, Ratio
 from footfall.operators.page_rules import load_rules
 from footfall.operators.selection import Selection
-from footfall.plans.nightly import run_loads
+from footfall.plans.nightly import Load, run_loads
 from footfall.plans.run import Run
 from footfall.plans.target import LoadStopped, Mending
 from footfall.registry import CORRECTIONS, DATABASE_LOADS, LOADS, REACH, REPORTS, STREAMS
@@ -27,7 +29,7 @@ from footfall.session import build_session, temporary_stages
 from footfall.sinks.warehouse import open_table, read_stored, register_tables
 from footfall.sources.jdbc import Database
 from footfall.sources.tables import Inputs, read_stream
-from footfall.streaming.daily_loads import DailyLoads
+from footfall.streaming.daily_loads import DailyLoads, Reach
 
 _FEEDS = {"attribution": load_attribution_files, "responses": load_response_files}
 
@@ -104,7 +106,8 @@ def _backfill(args: argparse.Namespace) -> int:
 
 
 def _run_loads(args: argparse.Namespace, mending: Mending, days: DateRange) -> int:
-    names, known = args.jobs or list(LOADS), LOADS | CORRECTIONS | DATABASE_LOADS
+    nightly = LOADS | {name: report.load for name, report in _saved(args).items()}
+    names, known = args.jobs or list(nightly), nightly | CORRECTIONS | DATABASE_LOADS
     if not args.url and not DATABASE_LOADS.keys().isdisjoint(names):
         raise UsageError("a load into a database needs --url")
     args.database = _database(args) if args.url else None
@@ -113,6 +116,33 @@ def _run_loads(args: argparse.Namespace, mending: Mending, days: DateRange) -> i
     return 1 if run_loads(build_session(), _inputs(args), run, names, loads) else 0
 
 
+def _correct(args: argparse.Namespace) -> int:
+    loads, run = _with_reach(args), replace(_run(args), traced=args.traced)
+    for table, days in correct_hits(build_session(), _inputs(args), run, loads).items():
+        print(f"{table}: {len(days)} days were affected, from {min(days)} to {max(days)}")
+    return 0
+
+
+def _saved(args: argparse.Namespace) -> dict[str, SavedReport]:
+    try:
+        reports = read_saved_reports(args.saved) if args.saved else {}
+    except (OSError, ValueError) as error:
+        raise UsageError(error) from error
+    if taken := reports.keys() & (LOADS | CORRECTIONS | DATABASE_LOADS | STREAMS):
+        raise UsageError(f"{', '.join(sorted(taken))} already names a built-in job")
+    return reports
+
+
+def _with_reach(args: argparse.Namespace) -> dict[str, tuple[Load, Reach]]:
+    """The named daily loads of hits, each with the dates that a hit can change in it."""
+    known = {name: (LOADS[name], reach) for name, reach in REACH.items()}
+    known |= {name: (report.load, report.reach) for name, report in _saved(args).items()}
+    if unknown := [name for name in args.jobs if name not in known]:
+        raise UsageError(f"{', '.join(unknown)} is no daily load of hits; use {', '.join(known)}")
+    loads = _configured({name: known[name][0] for name in args.jobs}, args, ALL_DAYS)
+    return {name: (load, known[name][1]) for name, load in loads.items()}
+
+
 def _export(args: argparse.Namespace) -> int:
     (job,) = _configured({args.job: REPORTS[args.job]}, args, _days(args)).values()
     run = {"run": _run(args)} if _takes(job, "run") else {}
@@ -160,9 +190,8 @@ def _stream(args: argparse.Namespace) -> int:
 
 
 def _follow(args: argparse.Namespace) -> int:
-    loads = _configured({name: LOADS[name] for name in args.jobs}, args, ALL_DAYS)
+    followed = _with_reach(args)
     spark, run = build_session(), Run(warehouse=args.warehouse, namespace=args.namespace)
-    followed = {name: (load, REACH[name]) for name, load in loads.items()}
     stream = read_stream(spark, args.landing, "hits", args.files_per_batch)
     DailyLoads(spark, args.data or "", followed, run).start(stream, args.every).awaitTermination()
     return 0
@@ -284,6 +313,14 @@ def _parser() -> argparse.ArgumentParser:
     for each in (load, reload, backfill):
         _add_load_options(each)
 
+    correct = command("correct", _correct, "absorb late, replaced and withdrawn files of hits")
+    correct.add_argument("jobs", nargs="+", metavar="JOB", help="daily loads to put right")
+    correct.add_argument("--warehouse", required=True)
+    correct.add_argument("--traced", action="store_true", help="for tables that are loaded so")
+    _add_flag(correct, "--append-only", "for tables that are loaded so")
+    _add_table_options(correct)
+    _add_job_options(correct)
+
     export = command("export", _export, "compute a report or an extract")
     export.add_argument("job", choices=REPORTS, metavar="JOB")
     export.add_argument("--cutoff", type=dt.date.fromisoformat, help="models learn until this day")
@@ -309,7 +346,7 @@ def _parser() -> argparse.ArgumentParser:
     stream = command("stream", _stream, "keep a table current from arriving files")
     stream.add_argument("job", choices=STREAMS)
     follow = command("follow", _follow, "keep daily loads current from arriving hits")
-    follow.add_argument("jobs", nargs="+", choices=REACH, metavar="JOB")
+    follow.add_argument("jobs", nargs="+", metavar="JOB")
     follow.add_argument("--rules", type=load_rules, metavar="FILE", help="URL rules as JSON")
     for each in (stream, follow):
         each.add_argument("--landing", required=True, help="folder in which Parquet files arrive")
@@ -322,6 +359,8 @@ def _parser() -> argparse.ArgumentParser:
     sql.add_argument("statement")
     for each in (load, reload, backfill, follow, sql):
         each.add_argument("--namespace", help="where SQL is to find the tables by name")
+    for each in (load, reload, backfill, follow, correct):
+        each.add_argument("--saved", metavar="FILE", help="your own daily reports, as JSON")
 
     erase = command("erase", _erase, "erase visitors, and keep their history from coming back")
     erase.add_argument("--visitors", required=True, help="Parquet or .csv table with a user_id")
@@ -365,11 +404,15 @@ def _add_database_options(parser: argparse.ArgumentParser, required: bool) -> No
     parser.add_argument("--password-variable", help="environment variable with the password")
 
 
-def _add_input_options(parser: argparse.ArgumentParser) -> None:
+def _add_table_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--data", required=True, help="folder of the <table>.parquet inputs")
     parser.add_argument(
         "--table", action="append", default=[], metavar="NAME=PATH", help="an input kept elsewhere"
     )
+
+
+def _add_input_options(parser: argparse.ArgumentParser) -> None:
+    _add_table_options(parser)
     parser.add_argument("--views", nargs="+", help="only these views")
     _add_day_options(parser)
 

@@ -69,6 +69,9 @@ class DateRange:
     def __str__(self) -> str:
         return f"{self.first or ''}..{self.last or ''}"
 
+    def __contains__(self, day: dt.date) -> bool:
+        return (self.first or dt.date.min) <= day <= (self.last or dt.date.max)
+
     @classmethod
     def parse(cls, text: str) -> "DateRange":
         """The range that prints as `text`."""
@@ -107,6 +110,7 @@ class DateRange:
 
 
 ALL_DAYS = DateRange()
+NO_DAYS = DateRange(dt.date(1970, 1, 2), dt.date(1970, 1, 1))
 
 
 def merge_ranges(ranges: Iterable[DateRange]) -> list[DateRange]:

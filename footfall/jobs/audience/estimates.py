@@ -59,6 +59,8 @@ def approx_active_users(spark: SparkSession, data_dir: DataDir, run: Run = AD_HO
         return estimate_active_users(target.reload(build, F.lit(True)))
     if run.mending.outdated:
         return estimate_active_users(target.follow(build, F.lit(True)))
+    if run.mending.corrected:
+        return estimate_active_users(target.correct(build, F.lit(True)))
     with target.failures_logged(Mode.UPDATE):
         for arrived in run.ledger(spark, target.job, "hits").arrivals(data_dir):
             new = staged(daily_user_sketches(read_hits(spark, arrived)), "sketches")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.functions.dates import DateRange, is_one_of, merge_ranges
+from footfall.functions.dates import NO_DAYS, DateRange, is_one_of, merge_ranges
 from footfall.jobs.audience.presence import known_visitor_days
 from footfall.operators.distinct_users import range_users
 from footfall.plans.run import AD_HOC, Run
@@ -21,7 +21,6 @@ CELL_RANGES = {
 }
 
 _BACKFILLED = "backfilled"
-_NO_DAYS = DateRange.parse("2000-01-02..2000-01-01")
 
 
 def cell_ranges(periods: DataFrame) -> DataFrame:
@@ -63,11 +62,14 @@ def load_periods(spark: SparkSession, data_dir: DataDir, run: Run) -> DataFrame:
             is_due = DateRange(last=run.settled).holds("report_date")
         elif run.mending.reload:
             is_due = run.mending.reload.holds("report_date")
+        elif run.mending.corrected:
+            settled = (day for day in run.mending.corrected if day <= run.settled)
+            is_due = is_one_of("report_date", settled)
         due = stored.where(is_due)
         ranges = cell_ranges(due)
-        visits = known_visitor_days(spark, data_dir, run, *_days_in(ranges) or [_NO_DAYS])
+        visits = known_visitor_days(spark, data_dir, run, *_days_in(ranges) or [NO_DAYS])
         cells = count_cell_users(visits, ranges)
-        if run.mending.reload:
+        if run.mending.reload or run.mending.corrected:
             due = due.drop(*CELL_RANGES).join(live.select("id", *CELL_RANGES), "id")
             due, cells = due.select(stored.columns), due.select("id").join(cells, "id", "left")
         stored = update_cells(target, due, cells, "id")

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.functions.dates import ALL_DAYS, DateRange, local_day
+from footfall.functions.dates import ALL_DAYS, DateRange, is_one_of, local_day
 from footfall.operators.hits import VISITOR, assign_local_day
+from footfall.plans.arrivals import Ledger
 from footfall.plans.run import AD_HOC, Run
 from footfall.sinks.audit import Mode
 from footfall.sinks.layouts import by_day
@@ -21,6 +22,11 @@ def hit_table(spark: SparkSession, run: Run) -> Table:
     return run.daily_table(table)
 
 
+def hit_ledger(spark: SparkSession, run: Run) -> Ledger:
+    """The files whose hits a warehouse has stored, and the days that each of them fed."""
+    return run.ledger(spark, "ingest_hits", "hits", local_day("ts"))
+
+
 def _dated(deliveries: DataFrame) -> DataFrame:
     days_late = F.datediff(local_day("received_at"), "date")
     return assign_local_day(deliveries).withColumn("days_late", days_late)
@@ -73,7 +79,7 @@ def ingest_hits(
     elif days != ALL_DAYS:
         store(deliveries.where(days.holds_instant("received_at")))
     else:
-        for arrived in run.ledger(spark, "ingest_hits", "hits").arrivals(data_dir):
+        for arrived in hit_ledger(spark, run).arrivals(data_dir):
             store(read_table(spark, arrived, "hits"))
     return table.read(_dated(deliveries).schema).select(
         "hit_id",
@@ -86,3 +92,19 @@ def ingest_hits(
         "revenue",
         "days_late",
     )
+
+
+def withdraw_hits(spark: SparkSession, data_dir: DataDir, run: Run) -> None:
+    """Take back the hits of ingested files that have since been replaced or removed.
+
+    Their days are stored anew from just the present files that feed those days.
+    """
+    table, ledger = hit_table(spark, run), hit_ledger(spark, run)
+    inputs = run.screened(spark, data_dir)
+    for days in ledger.departures(inputs):
+        feeding, scope = ledger.feeding(inputs, days), is_one_of("date", days)
+        deliveries = read_table(spark, feeding or inputs, "hits").where(F.lit(bool(feeding)))
+        hits = _dated(deliveries).where(scope).distinct()
+        table.replace_where(hits, scope)
+        stored = table.read(hits.schema, scope)
+        run.audit(spark).succeeded("ingest_hits", Mode.CORRECTION, stored.count())

@@ -10,7 +10,7 @@ from footfall.functions.dates import ALL_DAYS, DateRange
 from footfall.jobs.audience.profiles import known_first_pageviews
 from footfall.operators.filters import DimensionFilter
 from footfall.operators.hits import IS_PAGEVIEW, IS_PURCHASE, VISITOR, distinct_hits
-from footfall.operators.metrics import DIMENSIONS
+from footfall.operators.metrics import DIMENSIONS, NEW_USER_AT
 from footfall.operators.own_metrics import Aggregate, Goal, OwnMetric, Ratio, all_metrics
 from footfall.operators.page_rules import SIGN_IN_PATHS
 from footfall.operators.report import report
@@ -39,6 +39,8 @@ class ReportRequest:
     def __post_init__(self) -> None:
         if undefined := set(self.metrics).difference(all_metrics(self.own_metrics)):
             raise ValueError(f"unknown metric {', '.join(sorted(undefined))}")
+        if undefined := set(self.dimensions).difference(DIMENSIONS):
+            raise ValueError(f"unknown dimension {', '.join(sorted(undefined))}")
         if len(self.dimensions) > MAX_DIMENSIONS:
             raise ValueError(f"a report takes at most {MAX_DIMENSIONS} dimensions")
         unknown = {rule.column for rule in self.filters} - set(DIMENSIONS)
@@ -48,6 +50,12 @@ class ReportRequest:
         if absent:
             raise ValueError(f"cannot order by {', '.join(sorted(absent))}: not in the report")
 
+    @property
+    def counts_new_users(self) -> bool:
+        """Whether a metric, or a side of a ratio, depends on the hits before the days asked for."""
+        terms = all_metrics(self.own_metrics)
+        return any(NEW_USER_AT in terms[name].reads for name in self.metrics)
+
 
 LISTING_TRAFFIC = ReportRequest(
     dimensions=("month", "medium", "device"),
@@ -96,7 +104,7 @@ def custom_report(
     data_dir = run.screened(spark, data_dir)
     hits = read_hits(spark, data_dir, request.days, request.views)
     first_views = None
-    if "new_users" in request.metrics:
+    if request.counts_new_users:
         first_views = known_first_pageviews(spark, data_dir, run, request.days)
     asked = request.dimensions, request.metrics, request.filters
     rows = report(hits, *asked, first_views, own_metrics=request.own_metrics)

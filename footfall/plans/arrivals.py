@@ -14,7 +14,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.session import staged
@@ -31,13 +31,13 @@ _OFFERED, _ABSORBED, _RETRACTED = "offered", "absorbed", "retracted"
 class Ledger:
     """The files of the input `table` that one load has absorbed, kept in the folder `path`.
 
-    It is dated if `day` holds the SQL for the day of an input row.
+    It is dated if `day` gives the day of an input row, as a Column or in SQL.
     """
 
     spark: SparkSession
     path: str
     table: str
-    day: str | None = None
+    day: str | Column | None = None
 
     def unabsorbed(self, data_dir: DataDir) -> Inputs | None:
         """The inputs with at least the table's new files; None if there is none.
@@ -47,10 +47,13 @@ class Ledger:
         inputs = Inputs.of(data_dir)
         if self._has_no_files(inputs):
             return inputs
-        paths = [path for path, *_ in self._new(inputs).take(landing.FILES_AT_ONCE + 1)]
-        if len(paths) > landing.FILES_AT_ONCE:
-            return inputs
-        return self._narrowed(inputs, paths) if paths else None
+        return self._at_least(inputs, self._new(inputs))
+
+    def feeding(self, data_dir: DataDir, days: list[date]) -> Inputs | None:
+        """The inputs with at least the table's files that may feed `days`; None if none may."""
+        inputs, others = Inputs.of(data_dir), ~F.arrays_overlap("days", F.lit(days))
+        listing = self._listing(inputs).join(self._files().where(others), _FILE, "left_anti")
+        return self._at_least(inputs, listing)
 
     def arrivals(self, data_dir: DataDir) -> Iterator[Inputs]:
         """The inputs with each batch of new files, which is absorbed when the loop moves on.
@@ -64,7 +67,7 @@ class Ledger:
         for listed in filter(len, landing.in_batches(self._new(inputs), "path")):
             arrived = self._narrowed(inputs, listed["path"].to_pylist())
             batch = self.spark.createDataFrame(listed)
-            if self.day:
+            if self.day is not None:
                 self._enter(batch.join(self._days_fed(arrived), "path"), _OFFERED)
             yield arrived
             self._enter(batch.coalesce(1), _ABSORBED)
@@ -86,6 +89,24 @@ class Ledger:
             yield sorted(days)
             self._enter(gone.select(_FILE), _RETRACTED)
 
+    def entries(self) -> int:
+        """How many entries have been made, each for a batch of files."""
+        is_begun = files.exists(self.spark, self.path)
+        return len(files.folder_names(self.spark, self.path)) if is_begun else 0
+
+    def days_since(self, entries: int) -> set[date]:
+        """The days of all files that have come or gone since the ledger had that many `entries`."""
+        if entries >= self.entries():
+            return set()
+        changed = self._files().where(F.col("entry") >= entries)
+        return {day for (day,) in changed.select(F.explode("days")).distinct().collect()}
+
+    def _at_least(self, inputs: Inputs, listing: DataFrame) -> Inputs | None:
+        paths = [path for path, *_ in listing.take(landing.FILES_AT_ONCE + 1)]
+        if len(paths) > landing.FILES_AT_ONCE:
+            return inputs
+        return self._narrowed(inputs, paths) if paths else None
+
     def _has_no_files(self, inputs: Inputs) -> bool:
         return isinstance(inputs.location(self.table), DataFrame)
 
@@ -107,18 +128,18 @@ class Ledger:
 
     def _days_fed(self, arrived: Inputs) -> DataFrame:
         rows = read_table(self.spark, arrived, self.table)
-        dated = rows.select(landing.source_file(), F.expr(self.day)).toDF("path", "day")
+        day = F.expr(self.day) if isinstance(self.day, str) else self.day
+        dated = rows.select(landing.source_file(), day).toDF("path", "day")
         return dated.groupBy("path").agg(F.collect_set("day").alias("days"))
 
     def _files(self) -> DataFrame:
-        """Every file that was ever entered, with its `days` and its latest `state`."""
+        """Every file that was ever entered, with its `days` and its latest `state` and `entry`."""
         entries = self.spark.read.schema(_ENTRY).parquet(self.path, recursiveFileLookup=True)
         # A ledger from before version 0.4 lists absorbed files, and nothing but their identity.
         state = F.coalesce(F.max_by("state", "entry"), F.lit(_ABSORBED))
-        return entries.groupBy(_FILE).agg(F.max("days").alias("days"), state.alias("state"))
+        latest = (F.max(name).alias(name) for name in ("days", "entry"))
+        return entries.groupBy(_FILE).agg(state.alias("state"), *latest)
 
     def _enter(self, batch: DataFrame, state: str) -> None:
-        is_begun = files.exists(self.spark, self.path)
-        number = len(files.folder_names(self.spark, self.path)) if is_begun else 0
-        entries = batch.withColumns({"entry": F.lit(number), "state": F.lit(state)})
+        entries = batch.withColumns({"entry": F.lit(self.entries()), "state": F.lit(state)})
         entries.write.parquet(f"{self.path}/{uuid.uuid4().hex}")

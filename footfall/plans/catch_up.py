@@ -5,7 +5,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.dates import ONE_DAY, DateRange
+from footfall.functions.dates import NO_DAYS, ONE_DAY, DateRange
 from footfall.plans.progress import date_of_series, finished_rows, last_dates, loading
 from footfall.plans.reconcile import block_series, compare_counts
 from footfall.plans.target import WHOLE_TABLE, Build, LoadStopped, Target, span_of
@@ -30,6 +30,7 @@ def catch_up(
 
     A reload that the run asks for replaces days of the `built_series`, by default of all. It ends
     at their last stored day, since a later one would make the next load skip those in between.
+    So does a correction.
     """
     is_built = F.lit(True) if built_series is None else built_series
     if target.mending.outdated:
@@ -41,6 +42,9 @@ def catch_up(
         last_day = F.coalesce(date_of_series(target, resume), F.expr(_BEFORE_ANY_DAY))
         if target.mending.reload:
             return target.reload(build, is_built & (day <= last_day))
+        if target.mending.corrected:
+            loaded = DateRange(last=max(resume.values())) if resume else NO_DAYS
+            return target.correct(build, is_built & (day <= last_day), loaded)
 
         days = _days_to_compute(resume, through, recheck=tolerance is not None)
         with cached(build(days).where(days.holds(day) & (day >= last_day))) as rows:

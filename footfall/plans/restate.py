@@ -12,7 +12,7 @@ from itertools import pairwise
 
 from pyspark.sql import DataFrame
 
-from footfall.functions.dates import ALL_DAYS, ONE_DAY, DateRange, is_one_of, merge_ranges
+from footfall.functions.dates import ALL_DAYS, NO_DAYS, ONE_DAY, DateRange, is_one_of, merge_ranges
 from footfall.operators.hits import of_views
 from footfall.plans.target import Build, Target
 from footfall.sinks.audit import AuditRecord, Mode, Status
@@ -38,8 +38,8 @@ def restate(
 
     By default every stored row of those days goes. With `slices`, the columns that name one, only
     slices that have new rows are replaced. Naming `views` confines the load to them, and with it
-    the question of whether it is the first. A reload or backfill that the target's run asks for is
-    done instead. Returns the whole table.
+    the question of whether it is the first. A reload, correction or backfill that the target's run
+    asks for is done instead. Returns the whole table.
     """
     if target.mending.reload:
         return target.reload(build, of_views(views))
@@ -53,6 +53,8 @@ def restate(
         unfinished = json.loads(table.read_note(_UNFINISHED) or "[]")
         others = [entry for entry in unfinished if entry != selection]
         is_first = selection in unfinished or _was_never_loaded(target, views)
+        if target.mending.corrected:
+            return target.correct(build, of_views(views), NO_DAYS if is_first else history)
         days = history if is_first else recent
         rows = target.traced(build(days), "first" if is_first else "restate")
         scope = days.holds(target.date_column) & of_views(views)

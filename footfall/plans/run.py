@@ -3,7 +3,7 @@
 import datetime as dt
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from footfall.functions.dates import ONE_DAY, DateRange, local_day
 from footfall.operators.selection import Selection
@@ -68,7 +68,9 @@ class Run:
         """The warehouse's audit log."""
         return AuditLog(spark, self.path(spark, AUDIT_TABLE))
 
-    def ledger(self, spark: SparkSession, load: str, table: str, day: str | None = None) -> Ledger:
+    def ledger(
+        self, spark: SparkSession, load: str, table: str, day: str | Column | None = None
+    ) -> Ledger:
         """The files of an input `table` that a `load` has absorbed, perhaps dated by a `day`."""
         return Ledger(spark, self.path(spark, f"absorbed_files/{load}"), table, day)
 

@@ -1,14 +1,14 @@
 """A job's table together with the audit trail of every change to it."""
 
 import datetime as dt
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.dates import DateRange, covering_ranges, is_one_of
+from footfall.functions.dates import ALL_DAYS, NO_DAYS, DateRange, covering_ranges, is_one_of
 from footfall.operators.joins import join_null_safe
 from footfall.operators.shaping import stack
 from footfall.session import cached
@@ -36,13 +36,15 @@ class Mending:
     With `repair`, a stored day that would block a checked load is loaded again, and the load goes
     on. The others take the place of the usual load: `reload` replaces the stored rows of some days,
     and `backfill` loads the days that a restated table has missed. A stream names the `outdated`
-    days, which are replaced whatever the run date and the table's progress.
+    days, which are replaced whatever the run date and the table's progress. Days whose input was
+    `corrected` are replaced only as far as the table has been loaded.
     """
 
     repair: bool = False
     reload: DateRange | None = None
     backfill: bool = False
     outdated: frozenset[dt.date] = frozenset()
+    corrected: frozenset[dt.date] = frozenset()
 
 
 class LoadStopped(RuntimeError):
@@ -160,12 +162,22 @@ class Target:
 
     def follow(self, build: Build, within: Column) -> DataFrame:
         """Replace the days that a stream found outdated, as far as they are `within` a scope."""
-        days = self.mending.outdated
-        with self.failures_logged(Mode.STREAM):
+        return self._rebuild(build, within, self.mending.outdated, Mode.STREAM)
+
+    def correct(self, build: Build, within: Column, loaded: DateRange = ALL_DAYS) -> DataFrame:
+        """Replace the corrected days among those `loaded`, as far as they are `within` a scope."""
+        if days := [day for day in self.mending.corrected if day in loaded]:
+            return self._rebuild(build, within, days, Mode.CORRECTION)
+        return self.table.read(self.traced(build(NO_DAYS), "correction").schema)
+
+    def _rebuild(
+        self, build: Build, within: Column, days: Collection[dt.date], mode: Mode
+    ) -> DataFrame:
+        with self.failures_logged(mode):
             ranges = covering_ranges(days, _RANGES_AT_ONCE)
             rows = stack(build(each).where(each.holds(self.date_column)) for each in ranges)
             scope = is_one_of(self.date_column, days) & within
-            return self.replace_where(self.traced(rows, "stream"), scope, Mode.STREAM, days)
+            return self.replace_where(self.traced(rows, mode.lower()), scope, mode, days)
 
 
 def span_of(counts: DayCounts) -> DateRange:

@@ -19,7 +19,7 @@ from footfall.jobs.landed import inspection, loads
 from footfall.jobs.marketing import apps, mailings
 from footfall.jobs.merchandising import banners, carousels, cart_adds, products
 from footfall.jobs.shop import carts, categories, exports, fresh_pages, orders
-from footfall.jobs.traffic import acquisition, attribution, ingest, requests, visits
+from footfall.jobs.traffic import acquisition, attribution, ingest, requests, saved_reports, visits
 from footfall.models import forecast, purchase, recommendations, segments
 from footfall.streaming.audience import DailyAudience, Sessions, TrailingUsers
 from footfall.streaming.daily_loads import (
@@ -63,6 +63,7 @@ LOADS = _by_name(
     cart_adds.cart_add_attribution,
     fresh_pages.fresh_page_users,
     fresh_pages.fresh_source_users,
+    saved_reports.checkout_goals_daily,
     apps.app_attribution,
     mailings.email_campaign_kpis,
     mailings.refresh_campaigns,
@@ -93,6 +94,7 @@ REACH = {
     "cart_add_attribution": own_days,
     "fresh_page_users": days_of_first_visits,
     "fresh_source_users": days_of_first_visits,
+    "checkout_goals_daily": saved_reports.CHECKOUT_GOALS.reach,
 }
 
 # Loads that run only when they are named, as they take a missing input file for a withdrawn one.

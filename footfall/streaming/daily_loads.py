@@ -11,6 +11,7 @@ import datetime as dt
 import json
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, replace
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +28,7 @@ from footfall.operators.selection import Selection
 from footfall.plans.nightly import Load
 from footfall.plans.run import AD_HOC, Run
 from footfall.plans.target import Mending, failures_logged
-from footfall.session import staged
+from footfall.session import small_frame, staged
 from footfall.sinks import notes
 from footfall.sinks.audit import Mode
 from footfall.sources.tables import DataDir, Inputs, read_table
@@ -44,6 +45,16 @@ class Arrivals:
     hits: DataFrame
     has_earlier_hits: bool
     active_days: set[dt.date]
+    names_visitors: bool = True
+
+    @classmethod
+    def of_days(
+        cls, spark: SparkSession, inputs: Inputs, run: Run, days: set[dt.date], stored: set[dt.date]
+    ) -> Self:
+        """Stands for any gains and losses of hits on some `days`, beside the `stored` days."""
+        schema = "date date, view_name string, user_id bigint, device string"
+        anyone = small_frame(spark, ({"date": day} for day in days), schema)
+        return cls(spark, inputs, run, anyone, False, stored | days, names_visitors=False)
 
 
 # The dates of a load's table that some arrivals can change.
@@ -72,7 +83,13 @@ def days_of_user_windows(arrivals: Arrivals) -> set[dt.date]:
 
 
 def days_of_first_visits(arrivals: Arrivals) -> set[dt.date]:
-    """`own_days`, and those that lose a new user who now turns out to have come earlier."""
+    """`own_days`, and those that lose a new user who now turns out to have come earlier.
+
+    Unless the visitors are named, that may be any later day.
+    """
+    if not arrivals.names_visitors:
+        earliest = min(own_days(arrivals))
+        return {day for day in arrivals.active_days if day >= earliest}
     if not arrivals.has_earlier_hits:
         return own_days(arrivals)
     visitor_profiles(arrivals.spark, arrivals.inputs, arrivals.run)
