@@ -1,3 +1,3 @@
 """Clickstream, marketing and shop analytics on PySpark."""
 
-__version__ = "0.4.0"
+__version__ = "0.5.0"
