@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from footfall.llm.angular import Vectors, WindowSearch, angles_to, fit_directions
 from footfall.llm.tasks import by_shard, map_batches, per_batch
+from footfall.operators.joins import having_id
 from footfall.operators.ranking import top_per_group
 from footfall.session import staged
 
@@ -113,7 +114,7 @@ def mine_hard_negatives(
 
 
 def _build_index(embeddings: DataFrame, is_anchor: Column, mining: Mining) -> _Index:
-    vectors = staged(_integer_vectors(embeddings, is_anchor, mining.scale), "vectors")
+    vectors = _integer_vectors(embeddings, is_anchor, mining.scale)
     widest = F.greatest(F.max(F.size("vector")), F.lit(1))
     width, size, anchors = vectors.agg(widest, F.count("*"), F.count_if("is_anchor")).first()
     sample = vectors.orderBy(F.xxhash64("vec_id")).limit(mining.sample_rows).toArrow()["vector"]
@@ -136,18 +137,35 @@ def _build_index(embeddings: DataFrame, is_anchor: Column, mining: Mining) -> _I
 
 
 def _integer_vectors(embeddings: DataFrame, is_anchor: Column, scale: float) -> DataFrame:
-    scaled = F.transform(F.col("embedding").cast("array<double>"), lambda x: x * scale)
+    """The rows that take part, stored with their `vector`. Only repeated ids are shuffled whole."""
+
+    def scale_vectors(column: pa.ListArray) -> pa.ListArray:
+        lengths = np.asarray(column.value_lengths().fill_null(0))
+        owners = np.arange(len(column)).repeat(lengths)
+        components = column.flatten().cast(pa.float64(), safe=False).fill_null(math.nan)
+        with np.errstate(over="ignore", invalid="ignore"):
+            scaled = scale * np.asarray(components)
+            norms = np.sqrt(np.bincount(owners, scaled * scaled, len(column)))
+        # A null or non-finite component makes the norm infinite or NaN, and so fails this too.
+        usable = (norms < _MAX_NORM) & np.asarray(column.is_valid())
+        bounds = np.append(0, np.cumsum(lengths * usable)).astype(np.int32)
+        integers = np.floor(scaled[usable[owners]]).astype(np.int32)
+        return pa.ListArray.from_arrays(bounds, integers, mask=pa.array(~usable))
+
     rows = embeddings.select(
         F.col("vec_id").cast("bigint"),
         F.col("label").cast("bigint"),
-        scaled.alias("scaled"),
+        per_batch(scale_vectors, "array<int>")("embedding").alias("vector"),
         is_anchor.eqNullSafe(True).alias("is_anchor"),
     )
-    # A null or non-finite component makes the norm null, infinite or NaN, and so fails this too.
-    norm = F.expr("sqrt(aggregate(scaled, 0D, (total, x) -> total + x * x))")
-    usable = rows.dropna(subset=["vec_id", "label"]).where(norm < _MAX_NORM)
-    row = F.expr("struct(label, transform(scaled, x -> int(floor(x))) AS vector, is_anchor)")
-    return usable.groupBy("vec_id").agg(F.min(row).alias("row")).select("vec_id", "row.*")
+    usable = staged(rows, "vectors").dropna()
+    counts = usable.groupBy("vec_id").count()
+    repeated = staged(counts.where("count > 1").select("vec_id"), "repeated")
+    if repeated.isEmpty():
+        return usable
+    least = F.min(F.struct("label", "vector", "is_anchor")).alias("row")
+    chosen = having_id(usable, repeated).groupBy("vec_id").agg(least).select("vec_id", "row.*")
+    return staged(usable.join(repeated, "vec_id", "left_anti").unionByName(chosen), "vectors")
 
 
 def _search(index: _Index, windows: DataFrame, count: int, same_label: bool) -> DataFrame:

@@ -125,6 +125,14 @@ def test_odd_rows(spark):
     assert_same_rows(mined(spark, records, 2), brute_force(records, 2))
 
 
+def test_single_precision_components_are_scaled_as_doubles(spark):
+    # In single precision, ten times the float nearest to 0.7 would round up to 7.
+    records = [(0, [1.0], 0), (1, [1.0], 0), (2, [0.7], 1), (3, [None], 1), (4, None, 1)]
+    table = frame(spark, "vec_id int, embedding array<float>, label int", records)
+    triplets = mine_hard_negatives(table, F.col("vec_id") == 0, Mining(scale=10))
+    assert rows(triplets) == [(0, 1, 1, 2, 100, 60)]
+
+
 @pytest.mark.parametrize("records", [[], [(0, [], 1)], [(1, [1.0], 1)], [(0, None, None)]])
 def test_tables_without_triplets(spark, records):
     assert rows(mined(spark, records, 2)) == []
