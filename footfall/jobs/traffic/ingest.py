@@ -33,11 +33,12 @@ def _dated(deliveries: DataFrame) -> DataFrame:
 
 
 def unseen_hits(table: Table, deliveries: DataFrame) -> DataFrame:
-    """Each delivered hit that the table lacks, once and as it would be stored."""
+    """Each delivered hit that its day of the table lacks, once and as it would be stored."""
     hits = _dated(deliveries)
     if table.exists():
+        stored = table.read(hits.schema, table.in_folders_of(hits))
         # Copies are then dropped within the shuffle that this join needs anyway.
-        hits = hits.join(table.read(hits.schema, table.in_folders_of(hits)), "hit_id", "left_anti")
+        hits = hits.join(stored, ["hit_id", "date"], "left_anti").select(hits.columns)
     return hits.distinct()
 
 

@@ -116,3 +116,12 @@ def test_only_loaded_days_within_reach_are_rebuilt_and_a_restart_completes(spark
     ]
     before = data_files(run.warehouse)
     assert correct_hits(spark, tmp_path, run, loads) == {} and data_files(run.warehouse) == before
+
+
+def test_a_hit_that_a_replaced_file_dates_anew_moves_to_its_new_day(spark, tmp_path, run):
+    for date in ("2021-01-04", "2021-01-05"):
+        hits = [hit(1, "2021-01-04 10:00"), hit(2, f"{date} 10:00")]
+        write_file(tmp_path / "hits.parquet" / "replaced", "hits", hits)
+        correct_hits(spark, tmp_path, run, {})
+    stored = rows(table_of(spark, run, "hits"), "hit_id", "date")
+    assert stored == [(1, day("2021-01-04")), (2, day("2021-01-05"))]
