@@ -10,7 +10,7 @@ from footfall.operators.shaping import stack
 from footfall.plans.mirror import Mirror, Output
 from footfall.plans.run import AD_HOC, Run
 from footfall.plans.target import failures_logged
-from footfall.session import staged
+from footfall.session import staged, temporary_stages
 from footfall.sinks.audit import AuditRecord, Mode, Status
 from footfall.sinks.layouts import by_day, by_month, by_tag
 from footfall.sinks.table import Table
@@ -112,7 +112,8 @@ def load_response_files(
     run = run.located(spark)
 
     def parse(listed: DataFrame) -> dict[str, DataFrame]:
-        responses = read_responses(listed).withColumn("fetched_on", F.to_date("fetched_at"))
+        fetched_on = F.to_date("fetched_at")
+        responses = read_responses(listed, landing).withColumn("fetched_on", fetched_on)
         pages, mail = (responses.where(F.col("feed") == feed) for feed in ("report", "email"))
         return {
             "report_pages": pages.withColumnsRenamed({"file_id": "page_id", "kind": "report_name"}),
@@ -120,12 +121,13 @@ def load_response_files(
             _SET_ASIDE: responses.where("defect IS NOT NULL").fillna("unknown", "feed"),
         }
 
-    with failures_logged(run.audit(spark), "response_files", Mode.INSERT):
+    with failures_logged(run.audit(spark), "response_files", Mode.INSERT), temporary_stages(spark):
         mirror, listing = response_mirror(spark, run), list_responses(spark, landing)
         # A manifest may outlast its files. One that was loaded and is now absent has just left.
         loaded = mirror.files().where(~_was_set_aside()).select("file")
         listing = Selection(loaded, condition="length IS NULL").removed_from(listing)
-        written = mirror.absorb(listing, parse, withdrawals, _was_set_aside() & retry)
+        again = _was_set_aside() & retry
+        written = mirror.absorb(listing, parse, withdrawals, again, batched=False)
         _record(spark, run, "response_files", written)
     return response_inventory(spark, run)
 

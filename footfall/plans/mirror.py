@@ -11,7 +11,7 @@ before, so that the next run clears them of whatever a failed one left behind.
 
 import json
 from collections import Counter
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -107,13 +107,15 @@ class Mirror:
         parse: Parse,
         withdrawn: Column | bool = False,
         again: Column | bool = False,
+        batched: bool = True,
     ) -> Counter[str]:
         """Load each `file` that is new to the `listing`, or whose row in it has changed.
 
-        Both further arguments test a row of `files`. Those that are no longer listed keep their
+        Two further arguments test a row of `files`. Those that are no longer listed keep their
         rows, as a landing folder may be tidied, unless they count as `withdrawn`. Those to be read
-        `again` are, even if unchanged. Tells how many rows each output got; nothing if no file
-        had changed.
+        `again` are, even if unchanged. A `parse` that takes any number of files need not be
+        `batched`, which saves a commit for each batch. Tells how many rows each output got; nothing
+        if no file had changed.
         """
         for output in self.outputs.values():
             output.table.prepare()
@@ -124,9 +126,8 @@ class Mirror:
 
         was_stopped = any(out.is_ahead_of(self.index.version()) for out in self.outputs.values())
         spark, written = self.index.spark, Counter()
-        for files in in_batches(due):
-            if len(files) or was_stopped:
-                batch = spark.createDataFrame(files, due.schema)
+        for batch, is_empty in _batches(due, batched):
+            if was_stopped or not is_empty:
                 present = batch.where("listed IS NOT NULL").select(listing.columns)
                 with temporary_stages(spark):
                     written.update(self._commit(batch, parse(present)))
@@ -144,3 +145,13 @@ class Mirror:
         entries = stack(facts).groupBy("file").agg(F.max("listed").alias("stamp"), *slices)
         self.index.replace(entries, withdrawn=known.where("listed IS NULL"))
         return written
+
+
+def _batches(due: DataFrame, bounded: bool) -> Iterator[tuple[DataFrame, bool]]:
+    """The `due` files as they stand now, in `bounded` batches or in one, and if each is empty."""
+    if bounded:
+        for files in in_batches(due):
+            yield due.sparkSession.createDataFrame(files, due.schema), not len(files)
+    else:
+        whole = staged(due, "due")
+        yield whole, whole.isEmpty()

@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,9 +19,24 @@ FILES_AT_ONCE = 20_000
 UNNAMED = "__HIVE_DEFAULT_PARTITION__"
 
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_OPEN_COST = "spark.sql.files.openCostInBytes"
+_IGNORE_LOCALITY = "spark.sql.sources.ignoreDataLocality"
 _WILDCARD = re.compile(r"[\\*?\[\]{}]")
 
 
+@contextmanager
+def small_files(spark: SparkSession) -> Iterator[None]:
+    """For a block that scans tiny files: a task takes hundreds, wherever their blocks lie."""
+    with session_option(spark, _OPEN_COST, "32k"), session_option(spark, _IGNORE_LOCALITY, "true"):
+        yield
+
+
+def few_names(listing: DataFrame, name: str = "file") -> list[str] | None:
+    """The paths in the column `name`; None if they are too many to be opened by name."""
+    paths = listing.select(name).limit(FILES_AT_ONCE + 1).toArrow()[name].to_pylist()
+    return paths if len(paths) <= FILES_AT_ONCE else None
+
+
 def read_files(
     spark: SparkSession,
     paths: Sequence[str],

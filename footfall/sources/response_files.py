@@ -23,7 +23,15 @@ from pyspark.sql.types import StructType
 from footfall.functions.parsing import parse_json_object
 from footfall.operators.shaping import stack
 from footfall.session import staged
-from footfall.sources.landing import UNNAMED, list_files, read_files, source_file, unescaped
+from footfall.sources.landing import (
+    UNNAMED,
+    few_names,
+    list_files,
+    read_files,
+    small_files,
+    source_file,
+    unescaped,
+)
 
 _MANIFEST_SUFFIX = ".jsonl"
 _MANIFEST = """
@@ -43,8 +51,13 @@ def list_responses(spark: SparkSession, landing: str) -> DataFrame:
     An incomplete line or path describes nothing. Of several lines for one file, that of the last
     fetch counts. A path that names no `file_id` has its hash as one.
     """
+    with small_files(spark):
+        listing = staged(list_files(spark, landing), "listing")
+    is_manifest = F.col("file").endswith(_MANIFEST_SUFFIX)
+    manifests = few_names(listing.where(is_manifest))
     pattern = {"pathGlobFilter": f"*{_MANIFEST_SUFFIX}", "recursiveFileLookup": True}
-    lines = read_files(spark, [landing], "json", _MANIFEST, **pattern)
+    places = [landing] if manifests is None else manifests
+    lines = read_files(spark, places, "json", _MANIFEST, **pattern)
     path = F.concat(F.regexp_replace(source_file(), "[^/]+$", ""), "file")
     facts = [name for name in lines.columns if name not in ("file", "fetched_at")]
     described = (
@@ -53,7 +66,7 @@ def list_responses(spark: SparkSession, landing: str) -> DataFrame:
         .groupBy("file")
         .agg(F.max(F.struct("fetched_at", *facts)).alias("latest"))
     )
-    landed = list_files(spark, landing).where(~F.col("file").endswith(_MANIFEST_SUFFIX))
+    landed = listing.where(~is_manifest)
     own = F.when(F.expr(_IS_DESCRIBED), F.struct("fetched_at", *facts)).alias("own")
     named = landed.withColumns(_facts_of_path()).select(*landed.columns, own)
     both = named.join(described, "file", "full").withColumn("facts", F.coalesce("latest", "own"))
@@ -70,22 +83,38 @@ def _facts_of_path() -> dict[str, Column]:
     return facts | {"file_id": F.coalesce(facts["file_id"], F.xxhash64("file"))}
 
 
-def read_responses(listed: DataFrame) -> DataFrame:
-    """Add the `body` to a bounded number of `list_responses`, or else the file's `defect`.
+def _with_text(listed: DataFrame, landing: str) -> DataFrame:
+    """Add each file's text as `value`. A file that cannot be read to its end gives no row.
 
-    A body is the exact text of a file that is one JSON object. Bodies are never shuffled.
+    A few files are opened by name. Many are found by one scan of the folder, which opens only what
+    was changed between the earliest and the latest of them.
+    """
+    spark, options = listed.sparkSession, {"wholetext": True, "ignoreCorruptFiles": True}
+    if (paths := few_names(listed)) is not None:
+        texts, listed = read_files(spark, paths, "text", **options), F.broadcast(listed)
+    else:
+        span = listed.agg(F.min("changed_at"), F.max("changed_at")).first()
+        texts = (
+            read_files(spark, [landing], "text", recursiveFileLookup=True, **options)
+            .where(F.unix_micros("_metadata.file_modification_time").between(*span))
+            .where(~F.col("_metadata.file_name").endswith(_MANIFEST_SUFFIX))
+        )
+    return texts.select(source_file(), "value").join(listed, "file")
+
+
+def read_responses(listed: DataFrame, landing: str) -> DataFrame:
+    """Add the `body` to any of the `list_responses` of `landing`, or else the file's `defect`.
+
+    A body is the exact text of a file that is one JSON object.
     """
     readable = listed.where("length IS NOT NULL AND feed IS NOT NULL")
-    paths = [path for (path,) in readable.select("file").collect()]
-    # A file that cannot be read to its end gives no row, and so turns up among the `unread`.
-    options = {"wholetext": True, "ignoreCorruptFiles": True}
-    texts = read_files(listed.sparkSession, paths, "text", **options).select(source_file(), "value")
     defect = F.when(~F.is_valid_utf8("value"), "not UTF-8").when(
         parse_json_object("value", "unread string").isNull(), "not one JSON object"
     )
-    judged = texts.join(F.broadcast(readable), "file").withColumn("defect", defect)
     body = F.when(F.isnull("defect"), F.col("value"))
-    read = staged(judged.withColumn("body", body).drop("value"), "responses")
+    with small_files(listed.sparkSession):
+        judged = _with_text(readable, landing).withColumn("defect", defect)
+        read = staged(judged.withColumn("body", body).drop("value"), "responses")
 
     reason = (
         F.when(F.isnull("feed"), "in no manifest")

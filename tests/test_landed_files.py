@@ -244,3 +244,16 @@ def test_a_path_describes_its_response_unless_a_manifest_does(spark, landing, ru
     assert responses == [(41, "summary", "7"), (43, "campaigns", None)]
     ((path, defect),) = rows(stored(spark, run, "response_quarantine"), "file", "defect")
     assert path.endswith("page_no=first.json") and defect == "in no manifest"
+
+
+def test_more_responses_than_can_be_named_take_one_commit(spark, landing, run, monkeypatch):
+    monkeypatch.setattr("footfall.sources.landing.FILES_AT_ONCE", 2)
+    contents = {".json": b"{}", ".json.gz": gzip.compress(b"{ }"), "-cut.json.gz": b"\x1f\x8b"}
+    expected = []
+    for commits, first in enumerate((0, 3), 1):
+        for number, (ending, content) in enumerate(contents.items(), first):
+            put(landing / f"a b/{number}{ending}", content)
+            announce(landing, f"a b/{number}{ending}", number)
+        expected += enumerate(["{}", "{ }", None], first)
+        assert rows(load_response_files(spark, str(landing), run), "file_id", "body") == expected
+        assert run.file_index(spark, "response_files").version() == commits
