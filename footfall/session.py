@@ -1,11 +1,12 @@
 """Spark session set-up, scratch space and small conveniences around DataFrames."""
 
 import json
+import re
 import tempfile
 import threading
 import uuid
 from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -34,6 +35,13 @@ _SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Spark sizes tasks by compressed bytes, of which a row takes ten times as many once it is sorted.
+_TASK_BYTES = 16 << 20
+_TASK_SIZES = (
+    "spark.sql.files.maxPartitionBytes",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes",
+)
+
 _overrides: dict[tuple[SparkSession, str], tuple[int, str | None]] = {}
 _overrides_lock = threading.Lock()
 _own_stages: ContextVar[list[str] | None] = ContextVar("own_stages", default=None)
@@ -121,6 +129,21 @@ def session_option(spark: SparkSession, name: str, value: object) -> Iterator[No
                 spark.conf.set(name, original)
 
 
+@contextmanager
+def bounded_tasks(spark: SparkSession) -> Iterator[None]:
+    """For a block whose tasks hold all their rows in memory. Smaller sizes of the session stay."""
+    with ExitStack() as options:
+        for name in _TASK_SIZES:
+            size = _in_bytes(spark.conf.get(name, None) or str(_TASK_BYTES))
+            options.enter_context(session_option(spark, name, min(size, _TASK_BYTES)))
+        yield
+
+
+def _in_bytes(size: str) -> int:
+    number, unit = re.match(r"\s*(\d+)([kmgtp]?)", size.lower()).groups()
+    return int(number) * 1024 ** "bkmgtp".index(unit or "b")
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` in executor storage for a block that runs several actions on them."""

@@ -25,7 +25,7 @@ from pyspark.sql.types import StructType
 from footfall.functions.dates import is_one_of
 from footfall.operators.joins import join_null_safe
 from footfall.operators.selection import Selection
-from footfall.session import cached, empty_frame, session_option
+from footfall.session import bounded_tasks, cached, empty_frame, session_option
 from footfall.sinks import files, notes
 from footfall.sinks.layouts import DERIVED, VACANT, Layout
 from footfall.sources.landing import read_files
@@ -261,7 +261,8 @@ class Table:
         else:
             arranged = filed.hint("rebalance", *self.layout).sortWithinPartitions(*order)
         # Creating a file costs more than filling a small one, so spread even tiny folders out.
-        with session_option(filed.sparkSession, _SMALLEST_TASK, "1b"):
+        spread_out = session_option(filed.sparkSession, _SMALLEST_TASK, "1b")
+        with spread_out, bounded_tasks(filed.sparkSession):
             writer = arranged.write.mode(mode).options(**options)
             writer.partitionBy(*self.layout).parquet(self.path)
 
