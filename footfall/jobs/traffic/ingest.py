@@ -33,13 +33,12 @@ def _dated(deliveries: DataFrame) -> DataFrame:
 
 
 def unseen_hits(table: Table, deliveries: DataFrame) -> DataFrame:
-    """Each delivered hit that its day of the table lacks, once and as it would be stored."""
+    """The delivered hits that their day of the table lacks, as stored but with their copies."""
     hits = _dated(deliveries)
     if table.exists():
         stored = table.read(hits.schema, table.in_folders_of(hits))
-        # Copies are then dropped within the shuffle that this join needs anyway.
         hits = hits.join(stored, ["hit_id", "date"], "left_anti").select(hits.columns)
-    return hits.distinct()
+    return hits
 
 
 def store_new_hits(table: Table, deliveries: DataFrame) -> int:
@@ -52,7 +51,7 @@ def store_new_hits(table: Table, deliveries: DataFrame) -> int:
     if table.exists():
         its_days = table.in_folders_of(hits)
         count_before = table.read(hits.schema, its_days).count()
-    table.append(unseen_hits(table, deliveries))
+    table.append(unseen_hits(table, deliveries), distinct=True)
     return table.read(hits.schema, its_days).count() - count_before
 
 

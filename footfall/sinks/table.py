@@ -37,6 +37,7 @@ _JOURNAL_FOLDER = f"{DERIVED}journal"
 _CHANGE = "_change"
 _DYNAMIC = {"partitionOverwriteMode": "dynamic"}
 _SMALLEST_TASK = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+_ROWS_PER_RANGE = 200_000
 
 
 @dataclass(frozen=True)
@@ -118,12 +119,15 @@ class Table:
             self._overwrite(journal.where(F.col(_CHANGE) == change).drop(_CHANGE, _JOURNAL_FOLDER))
             self.write_note(_JOURNAL, "")
 
-    def append(self, rows: DataFrame) -> None:
-        """Add rows as new files, without reading or rewriting what is stored."""
+    def append(self, rows: DataFrame, distinct: bool = False) -> None:
+        """Add rows as new files, without reading or rewriting what is stored.
+
+        With `distinct`, equal `rows` are added once. They meet in the shuffle that lays them out.
+        """
         # Under a shared attempt number, a commit would adopt the files that a killed job left.
         attempt = {"mapreduce.job.application.attempt.id": secrets.randbelow(2**31)}
         self.prepare()
-        self._write(self._filed(rows), "append", attempt)
+        self._write(self._filed(rows), "append", attempt, distinct)
 
     def replace_folders(self, rows: DataFrame) -> None:
         """Make `rows` the whole content of the folders to which they belong."""
@@ -249,17 +253,18 @@ class Table:
     def _overwrite(self, filed: DataFrame) -> None:
         self._write(filed, "overwrite", _DYNAMIC)
 
-    def _write(self, filed: DataFrame, mode: str, options: dict) -> None:
+    def _write(self, filed: DataFrame, mode: str, options: dict, distinct: bool = False) -> None:
         if not self.layout:
             raise ValueError(f"writing to {self.path} needs its layout")
         derived = (name for name, sql in self.layout.items() if name != sql)
         self.declare(filed.drop(VACANT, *derived).schema)
         # Either way, a large folder is split over many tasks and a small one makes a single file.
         order = dict.fromkeys([*self.layout, *self.sort_by])
-        if self.clustered:
-            arranged = filed.orderBy(*order)
+        if self.clustered or distinct:
+            dealt = _in_ranges(filed, list(order))
         else:
-            arranged = filed.hint("rebalance", *self.layout).sortWithinPartitions(*order)
+            dealt = filed.hint("rebalance", *self.layout)
+        arranged = (dealt.distinct() if distinct else dealt).sortWithinPartitions(*order)
         # Creating a file costs more than filling a small one, so spread even tiny folders out.
         spread_out = session_option(filed.sparkSession, _SMALLEST_TASK, "1b")
         with spread_out, bounded_tasks(filed.sparkSession):
@@ -267,5 +272,13 @@ class Table:
             writer.partitionBy(*self.layout).parquet(self.path)
 
 
+def _in_ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Deal `rows` out in ranges of bounded size. Spark merges small ranges, but splits none."""
+    needed = rows.count() // _ROWS_PER_RANGE + 1
+    if needed > int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        return rows.repartitionByRange(needed, *order)
+    return rows.repartitionByRange(*order)
+
+
 def _folder_name(parts: Iterable[str]) -> str:
     return f"string(struct({', '.join(parts)}))"

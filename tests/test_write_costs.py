@@ -1,15 +1,41 @@
 """What storing rows costs: how many a task holds, and how often whole hits are shuffled."""
 
+import re
+from contextlib import contextmanager
+
 import pytest
+from pyspark.sql import DataFrameWriter
 
-from footfall.session import bounded_tasks
+from footfall.jobs.traffic.ingest import hit_table, ingest_hits
+from footfall.session import bounded_tasks, session_option
 from footfall.sinks.layouts import by_month
 from footfall.sinks.table import Table
-from tests.support import rows
+from tests.support import hit, rows, write_tables
 
 ADVISED_SIZE = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 
 
+@contextmanager
+def shuffles_of(spark, column):
+    """Collect the shuffles that carry a column in the block's writes, as if no table were small."""
+    write, found = DataFrameWriter.parquet, []
+
+    def recording(writer, *arguments, **named):
+        query = writer._df._jdf.queryExecution()
+        plan = spark._jvm.PythonSQLUtils.explainString(query, "formatted")
+        found.extend(re.findall(rf"\) Exchange\nInput .*\b{column}#", plan))
+        write(writer, *arguments, **named)
+
+    no_broadcasts = session_option(spark, "spark.sql.autoBroadcastJoinThreshold", -1)
+    with no_broadcasts, pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", recording)
+        yield found
+
+
+def visits(numbers, date="2021-01-05"):
+    return [hit(number, f"{date} 10:00", user_id=number) for number in numbers]
+
+
 def test_a_large_folder_is_sorted_by_several_tasks(spark, tmp_path):
     table = Table(spark, str(tmp_path / "table"), by_month(), ("date",))
     numbers = spark.range(350_000, numPartitions=10)
@@ -26,3 +52,13 @@ def test_tasks_are_only_ever_made_smaller(spark, own, within):
     with bounded_tasks(session):
         assert session.conf.get(ADVISED_SIZE) == str(within)
     assert session.conf.get(ADVISED_SIZE) == own
+
+
+def test_hits_are_shuffled_once_into_ranges_of_bounded_size(spark, tmp_path, run, monkeypatch):
+    monkeypatch.setattr("footfall.sinks.table._ROWS_PER_RANGE", 20)
+    data_dir = write_tables(tmp_path / "data", hits=2 * visits(range(200)))
+    with shuffles_of(spark, "payload") as shuffles:
+        stored = ingest_hits(spark, data_dir, run)
+    assert rows(stored, "hit_id") == [(number,) for number in range(200)] and len(shuffles) == 1
+    per_file = spark.read.parquet(hit_table(spark, run).path).groupBy("_metadata.file_name").count()
+    assert max(rows(per_file, "count")) <= (15,)
