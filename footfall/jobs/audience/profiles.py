@@ -2,19 +2,19 @@
 
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from footfall.functions.dates import DateRange
-from footfall.operators.hits import IS_PAGEVIEW, VISITOR, distinct_hits
-from footfall.operators.joins import join_hot_keys
+from footfall.operators.hits import IS_PAGEVIEW, VISITOR, distinct_hits, may_hold_copies
+from footfall.operators.joins import join_hot_keys, lacking_in
 from footfall.operators.selection import Selection
 from footfall.operators.sessions import VISITOR_DAY, FirstHit, first_pageviews
 from footfall.operators.shaping import stack
 from footfall.plans.arrivals import Ledger
 from footfall.plans.run import AD_HOC, Run, hits_before_cutoff
-from footfall.session import cached, staged
+from footfall.session import bounded_tasks, staged, temporary_stages
 from footfall.sinks.audit import Mode
 from footfall.sinks.keyed import KeyedTable
 from footfall.sinks.layouts import by_month
@@ -45,16 +45,19 @@ def merge_arrivals(table: KeyedTable, hits: DataFrame) -> int:
     """
     log = _hit_log(table)
     log.prepare()
-    with cached(_as_logged(hits)) as batch:
-        its_days, touched = log.on_days_of(batch), batch.select(*VISITOR_DAY).distinct()
-        log.append(batch.join(log.read(batch.schema, its_days), "hit_id", "left_anti"))
-        logged = join_hot_keys(log.read(batch.schema, its_days), touched, VISITOR_DAY, "left_semi")
-        return table.merge(_summarize(logged), _combine)
+    with temporary_stages(table.spark), bounded_tasks(table.spark):
+        batch = new = hits.select("hit_id", *_logged_facts())
+        touched = staged(batch.select(*VISITOR_DAY).distinct(), "visitor_days")
+        its_days = log.on_days_of(touched)
+        if log.exists():
+            new = lacking_in(batch, log.read(batch.schema, its_days), ["hit_id"])
+        log.append(new, distinct=may_hold_copies(hits))
+        return table.merge(_summarize(log.read(batch.schema, its_days), touched), _combine)
 
 
 def replace_days(table: KeyedTable, hits: DataFrame, days: DateRange) -> int:
     """Let the profiles count just these `hits` on their `days`; tell how many were built anew."""
-    log, batch = _hit_log(table), staged(_as_logged(hits), "hits")
+    log, batch = _hit_log(table), staged(distinct_hits(hits, *_logged_facts()), "hits")
     came = _stored(table).where(F.exists(F.map_keys("daily_hits"), lambda day: days.holds(day)))
     visitors = staged(came.select(*VISITOR).union(batch.select(*VISITOR)).distinct(), "visitors")
     log.replace_where(batch, days.holds())
@@ -81,18 +84,21 @@ def _hit_log(table: KeyedTable) -> Table:
     return Table(table.spark, f"{table.path}_hits", by_month(), ("date", *VISITOR))
 
 
-def _as_logged(hits: DataFrame) -> DataFrame:
+def _logged_facts() -> list[Column | str]:
     page_path = F.expr(f"if({IS_PAGEVIEW}, page_path, NULL) AS page_path")
-    return distinct_hits(hits, *VISITOR_DAY, "ts", "hit_type", page_path)
+    return [*VISITOR_DAY, "ts", "hit_type", page_path]
 
 
-def _summarize(logged: DataFrame) -> DataFrame:
+def _summarize(logged: DataFrame, visitor_days: DataFrame | None = None) -> DataFrame:
     days = logged.groupBy(*VISITOR_DAY).agg(
         F.count("*").alias("hits"),
         F.min("ts").alias("first_ts"),
         F.max("ts").alias("last_ts"),
         _FIRST_VIEW.earliest(),
     )
+    if visitor_days is not None:
+        # Spark moves this join before the aggregation only where it can broadcast.
+        days = days.join(visitor_days, list(VISITOR_DAY), "left_semi")
     return days.groupBy(*VISITOR).agg(
         F.min("first_ts").alias("first_ts"),
         F.max("last_ts").alias("last_ts"),

@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from footfall.functions.dates import ALL_DAYS, DateRange, is_one_of, local_day
 from footfall.operators.hits import VISITOR, assign_local_day
+from footfall.operators.joins import lacking_in
 from footfall.plans.arrivals import Ledger
 from footfall.plans.run import AD_HOC, Run
+from footfall.session import temporary_stages
 from footfall.sinks.audit import Mode
 from footfall.sinks.layouts import by_day
 from footfall.sinks.table import Table
@@ -37,7 +39,7 @@ def unseen_hits(table: Table, deliveries: DataFrame) -> DataFrame:
     hits = _dated(deliveries)
     if table.exists():
         stored = table.read(hits.schema, table.in_folders_of(hits))
-        hits = hits.join(stored, ["hit_id", "date"], "left_anti").select(hits.columns)
+        hits = lacking_in(hits, stored, ["hit_id", "date"])
     return hits
 
 
@@ -51,7 +53,8 @@ def store_new_hits(table: Table, deliveries: DataFrame) -> int:
     if table.exists():
         its_days = table.in_folders_of(hits)
         count_before = table.read(hits.schema, its_days).count()
-    table.append(unseen_hits(table, deliveries), distinct=True)
+    with temporary_stages(table.spark):
+        table.append(unseen_hits(table, deliveries), distinct=True)
     return table.read(hits.schema, its_days).count() - count_before
 
 

@@ -5,8 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from footfall.session import staged
+
 # Four million 8-byte ids make a hash table of about 200 MB at most.
 _BROADCAST_IDS = 4_000_000
+# Keys of several columns take some four times the room.
+_BROADCAST_KEYS = 1_000_000
 # Any key that is not among this many commonest holds less than one such share of the rows.
 _POPULAR_KEYS = 10_000
 _ROWS_PER_SALT = 2000
@@ -55,10 +59,37 @@ def having_id(rows: DataFrame, ids: DataFrame) -> DataFrame:
     The ids are counted. If there are few enough to broadcast, the other rows never leave their
     scan; otherwise both sides are shuffled. The result is the same.
     """
-    lookup = F.broadcast(ids) if ids.count() <= _BROADCAST_IDS else ids
+    lookup = F.broadcast(ids) if are_few(ids) else ids
     return rows.join(lookup, ids.columns, "left_semi")
 
 
+def are_few(ids: DataFrame) -> bool:
+    """Whether a narrow, stored table with an integer key is small enough to broadcast."""
+    return ids.count() <= _BROADCAST_IDS
+
+
+def lacking_in(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The wide `rows` whose `keys` no `stored` row has. `rows` are read more than once.
+
+    Only the keys are compared. A batch is usually almost all new or almost all known, and then the
+    exceptions are broadcast; otherwise the rows are shuffled. The result is the same.
+    """
+    keys, known = list(keys), stored.select(*keys, F.lit(True).alias("is_known"))
+    compared = staged(rows.select(*keys).join(known, keys, "left"), "compared")
+    total, found = compared.agg(F.count("*"), F.count("is_known")).first()
+    if not found:
+        return rows
+    if found == total:
+        return rows.limit(0)
+    if total - found < min(found, _BROADCAST_KEYS):
+        new = compared.where("is_known IS NULL").select(F.struct(*keys).alias("new"))
+        is_new = F.expr(" AND ".join(f"{key} <=> new.{key}" for key in keys))
+        return rows.join(F.broadcast(new), is_new, "left_semi")
+    old = compared.where("is_known")
+    lookup = F.broadcast(old) if found <= _BROADCAST_KEYS else old
+    return rows.join(lookup, keys, "left_anti").select(rows.columns)
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """A semi or anti join in which null keys match each other."""
     wanted = right.selectExpr(*(f"{key} AS wanted_{key}" for key in keys)).distinct()

@@ -15,12 +15,14 @@ class Selection:
     """The rows that equal a row of `wanted` in the `keys`, by default in all of its columns.
 
     A `condition` in SQL narrows that; it refers to the matching row as ``wanted``. Nulls match
-    nothing. `wanted` is evaluated several times, so it should be stored or cached.
+    nothing. `wanted` is evaluated several times, so it should be stored or cached. If it is
+    `broadcast`, the rows that are tested stay in their tasks and in their order.
     """
 
     wanted: DataFrame
     keys: tuple[str, ...] = ()
     condition: str = "true"
+    broadcast: bool = False
 
     def __post_init__(self) -> None:
         object.__setattr__(self, "keys", self.keys or tuple(self.wanted.columns))
@@ -36,6 +38,7 @@ class Selection:
     def _joined(self, rows: DataFrame, how: str) -> DataFrame:
         matches = [*(f"{key} = wanted.{key}" for key in self.keys), f"({self.condition})"]
         lookup = self.wanted.selectExpr("struct(*) AS wanted")
+        lookup = F.broadcast(lookup) if self.broadcast else lookup
         return rows.join(lookup, F.expr(" AND ".join(matches)), how)
 
     def _bounds(self) -> Column:

@@ -6,6 +6,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from footfall.functions.dates import ONE_DAY, DateRange, local_day
+from footfall.operators.joins import are_few
 from footfall.operators.selection import Selection
 from footfall.plans.arrivals import Ledger
 from footfall.plans.target import Mending, Target
@@ -119,7 +120,8 @@ class Run:
 
 def hits_before_cutoff(erasures: DataFrame) -> Selection:
     """The rows of each erased `user_id` whose `ts` lies before its `cutoff`."""
-    return Selection(erasures.select("user_id", "cutoff"), ("user_id",), "ts < wanted.cutoff")
+    cutoffs = erasures.select("user_id", "cutoff")
+    return Selection(cutoffs, ("user_id",), "ts < wanted.cutoff", broadcast=are_few(cutoffs))
 
 
 def days_through_cutoff(erasures: DataFrame) -> Selection:

@@ -68,9 +68,9 @@ class NamedTable(Table):
         stored = read_files(self.spark, [self.path], "parquet", self.schema())
         return stored.withColumn(VACANT, F.lit(False)).select(schema.names if schema else "*")
 
-    def _write(self, filed: DataFrame, mode: str, options: dict, distinct: bool = False) -> None:
+    def _write(self, filed: DataFrame, mode: str, options: dict, **dealing: bool) -> None:
         (day,) = self.layout
-        super()._write(filed.where(~F.col(VACANT)).drop(VACANT), mode, options, distinct)
+        super()._write(filed.where(~F.col(VACANT)).drop(VACANT), mode, options, **dealing)
         nulls = ", ".join("NULL" for name in self.schema().names if name != day)
         for (emptied,) in filed.where(VACANT).select(day).collect():
             partition = f"{self.name} PARTITION ({day} = '{emptied}')"

@@ -114,9 +114,13 @@ class Table:
     def prepare(self) -> None:
         """Finish the change of a load that was killed while swapping folders in."""
         if note := self.read_note(_JOURNAL):
-            change, schema = json.loads(note)
+            change, schema, *in_place = json.loads(note)
             journal = self.spark.read.schema(StructType.fromJson(schema)).parquet(self._journal())
-            self._overwrite(journal.where(F.col(_CHANGE) == change).drop(_CHANGE, _JOURNAL_FOLDER))
+            filed = journal.where(F.col(_CHANGE) == change).drop(_CHANGE, _JOURNAL_FOLDER)
+            if any(in_place):
+                self._write(filed, "overwrite", _DYNAMIC, in_place=True)
+            else:
+                self._overwrite(filed)
             self.write_note(_JOURNAL, "")
 
     def append(self, rows: DataFrame, distinct: bool = False) -> None:
@@ -127,7 +131,7 @@ class Table:
         # Under a shared attempt number, a commit would adopt the files that a killed job left.
         attempt = {"mapreduce.job.application.attempt.id": secrets.randbelow(2**31)}
         self.prepare()
-        self._write(self._filed(rows), "append", attempt, distinct)
+        self._write(self._filed(rows), "append", attempt, distinct=distinct)
 
     def replace_folders(self, rows: DataFrame) -> None:
         """Make `rows` the whole content of the folders to which they belong."""
@@ -184,8 +188,8 @@ class Table:
     def erase(self, selection: Selection, within: Column | None = None) -> int:
         """Remove the selected rows, leaving no copy in the journal either; tell how many went.
 
-        Only the folders that hold such a row are rewritten. `within` may test the folder columns,
-        so that no other folder is searched.
+        Only the folders that hold such a row are rewritten, and without a shuffle if the selection
+        is broadcast. `within` may test the folder columns, so that no other folder is searched.
         """
         self.prepare()
         if not self.exists():
@@ -196,7 +200,8 @@ class Table:
         counts = dict(found.groupBy(folder).count().collect())
         if counts:
             touched = stored.where(folder.isin(list(counts)))
-            self._rewrite(self._covering(selection.removed_from(touched), touched))
+            kept = self._covering(selection.removed_from(touched), touched)
+            self._rewrite(kept, in_place=selection.broadcast)
         if files.exists(self.spark, self._journal()):
             self._write_journal(self.spark.range(1).drop("id"), "")
         return sum(counts.values())
@@ -237,30 +242,42 @@ class Table:
     def _journal(self) -> str:
         return f"{self.path}/_{_JOURNAL}/rows"
 
-    def _rewrite(self, filed: DataFrame) -> None:
+    def _rewrite(self, filed: DataFrame, in_place: bool = False) -> None:
+        """Swap in new content. Rows that are `in_place` still lie together as in their files."""
         # A change without rows leaves the journal as it was, so its rows say whose they are.
         change = secrets.token_hex()
         schema = self._write_journal(filed, change)
-        self.write_note(_JOURNAL, json.dumps([change, schema.jsonValue()]))
+        self.write_note(_JOURNAL, json.dumps([change, schema.jsonValue(), in_place]))
         self.prepare()
 
     def _write_journal(self, filed: DataFrame, change: str) -> StructType:
         marks = {_CHANGE: F.lit(change), _JOURNAL_FOLDER: F.lit(0)}
-        journal = filed.hint("rebalance").withColumns(marks)
-        journal.write.options(**_DYNAMIC).parquet(self._journal(), "overwrite", _JOURNAL_FOLDER)
+        journal = filed.withColumns(marks)
+        with bounded_tasks(filed.sparkSession):
+            journal.write.options(**_DYNAMIC).parquet(self._journal(), "overwrite", _JOURNAL_FOLDER)
         return journal.schema
 
     def _overwrite(self, filed: DataFrame) -> None:
         self._write(filed, "overwrite", _DYNAMIC)
 
-    def _write(self, filed: DataFrame, mode: str, options: dict, distinct: bool = False) -> None:
+    def _write(
+        self,
+        filed: DataFrame,
+        mode: str,
+        options: dict,
+        *,
+        distinct: bool = False,
+        in_place: bool = False,
+    ) -> None:
         if not self.layout:
             raise ValueError(f"writing to {self.path} needs its layout")
         derived = (name for name, sql in self.layout.items() if name != sql)
         self.declare(filed.drop(VACANT, *derived).schema)
-        # Either way, a large folder is split over many tasks and a small one makes a single file.
+        # Once dealt, a large folder is split over many tasks and a small one makes a single file.
         order = dict.fromkeys([*self.layout, *self.sort_by])
-        if self.clustered or distinct:
+        if in_place:
+            dealt = filed
+        elif self.clustered or distinct:
             dealt = _in_ranges(filed, list(order))
         else:
             dealt = filed.hint("rebalance", *self.layout)

@@ -6,11 +6,13 @@ from contextlib import contextmanager
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from footfall.jobs.audience.erasure import erase_visitors
 from footfall.jobs.traffic.ingest import hit_table, ingest_hits
+from footfall.operators.joins import lacking_in
 from footfall.session import bounded_tasks, session_option
 from footfall.sinks.layouts import by_month
 from footfall.sinks.table import Table
-from tests.support import hit, rows, write_tables
+from tests.support import frame, hit, moment, rows, write_tables
 
 ADVISED_SIZE = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 
@@ -62,3 +64,22 @@ def test_hits_are_shuffled_once_into_ranges_of_bounded_size(spark, tmp_path, run
     assert rows(stored, "hit_id") == [(number,) for number in range(200)] and len(shuffles) == 1
     per_file = spark.read.parquet(hit_table(spark, run).path).groupBy("_metadata.file_name").count()
     assert max(rows(per_file, "count")) <= (15,)
+
+
+def test_neither_an_erasure_nor_a_repeated_delivery_shuffles_whole_hits(spark, tmp_path, run):
+    hits = visits(range(4)) + visits([4], "2021-01-06")
+    ingest_hits(spark, write_tables(tmp_path / "first", hits=hits), run)
+    requests = frame(spark, "user_id bigint", [(1,), (4,)])
+    with shuffles_of(spark, "payload") as shuffles:
+        assert erase_visitors(spark, run, requests, moment("2021-02-01")) == {"hits": 2}
+        stored = ingest_hits(spark, write_tables(tmp_path / "again", hits=hits), run)
+    assert rows(stored, "hit_id") == [(0,), (2,), (3,)] and not shuffles
+
+
+@pytest.mark.parametrize(("known", "most"), [(0, 9), (1, 9), (5, 9), (5, 0)])
+def test_the_lacking_rows_are_those_of_an_anti_join(spark, monkeypatch, known, most):
+    monkeypatch.setattr("footfall.operators.joins._BROADCAST_KEYS", most)
+    batch = frame(spark, "text string, id bigint", [("a", n) for n in (None, 0, 1, 2, 3, 4, 5, 5)])
+    stored = spark.range(known).union(spark.range(known))
+    expected = [("a", n) for n in (*range(known, 6), 5, None)]
+    assert rows(lacking_in(batch, stored, ["id"])) == expected
