@@ -10,7 +10,9 @@ ends. So after a stop at any point, the batch that Spark hands over again finish
 import datetime as dt
 import json
 from collections.abc import Callable, Mapping
+from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass, replace
+from functools import cached_property
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,6 +49,11 @@ class Arrivals:
     active_days: set[dt.date]
     names_visitors: bool = True
 
+    @cached_property
+    def days(self) -> frozenset[dt.date]:
+        """The dates of the hits."""
+        return frozenset(dates_of(self.hits))
+
     @classmethod
     def of_days(
         cls, spark: SparkSession, inputs: Inputs, run: Run, days: set[dt.date], stored: set[dt.date]
@@ -63,13 +70,14 @@ Reach = Callable[[Arrivals], set[dt.date]]
 
 def own_days(arrivals: Arrivals) -> set[dt.date]:
     """The days of the hits, which is all for a load whose sessions end at midnight."""
-    return set(dates_of(arrivals.hits))
+    return set(arrivals.days)
 
 
 def days_of_user_windows(arrivals: Arrivals) -> set[dt.date]:
     """`own_days`, and those whose month, Jalali month or last 30 days gain a visitor-day."""
     visits = arrivals.hits.select("date", "view_name", "user_id", "device").distinct()
     if arrivals.has_earlier_hits:
+        visits = staged(visits, "visits")
         known = visitor_days(arrivals.spark, arrivals.inputs, arrivals.run)
         known = Selection(visits, ("date", "user_id")).among(known)
         visits = join_null_safe(visits, known, visits.columns, "left_anti")
@@ -131,12 +139,16 @@ class DailyLoads(StreamJob):
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream
 
+    def held(self, batch: DataFrame) -> AbstractContextManager[DataFrame]:
+        """Stored, so that each step reads only its own columns. Copies go as the hits are filed."""
+        return nullcontext(staged(batch, "hits"))
+
     def apply(self, batch: DataFrame) -> None:
         self._hits.prepare()
-        unseen = staged(unseen_hits(self._hits, batch), "hits")
+        unseen = unseen_hits(self._hits, batch)
         outdated = self._outdated_days(unseen)
         self._write_note(outdated)
-        self._hits.append(unseen)
+        self._hits.append(unseen, distinct=True)
         for name, (load, _) in self._loads.items():
             if days := frozenset(outdated[name]):
                 run = replace(self.run, mending=Mending(outdated=days))

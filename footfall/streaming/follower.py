@@ -13,6 +13,7 @@ import datetime as dt
 import json
 from abc import ABC, abstractmethod
 from collections.abc import Iterable, Iterator
+from contextlib import AbstractContextManager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,6 +51,10 @@ class StreamJob(ABC):
         """The job's work on the stream itself. By default, hits get their local day."""
         return assign_local_day(stream)
 
+    def held(self, batch: DataFrame) -> AbstractContextManager[DataFrame]:
+        """A batch as it is kept while it is applied. By default, each distinct row is cached."""
+        return cached(batch.distinct())
+
     @abstractmethod
     def apply(self, batch: DataFrame) -> None:
         """Bring the results up to date with a batch of prepared rows. It must be safe to repeat."""
@@ -76,7 +81,7 @@ class StreamJob(ABC):
         self.batch_no = batch_no
         # Spark turns this off for a stateful stream's session. Its plan is fixed by now.
         adaptive = session_option(batch.sparkSession, "spark.sql.adaptive.enabled", "true")
-        with adaptive, temporary_stages(self.spark), cached(batch.distinct()) as rows:
+        with adaptive, temporary_stages(self.spark), self.held(batch) as rows:
             # State is committed only by reading a batch to its end, whatever `apply` needs of it.
             rows.count()
             self.apply(rows)

@@ -9,10 +9,14 @@ from pyspark.sql import DataFrameWriter
 from footfall.jobs.audience.erasure import erase_visitors
 from footfall.jobs.traffic.ingest import hit_table, ingest_hits
 from footfall.operators.joins import lacking_in
+from footfall.registry import LOADS, REACH
 from footfall.session import bounded_tasks, session_option
 from footfall.sinks.layouts import by_month
 from footfall.sinks.table import Table
-from tests.support import frame, hit, moment, rows, write_tables
+from footfall.sinks.warehouse import read_stored
+from footfall.streaming.daily_loads import DailyLoads
+from tests.support import frame, hit, moment, rows, write_file, write_tables
+from tests.test_streaming import drain
 
 ADVISED_SIZE = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 
@@ -83,3 +87,15 @@ def test_the_lacking_rows_are_those_of_an_anti_join(spark, monkeypatch, known, m
     stored = spark.range(known).union(spark.range(known))
     expected = [("a", n) for n in (*range(known, 6), 5, None)]
     assert rows(lacking_in(batch, stored, ["id"])) == expected
+
+
+def test_a_streamed_batch_of_hits_is_shuffled_once(spark, tmp_path, run):
+    landing, name = tmp_path / "landing", "active_users_total"
+    job = DailyLoads(spark, "", {name: (LOADS[name], REACH[name])}, run)
+    for number, batch in enumerate(([0, 1, 1], [1, 2, 2])):
+        write_file(landing / f"{number}.parquet", "hits", visits(batch))
+        with shuffles_of(spark, "payload") as shuffles:
+            drain(job, landing)
+        assert len(shuffles) == 1
+    assert rows(hit_table(spark, run).read(), "hit_id") == [(0,), (1,), (2,)]
+    assert rows(read_stored(spark, run.path(spark, name)), "daily_users") == [(3,)]
