@@ -107,7 +107,7 @@ def withdraw_hits(spark: SparkSession, data_dir: DataDir, run: Run) -> None:
     for days in ledger.departures(inputs):
         feeding, scope = ledger.feeding(inputs, days), is_one_of("date", days)
         deliveries = read_table(spark, feeding or inputs, "hits").where(F.lit(bool(feeding)))
-        hits = _dated(deliveries).where(scope).distinct()
-        table.replace_where(hits, scope)
+        hits = _dated(deliveries.where(DateRange(min(days), max(days)).holds_instant("ts")))
+        table.replace_days(hits, days)
         stored = table.read(hits.schema, scope)
         run.audit(spark).succeeded("ingest_hits", Mode.CORRECTION, stored.count())

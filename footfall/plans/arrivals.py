@@ -129,8 +129,9 @@ class Ledger:
     def _days_fed(self, arrived: Inputs) -> DataFrame:
         rows = read_table(self.spark, arrived, self.table)
         day = F.expr(self.day) if isinstance(self.day, str) else self.day
-        dated = rows.select(landing.source_file(), day).toDF("path", "day")
-        return dated.groupBy("path").agg(F.collect_set("day").alias("days"))
+        dated = rows.select("_metadata.file_path", day).toDF("path", "day").distinct()
+        fed = dated.groupBy("path").agg(F.collect_list("day").alias("days"))
+        return fed.withColumn("path", landing.unescaped(F.col("path")))
 
     def _files(self) -> DataFrame:
         """Every file that was ever entered, with its `days` and its latest `state` and `entry`."""

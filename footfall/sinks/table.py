@@ -15,7 +15,7 @@ import datetime as dt
 import json
 import re
 import secrets
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass, field, fields
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,7 +25,7 @@ from pyspark.sql.types import StructType
 from footfall.functions.dates import is_one_of
 from footfall.operators.joins import join_null_safe
 from footfall.operators.selection import Selection
-from footfall.session import bounded_tasks, cached, empty_frame, session_option
+from footfall.session import bounded_tasks, cached, empty_frame, session_option, small_frame
 from footfall.sinks import files, notes
 from footfall.sinks.layouts import DERIVED, VACANT, Layout
 from footfall.sources.landing import read_files
@@ -138,6 +138,18 @@ class Table:
         self.prepare()
         self._overwrite(self._filed(rows))
 
+    def replace_days(self, rows: DataFrame, days: Collection[dt.date]) -> None:
+        """Make some `days` of a table by day hold each of their distinct `rows` and nothing else.
+
+        No stored row is carried over, so there is no journal. Repeat the change if it is killed.
+        """
+        self.prepare()
+        (column,) = self.layout
+        folders = ({column: day} for day in self.folder_days().intersection(days))
+        touched = small_frame(self.spark, folders, f"{column} date")
+        content = self._covering(self._filed(rows.where(is_one_of(column, days))), touched)
+        self._write(content, "overwrite", _DYNAMIC, distinct=True)
+
     def replace_slices(
         self, rows: DataFrame, keys: Sequence[str], also_clear: DataFrame | None = None
     ) -> None:

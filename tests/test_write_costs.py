@@ -7,15 +7,16 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from footfall.jobs.audience.erasure import erase_visitors
-from footfall.jobs.traffic.ingest import hit_table, ingest_hits
+from footfall.jobs.traffic.ingest import hit_table, ingest_hits, withdraw_hits
 from footfall.operators.joins import lacking_in
 from footfall.registry import LOADS, REACH
 from footfall.session import bounded_tasks, session_option
 from footfall.sinks.layouts import by_month
 from footfall.sinks.table import Table
 from footfall.sinks.warehouse import read_stored
+from footfall.sources.tables import Inputs
 from footfall.streaming.daily_loads import DailyLoads
-from tests.support import frame, hit, moment, rows, write_file, write_tables
+from tests.support import data_files, frame, hit, moment, rows, write_file, write_tables
 from tests.test_streaming import drain
 
 ADVISED_SIZE = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
@@ -99,3 +100,16 @@ def test_a_streamed_batch_of_hits_is_shuffled_once(spark, tmp_path, run):
         assert len(shuffles) == 1
     assert rows(hit_table(spark, run).read(), "hit_id") == [(0,), (1,), (2,)]
     assert rows(read_stored(spark, run.path(spark, name)), "daily_users") == [(3,)]
+
+
+def test_the_days_of_a_withdrawn_file_are_written_once(spark, tmp_path, run):
+    landing, table = tmp_path / "landing a+b", hit_table(spark, run)
+    inputs = Inputs("", {"hits": str(landing)})
+    write_file(landing / "stays", "hits", visits([0, 1, 1]) + visits([5], "2021-01-07"))
+    write_file(landing / "goes", "hits", visits([1, 2]) + visits([3], "2021-01-06"))
+    ingest_hits(spark, inputs, run)
+    (landing / "goes").unlink()
+    with shuffles_of(spark, "payload") as shuffles:
+        withdraw_hits(spark, inputs, run)
+    assert rows(table.read(), "hit_id") == [(0,), (1,), (5,)] and len(shuffles) == 1
+    assert all(name.startswith("date=") for name in data_files(table.path))
