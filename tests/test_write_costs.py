@@ -15,6 +15,7 @@ from footfall.sinks.layouts import by_month
 from footfall.sinks.table import Table
 from footfall.sinks.warehouse import read_stored
 from footfall.sources.tables import Inputs
+from footfall.streaming.audience import DailyAudience
 from footfall.streaming.daily_loads import DailyLoads
 from tests.support import data_files, frame, hit, moment, rows, write_file, write_tables
 from tests.test_streaming import drain
@@ -113,3 +114,15 @@ def test_the_days_of_a_withdrawn_file_are_written_once(spark, tmp_path, run):
         withdraw_hits(spark, inputs, run)
     assert rows(table.read(), "hit_id") == [(0,), (1,), (5,)] and len(shuffles) == 1
     assert all(name.startswith("date=") for name in data_files(table.path))
+
+
+def test_the_daily_audience_is_counted_without_multiplying_its_cells(spark, tmp_path, run):
+    follower, landing = DailyAudience(spark, run), tmp_path / "landing"
+    times = ("10:00", "10:20", "10:40", "12:00")
+    views = [hit(n, f"2021-01-05 {time}", page_path="/a") for n, time in enumerate(times)]
+    event = hit(9, "2021-01-05 10:00", user_id=2, hit_type="event")
+    write_file(landing / "0.parquet", "hits", [*views, views[0], event])
+    # Spark copies each row for each distinct count of an aggregation, and numbers them by `gid`.
+    with shuffles_of(spark, "gid") as shuffles:
+        drain(follower, landing)
+    assert rows(follower.result().drop("date")) == [("Web", 5, 2, 3, 4, 2)] and not shuffles
