@@ -32,6 +32,7 @@ from footfall.sources.landing import (
     source_file,
     unescaped,
 )
+from footfall.sources.mounted import is_mounted, open_files, walk_files
 
 _MANIFEST_SUFFIX = ".jsonl"
 _MANIFEST = """
@@ -51,8 +52,11 @@ def list_responses(spark: SparkSession, landing: str) -> DataFrame:
     An incomplete line or path describes nothing. Of several lines for one file, that of the last
     fetch counts. A path that names no `file_id` has its hash as one.
     """
-    with small_files(spark):
-        listing = staged(list_files(spark, landing), "listing")
+    if is_mounted(spark, landing):
+        listing = walk_files(spark, landing)
+    else:
+        with small_files(spark):
+            listing = staged(list_files(spark, landing), "listing")
     is_manifest = F.col("file").endswith(_MANIFEST_SUFFIX)
     manifests = few_names(listing.where(is_manifest))
     pattern = {"pathGlobFilter": f"*{_MANIFEST_SUFFIX}", "recursiveFileLookup": True}
@@ -102,20 +106,35 @@ def _with_text(listed: DataFrame, landing: str) -> DataFrame:
     return texts.select(source_file(), "value").join(listed, "file")
 
 
-def read_responses(listed: DataFrame, landing: str) -> DataFrame:
-    """Add the `body` to any of the `list_responses` of `landing`, or else the file's `defect`.
-
-    A body is the exact text of a file that is one JSON object.
-    """
-    readable = listed.where("length IS NOT NULL AND feed IS NOT NULL")
+def _judged(texts: DataFrame) -> DataFrame:
+    """Stage each `value` as a `body` or a `defect`. A file without one is not `opened`."""
     defect = F.when(~F.is_valid_utf8("value"), "not UTF-8").when(
         parse_json_object("value", "unread string").isNull(), "not one JSON object"
     )
     body = F.when(F.isnull("defect"), F.col("value"))
-    with small_files(listed.sparkSession):
-        judged = _with_text(readable, landing).withColumn("defect", defect)
-        read = staged(judged.withColumn("body", body).drop("value"), "responses")
+    judged = texts.withColumns({"opened": F.isnotnull("value"), "defect": defect})
+    return staged(judged.withColumn("body", body).drop("value"), "responses")
+
 
+def _with_body(listed: DataFrame, landing: str) -> DataFrame:
+    """The `_judged` files. Spark's reader takes those that the tasks cannot open by themselves."""
+    spark, parts = listed.sparkSession, []
+    if is_mounted(spark, landing):
+        tried = _judged(open_files(listed))
+        parts.append(tried.where("opened"))
+        listed = tried.where("NOT opened").select(listed.columns)
+    if not parts or not listed.isEmpty():
+        with small_files(spark):
+            parts.append(_judged(_with_text(listed, landing)))
+    return stack(parts).drop("opened")
+
+
+def read_responses(listed: DataFrame, landing: str) -> DataFrame:
+    """Add the `body` to any of the `list_responses` of `landing`, or else the file's `defect`.
+
+    A body is the exact text of a file that is one JSON object.
+    """
+    read = _with_body(listed.where("length IS NOT NULL AND feed IS NOT NULL"), landing)
     reason = (
         F.when(F.isnull("feed"), "in no manifest")
         .when(F.isnull("length"), "empty or missing")

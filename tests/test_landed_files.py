@@ -8,6 +8,7 @@ from decimal import Decimal
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameReader
 
 from footfall.cli import main
 from footfall.jobs.landed.ingest import (
@@ -257,3 +258,20 @@ def test_more_responses_than_can_be_named_take_one_commit(spark, landing, run, m
         expected += enumerate(["{}", "{ }", None], first)
         assert rows(load_response_files(spark, str(landing), run), "file_id", "body") == expected
         assert run.file_index(spark, "response_files").version() == commits
+
+
+def test_a_mounted_landing_folder_is_never_listed_in_one_process(spark, landing, run, monkeypatch):
+    indexed, load = [], DataFrameReader.load
+
+    def noting(reader, paths, *arguments, **options):
+        indexed.extend(path for path in paths if "/landing " in path)
+        return load(reader, paths, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameReader, "load", noting)
+    mail = landing / "feed=email/kind=campaigns/fetched_at=2021-04-01"
+    put(mail / "file_id=1/page.json", "{}")
+    put(mail / "file_id=2/page.json.gz", gzip.compress(b"{ }"))
+    put(mail / "file_id=3/page.json.gz", gzip.compress(b"{ }")[:-3])
+    inventory = load_response_files(spark, str(landing), run)
+    assert rows(inventory, "file_id", "body") == [(1, "{}"), (2, "{ }"), (3, None)]
+    assert indexed == []
